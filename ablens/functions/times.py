@@ -22,19 +22,15 @@ def parse_utc(text: str) -> Column:
     layout is checked and the offset applied here. A text without an offset means UTC. The export's
     usual layout, ``2024-01-05T01:00:00.000Z``, is told by its punctuation and skips the slower pattern.
     """
-    written = f"try_cast({text} AS TIMESTAMP_NTZ)"
-
-    def byte(place: int, length: int = 1) -> str:
-        return f"string(substr(binary({text}), {place}, {length}))"
-
     return F.expr(
         f"""CASE
-            WHEN {byte(1, 4)} = '0000' THEN NULL
-            WHEN {byte(5)} = '-' AND {byte(11)} = 'T' AND {byte(20)} = '.'
-                AND {byte(23)} >= '0' AND {byte(23)} <= '9' AND {byte(24, 2)} = 'Z'
-                THEN {written}
-            WHEN {text} RLIKE r'{ISO_8601}'
-                THEN convert_timezone('UTC' || regexp_extract({text}, r'{ISO_8601}', 1), 'UTC', {written})
+            WHEN startswith({text}, '0000') THEN NULL
+            WHEN octet_length({text}) = 24 AND endswith({text}, '.000Z')
+                AND instr({text}, '-') = 5 AND instr({text}, 'T') = 11
+                THEN try_cast(left({text}, 23) AS TIMESTAMP_NTZ)
+            WHEN {text} RLIKE r'{ISO_8601}' THEN convert_timezone(
+                'UTC' || regexp_extract({text}, r'{ISO_8601}', 1), 'UTC', try_cast({text} AS TIMESTAMP_NTZ)
+            )
         END"""
     )
 

@@ -1,13 +1,19 @@
 """Checks of the experiment itself: were the arms alike before it began?"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ablens.functions.measures import from_cents
+from ablens.functions.stats import pooled_z
 from ablens.inference.design import Design
 from ablens.inference.means import compare_metrics
 from ablens.operators.registers import with_account
 
+# The normal quantile for p = 0.001. Many segments are checked, and an alarm should mean a real fault.
+_MISMATCH_Z = 3.29
+
 
 def balance_check(history: DataFrame, consumers: DataFrame, design: Design) -> DataFrame:
     """One row per ``covariate`` known before the start, with both means and ``std_diff``.
@@ -24,3 +30,22 @@ def balance_check(history: DataFrame, consumers: DataFrame, design: Design) -> D
         *["n_target", "n_control", "mean_target", "mean_control"],
         "try_divide(diff, sqrt((var_target + var_control) / 2)) AS std_diff",
     )
+
+
+def sample_ratio_check(members: DataFrame, design: Design, dimensions: Sequence[str]) -> DataFrame:
+    """``dimension, segment, n_target, n_control, target_share, z_stat, mismatch`` for each segment.
+
+    Random assignment gives every segment the same share of target members as the rest has. A mismatch
+    points at a fault in the assignment, such as one city's list having been loaded for one arm only.
+    """
+    segments = design.compared(members).select("arm", *[F.col(name).cast("string") for name in dimensions])
+    counts = (
+        segments.unpivot("arm", list(dimensions), "dimension", "segment")
+        .groupBy("dimension", "segment")
+        .agg(*[F.count_if(is_side).alias(f"n_{side}") for side, is_side in design.sides().items()])
+    )
+    treated, size = F.col("n_target"), F.col("n_target") + F.col("n_control")
+    dimension = Window.partitionBy("dimension")
+    z_stat = pooled_z(treated, size, F.sum(treated).over(dimension) - treated, F.sum(size).over(dimension) - size)
+    tested = counts.withColumns({"target_share": treated / size, "z_stat": z_stat})
+    return tested.withColumn("mismatch", F.coalesce(F.abs("z_stat") > _MISMATCH_Z, F.lit(False)))

@@ -4,7 +4,7 @@ Members who never ordered count with a spend of 0. Leaving them out would bias t
 because the treatment changes who orders.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ablens.functions.measures import from_cents
@@ -14,13 +14,18 @@ from ablens.inference.means import compare_means, compare_metrics, with_interval
 from ablens.plans.ranks import exact_percentile, exact_percentiles, value_counts
 
 
+def spend_cap(history: DataFrame, percent: int = 99) -> Column:
+    """The exact percentile of spend over both arms, as a scalar subquery."""
+    return from_cents(exact_percentile(history, "cents", percent))
+
+
 def capped_lift(history: DataFrame, design: Design, percent: int = 99) -> DataFrame:
     """One row: the difference in mean spend with its 95% interval, and the ``extra_revenue`` in total.
 
     Spends above the exact percentile of both arms, ``cap``, count as that much, so that one huge
     account in one arm does not pass for an effect.
     """
-    cap = from_cents(exact_percentile(history, "cents", percent))
+    cap = spend_cap(history, percent)
     comparison = with_interval(compare_means(history, F.least(from_cents(), cap), design))
     return comparison.select(
         cap.alias("cap"),

@@ -8,6 +8,7 @@ from ablens.operators.cohorts import attach_arm
 from ablens.operators.orders import VERSION_ORDER, standard_orders
 from ablens.operators.temporal import order_date
 from ablens.plans.joins import join_groups
+from ablens.plans.sizes import is_small
 from ablens.sources.batch_table import BatchLog, KeyedTable
 
 _KEYS = ("order_date", "arm")
@@ -70,13 +71,15 @@ class DailyKpiTable:
         )
         if not earlier:
             return arrived.withColumn("replaced", F.lit(None).cast(arrived.schema["version"].dataType))
-        known = (
-            self._versions.read(earlier)
-            .join(arrived, "order_id", "semi")
+        known, ids = self._versions.read(earlier), records.select("order_id")
+        if is_small(ids):
+            known = known.join(F.broadcast(ids), "order_id", "semi")
+        return (
+            arrived.join(known.select("order_id", F.col("version").alias("known")), "order_id", "left")
             .groupBy("order_id")
-            .agg(F.max("version").alias("replaced"))
+            .agg(F.max("version").alias("version"), F.max("known").alias("replaced"))
+            .where("replaced IS NULL OR version > replaced")
         )
-        return arrived.join(known, "order_id", "left").where("replaced IS NULL OR version > replaced")
 
 
 def _differences(changes: DataFrame, members: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class LogisticFit:
 def fit_logistic(
     training: DataFrame, features: Mapping[str, Column], prior_strength: float = 0.0, weight: str | None = None
 ) -> LogisticFit:
-    """Fit the 0/1 column ``label`` on non-null features. ``training`` is read once per pass.
+    """Fit ``label``, an outcome or a share, on non-null features. ``training`` is read once per pass.
 
     ``prior_strength`` pulls coefficients towards 0 like a normal prior with that precision, so it
     steadies a fit on few rows and fades on many.

@@ -36,7 +36,8 @@ def repeat_odds(history: DataFrame, design: Design) -> DataFrame:
     It is an unpenalised logistic regression on the arm (``target``) and on ln(1 + ``prior_orders``).
     Members alike in both become one weighted row. Coefficients are null if the fit does not converge.
     """
-    cells = materialize(history.groupBy("arm", "prior_orders", is_repeat().cast("int").alias("label")).count())
+    repeat_share = F.avg(is_repeat().cast("int")).alias("label")
+    cells = materialize(history.groupBy("arm", "prior_orders").agg(F.count("*").alias("count"), repeat_share))
     features = {"target": design.sides()["target"], "prior_orders": F.log1p("prior_orders")}
     fit = fit_logistic(cells, features, weight="count")
     terms = [

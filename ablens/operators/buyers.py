@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ablens.functions.measures import from_cents, order_totals, revenue
 from ablens.functions.times import WEEKEND, is_weekend
-from ablens.plans.joins import salted_join
+from ablens.operators.cohorts import with_arms
+from ablens.plans.joins import lookup_join
 from ablens.plans.ranks import exact_percentiles, value_counts
 from ablens.plans.sequences import with_previous_time
 from ablens.plans.skew import find_hot_keys
@@ -40,7 +41,7 @@ def buyer_totals(
     orders: DataFrame, members: DataFrame, by: Sequence[Column | str] = (), weekend: Sequence[str] = WEEKEND
 ) -> DataFrame:
     """``customer_totals`` once per arm of the customer. Members who never ordered are absent."""
-    return customer_totals(orders, by, weekend).join(members.select("customer_id", "arm"), "customer_id")
+    return with_arms(customer_totals(orders, by, weekend), members)
 
 
 def is_repeat() -> Column:
@@ -66,9 +67,10 @@ def order_gaps(orders: DataFrame, members: DataFrame) -> DataFrame:
     tie_breaks = ["order_id", "arm"]
     previous_at = F.lag("ordered_at").over(Window.partitionBy("customer_id").orderBy("ordered_at", *tie_breaks))
     hot = find_hot_keys(orders, ["customer_id"])
-    rows = orders.where(~hot.matches()).join(members, "customer_id").withColumn("previous_at", previous_at)
+    rows = with_arms(orders.where(~hot.matches()), members).withColumn("previous_at", previous_at)
     if hot:
-        crowded = salted_join(orders.where(hot.matches()), members.where(hot.matches()), hot)
+        arms = members.select("customer_id", "arm").where(hot.matches())
+        crowded = lookup_join(orders.where(hot.matches()), arms, ["customer_id"], keys_from=hot)
         rows = rows.unionByName(with_previous_time(crowded, "customer_id", "ordered_at", tie_breaks))
     gap_days = F.datediff("ordered_at", "previous_at").alias("gap_days")
     return rows.select("order_id", "customer_id", "arm", "ordered_at", "previous_at", gap_days)
@@ -80,7 +82,10 @@ def rfm_segments(orders: DataFrame, members: DataFrame) -> DataFrame:
     A score is 1 plus the number of exact quintile cuts below the buyer's value, so equal values
     score alike, which ``ntile`` would not guarantee.
     """
-    buyers = buyer_totals(orders.where(F.isnotnull("ordered_at")), members).select(
+    # Untimed rows are blanked and not filtered out, which would make Spark parse every time twice.
+    blanked = {name: F.when(F.isnotnull("ordered_at"), F.col(name)) for name in ("order_id", "amount")}
+    buyers = buyer_totals(orders.withColumns(blanked), members).where(F.isnotnull("last_at"))
+    buyers = buyers.select(
         "customer_id",
         "arm",
         F.unix_date(F.to_date("last_at")).cast("long").alias("recency"),

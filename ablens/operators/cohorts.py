@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from ablens.functions.hashing import lottery_ticket
 from ablens.functions.measures import percentage
-from ablens.plans.joins import lookup_join
+from ablens.functions.text import quoted
+from ablens.plans.joins import as_lookup, lookup_join, many_to_many_join
+from ablens.plans.sizes import estimated_bytes
 
 DEFAULT_SEED = 25
 
-# Four hex digits cut an arm into 65,536 even buckets, each ranked on its own.
-_BUCKET_DIGITS = 4
+# The leading hex digits of a ticket cut an arm into even buckets: of about this size, and 65,536 at most.
+_BUCKET_BYTES = 1 << 20
+_MAX_BUCKET_DIGITS = 4
 
 
 def listed_arms(assignments: DataFrame, arm: str = "is_target") -> DataFrame:
@@ -49,8 +52,9 @@ def balance_arms(members: DataFrame, seed: int = DEFAULT_SEED, strata: Sequence[
     keeps nobody. Members are ranked inside buckets of their ticket, and the bucket counts say how many
     places each bucket has left, so no arm is ever sorted in one task.
     """
+    digits = min(len(f"{estimated_bytes(members) // _BUCKET_BYTES:x}"), _MAX_BUCKET_DIGITS)
     drawn = members.withColumn("_ticket", lottery_ticket("customer_id", seed)).withColumn(
-        "_cell", F.struct(*strata, "arm", F.substring("_ticket", 1, _BUCKET_DIGITS).alias("_bucket"))
+        "_cell", F.struct(*strata, "arm", F.substring("_ticket", 1, digits).alias("_bucket"))
     )
     stratum = Window.partitionBy(*strata)
     arm = Window.partitionBy(*strata, "arm")
@@ -74,13 +78,20 @@ def balance_arms(members: DataFrame, seed: int = DEFAULT_SEED, strata: Sequence[
     return drawn.withColumn("_rank", rank).join(places, "_cell").where("_rank <= _places").select(members.columns)
 
 
-def attach_arm(orders: DataFrame, members: DataFrame) -> DataFrame:
+def attach_arm(orders: DataFrame, members: DataFrame, *, repeats: bool = False) -> DataFrame:
     """The facts: each order once per row that ``members`` has for its customer, with ``arm`` last.
 
-    Orders of null or unassigned customers drop out.
+    Orders of null or unassigned customers drop out. Set ``repeats`` when passing an assignment list
+    as it is, since that may hold any number of rows for one customer.
     """
-    arms = members.select("customer_id", "arm")
-    return lookup_join(orders.where(F.isnotnull("customer_id")), arms, ["customer_id"]).select(*orders.columns, "arm")
+    join = many_to_many_join if repeats else lookup_join
+    tagged = join(orders.where(F.isnotnull("customer_id")), members.select("customer_id", "arm"), ["customer_id"])
+    return tagged.select(*map(quoted, orders.columns), "arm")
+
+
+def with_arms(customers: DataFrame, members: DataFrame) -> DataFrame:
+    """``attach_arm`` for rows that are already totalled by customer, among which no key is hot."""
+    return customers.join(as_lookup(members.select("customer_id", "arm")), "customer_id")
 
 
 def active_users(orders: DataFrame, members: DataFrame) -> DataFrame:

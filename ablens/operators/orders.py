@@ -41,6 +41,14 @@ def standard_orders(
     return orders.withColumn("ordered_at", on_clock(utc_time, zone))
 
 
+def without_ids(orders: DataFrame) -> DataFrame:
+    """Orders with ``order_id`` reduced to true or null.
+
+    That is all that counting orders needs, and it takes a third off the bytes that a join shuffles.
+    """
+    return orders.withColumn("order_id", F.when(F.isnotnull("order_id"), True))
+
+
 def latest_versions(records: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """One record per order id, the current one, with the number of its records in ``versions``.
 

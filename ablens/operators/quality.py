@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ablens.functions.times import parse_utc
 from ablens.plans.joins import lookup_join
+from ablens.plans.scratch import measured
 
 
 def audit_assignments(assignments: DataFrame, consumers: DataFrame) -> DataFrame:
@@ -31,8 +32,9 @@ def audit_assignments(assignments: DataFrame, consumers: DataFrame) -> DataFrame
         not_registered=F.isnull("registered"),
     )
     issues = F.when(F.isnull("customer_id"), F.lit(["no_customer"])).otherwise(issues)
+    registered = consumers.select("customer_id").distinct().withColumn("registered", F.lit(True))
     return (
-        listings.join(_known(consumers, "customer_id", "registered"), "customer_id", "left")
+        listings.join(registered, "customer_id", "left")
         .select("customer_id", F.explode(issues).alias("issue"), "assignment_rows")
         .where(F.isnotnull("issue"))
     )
@@ -41,31 +43,36 @@ def audit_assignments(assignments: DataFrame, consumers: DataFrame) -> DataFrame
 def check_orders(records: DataFrame, members: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The order records unchanged, plus ``reasons``: the checks each fails, comma-separated, or empty.
 
-    All records of a repeated order id fail, since it is not known here which of them is right.
+    All records of a repeated order id fail, since it is not known here which of them is right. The
+    offending keys are found first, from the key columns alone. They are usually few enough to be
+    broadcast, and then the wide records are never shuffled.
     """
-    repeats = records.groupBy("order_id").agg(F.count("*").alias("_copies")).where("_copies > 1")
-    lookups = {
+    repeats = records.groupBy("order_id").count().where("count > 1").select("order_id")
+    offenders = {
         "order_id": repeats,
-        "customer_id": _known(members, "customer_id", "_assigned"),
-        "merchant_id": _known(restaurants.withColumnRenamed("id", "merchant_id"), "merchant_id", "_listed"),
+        "customer_id": _missing_from(members, records, "customer_id"),
+        "merchant_id": _missing_from(restaurants.withColumnRenamed("id", "merchant_id"), records, "merchant_id"),
     }
     checked = records
-    for key, lookup in lookups.items():
-        checked = lookup_join(checked, lookup, [key], "left", keys_from=records)
+    for key, keys in offenders.items():
+        flagged = measured(keys, "offenders").withColumn(f"_bad_{key}", F.lit(True))
+        checked = lookup_join(checked, flagged, [key], "left", keys_from=records)
     reasons = _failed(
         no_order_id=F.isnull("order_id"),
-        repeated_order_id=F.isnotnull("_copies"),
+        repeated_order_id=F.col("_bad_order_id"),
         no_customer=F.isnull("customer_id"),
-        unassigned_customer=F.isnotnull("customer_id") & F.isnull("_assigned"),
-        unknown_merchant=F.isnull("_listed"),
+        unassigned_customer=F.col("_bad_customer_id"),
+        unknown_merchant=F.isnull("merchant_id") | F.col("_bad_merchant_id"),
         bad_time=parse_utc("order_created_at").isNull(),
         bad_amount=F.isnull("order_total_amount") | (F.col("order_total_amount") < 0),
     )
     return checked.select(*records.columns, F.concat_ws(",", reasons).alias("reasons"))
 
 
-def _known(table: DataFrame, key: str, flag: str) -> DataFrame:
-    return table.select(key).distinct().withColumn(flag, F.lit(True))
+def _missing_from(register: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The records' distinct keys that the register lacks."""
+    sightings = records.selectExpr(key, "false AS listed").union(register.selectExpr(key, "true"))
+    return sightings.groupBy(key).agg(F.bool_or("listed").alias("listed")).where("NOT listed").select(key)
 
 
 def _failed(**checks: Column) -> Column:

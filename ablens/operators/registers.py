@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ablens.functions.times import date_literal
-from ablens.plans.joins import lookup_join
+from ablens.operators.cohorts import attach_arm
+from ablens.plans.joins import many_to_many_join
 
 _CONSUMER_NAMES = {"customer_id": "customer_id", "customer_name": "consumer_name", "home_city": "consumer_city"}
 _MERCHANT_NAMES = {"id": "merchant_id", "restaurant_name": "merchant_name", "merchant_city": "merchant_city"}
@@ -43,25 +44,21 @@ def restaurant_profiles(restaurants: DataFrame, *columns: str) -> DataFrame:
 def with_consumers(df: DataFrame, consumers: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Extend each row with every register row of its customer, as ``consumer_*`` columns, or with nulls."""
     register = _prefixed(consumers, "consumer", _CONSUMER_NAMES)
-    return lookup_join(df, register, ["customer_id"], "left", keys_from=keys_from)
+    return many_to_many_join(df, register, ["customer_id"], "left", keys_from=keys_from)
 
 
 def with_merchants(df: DataFrame, restaurants: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Extend each row with every register row of its restaurant, as ``merchant_*`` columns, or with nulls."""
     register = _prefixed(restaurants, "merchant", _MERCHANT_NAMES)
-    return lookup_join(df, register, ["merchant_id"], "left", keys_from=keys_from)
+    return many_to_many_join(df, register, ["merchant_id"], "left", keys_from=keys_from)
 
 
 def enrich_orders(
     orders: DataFrame, assignments: DataFrame, consumers: DataFrame, restaurants: DataFrame
 ) -> DataFrame:
-    """Assigned orders with their arm, customer and restaurant. Repeated keys in any table multiply.
-
-    The two customer-sized tables are joined first, so the orders move at most twice.
-    """
-    customers = with_consumers(assignments, consumers)
-    tagged = lookup_join(orders.where(F.isnotnull("customer_id")), customers, ["customer_id"])
-    return with_merchants(tagged, restaurants, keys_from=orders)
+    """Assigned orders with their arm, customer and restaurant. Repeated keys in any table multiply."""
+    tagged = attach_arm(orders, assignments, repeats=True)
+    return with_merchants(with_consumers(tagged, consumers, orders), restaurants, orders)
 
 
 def _prefixed(register: DataFrame, prefix: str, names: Mapping[str, str]) -> DataFrame:

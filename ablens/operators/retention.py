@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ablens.functions.measures import from_cents, summed_totals
 from ablens.functions.times import week_start
+from ablens.operators.cohorts import with_arms
 from ablens.operators.temporal import order_date, timed_totals
 
 
@@ -23,7 +24,7 @@ def cumulative_results(orders: DataFrame, members: DataFrame) -> DataFrame:
     daily = (
         timed_totals(orders, ["customer_id", order_date()])
         .withColumn("is_first_day", is_first_day)
-        .join(members, "customer_id")
+        .transform(with_arms, members)
         .groupBy("arm", "order_date")
         .agg(F.count_if("is_first_day").alias("new_users"), *summed_totals())
     )
@@ -63,7 +64,7 @@ def weekly_retention(orders: DataFrame, members: DataFrame) -> DataFrame:
     return (
         timed_totals(orders, ["customer_id", week_start("ordered_at").alias("week")])
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
-        .join(members, "customer_id")
+        .transform(with_arms, members)
         .groupBy("arm", "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
         .agg(F.count("*").alias("active_users"))
         .select("arm", "cohort_week", "week_no", cohort_users.alias("cohort_users"), "active_users")
@@ -82,7 +83,7 @@ def rolling_active_users(orders: DataFrame, members: DataFrame, spans: Sequence[
     return (
         timed_totals(orders, ["customer_id", order_date()])
         .withColumn("stands_for", F.least(F.datediff(next_visit, "order_date"), F.lit(max(spans))))
-        .join(members, "customer_id")
+        .transform(with_arms, members)
         .groupBy("arm", "order_date", "stands_for")
         .agg(F.count("*").alias("visits"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands_for") - 1)))
@@ -118,7 +119,7 @@ def second_order_survival(orders: DataFrame, members: DataFrame) -> DataFrame:
         )
     )
     waits = (
-        first_two.join(members, "customer_id")
+        with_arms(first_two, members)
         .withColumn("wait_days", F.datediff(F.coalesce("second_date", last_date), "first_date"))
         .groupBy("arm", "wait_days")
         .agg(F.count("second_date").alias("reordered"), F.count_if(F.isnull("second_date")).alias("censored"))

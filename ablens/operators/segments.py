@@ -17,6 +17,8 @@ from ablens.functions.measures import (
 )
 from ablens.functions.text import fold_spelling
 from ablens.operators.buyers import buyer_totals, customer_totals, is_repeat
+from ablens.operators.cohorts import with_arms
+from ablens.operators.orders import without_ids
 from ablens.operators.registers import restaurant_profiles
 from ablens.plans.joins import lookup_join
 
@@ -49,7 +51,8 @@ def restaurant_segment_kpis(
     segments: Sequence[str] = ("cuisine", "price_range"),
 ) -> DataFrame:
     """``segment_kpis`` by columns of the restaurant register; they are null for unknown restaurants."""
-    described = lookup_join(orders, restaurant_profiles(restaurants, *segments), ["merchant_id"], "left")
+    profiles = restaurant_profiles(restaurants, *segments)
+    described = lookup_join(without_ids(orders), profiles, ["merchant_id"], "left")
     return segment_kpis(described, members, segments)
 
 
@@ -98,7 +101,7 @@ def kpi_cube(
     """
     dimensions = ["arm", *segments]
     subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
-    cells = customer_totals(orders, segments).repartition("customer_id").join(members, "customer_id")
+    cells = with_arms(customer_totals(orders, segments).repartition("customer_id"), members)
     subset_no = F.col("subset_no")
     masked = {
         name: F.when(subset_no.isin([no for no, subset in enumerate(subsets) if name in subset]), F.col(name))

@@ -18,7 +18,7 @@ def amount_by_weekday(facts: DataFrame) -> DataFrame:
     return (
         facts.groupBy(F.weekday("ordered_at").alias("weekday_no"))
         .agg(*order_totals())
-        .select("weekday_no", F.lit(list(DAY_NAMES))[F.col("weekday_no")].alias("weekday_name"), avg_amount())
+        .select("weekday_no", F.get(F.lit(list(DAY_NAMES)), "weekday_no").alias("weekday_name"), avg_amount())
         .orderBy(F.asc_nulls_last("weekday_no"))
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from ablens.plans.joins import lookup_join
 from ablens.plans.scratch import store
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -55,7 +55,7 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
         if not parts:
             return
         part = pd.concat(parts)
-        ends, nodes = pd.factorize(pd.concat([part["a"], part["b"]]), sort=True)
+        ends, nodes = pd.factorize(pd.concat([part["a"], part["b"]]))
         hashes = np.empty(len(nodes), dtype=np.int64)
         hashes[ends] = np.concatenate([part["hash_a"], part["hash_b"]])
         by_hash = np.argsort(hashes, kind="stable")

@@ -1,13 +1,13 @@
-"""Joins of many rows to a lookup table that grows with the data."""
+"""Joins between tables that both grow with the data, in which no key floods a task."""
 
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ablens.plans.sizes import is_small, task_count
+from ablens.plans.sizes import broadcast_limit, estimated_bytes, is_small, shuffle_partitions, task_count
 from ablens.plans.skew import HotKeys, find_hot_keys, lane
 
 
@@ -18,40 +18,76 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Mark a table with few rows per key for the cheapest join that its size allows.
+
+    It is broadcast if it is within the broadcast limit, and hashed, which spares the other side its
+    sort, if each shuffle partition's part of it is. A larger table is left to a sort-merge join.
+    """
+    size, limit = estimated_bytes(table), broadcast_limit(table.sparkSession)
+    if size <= limit:
+        return F.broadcast(table)
+    return table.hint("shuffle_hash") if size <= limit * shuffle_partitions(table.sparkSession) else table
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | HotKeys | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """An inner or left join in which no key of ``rows`` floods a task.
+    """An inner or left join to a table with few rows per key.
 
-    A lookup that passes the size check is broadcast. A larger one is joined by shuffle, with the
-    hot keys of ``rows`` salted. They are sought in ``keys_from`` if given: pass the stored table
-    behind ``rows`` when ``rows`` is a stream or costly to compute.
+    A lookup that passes the size check is broadcast. Otherwise each hot key of ``rows`` is spread over
+    lanes, and its lookup rows are copied to every lane. Hot keys come from ``keys_from`` if given: pass
+    the stored table behind ``rows`` when ``rows`` is a stream or costly to compute.
     """
+    _require_inner_or_left(how)
     join = join_groups if match_nulls else DataFrame.join
     if is_small(lookup):
         return join(rows, F.broadcast(lookup), list(keys), how)
-    hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
-    return salted_join(rows, lookup, hot, how, match_nulls=match_nulls)
+    source = rows if keys_from is None else keys_from
+    hot = source if isinstance(source, HotKeys) else find_hot_keys(source, keys)
+    if not hot:
+        return join(rows, as_lookup(lookup), list(keys), how)
+    spread, copied = _spread(rows, hot.matches()), _copied(lookup.withColumn("_lane", F.lit(0)), hot.matches())
+    return join(spread, as_lookup(copied), [*keys, "_lane"], how).drop("_lane")
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner", *, match_nulls: bool = False
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join on ``hot.columns``, spreading each hot key over lanes and copying only its lookup rows."""
+    """An inner or left join in which either side may repeat a key any number of times.
+
+    A hot key is spread over lanes on the side where it is hot and copied to every lane on the other.
+    ``keys_from`` stands in for ``left`` as in ``lookup_join``.
+    """
+    _require_inner_or_left(how)
+    right = right.dropna(subset=list(keys))
+    hot_right = find_hot_keys(right, keys)
+    if not hot_right:
+        return lookup_join(left, right, keys, how, keys_from=keys_from)
+    on_left = find_hot_keys(left if keys_from is None else keys_from, keys).matches()
+    on_right = hot_right.matches() & ~on_left
+    joined = _copied(_spread(left, on_left), on_right).join(
+        _copied(_spread(right, on_right), on_left).withColumn("_matched", F.lit(True)), [*keys, "_lane"], how
+    )
+    # A left row that was copied has partners, if not in every lane; its empty lanes are no misses.
+    return joined.where(F.col("_matched") | ~on_right).drop("_lane", "_matched")
+
+
+def _spread(rows: DataFrame, is_hot: Column) -> DataFrame:
+    return rows.withColumn("_lane", F.when(is_hot, lane(task_count(rows.sparkSession))).otherwise(0))
+
+
+def _copied(rows: DataFrame, is_hot: Column) -> DataFrame:
+    every_lane = F.sequence(F.lit(0), F.lit(task_count(rows.sparkSession) - 1))
+    return rows.withColumn("_lane", F.explode(F.when(is_hot, every_lane).otherwise(F.array("_lane"))))
+
+
+def _require_inner_or_left(how: str) -> None:
     if how not in ("inner", "left"):
-        raise ValueError(f"A salted join keeps lookup rows only where they match, so it cannot be {how!r}")
-    join = join_groups if match_nulls else DataFrame.join
-    if not hot:
-        return join(rows, lookup, list(hot.columns), how)
-    lanes = task_count(rows.sparkSession)
-    is_hot = hot.matches()
-    spread = rows.withColumn("_lane", F.when(is_hot, lane(lanes)).otherwise(0))
-    last_lane = F.when(is_hot, lanes - 1).otherwise(0)
-    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    return join(spread, copied, [*hot.columns, "_lane"], how).drop("_lane")
+        raise ValueError(f"Copying rows to lanes is sound for inner and left joins only, not for {how!r}")

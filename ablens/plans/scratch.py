@@ -6,6 +6,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ablens.plans.sizes import is_small
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -41,6 +43,11 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def measured(df: DataFrame, label: str) -> DataFrame:
+    """``store`` a table that is probably far smaller than Spark estimates, so that a join can tell."""
+    return df if is_small(df) else store(df, label)
+
+
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     """One folder per process, which Python removes again when the process ends."""

@@ -1,18 +1,28 @@
-"""Size checks that choose between plans. None of them reads data."""
+"""Size checks that choose between plans. They use Spark's estimates and read no data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark derives from the files behind a table. After a join it errs far too high."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's ``autoBroadcastJoinThreshold``.
+    """Whether a table may be broadcast. Then it cannot overload a task either, whatever its keys."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+
 
-    A table that small may be broadcast, and cannot overload a task however its keys are spread.
-    """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= limit
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a join or an aggregate starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(spark: SparkSession) -> int:
     """A number of partitions that keeps every core busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)

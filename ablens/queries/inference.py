@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ablens.inference import bootstrap, diagnostics, lift, significance
+from ablens.inference import bootstrap, diagnostics, lift, monitoring, planning, significance
+from ablens.operators.registers import with_profile
 from ablens.queries.tables import COUPON, Tables
 
 
@@ -60,3 +61,32 @@ def spend_quantile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A resampling interval around the effect on spend that assumes no normal distribution."""
     return bootstrap.bootstrap_lift(Tables(spark, data_dir).history(), COUPON)
+
+
+def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether any home city or sign-up year has more or fewer coupon customers than chance allows."""
+    tables, dimensions = Tables(spark, data_dir), ["home_city", "signup_year"]
+    members = with_profile(tables.members(), tables.read("consumers"), *dimensions)
+    return diagnostics.sample_ratio_check(members, COUPON, dimensions)
+
+
+def weekly_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect on the share of customers who order, week by week, to see whether it wears off."""
+    tables = Tables(spark, data_dir)
+    return monitoring.weekly_lift(tables.orders(), tables.members(), COUPON)
+
+
+def sequential_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily p-value for the effect on conversion that stays valid however often it is looked at."""
+    tables = Tables(spark, data_dir)
+    return monitoring.sequential_test(tables.orders(), tables.members(), COUPON)
+
+
+def experiment_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest effects that this experiment can detect, and how large the next one must be."""
+    return planning.power_analysis(Tables(spark, data_dir).history(), COUPON)
+
+
+def coupon_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most that the coupon may cost per buyer before the campaign loses money, by profit margin."""
+    return planning.break_even(Tables(spark, data_dir).history(), COUPON)

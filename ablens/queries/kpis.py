@@ -13,6 +13,11 @@ def balanced_arm_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.arm_scorecard(buyers.buyer_totals(tables.orders(), balance_arms(tables.members())))
 
 
+def arm_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scorecard over all assigned customers, to see what the sampling changes."""
+    return kpis.arm_scorecard(Tables(spark, data_dir).buyers())
+
+
 def arm_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers, orders, revenue and revenue per order of each arm."""
     return kpis.arm_kpis(Tables(spark, data_dir).buyers())

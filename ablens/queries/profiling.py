@@ -39,7 +39,8 @@ def amount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tagged orders without those valued above the exact 95th percentile."""
-    facts = Tables(spark, data_dir).facts()
+    tables = Tables(spark, data_dir)
+    facts = attach_arm(tables.orders(), tables.members())
     return outliers.trim_outliers(facts).select("order_id", "customer_id", "arm", "amount")
 
 

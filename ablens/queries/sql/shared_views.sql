@@ -77,6 +77,7 @@ buyers AS (
 history AS (
     SELECT customer_id, arm,
            count(order_id) FILTER (order_date < DATE '2024-01-01') AS prior_orders,
+           count(*) FILTER (order_date >= DATE '2024-01-01') AS row_count,
            count(order_id) FILTER (order_date >= DATE '2024-01-01') AS orders,
            coalesce(sum(money) FILTER (order_date < DATE '2024-01-01'), 0) AS prior_spend,
            coalesce(sum(money) FILTER (order_date >= DATE '2024-01-01'), 0) AS spend

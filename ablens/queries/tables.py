@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ablens.inference.design import Design
 from ablens.operators.buyers import buyer_totals
 from ablens.operators.cohorts import arm_members, attach_arm, listed_arms
-from ablens.operators.orders import standard_orders
+from ablens.operators.orders import standard_orders, without_ids
 from ablens.sources.schemas import TABLES
 from ablens.streaming.base import Feed
 
@@ -43,8 +43,8 @@ class Tables:
         return arm_members(self.assignments())
 
     def facts(self, zone: str = "UTC") -> DataFrame:
-        """The members' orders, tagged with the arm."""
-        return attach_arm(self.orders(zone), self.members())
+        """The members' orders tagged with the arm, for reports that count orders but do not list them."""
+        return attach_arm(without_ids(self.orders(zone)), self.members())
 
     def buyers(self, *by: str) -> DataFrame:
         """The totals of each member who ordered."""

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from ablens.functions.text import has_content
 from ablens.plans.scratch import scratch_folder, store
+from ablens.plans.sizes import task_count
 from ablens.sources.csv_files import parse_csv_lines, read_csv
 
 # Send the unpacking code along with the job, so executors do not need this package installed.
@@ -45,6 +46,8 @@ class ArchiveContents(NamedTuple):
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``archive_name, archive_bytes`` for the files at a path or glob. Spark limits each to 2 GB."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    # Spark would start a task for every 32 files, however tiny they are.
+    files = files.coalesce(2 * task_count(spark))
     return files.select(F.col("path").alias("archive_name"), F.col("content").alias("archive_bytes"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ablens.operators.bursts import BURST_GAP_MINUTES, order_bursts
+from ablens.operators.cohorts import with_arms
 from ablens.operators.orders import standard_orders
 from ablens.sources.batch_table import BatchLog, KeyedTable
 from ablens.streaming.base import Feed, StreamJob
@@ -30,7 +31,9 @@ class OrderBursts(StreamJob):
     def store(self, times: DataFrame, batch_id: int) -> None:
         """Log a batch and replace its customers' bursts. Bursts only grow, so none has to be deleted."""
         touched = self.times.commit(batch_id, times).select("customer_id").distinct()
-        bursts = order_bursts(self.times.read(), self.gap_minutes, touched).join(self.members, "customer_id")
+        is_first = self.times.batch_ids() == [batch_id]
+        bursts = order_bursts(self.times.read(), self.gap_minutes, None if is_first else touched)
+        bursts = with_arms(bursts, self.members)
         self.table.upsert(batch_id, bursts.select("customer_id", "arm", "started_at", "ended_at", "orders"))
 
     def read(self) -> DataFrame:

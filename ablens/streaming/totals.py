@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ablens.functions.measures import order_totals, revenue
 from ablens.functions.times import period_start
 from ablens.operators.buyers import customer_totals, user_rollup
-from ablens.operators.orders import standard_orders
+from ablens.operators.cohorts import with_arms
+from ablens.operators.orders import standard_orders, without_ids
 from ablens.operators.temporal import daily_kpis
 from ablens.plans.joins import join_groups, lookup_join
 from ablens.sources.batch_table import KeyedTable
@@ -36,7 +37,7 @@ class _ArmTotals(UpdateJob):
 
     def _facts(self) -> DataFrame:
         """The tagged stream. A stream cannot be sampled, so hot customers are sought in the landed files."""
-        orders = standard_orders(self.feed.stream())
+        orders = without_ids(standard_orders(self.feed.stream()))
         return lookup_join(orders, self.members, ["customer_id"], keys_from=self.feed.landed())
 
 
@@ -98,5 +99,5 @@ class UserRollup(_ArmTotals):
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         avg_gap_days = F.try_divide(F.datediff("last_at", "first_at"), F.col("timed") - 1).alias("avg_gap_days")
-        buyers = changed.join(self.members, "customer_id")
+        buyers = with_arms(changed, self.members)
         super().store(user_rollup(buyers, "first_at", "last_at", avg_gap_days), batch_id)
