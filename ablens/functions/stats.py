@@ -43,9 +43,12 @@ def student_p_value(t: Column, dof: Column) -> Column:
     # Abramowitz and Stegun, formula 26.7.8.
     as_normal = t * (1 - 0.25 / dof) / F.sqrt(1 + square / (2 * dof))
     tail = _special("Beta", "regularizedBeta", dof / (dof + square), dof / 2, F.lit(0.5))
+    # For a small t the tail's argument is so close to 1 that it loses digits; the middle's does not.
+    middle = _special("Beta", "regularizedBeta", square / (dof + square), F.lit(0.5), dof / 2)
     return (
         F.when(t.isNull() | dof.isNull(), None)
         .when(dof > _LARGE_DOF, normal_p_value(as_normal))
+        .when(square < 1, 1 - middle)
         .otherwise(tail)
     )
 

@@ -31,24 +31,31 @@ def forecast_daily_orders(
     days_ago = F.datediff(start, "order_date")
     past = daily.where(days_ago > 0).withColumn("weighted", F.col("actual") * decay ** F.floor((days_ago - 1) / 7))
 
-    weight_of_all_weeks = (1 - decay ** (F.max(days_ago) / 7)) / (1 - decay)
-    # A weekday that the history is too short to contain is taken to be an average day.
-    is_unseen = [F.max(days_ago) < (first_day.weekday() - weekday - 1) % 7 + 1 for weekday in range(7)]
-    volumes = [
-        F.when(unseen, F.sum("weighted") / F.max(days_ago)).otherwise(
-            F.sum(F.when(F.weekday("order_date") == weekday, F.col("weighted")).otherwise(0))
-        )
-        for weekday, unseen in enumerate(is_unseen)
-    ]
-    week = past.select(F.array(*volumes).alias("volumes"), weight_of_all_weeks.alias("weeks")).selectExpr(
-        "transform(volumes, volume -> try_divide(volume, weeks * aggregate(volumes, 0D, (a, b) -> a + b)))"
-    )
+    totals = [F.expr(f"coalesce(sum(weighted) FILTER (WHERE weekday(order_date) = {day}), 0)") for day in range(7)]
+    history_days, *by_weekday = past.select(F.zeroifnull(F.max(days_ago)), *totals).first()
+    factors = F.lit(_daily_factors(by_weekday, history_days, first_day, decay))
     forecasts = (
         past.groupBy(*series)
         .agg(F.sum("weighted").alias("weighted"))
         .withColumn("order_date", F.explode(F.sequence(start, F.date_add(start, days - 1))))
-        .withColumn("forecast", F.zeroifnull(F.col("weighted") * week.scalar()[F.weekday("order_date")]))
+        .withColumn("forecast", F.col("weighted") * factors[F.weekday("order_date")])
     )
     return join_groups(forecasts, daily, [*series, "order_date"], "left").select(
         *series, "order_date", F.zeroifnull("actual").alias("actual"), "forecast"
     )
+
+
+def _daily_factors(weighted_orders: Sequence[float], history_days: int, first_day: date, decay: float) -> list[float]:
+    """For each weekday, the orders to expect on such a day per weighted order in the history.
+
+    A weekday that the history is too short to contain is taken to be an average day.
+    """
+    weighted_days = [0.0] * 7
+    for days_ago in range(1, history_days + 1):
+        weighted_days[(first_day.weekday() - days_ago) % 7] += decay ** ((days_ago - 1) // 7)
+    if not (total := sum(weighted_orders)):
+        return [0.0] * 7
+    return [
+        orders / days / total if days else 1 / sum(weighted_days)
+        for orders, days in zip(weighted_orders, weighted_days, strict=True)
+    ]

@@ -44,6 +44,10 @@ def fit_logistic(
     inputs = {f"_{name}": value.cast("double") for name, value in features.items()}
     assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(training.withColumns(inputs))
     regression = GeneralizedLinearRegression(family="binomial", regParam=prior_strength / rows, maxIter=_MAX_PASSES)
-    model = (regression.setWeightCol(weight) if weight else regression).fit(assembled)
+    if weight:
+        # Spark starts heavy rows at extreme odds, from where it can diverge; shares start at even odds.
+        assembled = assembled.withColumn(weight, F.col(weight) / rows)
+        regression.setWeightCol(weight)
+    model = regression.fit(assembled)
     coefficients = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
     return LogisticFit(model.intercept, coefficients, converged=model.summary.numIterations < _MAX_PASSES)

@@ -82,6 +82,7 @@ def response_segments(
         with_interval(segments.select("segment_no", rule.alias("rule"), *segments.columns[1:]))
         .withColumns({"confirmed": confirmed, "differs_from_rest": _differs_from_rest()})
         .fillna(False)
+        .orderBy("segment_no")
     )
 
 

@@ -46,23 +46,21 @@ def dominant_keys(
     tracked = math.ceil(7 / tolerance)
     threshold = share - tolerance / 2
     most = math.ceil(1 / threshold)
-    partial = df.withColumn("_lane", lane(task_count(df.sparkSession))).groupBy("_lane").agg(
-        F.count("*").alias("total_rows"),
-        *[
-            F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {tracked}) AS sketch_{place}")
-            for place, name in enumerate(columns)
-        ],
-    )
-    leaders = [
+    sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch_{place}, {tracked}), {most}) AS items"),
+            F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {tracked}) AS sketch"),
         )
-        for place, name in enumerate(columns)
+        for name in columns
     ]
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS leaders")
     return (
-        partial.agg(F.array(*leaders).alias("leaders"), F.sum("total_rows").alias("total_rows"))
-        .select(F.inline("leaders"), "total_rows")
-        .select("column_name", F.inline("items").alias("key_value", "approx_rows"), "total_rows")
+        df.withColumn("_lane", lane(task_count(df.sparkSession)))
+        .groupBy("_lane")
+        .agg(F.array(*sketches).alias("sketches"), F.count("*").alias("total_rows"))
+        .select(F.inline("sketches"), "total_rows")
+        .groupBy("column_name")
+        .agg(leaders, F.sum("total_rows").alias("total_rows"))
+        .select("column_name", F.inline("leaders").alias("key_value", "approx_rows"), "total_rows")
         .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("total_rows") * threshold))
     )

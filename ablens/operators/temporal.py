@@ -35,8 +35,9 @@ def amount_by_hour_band(facts: DataFrame, hours: int = 3) -> DataFrame:
 
 def weekly_pattern(facts: DataFrame, hours: int = 3, weekend: Sequence[str] = WEEKEND) -> DataFrame:
     """``arm, weekday_no, band_start, is_weekend, orders, avg_amount`` over the timed rows."""
-    keys = ["arm", F.weekday("ordered_at").alias("weekday_no"), hour_band_start("ordered_at", hours).alias("band_start")]
-    return timed_totals(facts, keys).select(
+    weekday_no = F.weekday("ordered_at").alias("weekday_no")
+    band_start = hour_band_start("ordered_at", hours).alias("band_start")
+    return timed_totals(facts, ["arm", weekday_no, band_start]).select(
         "arm",
         "weekday_no",
         "band_start",

@@ -50,7 +50,7 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     Drawing the hashes anew at each level makes a chain shrink by a steady share, however it is numbered.
     """
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
         if not parts:
             return
@@ -73,4 +73,4 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
 
     node_type = edges.schema["a"].dataType
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    return hashed.mapInPandas(contract, StructType().add("node", node_type).add("centre", node_type))
+    return hashed.mapInPandas(merge, StructType().add("node", node_type).add("centre", node_type))

@@ -80,17 +80,17 @@ class KeyedTable:
             self._snapshots.commit(batch_id, self.read())
         return written
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, restricted to the keys that occur in ``only`` if that is given."""
+    def read(self) -> DataFrame:
+        """The current rows. The oldest layer, usually the bulk, is only checked against the later keys."""
         snapshot, changes = self._layers()
         if snapshot:
             base = self._snapshots.read(snapshot)
         else:
             base, changes = self._changes.read(changes[:1]), changes[1:]
-        base = self._restrict(base, only).drop("batch")
+        base = base.drop("batch")
         if not changes:
             return base
-        later = self._restrict(self._changes.read(changes), only)
+        later = self._changes.read(changes)
         newest = later.withColumn("_newest", F.max("batch").over(Window.partitionBy(*self.keys)))
         unchanged = join_groups(base, later.select(*self.keys), self.keys, "anti")
         return unchanged.unionByName(newest.where("batch = _newest").drop("batch", "_newest"))
@@ -99,6 +99,3 @@ class KeyedTable:
         """The newest snapshot, if any, and the batches after it."""
         snapshot = self._snapshots.batch_ids()[-1:]
         return snapshot, [number for number in self._changes.batch_ids() if [number] > snapshot]
-
-    def _restrict(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
-        return rows if only is None else join_groups(rows, only.select(*self.keys), self.keys, "semi")

@@ -4,10 +4,19 @@ import math
 import re
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ablens.queries.catalog import with_shared_views
+from ablens.sources import folders
+from ablens.sources.schemas import TABLES
+
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(400)
 
 
 @contextmanager
@@ -23,6 +32,29 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the loss of a job in the middle of a write."""
+
+
+def stop_while_writing(suffix):
+    """Within the block, a job dies on the table whose path ends so: its files are there, but not its mark."""
+    write_table = folders.write_table
+
+    def write_or_stop(df, path, *arguments):
+        stored = write_table(df, path, *arguments)
+        if path.endswith(suffix):
+            Path(path, folders.SUCCESS).unlink()
+            raise Stopped(path)
+        return stored
+
+    return mock.patch.object(folders, "write_table", write_or_stop)
+
+
+def data_files(folder):
+    """The data files below a folder. Their names are unique to the write that made them."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def run_sql(data_dir, statement):
     """A DuckDB statement's result over a folder of tables, as an Arrow table."""
     with duckdb.connect() as database:
@@ -37,6 +69,18 @@ def select(data_dir, statement):
     return run_sql(data_dir, with_shared_views(statement)).to_pandas()
 
 
+def frame(spark, records, ddl):
+    """A DataFrame of tuples. Going through Arrow saves starting Python workers to read it."""
+    schema = StructType.fromDDL(ddl)
+    named = [dict(zip(schema.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def table(spark, name, records):
+    """A DataFrame with the named table's schema, from dicts."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(TABLES[name])), TABLES[name])
+
+
 def rows(df, *columns):
     """A DataFrame's rows as tuples, in the order in which they come."""
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
@@ -63,7 +107,20 @@ def assert_matches_sql(df, data_dir, statement):
 def final_plan(df):
     """The physical plan that Spark ended up running."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def student_tail(t, dof):
+    """The two-sided p-value by numerical integration of Student's density, with t = sqrt(dof) tan(a)."""
+
+    def area(limit):
+        angles = (_NODES + 1) * limit / 2
+        return limit * (_WEIGHTS @ np.exp((dof - 1) / 2 * np.log1p(-np.sin(angles) ** 2)))
+
+    # The density has a cusp at the end of the range for few degrees of freedom, and vanishes long before it for many.
+    end = min(math.pi / 2, 40 / math.sqrt(dof))
+    whole = area(end) if dof > 100 else math.sqrt(math.pi) * math.gamma(dof / 2) / math.gamma((dof + 1) / 2)
+    return 1 - area(min(math.atan(abs(t) / math.sqrt(dof)), end)) / whole
 
 
 def _describe(field):

@@ -1,5 +1,6 @@
 """Small tables for the tests. Every customer, order and broken line in here is made up."""
 
+import gzip
 import io
 import json
 import random
@@ -50,6 +51,12 @@ def tar_gz(files):
     return buffer.getvalue()
 
 
+def write_gzip(path, lines):
+    """A gzip text file of the given lines."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress("\n".join(lines).encode()))
+
+
 def write_parquet(path, table_name, records):
     """One Parquet file with the named table's schema."""
     path.parent.mkdir(parents=True, exist_ok=True)
