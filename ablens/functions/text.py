@@ -1,7 +1,5 @@
 """Labels and clean-up of hand-typed text."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,13 +24,9 @@ def has_content(text: Column) -> Column:
 def fold_spelling(text: Column) -> Column:
     """The text in upper case, without accents and with single inner spaces; null if nothing is left.
 
-    Spark has no Unicode normalisation, so that one step runs in Arrow. Apply this to distinct values.
+    Spark has no function for Unicode normalisation, so that step calls the ICU library it ships with.
     """
-
-    @F.arrow_udf("string")
-    def decompose(texts: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(texts, form="NFD")
-
-    unaccented = F.regexp_replace(decompose(text), r"\p{M}+", "")
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    unaccented = F.regexp_replace(F.when(text.isNotNull(), decomposed), r"\p{M}+", "")
     spaced = F.trim(F.regexp_replace(unaccented, r"(?U)\s+", " "))
     return F.nullif(F.upper(spaced), F.lit(""))

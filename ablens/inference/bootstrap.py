@@ -17,7 +17,7 @@ from ablens.plans.ranks import value_counts
 from ablens.plans.sizes import task_count
 
 # Fixed, and not taken from the cluster, so that the same seed gives the same interval everywhere.
-BLOCKS = 128
+BLOCKS = 32
 
 # Upper limit on the draw counts that a task holds at a time.
 _CELLS_IN_MEMORY = 4_000_000

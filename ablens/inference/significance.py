@@ -1,5 +1,7 @@
 """Significance tests. ``buyers`` is the result of ``buyer_totals``, ``history`` of ``Design.history``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +16,29 @@ from ablens.plans.scratch import materialize
 from ablens.plans.sizes import task_count
 
 
-def mean_test(buyers: DataFrame, design: Design) -> DataFrame:
-    """Welch's test of mean ``orders`` and mean ``revenue`` per buyer, one row per ``metric``."""
-    comparison = compare_metrics(buyers, {"orders": F.col("orders"), "revenue": from_cents()}, design)
+def mean_test(customers: DataFrame, design: Design, metrics: Sequence[str] = ("orders", "revenue")) -> DataFrame:
+    """Welch's test of the mean of each per-customer column, such as those of ``user_rollup``.
+
+    Returns ``metric, n_target, n_control, diff, t_stat, dof, p_value``. Null values do not count.
+    """
+    comparison = compare_metrics(customers, {name: F.col(name) for name in metrics}, design)
     return with_welch_test(comparison).select("metric", "n_target", "n_control", "diff", "t_stat", "dof", "p_value")
 
 
-def repeat_rate_test(buyers: DataFrame, design: Design) -> DataFrame:
-    """One row: the pooled z-test of the share of buyers who ordered more than once."""
-    sides = design.sides().items()
-    counts = buyers.agg(
+def proportion_test(customers: DataFrame, design: Design, flag: str = "is_repeat") -> DataFrame:
+    """The pooled z-test of the share of customers for whom a boolean or 0/1 column holds.
+
+    Returns one row: ``n_target, n_control, hits_target, hits_control, diff, z_stat, p_value``.
+    """
+    sides, holds = design.sides().items(), F.col(flag).cast("boolean")
+    counts = customers.agg(
         *[F.count_if(is_side).alias(f"n_{side}") for side, is_side in sides],
-        *[F.count_if(is_side & is_repeat()).alias(f"repeat_{side}") for side, is_side in sides],
+        *[F.count_if(is_side & holds).alias(f"hits_{side}") for side, is_side in sides],
     )
     return counts.withColumns(
         {
-            "diff": F.try_divide("repeat_target", "n_target") - F.try_divide("repeat_control", "n_control"),
-            "z_stat": pooled_z(*map(F.col, ["repeat_target", "n_target", "repeat_control", "n_control"])),
+            "diff": F.try_divide("hits_target", "n_target") - F.try_divide("hits_control", "n_control"),
+            "z_stat": pooled_z(*map(F.col, ["hits_target", "n_target", "hits_control", "n_control"])),
         }
     ).withColumn("p_value", normal_p_value(F.col("z_stat")))
 

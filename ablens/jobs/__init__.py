@@ -1 +1 @@
-"""Jobs that write tables. Each can be stopped at any point and run again."""
+"""Jobs that write tables, such that a stop never leaves a half-written one that passes for finished."""

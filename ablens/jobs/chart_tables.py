@@ -10,6 +10,7 @@ from ablens.functions.text import range_label
 from ablens.functions.times import hour_band_start
 from ablens.jobs.publication import Publication, read_published
 from ablens.operators.cohorts import DEFAULT_SEED, attach_arm, balance_arms
+from ablens.operators.orders import without_ids
 
 REPORTS = ("arm", "platform_arm", "day_arm", "day", "weekday", "hour_band", "district")
 
@@ -22,7 +23,7 @@ def publish_reports(orders: DataFrame, members: DataFrame, output: Publication,
     Reports named after the arm have a row per arm; the others pool the arms and leave ``arm`` null.
     """
     sample = output.table("sample", lambda: balance_arms(members, seed))
-    totals = output.table("totals", lambda: _finest_totals(attach_arm(orders, sample)))
+    totals = output.table("totals", lambda: _finest_totals(attach_arm(without_ids(orders), sample)))
     output.tables({name: partial(_report, totals, name) for name in REPORTS})
 
 

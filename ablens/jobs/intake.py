@@ -40,7 +40,7 @@ def read_assignments(spark: SparkSession, folder: str) -> ArchiveContents:
 
 
 def validate_orders(records: DataFrame, members: DataFrame, restaurants: DataFrame, path: str) -> ValidatedOrders:
-    """Check every record and store it at ``<path>/status=passed`` or ``<path>/status=quarantined``."""
+    """Check every record and store it in a new folder, under ``status=passed`` or ``status=quarantined``."""
     status = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
     checked = check_orders(records, members, restaurants).withColumn("status", status)
     stored = write_table(checked, path, partition_by="status")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ablens.functions.times import parse_utc
 from ablens.operators.orders import latest_versions
-from ablens.sources.batch_table import KeyedTable
-from ablens.sources.order_export import ORDER_COLUMNS, QUARANTINED, load_orders
+from ablens.sources.batch_table import BatchLog, KeyedTable
+from ablens.sources.order_export import ORDER_COLUMNS, parse_order_lines, split_by_status
 
 
 class OrderStore:
@@ -17,8 +17,7 @@ class OrderStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+        self._deliveries = BatchLog(spark, f"{folder}/deliveries")
         self._orders = KeyedTable(spark, f"{folder}/orders", ["order_id"])
 
     def create(self, records: DataFrame) -> None:
@@ -36,7 +35,8 @@ class OrderStore:
             raise ValueError("Deliveries are numbered from 1")
         if self._orders.has(delivery_no):
             return
-        loaded = load_orders(lines, self._delivery(delivery_no), require_basket=False, require_id=True)
+        parsed = parse_order_lines(lines.select("line_id", "line_text"), require_basket=False, require_id=True)
+        loaded = split_by_status(self._deliveries.commit(delivery_no, parsed))
         delivered = (
             loaded.orders.groupBy("order_id")
             .agg(F.max_by(F.struct(*ORDER_COLUMNS), "line_id").alias("last_line"))
@@ -54,8 +54,4 @@ class OrderStore:
 
     def quarantine(self, delivery_no: int) -> DataFrame:
         """``line_id, line_text`` of the lines of a delivery that could not be used."""
-        reader = self._spark.read.schema("line_id long, line_text string, status string")
-        return reader.parquet(self._delivery(delivery_no)).where(F.col("status") == QUARANTINED).drop("status")
-
-    def _delivery(self, delivery_no: int) -> str:
-        return f"{self._folder}/deliveries/{delivery_no}"
+        return split_by_status(self._deliveries.read([delivery_no])).quarantine.drop("batch")

@@ -51,7 +51,7 @@ class Publication:
         """Build and store a Parquet table unless it is finished, and return what is stored."""
 
         def write(path: str) -> None:
-            stored = folders.write_table(build(), path, partition_by)
+            stored = folders.write_table(build(), path, partition_by, replace=True)
             folders.write_note(self.spark, f"{path}/{_SCHEMA}", stored.schema.json())
 
         return _read_table(self.spark, self.step(name, write))

@@ -1,13 +1,15 @@
 """The typical value of an order, to fill in missing amounts and expose implausible ones."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ablens.functions.hashing import is_held_out
 from ablens.functions.times import is_weekend
 from ablens.operators.registers import restaurant_profiles
 from ablens.plans.joins import lookup_join
-from ablens.plans.scratch import store
+from ablens.plans.scratch import measured, store
+
+_SEGMENT = ("price_range", "cuisine")
 
 # The evidence at which a group's own mean gets half the say: in restaurants for the first, else in orders.
 _SEGMENT_PRIOR = 3
@@ -31,45 +33,61 @@ def predict_amounts(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
         F.when(teaches, F.log(amount)).alias("log_amount"),
         F.coalesce(is_weekend(F.weekday("ordered_at")), F.lit(False)).alias("weekend"),
     )
-    bases = dict(rows.dropna(subset="log_amount").groupBy("weekend").avg("log_amount").collect())
-    fallback = next(iter(bases.values()), 0.0)
-    base = F.when(F.col("weekend"), bases.get(True, fallback)).otherwise(bases.get(False, fallback))
-    rows = rows.withColumn("expected", base)
-
-    merchants = store(_merchant_effects(_residuals(rows, "merchant_id"), restaurants), "merchant-effects")
-    rows = _add_effects(rows, merchants, "merchant_id", identified)
-    customers = _residuals(rows, "customer_id").select("customer_id", _shrunk_mean(_CUSTOMER_PRIOR).alias("effect"))
+    merchants = store(_merchant_totals(rows, restaurants), "merchants")
+    weekday_base, weekend_base = _bases(merchants)
+    rows = rows.withColumn("expected", F.when(F.col("weekend"), weekend_base).otherwise(weekday_base))
+
+    explained = F.col("n") * weekday_base + F.col("weekend_n") * (weekend_base - weekday_base)
+    merchants = merchants.withColumn("total", F.col("total") - explained)
+    rows = _add_effects(rows, measured(_merchant_effects(merchants), "merchant-effects"), "merchant_id", identified)
+
+    customers = rows.groupBy("customer_id").agg(*_count_and_sum(F.col("log_amount") - F.col("expected")))
+    customers = customers.select("customer_id", _shrunk_mean(_CUSTOMER_PRIOR).alias("effect"))
     rows = _add_effects(rows, customers, "customer_id", identified)
     return rows.select("order_id", "amount", "held_out", F.exp("expected").alias("predicted"))
 
 
-def _residuals(rows: DataFrame, key: str) -> DataFrame:
-    residual = F.col("log_amount") - F.col("expected")
-    return rows.groupBy(key).agg(F.count(residual).alias("n"), F.zeroifnull(F.sum(residual)).alias("total"))
+def _count_and_sum(value: Column, prefix: str = "") -> list[Column]:
+    return [F.count(value).alias(f"{prefix}n"), F.zeroifnull(F.sum(value)).alias(f"{prefix}total")]
+
+
+def _merchant_totals(rows: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Each restaurant's segment and its log amounts in all and on weekends, also if it had no order yet."""
+    log_amount = F.col("log_amount")
+    totals = rows.groupBy("merchant_id").agg(
+        *_count_and_sum(log_amount), *_count_and_sum(F.when(F.col("weekend"), log_amount), "weekend_")
+    )
+    return totals.join(restaurant_profiles(restaurants, *_SEGMENT), "merchant_id", "full").fillna(0, totals.columns[1:])
+
+
+def _bases(merchants: DataFrame) -> Row:
+    """The mean log amount on weekdays and on weekends; the overall mean where one has no orders."""
+    overall = "try_divide(sum(total), sum(n))"
+    return merchants.selectExpr(
+        f"coalesce(try_divide(sum(total - weekend_total), sum(n - weekend_n)), {overall}, 0)",
+        f"coalesce(try_divide(sum(weekend_total), sum(weekend_n)), {overall}, 0)",
+    ).first()
 
 
 def _shrunk_mean(prior: float, around: Column | float = 0.0) -> Column:
     return (F.col("total") - F.col("n") * around) / (F.col("n") + prior)
 
 
-def _merchant_effects(residuals: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """``merchant_id, effect``, also for listed restaurants that have had no order yet."""
-    segment = ["price_range", "cuisine"]
-    merchants = residuals.join(restaurant_profiles(restaurants, *segment), "merchant_id", "full")
-    merchants = store(merchants.fillna(0, ["n", "total"]), "merchants")
+def _merchant_effects(merchants: DataFrame) -> DataFrame:
+    """``merchant_id, effect``: what is typical of the restaurant's segment, plus its own departure from that."""
     # A restaurant has at most one vote in its segment, however many orders it gets.
-    segments = merchants.groupBy(*segment).agg(
+    segments = merchants.groupBy(*_SEGMENT).agg(
         F.sum(F.col("n") / (F.col("n") + _MERCHANT_PRIOR)).alias("votes"),
         F.sum(_shrunk_mean(_MERCHANT_PRIOR)).alias("voted"),
         F.lit(0.0).alias("typical"),
     )
-    for column in segment:
+    for column in _SEGMENT:
         alike = Window.partitionBy(column)
         left_over = F.sum(F.col("voted") - F.col("votes") * F.col("typical")).over(alike)
         step = left_over / (F.sum("votes").over(alike) + _SEGMENT_PRIOR)
         segments = segments.withColumn("typical", F.col("typical") + step)
     typical = F.col("typical")
-    return lookup_join(merchants, segments, segment, match_nulls=True).select(
+    return lookup_join(merchants, segments, _SEGMENT, match_nulls=True).select(
         "merchant_id", (typical + _shrunk_mean(_MERCHANT_PRIOR, around=typical)).alias("effect")
     )
 

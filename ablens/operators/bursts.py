@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ablens.functions.times import time_slot
 from ablens.plans.joins import lookup_join
+from ablens.plans.scratch import measured
 
 BURST_GAP_MINUTES = 30
 
@@ -36,7 +37,7 @@ def order_bursts(
         .select("customer_id", "slot", "started_at")
     )
     return (
-        lookup_join(records, runs, ["customer_id", "slot"])
+        lookup_join(records, measured(runs, "runs"), ["customer_id", "slot"])
         .groupBy("customer_id", "started_at")
         .agg(F.max("ordered_at").alias("ended_at"), F.count_distinct("order_id").alias("orders"))
         .where("orders > 1")

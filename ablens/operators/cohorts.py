@@ -18,9 +18,9 @@ _BUCKET_BYTES = 1 << 20
 _MAX_BUCKET_DIGITS = 4
 
 
-def listed_arms(assignments: DataFrame, arm: str = "is_target") -> DataFrame:
+def listed_arms(assignments: DataFrame, customer: str = "customer_id", arm: str = "is_target") -> DataFrame:
     """The assignment list as ``customer_id, arm``, with its repeats and nulls."""
-    return assignments.select("customer_id", F.col(arm).alias("arm"))
+    return assignments.select(F.col(customer).alias("customer_id"), F.col(arm).alias("arm"))
 
 
 def arm_members(assignments: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ablens.plans.components import EDGES_PER_TASK, connected_components
 from ablens.plans.joins import lookup_join
+from ablens.plans.scratch import measured
 
 LINK_KEYS = ("phone_key", "device_key")
 
@@ -27,7 +28,7 @@ def account_links(consumers: DataFrame, link_keys: Sequence[str] = LINK_KEYS) ->
         .agg(F.min("customer_id").alias("b"), F.max("customer_id").alias("greatest"))
         .where("b != greatest")
     )
-    links = lookup_join(holders, shared, ["kind", "token"])
+    links = lookup_join(holders, measured(shared.drop("greatest"), "shared-keys"), ["kind", "token"])
     return links.select(F.col("customer_id").alias("a"), "b").where("a != b").distinct()
 
 

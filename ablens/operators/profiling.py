@@ -97,7 +97,7 @@ def value_bands(df: DataFrame, column: str = "amount", width: int = 100) -> Data
     """
     value = F.nanvl(F.col(quoted(column)), F.lit(None))
     return (
-        df.groupBy((F.floor(value / width) * width).alias("band_start"))
+        df.groupBy(F.try_multiply(F.floor(value / width), F.lit(width)).alias("band_start"))
         .agg(F.count("*").alias("row_count"))
         .select("band_start", range_label(F.col("band_start"), width - 1).alias("band"), "row_count")
         .orderBy("band_start")

@@ -6,9 +6,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from ablens.plans.sizes import broadcast_limit, estimated_bytes, is_small, shuffle_partitions, task_count
-from ablens.plans.skew import HotKeys, find_hot_keys, lane
+from ablens.functions.text import quoted
+from ablens.plans.sizes import broadcast_limit, estimated_bytes, is_small, shuffle_partitions
+from ablens.plans.skew import HotKeys, find_hot_keys, lane, lane_count
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -80,12 +82,14 @@ def many_to_many_join(
 
 
 def _spread(rows: DataFrame, is_hot: Column) -> DataFrame:
-    return rows.withColumn("_lane", F.when(is_hot, lane(task_count(rows.sparkSession))).otherwise(0))
+    # One number is cheap to read and evens the lanes out; hashing every column would defeat pruning.
+    a_number = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, NumericType)][:1]
+    return rows.withColumn("_lane", F.when(is_hot, lane(lane_count(rows.sparkSession), *a_number)).otherwise(0))
 
 
 def _copied(rows: DataFrame, is_hot: Column) -> DataFrame:
-    every_lane = F.sequence(F.lit(0), F.lit(task_count(rows.sparkSession) - 1))
-    return rows.withColumn("_lane", F.explode(F.when(is_hot, every_lane).otherwise(F.array("_lane"))))
+    last_lane = F.when(is_hot, lane_count(rows.sparkSession) - 1).otherwise(F.col("_lane"))
+    return rows.withColumn("_lane", F.explode(F.sequence("_lane", last_lane)))
 
 
 def _require_inner_or_left(how: str) -> None:

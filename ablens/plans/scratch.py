@@ -30,6 +30,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """A job's own folder ``name`` inside ``output``, or a scratch folder if no output is given."""
+    return f"{output}/{name}" if output else scratch_folder(spark, name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once, as a reliable checkpoint, for steps that read it several times."""
     shared_root(df.sparkSession)

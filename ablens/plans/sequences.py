@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ablens.functions.times import time_slot
-from ablens.plans.sizes import task_count
-from ablens.plans.skew import lane
+from ablens.plans.skew import lane, lane_count
 
 
 def with_previous_time(rows: DataFrame, key: str, time: str, tie_breaks: Sequence[str]) -> DataFrame:
@@ -23,7 +22,7 @@ def with_previous_time(rows: DataFrame, key: str, time: str, tie_breaks: Sequenc
             "previous_at": F.lit(None).cast(rows.schema[time].dataType),
             "_open": moment.isNotNull(),
             "_span_end": moment,
-            "_lane": lane(task_count(rows.sparkSession)),
+            "_lane": lane(lane_count(rows.sparkSession), moment),
         }
     )
     for span in (F.struct(moment, "_lane"), time_slot(moment, minutes=1), F.lit(0)):

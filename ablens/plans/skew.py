@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ablens.plans.sizes import is_small
+from ablens.plans.sizes import is_small, task_count
 
 # Session setting: the number of rows from which a key is spread over several tasks.
 HOT_KEY_ROWS = "spark.ablens.hotKeyRows"
@@ -55,13 +55,18 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     return HotKeys(columns, [row.key_hash for row in heaviest.collect()])
 
 
-def lane(lanes: int) -> Column:
-    """A salt from 0 to ``lanes - 1``: the row's input partition.
+def lane_count(spark: SparkSession) -> int:
+    """Into how many lanes a hot key is split: several per task, since lanes are hashed to tasks unevenly."""
+    return 8 * task_count(spark)
 
-    Unlike a hash it separates exact copies of a row, and unlike a random number it comes out the
-    same when a lost task is run again.
+
+def lane(lanes: int, *columns: Column | str) -> Column:
+    """A salt from 0 to ``lanes - 1``, hashed from the row's input partition and ``columns``.
+
+    The partition separates even exact copies of a row. Unlike a random number or a row counter, it
+    comes out the same when a lost task is run again.
     """
-    return F.spark_partition_id() % lanes
+    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(lanes))
 
 
 def _key_hash(columns: Sequence[str]) -> Column:

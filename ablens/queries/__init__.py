@@ -1,6 +1,7 @@
 """The coupon experiment's reports and jobs, ready to run on a folder of tables.
 
 Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Those that write also
-take ``output``, which defaults to a new folder under ``spark.checkpoint.dir``. Unless a docstring says
-otherwise, figures cover the orders of all assigned customers, repeated records included, in UTC.
+take ``output`` and keep a folder of their own in it; by default they use a new one under
+``spark.checkpoint.dir``. Unless a docstring says otherwise, figures cover the orders of all assigned
+customers, repeated records included, in UTC.
 """

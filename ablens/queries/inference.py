@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ablens.inference import bootstrap, diagnostics, lift, monitoring, planning, significance
+from ablens.operators.buyers import user_rollup
 from ablens.operators.registers import with_profile
 from ablens.queries.tables import COUPON, Tables
 
 
 def buyer_mean_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether buyers with a coupon differ from the others in mean spend and mean order count."""
-    return significance.mean_test(Tables(spark, data_dir).buyers(), COUPON)
+    return significance.mean_test(user_rollup(Tables(spark, data_dir).buyers()), COUPON)
 
 
 def repeat_rate_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the share of repeat buyers differs between coupon and control."""
-    return significance.repeat_rate_test(Tables(spark, data_dir).buyers(), COUPON)
+    test = significance.proportion_test(user_rollup(Tables(spark, data_dir).buyers()), COUPON)
+    return test.withColumnsRenamed({"hits_target": "repeat_target", "hits_control": "repeat_control"})
 
 
 def ticket_ratio_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from ablens.jobs.fact_table import build_fact_table
 from ablens.jobs.order_store import OrderStore
 from ablens.jobs.publication import Publication
 from ablens.operators.cohorts import attach_arm
-from ablens.plans.scratch import scratch_folder
+from ablens.plans.scratch import output_folder
 from ablens.queries.tables import Tables
 from ablens.sources.csv_files import export_csv
 from ablens.sources.json_lines import infer_fields
@@ -22,7 +22,7 @@ def order_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_assignment_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The assignments out of their tar.gz archives, saved as CSV beside a list of unusable archives."""
     archives = Tables(spark, data_dir).read("assignment_archives")
-    return intake.ingest_assignments(archives, output or scratch_folder(spark, "assignments")).rows
+    return intake.ingest_assignments(archives, output_folder(spark, output, "assignments")).rows
 
 
 def validate_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def validate_orders(spark: SparkSession, data_dir: str, output: str | None = Non
         tables.read("food_orders"),
         tables.members(),
         tables.read("restaurants"),
-        output or scratch_folder(spark, "validated-orders"),
+        output_folder(spark, output, "validated_orders"),
     )
     checked = ["order_id", "customer_id", "merchant_id", "order_created_at", "order_total_amount"]
     return validated.quarantine.select(*checked, "reasons")
@@ -42,7 +42,7 @@ def balanced_order_table(spark: SparkSession, data_dir: str, output: str | None
     """The study's stored fact table: the orders of equal-sized arms, tagged with their arm."""
     tables = Tables(spark, data_dir)
     keys, details = ["order_id", "customer_id"], ["merchant_id", "ordered_at", "amount", "platform", "district"]
-    publication = Publication(spark, output or scratch_folder(spark, "fact-table"))
+    publication = Publication(spark, output_folder(spark, output, "fact_table"))
     balanced = build_fact_table(tables.orders().select(*keys, *details), tables.assignments(), publication)
     return balanced.facts.select(*keys, "arm", *details)
 
@@ -52,7 +52,7 @@ def publish_study_reports(
 ) -> DataFrame:
     """The tables behind the study's charts, from one balanced sample. The same edition resumes."""
     tables = Tables(spark, data_dir)
-    publication = Publication(spark, output or scratch_folder(spark, "reports"), edition)
+    publication = Publication(spark, output_folder(spark, output, "reports"), edition)
     chart_tables.publish_reports(tables.orders(), tables.members(), publication)
     return chart_tables.read_reports(spark, publication.folder)
 
@@ -63,13 +63,13 @@ def export_orders_csv(spark: SparkSession, data_dir: str, output: str | None = N
     details = ["order_created_at", "order_total_amount", "origin_platform", "delivery_address_district"]
     tagged = attach_arm(tables.read("food_orders"), tables.members())
     exported = tagged.select("order_id", "customer_id", "arm", *details)
-    return export_csv(exported, output or scratch_folder(spark, "orders-csv"))
+    return export_csv(exported, output_folder(spark, output, "orders_csv"))
 
 
 def upsert_order_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored order table after merging in the JSON delivery, with each order's outcome."""
     tables = Tables(spark, data_dir)
-    store = OrderStore(spark, output or scratch_folder(spark, "order-store"))
+    store = OrderStore(spark, output_folder(spark, output, "order_store"))
     store.create(tables.read("food_orders"))
     store.merge(1, tables.read("order_json_lines"))
     return store.read().selectExpr(
@@ -82,6 +82,6 @@ def refresh_daily_kpis(
 ) -> DataFrame:
     """Daily orders and revenue per arm, built up batch by batch from late and corrected records."""
     tables = Tables(spark, data_dir)
-    daily = DailyKpiTable(spark, output or scratch_folder(spark, "daily-kpis"))
+    daily = DailyKpiTable(spark, output_folder(spark, output, "daily_kpis"))
     daily.backfill(tables.read("food_orders"), tables.members(), batches)
     return daily.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ablens.operators import segments, sketches
 from ablens.operators.registers import with_profile
-from ablens.plans.scratch import scratch_folder
+from ablens.plans.scratch import output_folder
 from ablens.queries.tables import Tables
 from ablens.sources.folders import write_table
 
@@ -64,4 +64,4 @@ def signup_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_segment_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated buyers per district and arm, by month and overall, from stored daily sketches."""
     daily = sketches.daily_user_sketches(Tables(spark, data_dir).facts())
-    return sketches.users_by_period(write_table(daily, output or scratch_folder(spark, "user-sketches")))
+    return sketches.users_by_period(write_table(daily, output_folder(spark, output, "user_sketches")))

@@ -5,7 +5,7 @@ Given the same ``output`` again, a stream reads only the files that have been ad
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ablens.plans.scratch import scratch_folder
+from ablens.plans.scratch import output_folder
 from ablens.queries.tables import Tables
 from ablens.streaming.bursts import OrderBursts
 from ablens.streaming.records import OrderIngest, UniqueOrders
@@ -15,7 +15,7 @@ from ablens.streaming.totals import DailyArmKpis, PlatformWindows, UserRollup
 def stream_order_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line of the JSON delivery stored exactly once, as a typed order or a quarantined line."""
     feed = Tables(spark, data_dir).feed("order_json_lines")
-    stored = OrderIngest(feed, output or scratch_folder(spark, "stream")).catch_up()
+    stored = OrderIngest(feed, output_folder(spark, output, "order_ingest")).catch_up()
     return stored.selectExpr(
         "line_id", "status", "order_id", "customer_id", "ordered_at", "order_total_amount AS amount"
     )
@@ -24,29 +24,28 @@ def stream_order_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def stream_unique_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each distinct order record passed on once, although the feed resends records days apart."""
     feed = Tables(spark, data_dir).feed("food_orders")
-    return UniqueOrders(feed, output or scratch_folder(spark, "stream")).catch_up()
+    return UniqueOrders(feed, output_folder(spark, output, "unique_orders")).catch_up()
 
 
 def stream_daily_arm_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily revenue, orders and revenue per order of each arm, kept current."""
-    return _follow_members(DailyArmKpis, Tables(spark, data_dir), output)
+    return _follow_members(DailyArmKpis, Tables(spark, data_dir), output_folder(spark, output, "daily_arm_kpis"))
 
 
 def stream_platform_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Buyers, orders and revenue per platform and arm in three-hour periods, to spot outages."""
-    return _follow_members(PlatformWindows, Tables(spark, data_dir), output)
+    return _follow_members(PlatformWindows, Tables(spark, data_dir), output_folder(spark, output, "platform_windows"))
 
 
 def stream_user_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every buyer's order count, spend, repeat flag and ordering rhythm, kept current."""
-    return _follow_members(UserRollup, Tables(spark, data_dir), output)
+    return _follow_members(UserRollup, Tables(spark, data_dir), output_folder(spark, output, "user_rollup"))
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Runs of several orders at most 30 minutes apart, which inflate the repeat rate."""
-    return _follow_members(OrderBursts, Tables(spark, data_dir), output)
+    return _follow_members(OrderBursts, Tables(spark, data_dir), output_folder(spark, output, "order_bursts"))
 
 
-def _follow_members(job: type, tables: Tables, output: str | None) -> DataFrame:
-    folder = output or scratch_folder(tables.spark, "stream")
+def _follow_members(job: type, tables: Tables, folder: str) -> DataFrame:
     return job(tables.feed("food_orders"), tables.members(), folder).catch_up()

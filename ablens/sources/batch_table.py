@@ -1,10 +1,12 @@
 """Parquet tables that grow by numbered batches, for jobs that may be stopped or run twice.
 
-Each batch is a folder of its own, which counts only once Spark has marked it complete and is never
-written again after that. A stop therefore loses nothing, a replay doubles nothing, and the cost of a
-write follows the batch, not the table. One job at a time may write to a table.
+Each attempt at a batch goes to a new folder, which counts only once Spark has marked it complete.
+Nothing is ever overwritten. A stop therefore loses nothing, a replay doubles nothing, and the cost of
+a write follows the batch, not the table. One job at a time may write to a table.
 """
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,29 +25,30 @@ class BatchLog:
 
     def batch_ids(self) -> list[int]:
         """The finished batches in ascending order."""
-        names = folders.child_names(self.spark, self.path)
-        started = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        return [batch_id for batch_id in started if self.has(batch_id)]
+        return sorted(self._finished())
 
     def has(self, batch_id: int) -> bool:
         """Whether that batch is finished."""
-        return folders.exists(self.spark, f"{self._folder(batch_id)}/{folders.SUCCESS}")
+        return bool(self._finished(batch_id))
 
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is finished already, and return what is stored for it."""
-        if self.has(batch_id):
-            return self.spark.read.schema(rows.schema).parquet(self._folder(batch_id))
-        return folders.write_table(rows, self._folder(batch_id))
+        if finished := self._finished(batch_id):
+            return self.spark.read.schema(rows.schema).parquet(finished[batch_id])
+        return folders.write_table(rows, f"{self.path}/batch={batch_id}/attempt={uuid.uuid4()}")
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all, with their number in ``batch``."""
-        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
-        if not batch_ids:
-            raise FileNotFoundError(f"{self.path} holds no finished batch")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batch_ids))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+        finished = self._finished()
+        wanted = finished.keys() if batch_ids is None else set(batch_ids)
+        if not wanted or not wanted <= finished.keys():
+            raise FileNotFoundError(f"{self.path} holds no such finished batch")
+        reader = self.spark.read.option("basePath", self.path)
+        return reader.parquet(*[finished[batch_id] for batch_id in wanted]).drop("attempt")
+
+    def _finished(self, batch_id: int | str = "*") -> dict[int, str]:
+        found = folders.finished_folders(self.spark, f"{self.path}/batch={batch_id}/attempt=*")
+        return {int(re.search(r"batch=(\d+)/[^/]+$", folder)[1]): folder for folder in found}
 
 
 class KeyedTable:

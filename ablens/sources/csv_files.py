@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 
 from ablens.functions.text import quoted
 from ablens.functions.times import parse_utc
+from ablens.sources.folders import require_replaceable
 from ablens.sources.schemas import as_struct
 from ablens.sources.text_files import spread_gzip
 
@@ -54,6 +55,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
     Commas, quotes, line breaks and edge spaces survive; null and empty text both become empty fields.
     """
+    if mode == "overwrite":
+        require_replaceable(df.sparkSession, path)
     options = {"emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": _ROWS_PER_FILE, **DIALECT}
     df.write.options(**options).csv(path, mode=mode, header=True)
 

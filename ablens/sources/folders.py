@@ -1,5 +1,7 @@
 """Output folders on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark writes this file last, so a folder without it is unfinished.
@@ -10,30 +12,37 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 
+# What a write leaves in its folder: data files, partitions, markers, and its checksums and staging.
+_WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|_|\.(part-|_|spark-staging)")
+
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a Parquet folder, replacing earlier output, and return what it now holds.
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, replace: bool = False) -> DataFrame:
+    """Write a Parquet folder, which must be new unless ``replace`` is set, and return what it holds.
 
     With ``partition_by``, each value's rows form a table of their own at ``<path>/<column>=<value>``.
     Good and quarantined rows are split that way: one pass and one commit serve both tables, so no row
     can end up in both or in neither.
     """
-    df.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=partition_by)
+    if replace:
+        require_replaceable(df.sparkSession, path)
+    df.write.options(**_WRITE_OPTIONS).parquet(path, "overwrite" if replace else "error", partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless the path is free or holds only earlier output, so that a mistyped path wipes nothing."""
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    if not file_system.exists(location):
+        return
+    for child in _paths(spark, file_system.listStatus(location)):
+        if not _WRITTEN_BY_SPARK.match(child.rpartition("/")[2]):
+            raise FileExistsError(f"{path} is not replaced, because {child} is no earlier output")
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is missing."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob and that Spark has finished writing, sorted by path."""
+    file_system, marks = _resolve(spark, f"{pattern}/{SUCCESS}")
+    return sorted(mark.removesuffix(f"/{SUCCESS}") for mark in _paths(spark, file_system.globStatus(marks)))
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -61,3 +70,10 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a Hadoop listing, fetched as one text because there may be many thousands."""
+    apache = spark._jvm.org.apache
+    listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))[1:-1]
+    return re.split(r",(?=[\w+.-]+:/)", listing) if listing else []

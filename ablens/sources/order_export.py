@@ -62,5 +62,5 @@ def split_by_status(stored: DataFrame) -> LoadedOrders:
 
 
 def load_orders(lines: DataFrame, path: str, **requirements: bool) -> LoadedOrders:
-    """Parse the lines once and store them at ``<path>/status=loaded`` and ``<path>/status=quarantined``."""
+    """Parse the lines once and store them in a new folder, as ``status=loaded`` and ``status=quarantined``."""
     return split_by_status(write_table(parse_order_lines(lines, **requirements), path, partition_by="status"))

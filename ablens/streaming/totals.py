@@ -64,14 +64,14 @@ class PlatformWindows(_ArmTotals):
         window, visitor = list(self.keys), [*self.keys, "customer_id"]
         return (
             with_batch_time(self._facts())
-            .where(F.isnotnull("ordered_at"))
             .withColumn("period_start", period_start("ordered_at"))
             .groupingSets([window, visitor], *visitor)
             .agg(*order_totals(), is_new_key().alias("is_new"))
         )
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        windows = changed.groupBy(*self.keys).agg(
+        timed = changed.where(F.isnotnull("period_start"))
+        windows = timed.groupBy(*self.keys).agg(
             F.expr("count(customer_id) FILTER (WHERE is_new) AS users"),
             F.expr("max(orders) FILTER (WHERE customer_id IS NULL) AS orders"),
             F.expr("max(cents) FILTER (WHERE customer_id IS NULL) AS cents"),

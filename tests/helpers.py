@@ -36,13 +36,13 @@ class Stopped(Exception):
     """Stands for the loss of a job in the middle of a write."""
 
 
-def stop_while_writing(suffix):
-    """Within the block, a job dies on the table whose path ends so: its files are there, but not its mark."""
+def stop_while_writing(name):
+    """Within the block, a job dies on the table with that name in its path: its files are there, but not its mark."""
     write_table = folders.write_table
 
-    def write_or_stop(df, path, *arguments):
-        stored = write_table(df, path, *arguments)
-        if path.endswith(suffix):
+    def write_or_stop(df, path, *arguments, **options):
+        stored = write_table(df, path, *arguments, **options)
+        if f"/{name}/" in f"{path}/":
             Path(path, folders.SUCCESS).unlink()
             raise Stopped(path)
         return stored

@@ -55,8 +55,8 @@ def test_repeat_rates(spark, data_dir):
 
 
 def test_no_variance_or_a_lone_buyer_leaves_the_test_undefined(spark):
-    buyers = [("target", 2, 10)] * 7 + [("control", 1, 30), ("control", 1, None)]
-    result = mean_test(frame(spark, buyers, "arm string, orders long, cents long"), COUPON)
+    buyers = [("target", 2, 0.1)] * 7 + [("control", 1, 0.3), ("control", 1, None)]
+    result = mean_test(frame(spark, buyers, "arm string, orders long, revenue double"), COUPON)
     assert_rows(result, [("orders", 7, 2, 1.0, None, None, None), ("revenue", 7, 1, -0.2, None, None, None)])
 
 

@@ -14,18 +14,19 @@ from ablens.jobs.publication import Publication, UnfinishedTableError, read_publ
 from ablens.queries import jobs
 from ablens.queries.catalog import sql_definition
 from ablens.queries.tables import Tables
+from ablens.sources.batch_table import BatchLog
 from tests.helpers import Stopped, assert_matches_sql, assert_rows, data_files, frame, rows, stop_while_writing, table
 from tests.samples import delivered, order, tar_gz, write_gzip
 
 
 def test_publishing_resumes_without_showing_or_keeping_half_a_report(spark, data_dirs, tmp_path):
-    data, output = data_dirs["awkward"], str(tmp_path)
+    data, output, reports = data_dirs["awkward"], str(tmp_path), f"{tmp_path}/reports"
     with stop_while_writing("weekday"), pytest.raises(Stopped):
         jobs.publish_study_reports(spark, data, output, edition="march")
     with pytest.raises(UnfinishedTableError, match="weekday"):
-        chart_tables.read_reports(spark, output)
-    assert read_published(spark, output, "arm").count() == 3
-    finished = data_files(tmp_path) - data_files(tmp_path / "weekday")
+        chart_tables.read_reports(spark, reports)
+    assert read_published(spark, reports, "arm").count() == 3
+    finished = data_files(tmp_path) - data_files(f"{reports}/weekday")
 
     published = jobs.publish_study_reports(spark, data, output, edition="march")
     assert_matches_sql(published, data, sql_definition("publish_study_reports"))
@@ -42,8 +43,8 @@ def test_a_new_edition_replaces_tables_and_hides_the_old_ones(spark, tmp_path):
 
 def test_the_fact_table_comes_with_arm_sizes_before_and_after(spark, data_dirs, tmp_path):
     facts = jobs.balanced_order_table(spark, data_dirs["sf0.001"], str(tmp_path))
-    before = read_published(spark, str(tmp_path), "arm_sizes").dropna()
-    after = read_published(spark, str(tmp_path), "active_users")
+    before = read_published(spark, f"{tmp_path}/fact_table", "arm_sizes").dropna()
+    after = read_published(spark, f"{tmp_path}/fact_table", "active_users")
     assert set(rows(after, "assigned")) == {min(rows(before, "users"))}
     buyers = facts.select("arm", "customer_id").distinct().groupBy("arm").count()
     assert_rows(after.select("arm", "users"), rows(buyers))
@@ -51,17 +52,17 @@ def test_the_fact_table_comes_with_arm_sizes_before_and_after(spark, data_dirs,
 
 def test_passed_and_quarantined_records_are_exactly_the_input(spark, data_dirs, tmp_path):
     tables = Tables(spark, data_dirs["awkward"])
-    records = tables.read("food_orders")
-    passed, quarantine = intake.validate_orders(records, tables.members(), tables.read("restaurants"), str(tmp_path))
+    records, output = tables.read("food_orders"), f"{tmp_path}/checked"
+    passed, quarantine = intake.validate_orders(records, tables.members(), tables.read("restaurants"), output)
     assert_rows(passed.union(quarantine.drop("reasons")), rows(records))
-    assert spark.read.parquet(str(tmp_path / "status=passed")).count() == passed.count() > 0
+    assert spark.read.parquet(f"{output}/status=passed").count() == passed.count() > 0
 
 
 def test_ingesting_archives_twice_leaves_each_row_once(spark, data_dirs, tmp_path):
     for _ in range(2):
         stored = jobs.ingest_assignment_archives(spark, data_dirs["awkward"], str(tmp_path))
     assert_rows(stored, [("a", "c01", "target"), ("a", None, None)])
-    assert rows(intake.read_assignments(spark, str(tmp_path)).unusable, "archive_name") == [("b",)]
+    assert rows(intake.read_assignments(spark, f"{tmp_path}/assignments").unusable, "archive_name") == [("b",)]
 
 
 def test_the_study_runs_from_files_on_the_command_line(spark, tmp_path, capsys):
@@ -156,5 +157,5 @@ def test_corrections_move_orders_and_touch_only_their_days(spark, tmp_path):
 
     unaffected = [(date(2024, 1, 3), "target", 1, 10.0), (date(2024, 1, 4), "target", 1, 10.0)]
     assert_rows(daily.read(), [(None, "control", 1, 10.0), (date(2024, 1, 2), "target", 1, None), *unaffected])
-    rewritten = spark.read.parquet(str(tmp_path / "daily" / "changes")).where("batch > 1")
+    rewritten = BatchLog(spark, str(tmp_path / "daily" / "changes")).read().where("batch > 1")
     assert_rows(rewritten.select("order_date"), [(None,), (date(2024, 1, 1),), (date(2024, 1, 2),)])

@@ -55,6 +55,14 @@ def test_an_export_keeps_awkward_text_and_replaces_the_last_one(spark, tmp_path)
     assert {file.read_bytes().split(b"\n")[0] for file in (tmp_path / "export").glob("*.csv")} == {b"text,amount"}
 
 
+def test_an_export_does_not_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes, draft.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes, draft.txt"):
+        with pytest.raises(FileExistsError, match="notes, draft.txt is no earlier output"):
+            export_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes, draft.txt").read_text() == "keep me"
+
+
 def test_good_bad_and_blank_order_lines_add_up(spark, tmp_path):
     good = [
         '{"order_total_amount": 5, "order_id": "a\\u00e9", "order_created_at": "2024-01-05T01:00:00Z", "new": {}}',
@@ -148,7 +156,7 @@ def test_a_batch_counts_only_when_finished_and_only_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     log.commit(0, spark.range(2))
     log.commit(1, spark.range(90, 99))
-    (tmp_path / "batch=1" / "_SUCCESS").unlink()
+    next(tmp_path.glob("batch=1/*/_SUCCESS")).unlink()
     assert log.batch_ids() == [0]
     log.commit(1, spark.range(2, 3))
     assert rows(log.commit(1, spark.range(50))) == [(2,)]

@@ -26,7 +26,7 @@ def few_state_stores(spark):
 
 def forget_last_commit(output):
     """Leave the checkpoint as a stop does that comes after a batch is stored but before Spark notes it."""
-    commits = Path(output, "checkpoint", "commits")
+    (commits,) = Path(output).glob("*/checkpoint/commits")
     last = max(int(file.name) for file in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)

@@ -112,6 +112,7 @@ def test_early_friday_in_utc_is_thursday_night_in_sao_paulo(tables):
 
 
 def test_significance(tables):
-    spend = significance.mean_test(tables.buyers(), COUPON).where("metric = 'revenue'").first()
+    rollup = buyers.user_rollup(tables.buyers())
+    spend = significance.mean_test(rollup, COUPON).where("metric = 'revenue'").first()
     assert (spend.t_stat, spend.dof) == pytest.approx((1.642738, 2.095884))
-    assert significance.repeat_rate_test(tables.buyers(), COUPON).first().z_stat == pytest.approx(0.372678)
+    assert significance.proportion_test(rollup, COUPON).first().z_stat == pytest.approx(0.372678)
