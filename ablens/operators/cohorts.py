@@ -1,5 +1,6 @@
 """Who is in the experiment: arm sizes, balanced samples, and tagging orders with their arm."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -52,7 +53,8 @@ def balance_arms(members: DataFrame, seed: int = DEFAULT_SEED, strata: Sequence[
     keeps nobody. Members are ranked inside buckets of their ticket, and the bucket counts say how many
     places each bucket has left, so no arm is ever sorted in one task.
     """
-    digits = min(len(f"{estimated_bytes(members) // _BUCKET_BYTES:x}"), _MAX_BUCKET_DIGITS)
+    buckets_wanted = max(estimated_bytes(members) // _BUCKET_BYTES, 2)
+    digits = min(math.ceil(math.log(buckets_wanted, 16)), _MAX_BUCKET_DIGITS)
     drawn = members.withColumn("_ticket", lottery_ticket("customer_id", seed)).withColumn(
         "_cell", F.struct(*strata, "arm", F.substring("_ticket", 1, digits).alias("_bucket"))
     )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ablens.plans.joins import join_groups
 
-# Buckets are 0.8% of their value wide, so all 64-bit values fall into fewer than 12,000 of them.
+# Buckets are 0.8% of their value wide, so all 64-bit values fall into fewer than 12,000 of them,
+# and the bucket around 1,000.00 holds under 800 distinct amounts however many rows there are.
 _BUCKETS_PER_E_FOLD = 128
 
 

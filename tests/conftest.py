@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from ablens.plans.skew import HOT_KEY_ROWS
 from ablens.session import build_session
 from tests import samples
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +17,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
-            # Tests run many plans once each on few rows, where the optimising compiler does not pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
@@ -32,8 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the plans meant for big tables: nothing is broadcast, and five rows make a key hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "5"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

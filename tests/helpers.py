@@ -12,10 +12,14 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ablens.plans.skew import HOT_KEY_ROWS
 from ablens.queries.catalog import with_shared_views
 from ablens.sources import folders
 from ablens.sources.schemas import TABLES
 
+# Settings that bring out the plans meant for big tables: nothing is broadcast, and five rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "5"}
+
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(400)
 
 

@@ -77,6 +77,17 @@ def test_a_hot_key_on_the_right_is_spread_too(spark, uncoalesced):
     assert largest_share(many_to_many_join(keys, a_third_on_one_key(spark, "7"), ["key"], "left")) < 0.1
 
 
+def test_a_salted_join_survives_losing_its_shuffle_half_way(spark, uncoalesced):
+    facts, lookup = a_third_on_one_key(spark, "7").repartition(9, "id"), spark.range(2000).selectExpr("id AS key")
+    joined = lookup_join(facts, lookup, ["key"]).select("id").rdd
+    first_half = spark.sparkContext.runJob(joined, list, list(range(16)))
+    # Forget all shuffle output, as Spark does when an executor is lost.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    second_half = spark.sparkContext.runJob(joined, list, list(range(16, 32)))
+    assert sorted(row.id for row in first_half + second_half) == list(range(30_000))
+
+
 @pytest.mark.parametrize(
     ("limit", "strategy"), [("9000", "BroadcastHashJoin"), ("2000", "ShuffledHashJoin"), ("500", "SortMergeJoin")]
 )

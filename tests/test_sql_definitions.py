@@ -1,29 +1,35 @@
 """Every query with an exact result returns what its plain SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ablens.queries.catalog import all_queries, has_sql, sql_definition
-from tests.helpers import assert_matches_sql, settings
-
-QUERIES = all_queries()
-DEFINED = [name for name in QUERIES if has_sql(name)]
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings
 
+QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_definition(name))
+SETTINGS_BY_TABLES = {
+    "sf0.01": {"spark.sql.ansi.enabled": "false"},
+    "awkward": AS_IF_LARGE,
+    "empty": {"spark.sql.shuffle.partitions": "2"},
+}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_generated_tables(spark, data_dirs, name):
-    check(spark, name, data_dirs["sf0.01"])
+@pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
+def comparisons(request, spark, data_dirs):
+    """The selected comparisons on one set of tables, run side by side since each leaves most cores idle."""
+    data_dir = data_dirs[request.param]
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_definition(name))
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, data_dirs, as_if_large, name):
-    check(spark, name, data_dirs["awkward"])
+    with settings(spark, SETTINGS_BY_TABLES[request.param]), ThreadPoolExecutor(6) as pool:
+        names = [case["name"] for case in cases if case["comparisons"] == request.param]
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, data_dirs, name):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        check(spark, name, data_dirs["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
