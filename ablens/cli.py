@@ -20,8 +20,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and print the first rows of its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:28} {inspect.getdoc(query)}")
+        print("\n".join(f"{name:28} {inspect.getdoc(query)}" for name, query in all_queries().items()))
         return
     spark = spark or build_session(args.master, dict(args.conf))
     args.job(spark, args).show(args.rows, truncate=False)

@@ -18,7 +18,8 @@ def weekly_lift(orders: DataFrame, members: DataFrame, design: Design) -> DataFr
     """
     week_no = F.floor(_day_no(design) / 7).cast("int").alias("week_no")
     active = timed_totals(orders, ["customer_id", week_no])
-    return with_interval(_compare_rates(_count_by_side(active, members, design, "week_no"), members, design))
+    buyers = _count_by_side(active, members, design, "week_no")
+    return with_interval(_compare_rates(buyers, members, design)).orderBy("week_no")
 
 
 def sequential_test(orders: DataFrame, members: DataFrame, design: Design, plausible_diff: float = 0.02) -> DataFrame:

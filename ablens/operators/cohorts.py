@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ablens.functions.hashing import lottery_ticket
@@ -37,8 +37,7 @@ def arm_sizes(assignments: DataFrame) -> DataFrame:
     """
     sizes = assignments.groupBy("arm").agg(F.count_distinct("customer_id").alias("users"))
     usable_size = F.when(F.isnotnull("arm") & (F.col("users") > 0), F.col("users"))
-    all_arms = Window.partitionBy()
-    return sizes.withColumn("smallest_arm_users", F.min(usable_size).over(all_arms))
+    return sizes.withColumn("smallest_arm_users", sizes.select(F.min(usable_size)).scalar())
 
 
 def smallest_arm_size(assignments: DataFrame) -> DataFrame:
@@ -58,7 +57,6 @@ def balance_arms(members: DataFrame, seed: int = DEFAULT_SEED, strata: Sequence[
     drawn = members.withColumn("_ticket", lottery_ticket("customer_id", seed)).withColumn(
         "_cell", F.struct(*strata, "arm", F.substring("_ticket", 1, digits).alias("_bucket"))
     )
-    stratum = Window.partitionBy(*strata)
     arm = Window.partitionBy(*strata, "arm")
     buckets = (
         drawn.groupBy("_cell")
@@ -71,15 +69,21 @@ def balance_arms(members: DataFrame, seed: int = DEFAULT_SEED, strata: Sequence[
             }
         )
     )
-    quota = F.min("_arm_size").over(stratum)
-    if strata:
-        arms_here = F.count_if(F.col("_before") == 0).over(stratum)
-        quota = F.when(arms_here == members.select(F.count_distinct("arm")).scalar(), quota)
-    places = buckets.select("_cell", (quota - F.col("_before")).alias("_places")).where("_places > 0")
+    places = buckets.select("_cell", (_quota(members, strata) - F.col("_before")).alias("_places")).where("_places > 0")
     rank = F.row_number().over(Window.partitionBy("_cell").orderBy("_ticket", "customer_id"))
     return drawn.withColumn("_rank", rank).join(places, "_cell").where("_rank <= _places").select(members.columns)
 
 
+def _quota(members: DataFrame, strata: Sequence[str]) -> Column:
+    """For a row of bucket counts, how many members its arm may keep in its stratum; null for none."""
+    sizes = members.groupBy("arm").count()
+    if not strata:
+        return sizes.select(F.min("count")).scalar()
+    stratum = Window.partitionBy(*strata)
+    has_every_arm = F.count_if(F.col("_before") == 0).over(stratum) == sizes.select(F.count("count")).scalar()
+    return F.when(has_every_arm, F.min("_arm_size").over(stratum))
+
+
 def attach_arm(orders: DataFrame, members: DataFrame, *, repeats: bool = False) -> DataFrame:
     """The facts: each order once per row that ``members`` has for its customer, with ``arm`` last.
 

@@ -16,6 +16,7 @@ from ablens.functions.measures import (
     summed_totals,
 )
 from ablens.operators.buyers import is_repeat
+from ablens.plans.scratch import materialize
 
 
 def arm_scorecard(buyers: DataFrame) -> DataFrame:
@@ -68,10 +69,8 @@ def experiment_totals(buyers: DataFrame) -> DataFrame:
 
 def arm_shares(buyers: DataFrame) -> DataFrame:
     """Each arm's buyers and orders, as counts and as percentages of the ``experiment_totals``."""
-    all_arms = Window.partitionBy()
-    totals = _arm_totals(buyers).withColumns(
-        {"total_users": F.sum("users").over(all_arms), "total_orders": F.sum("orders").over(all_arms)}
-    )
+    arms = materialize(_arm_totals(buyers).select("arm", "users", "orders", "amounts", "cents"))
+    totals = arms.withColumns({f"total_{name}": arms.select(F.sum(name)).scalar() for name in ("users", "orders")})
     return totals.select(
         "arm",
         "users",

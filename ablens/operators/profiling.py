@@ -34,12 +34,12 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def presence_flags(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The table with each value outside ``keep`` reduced to true, and nulls left as they are.
+    """The table with every value reduced to true, except for nulls, numbers and the columns in ``keep``.
 
     It has the same ``null_profile`` and is far cheaper to carry through a join.
     """
-    flags = {field.name: F.when(_probe(field).isNotNull(), True) for field in df.schema if field.name not in keep}
-    return df.withColumns(flags)
+    bulky = [field for field in df.schema if field.name not in keep and not isinstance(field.dataType, NumericType)]
+    return df.withColumns({field.name: F.when(_probe(field).isNotNull(), True) for field in bulky})
 
 
 def numeric_summary(df: DataFrame, column: str = "amount", by: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from ablens.functions.measures import from_cents, summed_totals
 from ablens.functions.times import week_start
 from ablens.operators.cohorts import with_arms
 from ablens.operators.temporal import order_date, timed_totals
+from ablens.plans.scratch import materialize
 
 
 def cumulative_results(orders: DataFrame, members: DataFrame) -> DataFrame:
@@ -21,24 +22,21 @@ def cumulative_results(orders: DataFrame, members: DataFrame) -> DataFrame:
     Returns ``order_date, arm, new_users, cum_users, cum_orders, cum_revenue, revenue_per_member``.
     """
     is_first_day = F.col("order_date") == F.min("order_date").over(Window.partitionBy("customer_id"))
-    daily = (
+    daily = materialize(
         timed_totals(orders, ["customer_id", order_date()])
         .withColumn("is_first_day", is_first_day)
         .transform(with_arms, members)
         .groupBy("arm", "order_date")
         .agg(F.count_if("is_first_day").alias("new_users"), *summed_totals())
     )
-    sizes = members.groupBy("arm").agg(F.count("*").alias("members"))
-
-    # Each arm's size row fans out over the whole calendar, which fills the days without orders.
-    arm_days = Window.partitionBy()
-    calendar = F.sequence(F.min("order_date").over(arm_days), F.max("order_date").over(arm_days))
+    calendar = daily.select(F.sequence(F.min("order_date"), F.max("order_date"))).scalar()
     filled = (
-        daily.unionByName(sizes, allowMissingColumns=True)
-        .withColumn("dates", F.when(F.isnull("members"), F.array("order_date")).otherwise(calendar))
-        .withColumn("order_date", F.explode("dates"))
-        .groupBy("arm", "order_date")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("members", "new_users", "orders", "cents")])
+        members.groupBy("arm")
+        .agg(F.count("*").alias("members"))
+        .withColumn("calendar", calendar)
+        .select("arm", "members", F.explode("calendar").alias("order_date"))
+        .join(daily, ["arm", "order_date"], "left")
+        .fillna(0)
     )
     so_far = Window.partitionBy("arm").orderBy("order_date")
     cum_revenue = from_cents(F.sum("cents").over(so_far))

@@ -20,7 +20,7 @@ def rake_weights(members: DataFrame, margins: Sequence[str], sweeps: int = 20) -
     """
     keys = ["arm", *margins]
     cells = members.groupBy(*keys).agg(F.count("*").alias("size"))
-    population = F.sum("size").over(Window.partitionBy())
+    population = cells.select(F.sum("size")).scalar()
     cells = cells.withColumns(
         {f"{margin}_share": F.sum("size").over(Window.partitionBy(margin)) / population for margin in margins}
     )

@@ -13,3 +13,4 @@ SELECT floor((order_date - DATE '2024-01-01') / 7)::INTEGER AS week_no,
 FROM facts, sizes
 WHERE arm IN ('target', 'control') AND ordered_at IS NOT NULL
 GROUP BY week_no, n_target, n_control
+ORDER BY week_no

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
 from ablens.plans.scratch import materialize
+from ablens.session import defaults
 from ablens.sources.text_files import spread_gzip
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -54,16 +55,8 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     among other numbers to ``double``, and any other mix to ``string``. Where a line repeats a key,
     its last value counts.
     """
-    fields = parse_object(F.col("line_text"), MapType(StringType(), VariantType()))
-    # The generator keeps the filter behind the parse; pushed in front, it would parse each line again.
-    objects = lines.select(F.explode(F.array(fields)).alias("fields")).where(F.isnotnull("fields"))
-    entries = objects.withColumn("keys", F.map_keys("fields")).select("keys", F.posexplode_outer("fields"))
-    is_overridden = F.array_contains(F.slice("keys", F.col("pos") + 2, F.size("keys")), F.col("key"))
-    tally = materialize(
-        entries.groupBy(
-            F.col("key").alias("field_name"), F.when(~is_overridden, _kind("value")).alias("kind")
-        ).agg(F.count("*").alias("lines"), F.count_if(F.zeroifnull("pos") == 0).alias("lines_begun"))
-    )
+    with defaults(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        tally = materialize(_tally_kinds(lines))
     kinds = F.sort_array(F.collect_set("kind"))
     inferred_type = (
         F.when(F.size(kinds) == 1, kinds[0])
@@ -81,6 +74,23 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _tally_kinds(lines: DataFrame) -> DataFrame:
+    """``field_name, kind, lines, lines_begun``; the last counts each object once, at its first key."""
+    fields = parse_object(F.col("line_text"), MapType(StringType(), VariantType()))
+    keys = F.map_keys("fields")
+    later_keys = F.slice(keys, F.col("pos") + 2, F.size(keys))
+    is_overridden = F.col("repeats_a_key") & F.array_contains(later_keys, F.col("key"))
+    return (
+        # The generator keeps the filter behind the parse; pushed in front, it would parse each line again.
+        lines.select(F.explode(F.array(fields)).alias("fields"))
+        .where(F.isnotnull("fields"))
+        .withColumn("repeats_a_key", F.size(F.array_distinct(keys)) < F.size(keys))
+        .select("*", F.posexplode_outer("fields"))
+        .groupBy(F.col("key").alias("field_name"), F.when(~is_overridden, _kind("value")).alias("kind"))
+        .agg(F.count("*").alias("lines"), F.count_if(F.zeroifnull("pos") == 0).alias("lines_begun"))
+    )
+
+
 def _kind(variant: str) -> Column:
     """The type that a JSON value has on its own; null for a JSON null."""
     outer_type = F.substring_index(F.substring_index(F.schema_of_variant(variant), "<", 1), "(", 1)

@@ -1,8 +1,7 @@
 """What all streaming jobs share: a folder of arriving files, a checkpoint, and a replay-proof sink."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ablens.session import defaults
+
 # A backlog is worked off in batches of this much input per core, so a failure repeats minutes of work.
 _BATCH_BYTES_PER_CORE = 1 << 30
 
@@ -61,7 +62,8 @@ class StreamJob(ABC):
         """Run a batch at each interval, such as ``5 minutes``; without one, catch up and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.spark, self.settings):
+        # A stream copies the session's settings when it starts.
+        with defaults(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -115,16 +117,3 @@ def is_new_key() -> Column:
     It does the work of ``dropDuplicates``, but as an aggregate, so copies are combined before the shuffle.
     """
     return F.min("batch_time") == F.max("batch_time")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -94,16 +94,16 @@ def test_an_unfit_basket_can_be_let_through(spark):
 
 def test_one_odd_line_widens_an_inferred_type(spark):
     lines = [
-        '{"whole": 1, "real": 1, "huge": 1, "mixed": 1, "flag": true, "list": [], "nest": {}, "void": null}',
+        '{"whole": 1, "real": 1, "huge": 1, "mixed": 1, "flag": true, "list": [], "nest": {"a": 1, "a": 2}}',
         '{"whole": -2, "real": 1.0, "huge": 9223372036854775808, "mixed": "1", "twice": "x", "tw\\u0069ce": 2}',
-        *["{}", '{"cut": 1', "[1]", ""],
+        *["{}", '{"void": null}', '{"cut": 1', "[1]", ""],
     ]
     assert_rows(
         infer_fields(frame(spark, zip(lines), "line_text string")),
         [
-            *[("whole", "bigint", 2, 3), ("real", "double", 2, 3), ("huge", "double", 2, 3)],
-            *[("mixed", "string", 2, 3), ("flag", "boolean", 1, 3), ("list", "array", 1, 3)],
-            *[("nest", "struct", 1, 3), ("void", "string", 0, 3), ("twice", "bigint", 1, 3)],
+            *[("whole", "bigint", 2, 4), ("real", "double", 2, 4), ("huge", "double", 2, 4)],
+            *[("mixed", "string", 2, 4), ("flag", "boolean", 1, 4), ("list", "array", 1, 4)],
+            *[("nest", "struct", 1, 4), ("void", "string", 0, 4), ("twice", "bigint", 1, 4)],
         ],
     )
 
