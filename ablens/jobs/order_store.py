@@ -36,7 +36,7 @@ class OrderStore:
         if self._orders.has(delivery_no):
             return
         parsed = parse_order_lines(lines.select("line_id", "line_text"), require_basket=False, require_id=True)
-        loaded = split_by_status(self._deliveries.commit(delivery_no, parsed))
+        loaded = split_by_status(self._deliveries.commit(delivery_no, parsed, partition_by="status"))
         delivered = (
             loaded.orders.groupBy("order_id")
             .agg(F.max_by(F.struct(*ORDER_COLUMNS), "line_id").alias("last_line"))
@@ -54,4 +54,5 @@ class OrderStore:
 
     def quarantine(self, delivery_no: int) -> DataFrame:
         """``line_id, line_text`` of the lines of a delivery that could not be used."""
-        return split_by_status(self._deliveries.read([delivery_no])).quarantine.drop("batch")
+        lines = self._deliveries.read([delivery_no], "line_id long, line_text string, status string")
+        return split_by_status(lines).quarantine.drop("batch")

@@ -1,11 +1,13 @@
-"""The experiment by platform, district, restaurant and sign-up year."""
+"""The experiment by platform, district, restaurant, basket and sign-up year."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ablens.operators import segments, sketches
+from ablens.functions.times import date_literal
+from ablens.operators import baskets, segments, sketches
 from ablens.operators.registers import with_profile
 from ablens.plans.scratch import output_folder
-from ablens.queries.tables import Tables
+from ablens.queries.tables import COUPON, Tables
 from ablens.sources.folders import write_table
 
 
@@ -54,6 +56,13 @@ def top_restaurants_by_district(spark: SparkSession, data_dir: str) -> DataFrame
     return segments.top_restaurants(tables.facts(), tables.read("restaurants"))
 
 
+def basket_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items per basket and price per item in each arm, before and during the campaign."""
+    tables = Tables(spark, data_dir)
+    in_campaign = (F.to_date("ordered_at") >= date_literal(COUPON.start)).alias("in_campaign")
+    return baskets.basket_kpis(tables.orders(), tables.members(), [in_campaign])
+
+
 def signup_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion and revenue per assigned customer by sign-up year, new customers against old."""
     tables = Tables(spark, data_dir)

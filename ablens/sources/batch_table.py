@@ -31,20 +31,20 @@ class BatchLog:
         """Whether that batch is finished."""
         return bool(self._finished(batch_id))
 
-    def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def commit(self, batch_id: int, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a batch unless it is finished already, and return what is stored for it."""
         if finished := self._finished(batch_id):
             return self.spark.read.schema(rows.schema).parquet(finished[batch_id])
-        return folders.write_table(rows, f"{self.path}/batch={batch_id}/attempt={uuid.uuid4()}")
+        return folders.write_table(rows, f"{self.path}/batch={batch_id}/attempt={uuid.uuid4()}", partition_by)
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+    def read(self, batch_ids: Sequence[int] | None = None, schema: str | None = None) -> DataFrame:
         """The rows of the given batches, by default of all, with their number in ``batch``."""
         finished = self._finished()
         wanted = finished.keys() if batch_ids is None else set(batch_ids)
         if not wanted or not wanted <= finished.keys():
             raise FileNotFoundError(f"{self.path} holds no such finished batch")
-        reader = self.spark.read.option("basePath", self.path)
-        return reader.parquet(*[finished[batch_id] for batch_id in wanted]).drop("attempt")
+        paths = [finished[batch_id] for batch_id in wanted]
+        return self.spark.read.load(paths, "parquet", schema, basePath=self.path).drop("attempt")
 
     def _finished(self, batch_id: int | str = "*") -> dict[int, str]:
         found = folders.finished_folders(self.spark, f"{self.path}/batch={batch_id}/attempt=*")
@@ -94,9 +94,11 @@ class KeyedTable:
         if not changes:
             return base
         later = self._changes.read(changes)
-        newest = later.withColumn("_newest", F.max("batch").over(Window.partitionBy(*self.keys)))
         unchanged = join_groups(base, later.select(*self.keys), self.keys, "anti")
-        return unchanged.unionByName(newest.where("batch = _newest").drop("batch", "_newest"))
+        if len(changes) > 1:
+            newest = F.max("batch").over(Window.partitionBy(*self.keys))
+            later = later.withColumn("_newest", newest).where("batch = _newest")
+        return unchanged.unionByName(later.select(base.columns))
 
     def _layers(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches after it."""

@@ -15,6 +15,7 @@ class OrderBursts(StreamJob):
 
     Spark's session windows cannot count distinct orders, and they hold a customer's rows in one task.
     So each batch logs its order times and works out afresh the bursts of the customers it touches.
+    That scans the three-column log, so run it hourly or daily rather than every minute.
     """
 
     def __init__(self, feed: Feed, members: DataFrame, folder: str, gap_minutes: int = BURST_GAP_MINUTES):

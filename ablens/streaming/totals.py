@@ -17,7 +17,11 @@ from ablens.streaming.base import DISK_STATE, Feed, UpdateJob, is_new_key, with_
 
 
 class _ArmTotals(UpdateJob):
-    """Totals of a feed of order records, stored by ``keys``. The members are fixed for the campaign."""
+    """Totals of a feed of order records, stored by ``keys``.
+
+    The members are fixed for the campaign. Every batch reads them, so pass a stored or cached table
+    to a stream that runs many batches.
+    """
 
     keys: Sequence[str]
 
@@ -36,7 +40,7 @@ class _ArmTotals(UpdateJob):
         return self.table.read()
 
     def _facts(self) -> DataFrame:
-        """The tagged stream. A stream cannot be sampled, so hot customers are sought in the landed files."""
+        """The tagged stream. It cannot be sampled, so hot customers are sought in the files landed at its start."""
         orders = without_ids(standard_orders(self.feed.stream()))
         return lookup_join(orders, self.members, ["customer_id"], keys_from=self.feed.landed())
 
