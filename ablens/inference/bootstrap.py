@@ -28,13 +28,17 @@ def bootstrap_lift(history: DataFrame, design: Design, resamples: int = 1000, se
     means = resampled_means(history, "cents", resamples, seed)
     target, control = (F.max(F.when(is_side, F.col("mean"))) for is_side in design.sides().values())
     diffs = means.groupBy("resample").agg(from_cents(target - control).alias("diff"))
-    redrawn = F.when(F.col("resample") > 0, F.col("diff"))
-    # One row per resample; adding them up in a fixed order makes reruns agree to the last digit.
-    return diffs.orderBy("resample").limit(resamples + 1).agg(
-        F.max(F.when(F.col("resample") == 0, F.col("diff"))).alias("diff"),
-        F.stddev_samp(redrawn).alias("std_error"),
-        F.percentile(redrawn, 0.025).alias("ci_low"),
-        F.percentile(redrawn, 0.975).alias("ci_high"),
+    resample, diff = F.col("resample"), F.col("diff")
+    # There is one difference per resample. Sorting them makes reruns add them up to the same last digit.
+    ordered = diffs.agg(
+        F.max(F.when(resample == 0, diff)).alias("diff"),
+        F.sort_array(F.collect_list(F.when(resample > 0, diff))).alias("redrawn"),
+    )
+    return ordered.withColumn("redrawn", F.explode("redrawn")).agg(
+        F.max(diff).alias("diff"),
+        F.stddev_samp("redrawn").alias("std_error"),
+        F.percentile("redrawn", 0.025).alias("ci_low"),
+        F.percentile("redrawn", 0.975).alias("ci_high"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ablens.functions.times import parse_utc
 from ablens.operators.orders import latest_versions
 from ablens.sources.batch_table import BatchLog, KeyedTable
-from ablens.sources.order_export import ORDER_COLUMNS, parse_order_lines, split_by_status
+from ablens.sources.order_export import ORDER_COLUMNS, LoadedOrders, parse_order_lines, split_by_status
 
 
 class OrderStore:
@@ -25,6 +25,11 @@ class OrderStore:
         current = latest_versions(records).withColumn("ordered_at", parse_utc("order_created_at"))
         self._orders.upsert(0, current.selectExpr(*ORDER_COLUMNS, "0L AS delivery_no", "'kept' AS outcome"))
 
+    def receive(self, delivery_no: int, lines: DataFrame) -> LoadedOrders:
+        """Parse and store a delivery, unless that is done. It needs no order table, so it can run ahead."""
+        parsed = parse_order_lines(lines.select("line_id", "line_text"), require_basket=False, require_id=True)
+        return split_by_status(self._deliveries.commit(delivery_no, parsed, partition_by="status"))
+
     def merge(self, delivery_no: int, lines: DataFrame) -> None:
         """Apply a delivery of ``line_id, line_text``, unless it has been applied. Numbers rise from 1.
 
@@ -35,10 +40,9 @@ class OrderStore:
             raise ValueError("Deliveries are numbered from 1")
         if self._orders.has(delivery_no):
             return
-        parsed = parse_order_lines(lines.select("line_id", "line_text"), require_basket=False, require_id=True)
-        loaded = split_by_status(self._deliveries.commit(delivery_no, parsed, partition_by="status"))
         delivered = (
-            loaded.orders.groupBy("order_id")
+            self.receive(delivery_no, lines)
+            .orders.groupBy("order_id")
             .agg(F.max_by(F.struct(*ORDER_COLUMNS), "line_id").alias("last_line"))
             .select("order_id", *[f"last_line.{name}" for name in ORDER_COLUMNS if name != "order_id"])
         )

@@ -20,7 +20,7 @@ def is_small(df: DataFrame) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a join or an aggregate starts out with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
 def task_count(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from ablens.jobs import chart_tables, intake
 from ablens.jobs.daily_refresh import DailyKpiTable
 from ablens.jobs.fact_table import build_fact_table
 from ablens.jobs.order_store import OrderStore
-from ablens.jobs.publication import Publication
+from ablens.jobs.publication import Publication, side_by_side
 from ablens.operators.cohorts import attach_arm
 from ablens.plans.scratch import output_folder
 from ablens.queries.tables import Tables
@@ -70,8 +70,9 @@ def upsert_order_delivery(spark: SparkSession, data_dir: str, output: str | None
     """The stored order table after merging in the JSON delivery, with each order's outcome."""
     tables = Tables(spark, data_dir)
     store = OrderStore(spark, output_folder(spark, output, "order_store"))
-    store.create(tables.read("food_orders"))
-    store.merge(1, tables.read("order_json_lines"))
+    records, delivery = tables.read("food_orders"), tables.read("order_json_lines")
+    side_by_side(spark, {"table": lambda: store.create(records), "delivery": lambda: store.receive(1, delivery)})
+    store.merge(1, delivery)
     return store.read().selectExpr(
         "order_id", "customer_id", "ordered_at", "order_total_amount AS amount", "outcome"
     )

@@ -82,6 +82,12 @@ def test_raked_arms_have_the_population_mix(spark):
             assert mix.to_numpy() == pytest.approx(population.to_numpy())
 
 
+def test_raking_gives_the_same_weights_when_the_cells_do_not_fit_a_task(spark):
+    members = spark.range(200).selectExpr("id", "id % 2 AS arm", "nullif(hash(id) % 9, 0) AS city", "id % 3 AS year")
+    in_one_go = weighting.rake_weights(members, ["city", "year"], sweeps=2)
+    assert_rows(weighting.rake_weights(members, ["city", "year"], sweeps=2, cells_per_task=10), rows(in_one_go))
+
+
 def test_accounts_link_through_chains_but_not_across_kinds_of_key(spark):
     accounts = [("a", "p1", None), ("b", "p1", "d1"), ("c", "", "d1"), ("d", "", "p1"), (None, "p1", "p1")]
     consumers = frame(spark, accounts, "customer_id string, phone_key string, device_key string")
