@@ -27,7 +27,7 @@ def balance_check(history: DataFrame, consumers: DataFrame, design: Design) -> D
     }
     return compare_metrics(with_account(history, consumers, design.start), covariates, design).selectExpr(
         "metric AS covariate",
-        *["n_target", "n_control", "mean_target", "mean_control"],
+        "n_target", "n_control", "mean_target", "mean_control",
         "try_divide(diff, sqrt((var_target + var_control) / 2)) AS std_diff",
     )
 

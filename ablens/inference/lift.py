@@ -29,7 +29,7 @@ def capped_lift(history: DataFrame, design: Design, percent: int = 99) -> DataFr
     comparison = with_interval(compare_means(history, F.least(from_cents(), cap), design))
     return comparison.select(
         cap.alias("cap"),
-        *["n_target", "n_control", "mean_target", "mean_control", "diff", "std_error", "ci_low", "ci_high"],
+        "n_target", "n_control", "mean_target", "mean_control", "diff", "std_error", "ci_low", "ci_high",
         (F.col("diff") * F.col("n_target")).alias("extra_revenue"),
     )
 

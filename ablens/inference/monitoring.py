@@ -66,7 +66,7 @@ def _compare_rates(counts: DataFrame, members: DataFrame, design: Design) -> Dat
         counts.withColumn("n", members.agg(F.struct(*_side_counts(design))).scalar())
         .withColumns({f"rate_{side}": F.try_divide(side, f"n.{side}") for side in design.sides()})
         .selectExpr(
-            *[period, "rate_target", "rate_control"],
+            period, "rate_target", "rate_control",
             "rate_target - rate_control AS diff",
             """sqrt(
                 try_divide(rate_target * (1 - rate_target), n.target)

@@ -46,7 +46,7 @@ def break_even(history: DataFrame, design: Design, margins_pct: Sequence[int] =
         ],
     )
     return totals.withColumn("margin_pct", F.explode(F.lit(list(margins_pct)))).selectExpr(
-        *["margin_pct", "redeemers"],
+        "margin_pct", "redeemers",
         "diff * margin_pct / 100 AS extra_profit",
         "try_divide(diff * margin_pct / 100, redeemers) AS break_even",
         "try_divide(ci_low * margin_pct / 100, redeemers) AS break_even_low",

@@ -29,7 +29,7 @@ def predict_amounts(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     teaches = ~F.col("held_out") & (amount > 0) & (amount < float("inf"))
     identified = orders.where(F.isnotnull("order_id"))
     rows = identified.withColumn("held_out", is_held_out("order_id")).select(
-        *["order_id", "customer_id", "merchant_id", "amount", "held_out"],
+        "order_id", "customer_id", "merchant_id", "amount", "held_out",
         F.when(teaches, F.log(amount)).alias("log_amount"),
         F.coalesce(is_weekend(F.weekday("ordered_at")), F.lit(False)).alias("weekend"),
     )

@@ -74,7 +74,7 @@ def uplift_scores(history: DataFrame, consumers: DataFrame, design: Design) -> D
     as_assigned = _features(design.sides()["target"].cast("int"))
     fit = fit_logistic(examples.where("NOT held_out"), as_assigned, _PRIOR_STRENGTH)
     return examples.select(
-        *["customer_id", "arm", "held_out", "label"],
+        "customer_id", "arm", "held_out", "label",
         fit.probability(_features(F.lit(1))).alias("p_target"),
         fit.probability(_features(F.lit(0))).alias("p_control"),
     ).withColumn("uplift", F.col("p_target") - F.col("p_control"))
@@ -85,7 +85,7 @@ def _examples(history: DataFrame, consumers: DataFrame, cutoff: date) -> DataFra
         with_account(history, consumers, cutoff)
         .withColumn("held_out", is_held_out("customer_id"))
         .selectExpr(
-            *["customer_id", "arm", "held_out", "int(row_count > 0) AS label"],
+            "customer_id", "arm", "held_out", "int(row_count > 0) AS label",
             *[f"{definition} AS {name}" for name, definition in _CUSTOMER_FEATURES.items()],
         )
     )

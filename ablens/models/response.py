@@ -16,7 +16,7 @@ from ablens.functions.stats import Z_95
 from ablens.inference.design import Design
 from ablens.inference.means import with_interval
 from ablens.operators.registers import with_account
-from ablens.plans.ranks import exact_percentile
+from ablens.plans.ranks import exact_percentiles, value_counts
 from ablens.plans.scratch import materialize
 
 
@@ -61,11 +61,7 @@ def response_segments(
     paths: list[_Path] = [()]
     for _ in range(depth):
         chosen = _best_splits(cells.where("discovery").withColumn("segment_no", _segment_no(paths)), design)
-        paths = [
-            path + step
-            for number, path in enumerate(paths, 1)
-            for step in ([((chosen[number], True),), ((chosen[number], False),)] if number in chosen else [()])
-        ]
+        paths = [branch for number, path in enumerate(paths, 1) for branch in _branches(path, chosen.get(number))]
 
     halves = _effects(cells.withColumn("segment_no", _segment_no(paths)), ["segment_no", "discovery"], design)
     segments = halves.groupBy("segment_no").agg(
@@ -94,16 +90,17 @@ def _cells(members: DataFrame, seed: int) -> DataFrame:
     """
     members = materialize(
         members.select(
-            *["arm", "orders", "prior_orders", "account_days", "active"],
+            "arm", "orders", "prior_orders", "account_days", "active",
             from_cents("prior_cents").alias("prior_spend"),
             (lottery_ticket("customer_id", seed) < "8").alias("discovery"),
         )
     )
     discovery = members.where("discovery")
-    cap = F.lit(members.sparkSession.range(1).select(exact_percentile(discovery, "orders", 99)).first()[0] or 1)
+    percentile = exact_percentiles(value_counts(discovery, "orders"), [99]).first()
+    cap = F.lit(max(percentile.value, 1) if percentile else 1)
     after, before = F.least("orders", cap), F.least("prior_orders", cap)
     outcome = after - before * (discovery.select(F.regr_slope(after, before)).first()[0] or 0.0)
-    answers = F.expr(f"array({', '.join(f'coalesce({split.yes}, false)' for split in SPLITS)})")
+    answers = F.array(*[F.expr(f"({split.yes}) IS TRUE") for split in SPLITS])
     return materialize(
         members.groupBy("discovery", "arm", answers.alias("answers")).agg(
             F.count("*").alias("n"), F.sum(outcome).alias("total"), F.sum(outcome * outcome).alias("squares")
@@ -121,7 +118,7 @@ def _effects(cells: DataFrame, by: list[str], design: Design) -> DataFrame:
             F.try_divide(F.abs(squares - total * total / n) / n, n - 1).alias(f"noise_{side}"),
         ]
     return cells.groupBy(*by).agg(*moments).selectExpr(
-        *[*by, "n_target", "n_control"],
+        *by, "n_target", "n_control",
         "mean_target - mean_control AS diff",
         "sqrt(noise_target + noise_control) AS std_error",
     )
@@ -142,6 +139,10 @@ def _best_splits(cells: DataFrame, design: Design) -> dict[int, int]:
     return dict(best.collect())
 
 
+def _branches(path: _Path, question: int | None) -> list[_Path]:
+    return [path] if question is None else [(*path, (question, answer)) for answer in (True, False)]
+
+
 def _segment_no(paths: list[_Path]) -> Column:
     conditions = [" AND ".join(f"answers[{no}] = {answer}" for no, answer in path) or "true" for path in paths]
     return F.expr(f"int(array_position(array({', '.join(conditions)}), true))")

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from ablens.plans.sizes import is_small, task_count
 
-# Session setting: the number of rows from which a key is spread over several tasks.
+# Session setting: a key with fewer rows than this is never worth spreading, whatever its share.
 HOT_KEY_ROWS = "spark.ablens.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
+DEFAULT_HOT_KEY_ROWS = 20_000
+
+# How often a key of just that many rows is expected to show up in the sample.
+_SIGHTINGS = 100
 
 # Any key beyond the heaviest 1,000 holds under 0.1% of the rows and takes the ordinary route.
 MAX_HOT_KEYS = 1_000
 
-# How often a key of just the hot size is expected to show up in the sample.
-_SIGHTINGS = 100
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -35,24 +35,28 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Estimate the heavy keys from a sample of the key columns; a small table is not even read.
+    """The keys that would add over a quarter to a task's fair share of rows, judged from a sample.
 
-    The answer only decides which task handles a row. Every row is processed either way.
+    Only the key columns are read, and of a small table not even those. The answer merely decides which
+    task handles a row: every row is processed either way.
     """
-    keys = rows.select(*columns)
-    if is_small(keys):
+    if is_small(rows):
         return HotKeys(columns)
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SIGHTINGS / hot_rows)
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SIGHTINGS / least_rows)
     heaviest = (
-        keys.sample(fraction=fraction, seed=0)
-        .groupBy(_key_hash(columns).alias("key_hash"))
+        rows.select(*columns)
+        .sample(fraction=fraction, seed=0)
+        .rollup(_key_hash(columns))
         .count()
-        .where(F.col("count") >= hot_rows * fraction)
+        .where(F.col("count") >= least_rows * fraction)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS + 1)
     )
-    return HotKeys(columns, [row.key_hash for row in heaviest.collect()])
+    counts = dict(heaviest.collect())
+    fair_share = counts.pop(None, 0) / task_count(spark)
+    return HotKeys(columns, [key_hash for key_hash, count in counts.items() if count > fair_share / 4])
 
 
 def lane_count(spark: SparkSession) -> int:

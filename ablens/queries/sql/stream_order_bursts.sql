@@ -8,7 +8,7 @@ WITH marked AS (
 SELECT customer_id, arm, min(ordered_at) AS started_at, max(ordered_at) AS ended_at,
        count(DISTINCT order_id) AS orders
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY customer_id, arm ORDER BY ordered_at) AS burst_no
+    SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY customer_id, arm ORDER BY ordered_at) AS burst_no
     FROM marked
 )
 GROUP BY customer_id, arm, burst_no

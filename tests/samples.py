@@ -92,8 +92,8 @@ def awkward_tables(seed=1):
             merchant_id=pick("unknown", "m0", "m0", *merchants),
             origin_platform=pick("IOS", "IOS ", "ios", "ANDROID", "ANDROID", ""),
             delivery_address_district=pick(
-                *["CENTRO", "CENTRO", " centro", "SÃO JOSÉ", "SA\u0303O  JOSE\u0301", "são\u00a0josé ", "", " "],
-                *['VILA, "fundos"\nbloco 2\\b', "#1", "line\r\nbreak", "😀", "\uffee", "NORTE", "SUL", "\\"],
+                "CENTRO", "CENTRO", " centro", "SÃO JOSÉ", "SA\u0303O  JOSE\u0301", "são\u00a0josé ", "", " ",
+                'VILA, "fundos"\nbloco 2\\b', "#1", "line\r\nbreak", "😀", "\uffee", "NORTE", "SUL", "\\",
             ),
             delivery_address_city=pick("A", "B"),
             basket=pick([], [None], [{"dish": pick("soup", "pie"), "quantity": pick(1, 2), "unit_price": pick(4.5)}]),

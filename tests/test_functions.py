@@ -23,11 +23,11 @@ def parsed(spark, texts):
 def test_only_real_iso_times_parse(spark, ansi):
     # Deliberately malformed times, made up for the test; Spark's own cast accepts many of them.
     invalid = [
-        *[None, "", "unknown", "31/01/2024 19:05", "2024", "2024-01-05", "2024-01-05T01:00", "epoch"],
-        *["2024-02-30T12:00:00.000Z", "2023-02-29T00:00:00Z", "0000-01-01T00:00:00.000Z"],
-        *["2024-01-05T24:00:00.000Z", "2024-01-05T23:59:60Z", "2024-01-05T01:00:00+19:00"],
-        *["2024-01-05 01:00:00.000Z", "2024-1-05T01:00:00.0000Z", " 2024-1-05T01:00:00.000Z"],
-        *["2024-01-05T01:00:00.Z", "2024-01-05T01:00:00Z\n", "2024-01-05T01:00:00 UTC", "2024-01-05T01:00:00z"],
+        None, "", "unknown", "31/01/2024 19:05", "2024", "2024-01-05", "2024-01-05T01:00", "epoch",
+        "2024-02-30T12:00:00.000Z", "2023-02-29T00:00:00Z", "0000-01-01T00:00:00.000Z",
+        "2024-01-05T24:00:00.000Z", "2024-01-05T23:59:60Z", "2024-01-05T01:00:00+19:00",
+        "2024-01-05 01:00:00.000Z", "2024-1-05T01:00:00.0000Z", " 2024-1-05T01:00:00.000Z",
+        "2024-01-05T01:00:00.Z", "2024-01-05T01:00:00Z\n", "2024-01-05T01:00:00 UTC", "2024-01-05T01:00:00z",
     ]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert parsed(spark, invalid) == [None] * len(invalid)

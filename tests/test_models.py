@@ -164,7 +164,7 @@ def test_a_planted_responsive_segment_is_found_and_confirmed(spark):
         "customer_id", "true AS active", "'A' AS home_city", "to_timestamp_ntz(DATE'2024-01-01' - age) AS created_at"
     )
     history = customers.selectExpr(
-        *["customer_id", "arm", "pmod(hash(customer_id, 1), 4) AS prior_orders", "0 AS prior_cents"],
+        "customer_id", "arm", "pmod(hash(customer_id, 1), 4) AS prior_orders", "0 AS prior_cents",
         "pmod(hash(customer_id, 2), 5) + IF(arm = 'target' AND age < 365, 2, 0) AS orders",
     )
     young, old = response.response_segments(history, consumers, COUPON, depth=1).collect()

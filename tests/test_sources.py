@@ -71,10 +71,10 @@ def test_good_bad_and_blank_order_lines_add_up(spark, tmp_path):
         "{}",
     ]
     bad = [
-        *['{"order_id": "cut', "504", "null", '"text"', '[{"order_id": "a"}]', "{'order_id': 'a'}"],
-        *['{"order_id": "a"}{"order_id": "b"}', '{"order_id": "a"},{}', '{"order_id": "a"} and more', "{}]"],
-        *['{"order_total_amount": "12.5"}', '{"order_total_amount": "NaN"}', '{"order_total_amount": NaN}'],
-        *['{"basket": "pie"}', '{"basket": [{"quantity": 1.5}]}'],
+        '{"order_id": "cut', "504", "null", '"text"', '[{"order_id": "a"}]', "{'order_id': 'a'}",
+        '{"order_id": "a"}{"order_id": "b"}', '{"order_id": "a"},{}', '{"order_id": "a"} and more', "{}]",
+        '{"order_total_amount": "12.5"}', '{"order_total_amount": "NaN"}', '{"order_total_amount": NaN}',
+        '{"basket": "pie"}', '{"basket": [{"quantity": 1.5}]}',
     ]
     write_gzip(tmp_path / "in" / "orders.json.gz", [*good, "", " \t", *bad])
     loaded = load_orders(read_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"))
@@ -96,14 +96,14 @@ def test_one_odd_line_widens_an_inferred_type(spark):
     lines = [
         '{"whole": 1, "real": 1, "huge": 1, "mixed": 1, "flag": true, "list": [], "nest": {"a": 1, "a": 2}}',
         '{"whole": -2, "real": 1.0, "huge": 9223372036854775808, "mixed": "1", "twice": "x", "tw\\u0069ce": 2}',
-        *["{}", '{"void": null}', '{"cut": 1', "[1]", ""],
+        "{}", '{"void": null}', '{"cut": 1', "[1]", "",
     ]
     assert_rows(
         infer_fields(frame(spark, zip(lines), "line_text string")),
         [
-            *[("whole", "bigint", 2, 4), ("real", "double", 2, 4), ("huge", "double", 2, 4)],
-            *[("mixed", "string", 2, 4), ("flag", "boolean", 1, 4), ("list", "array", 1, 4)],
-            *[("nest", "struct", 1, 4), ("void", "string", 0, 4), ("twice", "bigint", 1, 4)],
+            ("whole", "bigint", 2, 4), ("real", "double", 2, 4), ("huge", "double", 2, 4),
+            ("mixed", "string", 2, 4), ("flag", "boolean", 1, 4), ("list", "array", 1, 4),
+            ("nest", "struct", 1, 4), ("void", "string", 0, 4), ("twice", "bigint", 1, 4),
         ],
     )
 
@@ -120,8 +120,8 @@ def test_the_first_real_csv_file_of_each_archive_is_read(spark):
     archives = {
         "nested": tar_gz(
             {
-                **{"._a.csv": "junk", "d.csv": None, "d/._a.csv": "junk", "A.CSV": "junk", "a.csv.bak": "junk"},
-                **{"../d/a.csv": f'{HEADER}\r\na, target\r\n\r\n,\r\n"b,c",', "b.csv": f"{HEADER}\ndraft,draft"},
+                "._a.csv": "junk", "d.csv": None, "d/._a.csv": "junk", "A.CSV": "junk", "a.csv.bak": "junk",
+                "../d/a.csv": f'{HEADER}\r\na, target\r\n\r\n,\r\n"b,c",', "b.csv": f"{HEADER}\ndraft,draft",
             }
         ),
         "large": tar_gz({"a.csv": f"{HEADER}\r\n{many}"}),
