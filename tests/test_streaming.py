@@ -12,7 +12,7 @@ from ablens.sources.schemas import RECEIVED_ORDER
 from ablens.streaming.base import DISK_STATE, Feed
 from ablens.streaming.bursts import OrderBursts
 from ablens.streaming.records import OrderIngest, UniqueOrders
-from tests.helpers import assert_matches_sql, assert_rows, frame, rows, settings, stop_while_writing
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, assert_rows, frame, rows, settings, stop_while_writing
 from tests.samples import order, write_gzip, write_parquet
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -54,7 +54,9 @@ def test_stops_and_replays_lose_and_double_nothing(spark, data_dirs, tmp_path, n
     run()
     forget_last_commit(output)
     land(1)
-    assert_matches_sql(run(), str(source), sql_definition(name))
+    # The tables have grown by the last start, so the same state is resumed under salted joins.
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(run(), str(source), sql_definition(name))
     assert all(spark.conf.get(key, None) is None for key in DISK_STATE)
 
 
