@@ -39,6 +39,18 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not replaced, because {child} is no earlier output")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and working folder that Spark would assume, so that it means the same anywhere."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob and that Spark has finished writing, sorted by path."""
     file_system, marks = _resolve(spark, f"{pattern}/{SUCCESS}")
