@@ -41,9 +41,32 @@ def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return marked.where(F.isnull(mark)).drop(name, mark)
 
 
-def per_tile(df: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run ``work`` on groups of bounded size. They cost more than their bytes suggest, so tasks are not merged."""
-    return df.repartition(task_count(df.sparkSession), *keys).groupBy(*keys).applyInArrow(work, schema)
+def per_tile(
+    left: DataFrame,
+    right: DataFrame,
+    id_col: str,
+    blocks: tuple[Column, Column],
+    work: Callable[[pa.Table], pa.Table],
+    schema: str,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Deal two tables into their numbers of ``blocks``, and run ``work`` on each left block with each right one.
+
+    A tile reaches ``work`` as one table with the flag ``is_left``. With ``within``, each value of those
+    columns has blocks of its own. Tiles cost more than their bytes suggest, so their tasks are not merged.
+    """
+
+    def dealt(side: DataFrame, own: int) -> DataFrame:
+        return side.select(
+            "*",
+            F.lit(own == 0).alias("is_left"),
+            F.pmod(F.hash(id_col), blocks[own].cast("int")).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), blocks[1 - own].cast("int") - 1)).alias(f"block_{1 - own}"),
+        )
+
+    keys = [*within, "block_0", "block_1"]
+    tiles = dealt(left, 0).unionByName(dealt(right, 1)).repartition(task_count(left.sparkSession), *keys)
+    return tiles.groupBy(*keys).applyInArrow(work, schema)
 
 
 def unused_name(df: DataFrame, name: str) -> str:

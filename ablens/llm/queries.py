@@ -14,13 +14,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ablens.llm import decontamination, search, sharding, token_store
+from ablens.llm import (
+    decontamination,
+    extraction,
+    jaccard,
+    language,
+    pieces,
+    quality,
+    search,
+    sharding,
+    token_store,
+    toxicity,
+)
 from ablens.llm.arrays import flat_lists
+from ablens.llm.frames import settle
+from ablens.llm.training import in_fold
 from ablens.plans.scratch import output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 RECORD_OVERHEAD_BYTES = 16
 
+# A classifier predicts its label from this score on.
+THRESHOLD = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -37,6 +54,11 @@ def sql_definition(query: Callable[..., DataFrame]) -> str:
     return (resources.files("ablens.llm") / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links among documents that share 80% of their five-word shingles."""
+    return jaccard.similarity_classes(read_table(spark, data_dir, "documents"), shingle_words=5, min_percent=80)
+
+
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as 40 shards of near-equal bytes, and list where each one went."""
     size = F.zeroifnull(F.octet_length("text")).cast("long") + RECORD_OVERHEAD_BYTES
@@ -52,6 +74,16 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, by a model that never saw the labels of a held-out fifth."""
+    length = F.greatest(F.coalesce("n_chars", F.length("text")), F.lit(1))
+    docs = read_table(spark, data_dir, "documents").withColumn("size_class", F.floor(F.log2(length)))
+    held_out = in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality.train_quality_model(docs, labels, metadata=["size_class"])
+    return _predictions(quality.score_quality(docs, model, "score"), held_out)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product after quantizing."""
     vector = search.quantize(F.col("embedding"), 64).alias("vector")
@@ -59,6 +91,25 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k_search(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives the text back."""
+    coded = pieces.encode_and_decode(F.col("text"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents").withColumn("coded", coded)
+    return docs.select(
+        "doc_id",
+        "coded.token_ids",
+        F.array_size("coded.token_ids").cast("long").alias("n_tokens"),
+        F.equal_null("coded.decoded", "text").alias("round_trip"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, by a model that never saw the labels of a held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(toxicity.score_toxicity(docs, model, "score"), held_out)
+
+
 def stored_token_ids(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -70,6 +121,23 @@ def stored_token_ids(
     )
 
 
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and of every page's main text; a row has a ``doc_id`` or a ``page_id``.
+
+    The text model learns from the documents' ``lang``, except for a held-out fifth. A page adds its markup
+    and URL as evidence, and a document only its source.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    pages = extraction.extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "text", F.col("url").alias("address"), language.markup_language(F.col("html")).alias("declared")
+    )
+    rows = docs.select("doc_id", "text", F.col("source").alias("address"))
+    rows = rows.unionByName(settle(pages, "page-texts"), allowMissingColumns=True)
+    model = language.train_text_model(docs.where(~held_out))
+    found = language.identify_language(rows, model, F.col("text"), F.col("address"), F.col("declared"))
+    return found.select("doc_id", "page_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "language", "confidence")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many words lie in ten-word passages of benchmark items, and of which items."""
     found = decontamination.find_contamination(
@@ -85,6 +153,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "content_path")
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _ids_crc32(column: str) -> Column:
     """The CRC-32 of an id array as little-endian unsigned 32-bit integers."""
 

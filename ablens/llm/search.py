@@ -6,7 +6,6 @@ that caps their inner product. Candidates are scored from the highest cap down,
 could reach the top k. Clustered vectors stop early; structureless ones of many dimensions do not.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -56,23 +55,19 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    candidates = _usable(candidates)
+    candidates = settle(_usable(candidates), "vectors")
     total = candidates.count()
     sample = candidates.where(draw("vec_id") * total < pivot_sample).toArrow().sort_by("vec_id")
     chosen = _farthest_first(_matrix(sample["vector"]), pivots)
-    queries, candidates = (settle(_with_distances(side, chosen), "pivot-table") for side in (_usable(queries), candidates))
-
-    rows, columns = max(math.ceil(queries.count() / query_block), 1), max(math.ceil(total / candidate_block), 1)
-    tiles = _dealt(queries, True, ("row", rows), ("column", columns)).unionByName(
-        _dealt(candidates, False, ("column", columns), ("row", rows))
-    )
+    queries, candidates = _with_distances(_usable(queries), chosen), _with_distances(candidates, chosen)
+    blocks = F.lit(queries.count() // query_block + 1), F.lit(total // candidate_block + 1)
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k, skip_own_id)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        per_tile(tiles, ["row", "column"], search_tile, "query_id long, vec_id long, score long")
+        per_tile(queries, candidates, "vec_id", blocks, search_tile, "query_id long, vec_id long, score long")
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -145,14 +140,7 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
                 table[:, number] = np.sqrt(_squared_lengths(points - np.pad(pivot, (0, points.shape[1] - len(pivot)))))
             yield list_array(table.ravel(), np.arange(len(points) + 1) * len(pivots))
 
-    return vectors.withColumn("distances", pivot_distances("vector"))
-
-
-def _dealt(side: DataFrame, is_query: bool, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Each row in one of its own side's blocks, copied for each block of the other side."""
-    return side.withColumns({"is_query": F.lit(is_query), own[0]: F.pmod(F.hash("vec_id"), F.lit(own[1]))}).withColumn(
-        other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1)))
-    )
+    return settle(vectors.withColumn("distances", pivot_distances("vector")), "pivot-table")
 
 
 def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
@@ -162,7 +150,7 @@ def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     # Floats multiply fastest, and are exact as long as every partial sum fits their mantissa.
     vectors = vectors.astype(np.float32 if lengths.max() < 2**24 else np.float64 if lengths.max() < 2**52 else np.int64)
 
-    is_query = tile["is_query"].to_numpy()
+    is_query = tile["is_left"].to_numpy()
     rest = ~is_query
     table = PivotTable(ids[rest], vectors[rest], lengths[rest], np.ascontiguousarray(distances[rest].T))
     found = [np.empty((3, 0), dtype=np.int64)]

@@ -18,11 +18,15 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.u
 
 @dataclass(frozen=True)
 class Words:
-    """Word j is ``data[word_bounds[j]:word_bounds[j + 1]]``, and ``bounds`` groups the words into texts."""
+    """Word j is ``data[word_bounds[j]:word_bounds[j + 1]]``, and ``bounds`` groups the words into texts.
+
+    ``positions`` tells where each word starts in the bytes of all the texts.
+    """
 
     data: np.ndarray
     word_bounds: np.ndarray
     bounds: np.ndarray
+    positions: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -66,7 +70,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
 
     letters = np.frombuffer(raw.translate(None, separators), np.uint8)
-    return Words(letters, bounds_of(lengths), np.searchsorted(starts, text_bounds))
+    return Words(letters, bounds_of(lengths), np.searchsorted(starts, text_bounds), starts)
 
 
 def shingle_starts(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

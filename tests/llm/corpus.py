@@ -1,6 +1,9 @@
 """Small corpora of nonsense words, made up for the tests."""
 
 import random
+import zlib
+from collections import Counter
+from itertools import combinations
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -40,3 +43,33 @@ def stored(data_dir, name, *columns):
     """The rows of a generated table, as tuples."""
     table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
     return list(zip(*table.to_pydict().values(), strict=True))
+
+
+def shingles(text, size=5):
+    tokens = (text or "").encode().lower().split()
+    return {tuple(tokens[start : start + size]) for start in range(max(len(tokens) - size + 1, 1)) if tokens}
+
+
+def brute_force_classes(records, size=5, min_percent=80):
+    """``doc_id, n_shingles, component_id, n_links`` by comparing all pairs."""
+    sets = {doc_id: shingles(text, size) for doc_id, text in records}
+    component, links = {doc_id: doc_id for doc_id in sets}, Counter()
+    for (one, first), (other, second) in combinations(sets.items(), 2):
+        if 100 * min(len(first), len(second)) < min_percent * max(len(first), len(second), 1):
+            continue
+        shared = len(first & second)
+        if 100 * shared >= min_percent * (len(first) + len(second) - shared):
+            links.update([one, other])
+            least, merged = sorted([component[one], component[other]])
+            component = {doc_id: least if name == merged else name for doc_id, name in component.items()}
+    return [(doc_id, len(sets[doc_id]), component[doc_id], links[doc_id]) for doc_id in sets]
+
+
+def held_out_f1(found, data_dir, label, rare_label, fold):
+    """A classifier query's F1 on the rarer label, once its rows, folds and predictions are seen to be in order."""
+    assert sorted(found["doc_id"]) == sorted(doc_id for (doc_id,) in stored(data_dir, "documents", "doc_id"))
+    assert list(found["held_out"]) == [zlib.crc32(b"%d" % doc_id) % fold[1] == fold[0] for doc_id in found["doc_id"]]
+    assert found["score"].between(0, 1).all() and (found["predicted"] == (found["score"] >= 0.3)).all()
+    unseen = found[found["held_out"]].assign(truth=found["doc_id"].map(dict(stored(data_dir, "labels", "doc_id", label))))
+    predicted, truth = (unseen.dropna()[name] == rare_label for name in ("predicted", "truth"))
+    return 2 * (predicted & truth).sum() / (predicted.sum() + truth.sum())
