@@ -47,8 +47,8 @@ _SKIPPABLE_FRAME = struct.pack("<II", 0x184D2A50, 32)
 
 _DICTIONARY_BYTES = 64 << 10
 _SHORT_TEXT_BYTES = 8 << 10
-_CHUNK_BYTES = 12 << 20
-_REMEMBERED_WORDS = 1_000_000
+_CHUNK_BYTES = 3 << 20
+_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 48
 
 
