@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ablens.plans.joins import join_groups
+from ablens.plans.scratch import store
+from ablens.plans.sizes import task_count
 
 # Buckets are 0.8% of their value wide, so all 64-bit values fall into fewer than 12,000 of them,
 # and the bucket around 1,000.00 holds under 800 distinct amounts however many rows there are.
@@ -61,6 +63,16 @@ def exact_percentile(df: DataFrame, value: Column | str, percent: int) -> Column
     return exact_percentiles(value_counts(df, value), [percent]).select("value").scalar()
 
 
+def with_row_number(df: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+    """Number all rows from 1 in an order without ties. Each task numbers one range, after the ranges before it."""
+    ranged = df.repartitionByRange(task_count(df.sparkSession), *order)
+    ranged = store(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy("_range").count().select("_range", before.alias("_before"))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(F.broadcast(offsets), "_range").withColumn(name, number).drop("_range", "_before")
+
+
 def with_running_sum(df: DataFrame, name: str, value: Column, order: Column) -> DataFrame:
     """Add the sum of ``value`` over all rows whose numeric ``order`` is at most the row's own."""
     return _with_running(df, name, F.sum, lambda own, earlier: own + F.zeroifnull(earlier), value, order)

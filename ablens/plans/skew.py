@@ -15,9 +15,6 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 # How often a key of just that many rows is expected to show up in the sample.
 _SIGHTINGS = 100
 
-# Any key beyond the heaviest 1,000 holds under 0.1% of the rows and takes the ordinary route.
-MAX_HOT_KEYS = 1_000
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -38,25 +35,18 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """The keys that would add over a quarter to a task's fair share of rows, judged from a sample.
 
     Only the key columns are read, and of a small table not even those. The answer merely decides which
-    task handles a row: every row is processed either way.
+    task handles a row: every row is processed either way. By their share, there are under four per task.
     """
     if is_small(rows):
         return HotKeys(columns)
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS / least_rows)
-    heaviest = (
-        rows.select(*columns)
-        .sample(fraction=fraction, seed=0)
-        .rollup(_key_hash(columns))
-        .count()
-        .where(F.col("count") >= least_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS + 1)
-    )
-    counts = dict(heaviest.collect())
-    fair_share = counts.pop(None, 0) / task_count(spark)
-    return HotKeys(columns, [key_hash for key_hash, count in counts.items() if count > fair_share / 4])
+    sample = rows.select(*columns).sample(fraction=fraction, seed=0)
+    counts, count = sample.groupBy(_key_hash(columns).alias("key_hash")).count(), F.col("count")
+    fair_share = counts.select(F.sum(count)).scalar() / task_count(spark)
+    hot = counts.where((count >= least_rows * fraction) & (count > fair_share / 4))
+    return HotKeys(columns, sorted(row.key_hash for row in hot.collect()))
 
 
 def lane_count(spark: SparkSession) -> int:

@@ -72,6 +72,11 @@ def test_a_hot_key_is_spread_over_the_join(spark, uncoalesced, hot):
     assert largest_share(lookup_join(facts, lookup, ["key"], "left")) < 0.1
 
 
+def test_any_number_of_hot_keys_is_found(spark, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert len(find_hot_keys(spark.range(12_000).selectExpr("id div 10 AS key"), ["key"]).hashes) == 1200
+
+
 def test_a_hot_key_on_the_right_is_spread_too(spark, uncoalesced):
     keys = spark.range(2000).selectExpr("id AS key")
     assert largest_share(many_to_many_join(keys, a_third_on_one_key(spark, "7"), ["key"], "left")) < 0.1
