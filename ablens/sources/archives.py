@@ -23,56 +23,73 @@ from pyspark.sql.types import StructType
 from ablens.functions.text import has_content
 from ablens.plans.scratch import scratch_folder, store
 from ablens.plans.sizes import task_count
-from ablens.sources.csv_files import parse_csv_lines, read_csv
+from ablens.sources.csv_files import header_status, parse_csv_lines, read_csv
+from ablens.sources.listing import list_delivery, read_overlooked
 
 # Send the unpacking code along with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+NO_CSV = "holds no CSV file"
+
 _CHUNK_BYTES = 1 << 20
 _CHUNK_COLUMNS = ("archive_name", "header", "chunk", "reason")
 
 
 class UnusableArchiveError(ValueError):
-    """An archive is damaged or holds no CSV file."""
+    """An archive is damaged, holds no CSV file, or holds one with other columns than were stated."""
 
 
 class ArchiveContents(NamedTuple):
-    """``rows`` holds ``archive_name`` and the CSV columns; ``unusable`` holds ``archive_name, reason``."""
+    """``rows`` holds ``archive_name`` and the CSV columns, and the others ``archive_name, reason``.
+
+    A ``misheaded`` archive was read by position although its header does not match the schema.
+    """
 
     rows: DataFrame
     unusable: DataFrame
+    misheaded: DataFrame
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``archive_name, archive_bytes`` for the files at a path or glob. Spark limits each to 2 GB."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    # Spark would start a task for every 32 files, however tiny they are.
-    files = files.coalesce(2 * task_count(spark))
-    return files.select(F.col("path").alias("archive_name"), F.col("content").alias("archive_bytes"))
+    """``archive_name, archive_bytes`` for all files at a path or glob, empty and hidden ones too, up to 2 GB each."""
+    readable, overlooked = list_delivery(spark, path)
+    files = read_overlooked(spark, overlooked)
+    if readable:
+        loaded = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(files.columns)
+        # Spark would start a task for every 32 files, however tiny they are.
+        loaded = loaded.coalesce(2 * task_count(spark))
+        files = loaded.union(files) if overlooked else loaded
+    return files.toDF("archive_name", "archive_bytes")
 
 
-def unpack_csv(archives: DataFrame, schema: StructType | str | None = None) -> ArchiveContents:
-    """Read the first CSV file of every archive, setting unusable archives aside with the reason.
+def csv_chunks(archives: DataFrame) -> DataFrame:
+    """``archive_name, header, chunk`` for the first CSV file of every archive, or else the ``reason`` why not.
 
     That is the first regular file, in any folder, whose name ends in ``.csv`` and is not a ``._``
-    metadata file. It has a header and one record per line, and is typed as in ``read_csv``.
+    metadata file. It has a header and one record per line.
     """
-    pieces = archives.select("archive_name", "archive_bytes").mapInArrow(
-        _unpack, ", ".join(f"{name} string" for name in _CHUNK_COLUMNS)
-    )
-    pieces = store(pieces, "unpacked")
-    chunks = pieces.where(F.isnull("reason"))
+    schema = ", ".join(f"{name} string" for name in _CHUNK_COLUMNS)
+    return archives.select("archive_name", "archive_bytes").mapInArrow(_unpack, schema)
+
+
+def unpack_csv(archives: DataFrame, schema: StructType | str | None = None) -> ArchiveContents:
+    """The rows of the ``csv_chunks``, typed as in ``read_csv``, with the archives that need a look."""
+    pieces = store(csv_chunks(archives), "unpacked")
+    chunks = pieces.where(F.isnotnull("header"))
+    schema = schema or _infer_schema(chunks)
     lines = chunks.select("archive_name", F.explode(F.split("chunk", "\n")).alias("line_text"))
+    misheaded = chunks.where(header_status(F.col("header"), schema) != "ok")
     return ArchiveContents(
-        rows=parse_csv_lines(lines.where(has_content(F.col("line_text"))), schema or _infer_schema(chunks)),
+        rows=parse_csv_lines(lines.where(has_content(F.col("line_text"))), schema),
         unusable=pieces.where(F.isnotnull("reason")).select("archive_name", "reason"),
+        misheaded=misheaded.selectExpr("archive_name", "'has the header ' || header AS reason").distinct(),
     )
 
 
 def read_archive_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """The CSV rows of the archives at a path or glob. Raises if any archive is unusable."""
+    """The CSV rows of the archives at a path or glob. Raises if any is unusable or has another header."""
     contents = unpack_csv(read_archives(spark, path), schema)
-    if failure := contents.unusable.first():
+    if failure := contents.unusable.union(contents.misheaded).first():
         raise UnusableArchiveError(f"{failure.archive_name}: {failure.reason}")
     return contents.rows.drop("archive_name")
 
@@ -100,17 +117,23 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _pieces(content: bytes) -> Iterator[dict[str, str]]:
+def _pieces(content: bytes | None) -> Iterator[dict[str, str]]:
     """One archive as chunks of whole lines, each with the header, or else as the reason why not."""
+    if content is None:
+        yield {"reason": "cannot be opened: the file is out of reach"}
+        return
     try:
         csv_file = _open_first_csv(content)
     except (OSError, EOFError, tarfile.TarError, zlib.error) as error:
         yield {"reason": f"cannot be opened: {error}"}
         return
     if csv_file is None:
-        yield {"reason": "holds no CSV file"}
+        yield {"reason": NO_CSV}
+        return
+    if not (first_line := csv_file.readline()):
+        yield {"chunk": ""}
         return
-    header = csv_file.readline().decode("utf-8-sig", errors="replace").rstrip("\r\n")
+    header = first_line.decode("utf-8-sig", errors="replace").rstrip("\r\n")
     while True:
         chunk = csv_file.read(_CHUNK_BYTES) + csv_file.readline()
         yield {"header": header, "chunk": chunk.replace(b"\r\n", b"\n").decode(errors="replace")}

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ablens.plans.joins import join_groups
+from ablens.plans.pruning import KeyFilter, narrowing_to
+from ablens.plans.sizes import is_small
 from ablens.sources import folders
 
 
@@ -37,6 +39,10 @@ class BatchLog:
             return self.spark.read.schema(rows.schema).parquet(finished[batch_id])
         return folders.write_table(rows, f"{self.path}/batch={batch_id}/attempt={uuid.uuid4()}", partition_by)
 
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """``commit`` under the next free number."""
+        return self.commit(max(self.batch_ids(), default=-1) + 1, rows, partition_by)
+
     def read(self, batch_ids: Sequence[int] | None = None, schema: str | None = None) -> DataFrame:
         """The rows of the given batches, by default of all, with their number in ``batch``."""
         finished = self._finished()
@@ -72,6 +78,19 @@ class KeyedTable:
         """The newest applied batch, or None for a table that does not exist yet."""
         return max(self._changes.batch_ids(), default=None)
 
+    def next_batch_id(self) -> int:
+        """The number after the newest applied batch, from 0."""
+        return max(self._changes.batch_ids(), default=-1) + 1
+
+    def add(self, batch_id: int, totals: DataFrame) -> DataFrame:
+        """``upsert`` a row of totals per key, added to the stored ones. A sum of nulls alone is null."""
+        if self.last_batch_id() is None:
+            return self.upsert(batch_id, totals)
+        names = [name for name in totals.columns if name not in self.keys]
+        stored = self.read().select(*self.keys, F.struct(*names).alias("_stored"))
+        sums = [f"coalesce({name} + _stored.{name}, {name}, _stored.{name}) AS {name}" for name in names]
+        return self.upsert(batch_id, join_groups(totals, stored, self.keys, "left").selectExpr(*self.keys, *sums))
+
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Apply a batch unless it has been applied, and return the rows that it wrote."""
         snapshot, changes = self._layers()
@@ -83,22 +102,37 @@ class KeyedTable:
             self._snapshots.commit(batch_id, self.read())
         return written
 
-    def read(self) -> DataFrame:
-        """The current rows. The oldest layer, usually the bulk, is only checked against the later keys."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match ``wanted`` in its key columns along with perhaps a few others.
+
+        Of the oldest layer, usually the bulk, only rows that a later one may have replaced are shuffled.
+        """
+        narrow = (lambda layer: layer) if wanted is None else narrowing_to(wanted)
+        base, later = self._read_layers()
+        if later is None:
+            return narrow(base)
+        replaced, base, later = later.select(*self.keys), narrow(base), narrow(later)
+        if wanted is not None or is_small(replaced):
+            unchanged = join_groups(base, later.select(*self.keys), self.keys, "anti")
+        else:
+            is_suspect = KeyFilter(replaced).may_hold(*self.keys)
+            unchanged = base.where(~is_suspect).union(join_groups(base.where(is_suspect), replaced, self.keys, "anti"))
+        newest = F.max("batch").over(Window.partitionBy(*self.keys))
+        return unchanged.unionByName(later.withColumn("_newest", newest).where("batch = _newest").select(base.columns))
+
+    def history(self) -> DataFrame:
+        """The current rows along with those replaced since the last snapshot, which takes no merging."""
+        base, later = self._read_layers()
+        return base if later is None else base.unionByName(later.drop("batch"))
+
+    def _read_layers(self) -> tuple[DataFrame, DataFrame | None]:
+        """The oldest layer that counts, and all later ones with their ``batch``."""
         snapshot, changes = self._layers()
         if snapshot:
             base = self._snapshots.read(snapshot)
         else:
             base, changes = self._changes.read(changes[:1]), changes[1:]
-        base = base.drop("batch")
-        if not changes:
-            return base
-        later = self._changes.read(changes)
-        unchanged = join_groups(base, later.select(*self.keys), self.keys, "anti")
-        if len(changes) > 1:
-            newest = F.max("batch").over(Window.partitionBy(*self.keys))
-            later = later.withColumn("_newest", newest).where("batch = _newest")
-        return unchanged.unionByName(later.select(base.columns))
+        return base.drop("batch"), self._changes.read(changes) if changes else None
 
     def _layers(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches after it."""

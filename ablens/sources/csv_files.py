@@ -13,8 +13,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from ablens.functions.text import quoted
+from ablens.functions.text import has_content, quoted
 from ablens.functions.times import parse_utc
+from ablens.plans.joins import lookup_join
+from ablens.plans.scratch import store
 from ablens.sources.folders import require_replaceable
 from ablens.sources.schemas import as_struct
 from ablens.sources.text_files import spread_gzip
@@ -28,14 +30,17 @@ _WHOLE_NUMBER = r"^[+-]?\d+\z"
 _NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, check_headers: bool = False
+) -> DataFrame:
     """Read plain or gzip CSV files, each with a header and one record per line.
 
     With a schema, fields are taken by position. Empty and missing fields are null, extra ones are
-    dropped, and a value that does not fit its type is null while the rest of its row stays.
+    dropped, and a value that does not fit its type is null while the rest of its row stays. With
+    ``check_headers``, a file whose header does not match the schema fails the read.
     Without a schema, names come from the header and types are inferred in an extra pass.
     """
-    reader = spark.read.options(header=True, recursiveFileLookup=True, **DIALECT)
+    reader = spark.read.options(header=True, recursiveFileLookup=True, enforceSchema=not check_headers, **DIALECT)
     if schema is None:
         return spread_gzip(reader.csv(path, inferSchema=True), path)
     schema = as_struct(schema)
@@ -50,6 +55,41 @@ def parse_csv_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
     return _typed(lines.withColumn("_fields", fields).select(*others, "_fields.*"), schema)
 
 
+def parse_csv_by_header(lines: DataFrame, schema: StructType | str) -> DataFrame:
+    """Add the typed fields to the non-blank data lines of ``line_id, file_name, line_no, line_text``.
+
+    Each column is found by its exact name in line 1 of its own file, and is null if that lacks it.
+    """
+    schema, is_header = as_struct(schema), F.col("line_no") == 1
+    headers = lines.where(is_header).groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
+    headers = store(headers, "headers")
+    width = headers.select(F.max(F.regexp_count("header", F.lit(",")))).first()[0] or 0
+    numbered = ", ".join(f"_{place} string" for place in range(width + 1))
+
+    def with_fields(table: DataFrame, text: str) -> DataFrame:
+        parsed = table.withColumn("_fields", F.from_csv(text, numbered, DIALECT))
+        return parsed.withColumn("_fields", F.array("_fields.*"))
+
+    places = F.array(*[F.array_position("_fields", name).cast("int") - 1 for name in schema.names]).alias("_places")
+    layouts = with_fields(headers, "header").select("file_name", places)
+    records = lookup_join(lines.where(~is_header & has_content(F.col("line_text"))), layouts, ["file_name"], "left")
+    fields = [F.get("_fields", F.col("_places")[place]).alias(name) for place, name in enumerate(schema.names)]
+    return _typed(with_fields(records, "line_text").select(*lines.columns, *fields), schema)
+
+
+def field_count(line: Column) -> Column:
+    """The number of fields in a CSV line. Commas within double quotes do not separate."""
+    return F.length(F.regexp_replace(line, r'"[^"]*"?|[^",]+', "")) + 1
+
+
+def header_status(header: Column, schema: StructType | str) -> Column:
+    """``ok`` for a header that names exactly the schema's columns, else ``reordered`` or ``wrong_header``."""
+    names = F.transform(F.split(header, ","), lambda name: F.regexp_replace(name, r'^"(.*)"\z', "$1"))
+    expected = F.lit(as_struct(schema).names)
+    same_names = F.sort_array(names) == F.sort_array(expected)
+    return F.when(names == expected, "ok").when(same_names, "reordered").otherwise("wrong_header")
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a CSV folder with a header in each file. By default earlier output is replaced.
 

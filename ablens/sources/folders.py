@@ -1,6 +1,8 @@
 """Output folders on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,13 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, repla
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Replace those partitions of a Parquet folder for which there are rows, and return all that it holds."""
+    require_replaceable(df.sparkSession, path)
+    df.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless the path is free or holds only earlier output, so that a mistyped path wipes nothing."""
     file_system, location = _resolve(spark, path)
@@ -57,6 +66,19 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(mark.removesuffix(f"/{SUCCESS}") for mark in _paths(spark, file_system.globStatus(marks)))
 
 
+def files_below(spark: SparkSession, path: str) -> Iterator[tuple[int, str, int]]:
+    """The depth, path and length of every file at or below a path or glob. Raises if nothing is there."""
+    for depth in count():
+        file_system, pattern = _resolve(spark, path + "/*" * depth)
+        listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(file_system.globStatus(pattern))
+        entries = re.findall(r"\{path=(.*?); isDirectory=(?:true|false; length=(\d+));", listing, re.DOTALL)
+        if not entries and not depth:
+            raise FileNotFoundError(path)
+        yield from ((depth, name, int(length)) for name, length in entries if length)
+        if all(length for _, length in entries):
+            return
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, such as a marker."""
     file_system, location = _resolve(spark, path)

@@ -10,6 +10,9 @@ from ablens.sources.text_files import spread_gzip
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A session setting under which a variant takes the last value of a repeated key instead of failing.
+LAST_KEY_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Spark's variant types and the column types that hold them.
 _KINDS = {
     "BIGINT": "bigint",
@@ -34,7 +37,8 @@ def parse_object(line: Column, schema: StructType | MapType) -> Column:
     """The line as a value of ``schema``; null unless it is exactly one JSON object whose values fit.
 
     ``from_json`` alone ignores whatever follows the first object, so two records run together would
-    pass as one. Parsing the line inside an envelope makes the parser account for all of it.
+    pass as one. Parsing the line inside an envelope makes the parser account for all of it, and
+    counting it as one item of a bare list shows that it has not closed the envelope itself.
     """
     envelope = StructType().add("items", ArrayType(schema)).add("closed", "boolean").add("error", "string")
     wrapped = F.concat(F.lit('{"items":['), line, F.lit('],"closed":true}'))
@@ -44,8 +48,14 @@ def parse_object(line: Column, schema: StructType | MapType) -> Column:
         is_whole = result["closed"] & result["error"].isNull() & (F.size(result["items"]) == 1)
         return F.when(is_whole, result["items"][0])
 
-    # Passing the result through a one-element array names it, so the line is parsed only once.
-    return F.transform(F.array(parsed), sole_item)[0]
+    is_one_item = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    # Passing the result through a one-element array names it, so its fields are not parsed one by one.
+    return F.when(is_one_item, F.transform(F.array(parsed), sole_item)[0])
+
+
+def is_object(line: Column) -> Column:
+    """Whether a line is exactly one JSON object, whatever its values."""
+    return parse_object(line, MapType(StringType(), StringType())).isNotNull()
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -55,7 +65,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     among other numbers to ``double``, and any other mix to ``string``. Where a line repeats a key,
     its last value counts.
     """
-    with defaults(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    with defaults(lines.sparkSession, LAST_KEY_COUNTS):
         tally = materialize(_tally_kinds(lines))
     kinds = F.sort_array(F.collect_set("kind"))
     inferred_type = (

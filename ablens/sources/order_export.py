@@ -2,9 +2,9 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from ablens.functions.text import has_content
 from ablens.functions.times import parse_utc
@@ -18,10 +18,17 @@ QUARANTINED = "quarantined"
 ORDER_COLUMNS = (*EXPORTED_ORDER.names, "ordered_at")
 
 _WITHOUT_BASKET = StructType([field for field in EXPORTED_ORDER if field.name != "basket"])
+_DISHES = StructType().add("basket", ArrayType(StructType().add("dish", VariantType())))
+
+# A dish that is followed by neither text nor null, or a key whose letters may be escaped.
+_MAYBE_ODD_DISH = r'"dish"\s*:\s*[^"n\s]|\\u00[67]'
 
 
 class LoadedOrders(NamedTuple):
-    """Typed orders, and the unchanged ``line_text`` of every other non-blank line."""
+    """Typed orders, and the unchanged ``line_text`` of every other non-blank line.
+
+    An order that was let through with an ``unfit_basket`` keeps its ``line_text`` too.
+    """
 
     orders: DataFrame
     quarantine: DataFrame
@@ -32,23 +39,29 @@ def parse_order_lines(lines: DataFrame, *, require_basket: bool = True, require_
 
     A line is loaded if it is one JSON object whose amount and basket fit their types; an amount in
     quotes does not. Any other line is quarantined and keeps its ``line_text``. Jobs that never look
-    into baskets pass ``require_basket=False``, which loads an unfit basket as null. Jobs that match
-    orders up pass ``require_id=True``, which also quarantines orders without an id.
+    into baskets pass ``require_basket=False``, which loads a line with an ``unfit_basket`` too: its
+    basket is null, but it keeps its text. Jobs that match orders up pass ``require_id=True``, which also
+    quarantines orders without an id.
     """
     line = F.col("line_text")
-    order = parse_object(line, EXPORTED_ORDER)
+    order = F.col("_whole")
     if not require_basket:
         no_basket = F.lit(None).cast(EXPORTED_ORDER["basket"].dataType)
         order = F.coalesce(order, parse_object(line, _WITHOUT_BASKET).withField("basket", no_basket))
     is_bad = F.isnull("order_id" if require_id else "_order")
     return (
         lines.where(has_content(line))
+        .withColumn("_whole", F.when(_has_text_dishes(line), parse_object(line, EXPORTED_ORDER)))
         .withColumn("_order", order)
         .select("*", "_order.*", parse_utc("_order.order_created_at").alias("ordered_at"))
         .withColumns(
-            {"line_text": F.when(is_bad, line), "status": F.when(is_bad, QUARANTINED).otherwise(LOADED)}
+            {
+                "line_text": F.when(is_bad | F.isnull("_whole"), line),
+                "unfit_basket": F.isnull("_whole") & F.isnotnull("_order"),
+                "status": F.when(is_bad, QUARANTINED).otherwise(LOADED),
+            }
         )
-        .drop("_order")
+        .drop("_whole", "_order")
     )
 
 
@@ -56,11 +69,33 @@ def split_by_status(stored: DataFrame) -> LoadedOrders:
     """The two tables within the stored result of ``parse_order_lines``."""
     status = F.col("status")
     return LoadedOrders(
-        orders=stored.where(status == LOADED).drop("status", "line_text"),
-        quarantine=stored.where(status == QUARANTINED).drop("status", *ORDER_COLUMNS),
+        orders=stored.where(status == LOADED).drop("status"),
+        quarantine=stored.where(status == QUARANTINED).drop("status", "unfit_basket", *ORDER_COLUMNS),
     )
 
 
 def load_orders(lines: DataFrame, path: str, **requirements: bool) -> LoadedOrders:
     """Parse the lines once and store them in a new folder, as ``status=loaded`` and ``status=quarantined``."""
     return split_by_status(write_table(parse_order_lines(lines, **requirements), path, partition_by="status"))
+
+
+def last_delivered(lines: DataFrame) -> DataFrame:
+    """``order_id, customer_id, ordered_at, amount`` from the usable line with the highest ``line_id`` of each order."""
+    return (
+        parse_order_lines(lines, require_basket=False)
+        .groupBy("order_id")
+        .agg(
+            F.max_by(F.struct("customer_id", "ordered_at", "order_total_amount"), "line_id").alias("last"),
+            F.count("order_id").alias("lines"),
+        )
+        # A filter on the id itself would be pushed in front of the parsing, and parse every line twice.
+        .where("lines > 0")
+        .selectExpr("order_id", "last.customer_id", "last.ordered_at", "last.order_total_amount AS amount")
+    )
+
+
+def _has_text_dishes(line: Column) -> Column:
+    """Spark reads any JSON value into a text column, so the rare suspect lines are parsed again to tell."""
+    kinds = F.transform(parse_object(line, _DISHES)["basket"]["dish"], lambda dish: F.schema_of_variant(dish))
+    is_odd = F.exists(kinds, lambda kind: ~kind.isin("STRING", "VOID"))
+    return ~F.coalesce(F.when(line.rlike(_MAYBE_ODD_DISH), is_odd), F.lit(False))

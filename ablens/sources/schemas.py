@@ -69,6 +69,8 @@ TABLES = {
     "consumers": CONSUMER,
     "restaurants": RESTAURANT,
     "order_json_lines": DELIVERED_LINE,
+    "consumer_csv_lines": DELIVERED_LINE,
+    "restaurant_csv_lines": DELIVERED_LINE,
     "assignment_archives": ARCHIVE,
 }
 

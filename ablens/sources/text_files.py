@@ -1,9 +1,15 @@
 """Reading text exports whose files may be gzipped and very uneven in size."""
 
+import gzip
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ablens.plans.sizes import is_small, task_count
+from ablens.sources.listing import as_table, list_delivery, read_overlooked
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -12,6 +18,39 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread_gzip(lines.withColumnRenamed("value", "line_text"), path)
 
 
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``path, place, line_text`` for every line of every file at a path or glob, hidden ones included.
+
+    ``place`` sorts a file's lines, which lose their LF or CRLF. Each file also has a last row with a null
+    text, so that an empty one shows.
+    """
+
+    def split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            stream, line_no = io.BytesIO(file["content"] or b""), 0
+            stream = gzip.GzipFile(fileobj=stream) if file["path"].endswith(".gz") else stream
+            while lines := stream.readlines(1 << 20):
+                texts = [line.removesuffix(b"\n").decode(errors="replace") for line in lines]
+                numbers, line_no = list(range(line_no, line_no + len(lines))), line_no + len(lines)
+                yield pa.record_batch({"path": [file["path"]] * len(lines), "line_no": numbers, "value": texts})
+
+    readable, overlooked = list_delivery(spark, path)
+    lines = as_table(spark, readable + overlooked).selectExpr(
+        "path", f"{2**63 - 1} AS block_start", "0L AS line_no", "string(NULL) AS value"
+    )
+    if readable:
+        scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()", "value"
+        )
+        as_listed = F.expr("replace(url_decode(replace(file_path, '+', '%2B')), ':///', ':/')")
+        lines = lines.union(spread_gzip(scanned, path).withColumn("file_path", as_listed))
+    if overlooked:
+        hidden = read_overlooked(spark, overlooked).mapInArrow(split_lines, "path string, line_no long, value string")
+        lines = lines.union(hidden.selectExpr("path", "0L", "line_no", "value"))
+    line_text = F.regexp_replace("value", r"\r\z", "").alias("line_text")
+    return lines.select("path", F.struct("block_start", "line_no").alias("place"), line_text)
+
+
 def spread_gzip(scanned: DataFrame, path: str) -> DataFrame:
     """Deal the rows read from ``path`` out to all cores if one gzip file would hold the others up.
 

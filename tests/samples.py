@@ -138,6 +138,10 @@ def awkward_tables(seed=1):
             [*lines, "", " \t", "504", "null", "[]", "{}", lines[0][:40], lines[1] + lines[2], f"[{lines[3]}]"]
             + ['{"order_id":"o1","order_total_amount":"12.5"}', '{"order_id":"o2","basket":"soup","big":1e30}']
         ),
+        "consumer_csv_lines": delivered(
+            ["active,customer_id,note,home_city", "", "true", 'TRUE,c01,,"A, ""B"""', 'true,c01,"x,y","A, ""B""",more']
+            + [f"{pick('true', 'False')},{draw.choice(customers[:9] + ['new'])}" for _ in range(40)]
+        ),
         "assignment_archives": [
             {"archive_name": "a", "archive_bytes": tar_gz({"a.csv": "customer_id,is_target\nc01,target\n,\n"})},
             {"archive_name": "b", "archive_bytes": b"no archive"},

@@ -74,7 +74,8 @@ def test_good_bad_and_blank_order_lines_add_up(spark, tmp_path):
         '{"order_id": "cut', "504", "null", '"text"', '[{"order_id": "a"}]', "{'order_id': 'a'}",
         '{"order_id": "a"}{"order_id": "b"}', '{"order_id": "a"},{}', '{"order_id": "a"} and more', "{}]",
         '{"order_total_amount": "12.5"}', '{"order_total_amount": "NaN"}', '{"order_total_amount": NaN}',
-        '{"basket": "pie"}', '{"basket": [{"quantity": 1.5}]}',
+        '{"basket": "pie"}', '{"basket": [{"quantity": 1.5}]}', '{"basket": [{"dish": {"a": 1}}]}',
+        '{"order_id":"b"}],"x":[{"order_id":"c"}', '{"order_id":"a"}],"closed":true} junk',
     ]
     write_gzip(tmp_path / "in" / "orders.json.gz", [*good, "", " \t", *bad])
     loaded = load_orders(read_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"))
@@ -85,11 +86,12 @@ def test_good_bad_and_blank_order_lines_add_up(spark, tmp_path):
     )
 
 
-def test_an_unfit_basket_can_be_let_through(spark):
-    lines = zip(['{"order_id": "a", "basket": 1, "order_total_amount": 2}', '{"basket": 1, "order_total_amount": ""}'])
-    parsed = parse_order_lines(frame(spark, lines, "line_text string"), require_basket=False)
-    expected = [("loaded", 2.0, None), ("quarantined", None, None)]
-    assert rows(parsed, "status", "order_total_amount", "basket") == expected
+def test_an_unfit_basket_can_be_let_through_and_keeps_its_line(spark):
+    lines = ['{"order_id": "a", "basket": 1, "order_total_amount": 2}', '{"basket": 1, "order_total_amount": ""}', "{}"]
+    parsed = parse_order_lines(frame(spark, zip(lines), "line_text string"), require_basket=False)
+    expected = [("loaded", 2.0, True, lines[0]), ("quarantined", None, False, lines[1]), ("loaded", None, False, None)]
+    assert rows(parsed, "status", "order_total_amount", "unfit_basket", "line_text") == expected
+    assert rows(parsed, "basket") == [(None,)] * 3
 
 
 def test_one_odd_line_widens_an_inferred_type(spark):
@@ -152,6 +154,23 @@ def test_reading_archive_files_infers_types_and_refuses_unusable_ones(spark, tmp
         read_archive_csv(spark, str(tmp_path))
 
 
+def test_hidden_archives_are_read_and_empty_or_misheaded_ones_reported(spark, tmp_path):
+    (tmp_path / "_b.tar.gz").write_bytes(tar_gz({"a.csv": f"{HEADER}\na,target"}))
+    assert rows(read_archive_csv(spark, str(tmp_path), schemas.ASSIGNMENT)) == [("a", "target")]
+    (tmp_path / "swapped.tgz").write_bytes(tar_gz({"a.csv": "is_target,customer_id\ntarget,a"}))
+    with pytest.raises(UnusableArchiveError, match="swapped.tgz: has the header is_target,customer_id"):
+        read_archive_csv(spark, str(tmp_path), schemas.ASSIGNMENT)
+    (tmp_path / "empty.tar.gz").touch()
+    with pytest.raises(UnusableArchiveError, match="empty.tar.gz: cannot be opened"):
+        read_archive_csv(spark, f"{tmp_path}/*.tar.gz", schemas.ASSIGNMENT)
+
+
+def test_a_csv_header_can_be_held_to_the_schema(spark, tmp_path):
+    write_gzip(tmp_path / "a.csv.gz", ["is_target,customer_id", "target,a"])
+    with pytest.raises(Exception, match="header does not conform"):
+        rows(read_csv(spark, str(tmp_path), schemas.ASSIGNMENT, check_headers=True))
+
+
 def test_a_batch_counts_only_when_finished_and_only_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     log.commit(0, spark.range(2))
