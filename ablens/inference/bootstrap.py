@@ -16,16 +16,18 @@ from ablens.inference.design import Design
 from ablens.plans.ranks import value_counts
 from ablens.plans.sizes import task_count
 
-# Fixed, and not taken from the cluster, so that the same seed gives the same interval everywhere.
+# Tasks per arm. It is not taken from the cluster, so that the same seed gives the same interval everywhere.
 BLOCKS = 32
 
 # Upper limit on the draw counts that a task holds at a time.
 _CELLS_IN_MEMORY = 4_000_000
 
 
-def bootstrap_lift(history: DataFrame, design: Design, resamples: int = 1000, seed: int = 25) -> DataFrame:
+def bootstrap_lift(
+    history: DataFrame, design: Design, resamples: int = 1000, seed: int = 25, block_count: int = BLOCKS
+) -> DataFrame:
     """One row: ``diff`` in mean spend, with its bootstrap ``std_error``, ``ci_low`` and ``ci_high`` (95%)."""
-    means = resampled_means(history, "cents", resamples, seed)
+    means = resampled_means(history, "cents", resamples, seed, block_count)
     target, control = (F.max(F.when(is_side, F.col("mean"))) for is_side in design.sides().values())
     diffs = means.groupBy("resample").agg(from_cents(target - control).alias("diff"))
     resample, diff = F.col("resample"), F.col("diff")
@@ -42,13 +44,13 @@ def bootstrap_lift(history: DataFrame, design: Design, resamples: int = 1000, se
     )
 
 
-def resampled_means(members: DataFrame, value: str, resamples: int, seed: int) -> DataFrame:
+def resampled_means(members: DataFrame, value: str, resamples: int, seed: int, block_count: int = BLOCKS) -> DataFrame:
     """``arm, resample, mean`` of a whole-number column. Resample 0 is the data as it is."""
 
     def share_out(blocks: pd.DataFrame) -> pd.DataFrame:
         blocks = blocks.sort_values("block")
         sizes = blocks["size"].to_numpy()
-        random = np.random.default_rng([seed, BLOCKS, *blocks["arm"].iloc[0].encode()])
+        random = np.random.default_rng([seed, block_count, *blocks["arm"].iloc[0].encode()])
         draws = random.multinomial(sizes.sum(), sizes / sizes.sum(), size=resamples)
         return blocks[["arm", "block"]].assign(draws=list(draws.T))
 
@@ -63,7 +65,7 @@ def resampled_means(members: DataFrame, value: str, resamples: int, seed: int) -
             {"arm": [arm], "size": [weights.sum()], "totals": [np.concatenate([[weights @ values], *totals])]}
         )
 
-    counts = value_counts(members, value, ["arm"]).withColumn("block", F.pmod(F.xxhash64("value"), F.lit(BLOCKS)))
+    counts = value_counts(members, value, ["arm"]).withColumn("block", F.pmod(F.xxhash64("value"), F.lit(block_count)))
     blocks = counts.repartition(task_count(members.sparkSession), "arm", "block").groupBy("arm", "block")
     shares = (
         blocks.agg(F.sum("weight").alias("size"))

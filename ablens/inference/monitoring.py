@@ -1,5 +1,7 @@
 """The effect on conversion, the share of members who order, followed over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,23 @@ from ablens.operators.temporal import timed_totals
 
 
 def weekly_lift(orders: DataFrame, members: DataFrame, design: Design) -> DataFrame:
-    """``week_no, rate_target, rate_control, diff, std_error, ci_low, ci_high`` for each week with orders.
+    """Each week's ``rate_target``, ``rate_control`` and their ``diff`` with its interval, by ``week_no``.
 
-    Week 0 begins at the start. Earlier weeks should show no effect, which checks the assignment, and
-    a ``diff`` that falls afterwards means that the novelty is wearing off.
+    Week 0 begins at the start. Earlier weeks should show no effect, which checks the assignment.
+    ``days_observed`` counts the days with any order. Fewer customers order in a part week, so only a week
+    that ``is_complete`` has a ``change`` against week 0; if that falls, the novelty is wearing off.
     """
-    week_no = F.floor(_day_no(design) / 7).cast("int").alias("week_no")
-    active = timed_totals(orders, ["customer_id", week_no])
-    buyers = _count_by_side(active, members, design, "week_no")
-    return with_interval(_compare_rates(buyers, members, design)).orderBy("week_no")
+    day_no = _day_no(design)
+    day_bit = F.call_function("shiftleft", F.lit(1), F.pmod(day_no, F.lit(7)))
+    week_no = F.floor(day_no / 7).cast("int").alias("week_no")
+    active = timed_totals(orders, ["customer_id", week_no], F.bit_or(day_bit).alias("days"))
+    buyers = _count_by_side(active, members, design, "week_no", F.bit_count(F.bit_or("days")).alias("days_observed"))
+
+    is_complete = F.col("days_observed") == 7
+    full_diff = F.when(is_complete & (F.col("week_no") >= 0), F.col("diff"))
+    first_diff = F.max(F.when(F.col("week_no") == 0, full_diff)).over(Window.orderBy("week_no"))
+    weeks = with_interval(_compare_rates(buyers.withColumn("is_complete", is_complete), members, design))
+    return weeks.withColumn("change", full_diff - first_diff).orderBy("week_no")
 
 
 def sequential_test(orders: DataFrame, members: DataFrame, design: Design, plausible_diff: float = 0.02) -> DataFrame:
@@ -36,10 +46,16 @@ def sequential_test(orders: DataFrame, members: DataFrame, design: Design, plaus
         .agg(F.min(F.when(day_no >= 0, day_no)).alias("day_no"))
         .where(day_no.isNotNull())
     )
-    days_so_far = Window.orderBy("day_no")
-    converted = _count_by_side(first_orders, members, design, "day_no").withColumns(
-        {side: F.sum(side).over(days_so_far) for side in design.sides()}
-    )
+    new_buyers = _count_by_side(first_orders, members, design, "day_no")
+    return always_valid_p_values(new_buyers, members, design, plausible_diff)
+
+
+def always_valid_p_values(
+    new_buyers: DataFrame, members: DataFrame, design: Design, plausible_diff: float = 0.02, by: Sequence[str] = ()
+) -> DataFrame:
+    """``sequential_test`` from the counts ``target`` and ``control`` per ``day_no``, for each series ``by``."""
+    days_so_far = Window.partitionBy(*by).orderBy("day_no")
+    converted = new_buyers.withColumns({side: F.sum(side).over(days_so_far) for side in design.sides()})
     noise, prior = F.col("std_error") ** 2, plausible_diff**2
     evidence = F.try_divide(prior * F.col("diff") ** 2, 2 * noise * (noise + prior))
     likelihood_of_no_effect = F.sqrt(F.try_divide(noise + prior, noise)) * F.exp(-evidence)
@@ -51,8 +67,8 @@ def _day_no(design: Design) -> Column:
     return F.datediff("ordered_at", date_literal(design.start))
 
 
-def _count_by_side(customers: DataFrame, members: DataFrame, design: Design, period: str) -> DataFrame:
-    return with_arms(customers, design.compared(members)).groupBy(period).agg(*_side_counts(design))
+def _count_by_side(customers: DataFrame, members: DataFrame, design: Design, period: str, *extra: Column) -> DataFrame:
+    return with_arms(customers, design.compared(members)).groupBy(period).agg(*extra, *_side_counts(design))
 
 
 def _side_counts(design: Design) -> list[Column]:
@@ -61,12 +77,12 @@ def _side_counts(design: Design) -> list[Column]:
 
 def _compare_rates(counts: DataFrame, members: DataFrame, design: Design) -> DataFrame:
     """Turn a period's counts ``target`` and ``control`` into shares of each arm, and compare those."""
-    period = counts.columns[0]
+    others = [name for name in counts.columns if name not in design.sides()]
     return (
         counts.withColumn("n", members.agg(F.struct(*_side_counts(design))).scalar())
         .withColumns({f"rate_{side}": F.try_divide(side, f"n.{side}") for side in design.sides()})
         .selectExpr(
-            period, "rate_target", "rate_control",
+            *others, "rate_target", "rate_control",
             "rate_target - rate_control AS diff",
             """sqrt(
                 try_divide(rate_target * (1 - rate_target), n.target)

@@ -1,4 +1,8 @@
-"""What the result means for the next campaign. Both take ``history``, the result of ``Design.history``."""
+"""What the result means for the next campaign. Both take ``history``, the result of ``Design.history``.
+
+One huge account can drown the effect on spend, so each figure is also given with spends held to their
+exact percentile ``cap_percent``. That amount is returned as ``cap``.
+"""
 
 from collections.abc import Sequence
 from statistics import NormalDist
@@ -14,16 +18,19 @@ from ablens.inference.means import compare_metrics, with_interval
 from ablens.plans.scratch import materialize
 
 
-def power_analysis(history: DataFrame, design: Design, lift: float = 0.05, power: float = 0.8) -> DataFrame:
-    """``metric, baseline, detectable_diff, detectable_lift, members_per_arm`` for conversion and capped spend.
+def power_analysis(
+    history: DataFrame, design: Design, lift: float = 0.05, power: float = 0.8, cap_percent: int = 99
+) -> DataFrame:
+    """``metric, cap, baseline, detectable_diff, detectable_lift, members_per_arm`` for conversion and spend.
 
     The detectable difference is the one that a test at the 5% level finds with the given ``power`` at
     the present sizes. ``members_per_arm`` is the size needed to find a relative ``lift`` over control.
     """
     z_sum = Z_95 + NormalDist().inv_cdf(power)
     baseline, detectable = F.col("mean_control"), F.col("std_error") * z_sum
-    return _outcomes(history, design).select(
+    return _outcomes(history, design, cap_percent).select(
         "metric",
+        "cap",
         baseline.alias("baseline"),
         detectable.alias("detectable_diff"),
         F.try_divide(detectable, baseline).alias("detectable_lift"),
@@ -31,33 +38,41 @@ def power_analysis(history: DataFrame, design: Design, lift: float = 0.05, power
     )
 
 
-def break_even(history: DataFrame, design: Design, margins_pct: Sequence[int] = (10, 15, 20, 25, 30)) -> DataFrame:
-    """``margin_pct, redeemers, extra_profit, break_even, break_even_low, break_even_high``.
+def break_even(
+    history: DataFrame, design: Design, margins_pct: Sequence[int] = (10, 15, 20, 25, 30), cap_percent: int = 99
+) -> DataFrame:
+    """``margin_pct, redeemers, extra_profit`` and the ``break_even`` cost, then ``cap`` and ``capped_break_even``.
 
-    The extra profit is the margin on the extra capped revenue. Every target member who ordered is taken
-    to have used one coupon, also those who would have ordered anyway, so the break-even cost of a coupon
-    is that profit per redeemer. Its bounds follow the 95% interval of the revenue effect.
+    The extra profit is the margin on all extra revenue. Every target member who ordered is taken to have
+    used one coupon, also those who would have ordered anyway, so the break-even cost of a coupon is that
+    profit per redeemer. Each cost has a ``_low`` and a ``_high`` from the 95% interval of the effect.
     """
-    totals = with_interval(_outcomes(history, design)).selectExpr(
+
+    def extra_revenue(metric: str, estimate: str) -> str:
+        return f"max({estimate} * n_target) FILTER (WHERE metric = '{metric}')"
+
+    revenues = {
+        f"{prefix}break_even{suffix}": extra_revenue(f"{prefix}spend", estimate)
+        for prefix in ("", "capped_")
+        for suffix, estimate in (("", "diff"), ("_low", "ci_low"), ("_high", "ci_high"))
+    }
+    totals = with_interval(_outcomes(history, design, cap_percent)).selectExpr(
         "bigint(round(max(mean_target * n_target) FILTER (WHERE metric = 'conversion'))) AS redeemers",
-        *[
-            f"max({name} * n_target) FILTER (WHERE metric = 'capped_spend') AS {name}"
-            for name in ("diff", "ci_low", "ci_high")
-        ],
+        "max(cap) AS cap",
+        *[f"{revenue} AS {name}" for name, revenue in revenues.items()],
     )
+    costs = [f"try_divide({name} * margin_pct / 100, redeemers) AS {name}" for name in revenues]
     return totals.withColumn("margin_pct", F.explode(F.lit(list(margins_pct)))).selectExpr(
-        "margin_pct", "redeemers",
-        "diff * margin_pct / 100 AS extra_profit",
-        "try_divide(diff * margin_pct / 100, redeemers) AS break_even",
-        "try_divide(ci_low * margin_pct / 100, redeemers) AS break_even_low",
-        "try_divide(ci_high * margin_pct / 100, redeemers) AS break_even_high",
+        "margin_pct", "redeemers", "break_even * margin_pct / 100 AS extra_profit", *costs[:3], "cap", *costs[3:]
     )
 
 
-def _outcomes(history: DataFrame, design: Design) -> DataFrame:
+def _outcomes(history: DataFrame, design: Design, cap_percent: int) -> DataFrame:
     history = materialize(history.select("arm", "row_count", "cents"))
+    cap = spend_cap(history, cap_percent)
     metrics = {
         "conversion": (F.col("row_count") > 0).cast("int"),
-        "capped_spend": F.least(from_cents(), spend_cap(history)),
+        "spend": from_cents(),
+        "capped_spend": F.least(from_cents(), cap),
     }
-    return compare_metrics(history, metrics, design)
+    return compare_metrics(history, metrics, design).withColumn("cap", F.when(F.col("metric") == "capped_spend", cap))

@@ -13,7 +13,7 @@ from ablens.plans.scratch import materialize
 _GRID_STEP = 0.1
 
 
-def cluster_customers(orders: DataFrame, clusters: int = 5, seed: int = 25) -> DataFrame:
+def cluster_customers(orders: DataFrame, clusters: int = 5, seed: int = 25, max_rounds: int = 50) -> DataFrame:
     """``customer_id, row_count, avg_amount, idle_days, cluster_no`` over timed rows with a positive amount.
 
     K-means runs on standardised log frequency, log ticket and idle days. It iterates over a weighted
@@ -46,6 +46,6 @@ def cluster_customers(orders: DataFrame, clusters: int = 5, seed: int = 25) -> D
         F.count("*").alias("buyers"), *[F.avg(name).alias(name) for name in standardised]
     )
     as_vector = VectorAssembler(inputCols=list(standardised), outputCol="features")
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, weightCol="buyers", predictionCol="cluster_no")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=max_rounds, tol=0.01, weightCol="buyers")
     model = k_means.fit(materialize(as_vector.transform(grid).select("features", "buyers")))
-    return model.transform(as_vector.transform(points)).select(*result, "cluster_no")
+    return model.transform(as_vector.transform(points)).select(*result, F.col("prediction").alias("cluster_no"))

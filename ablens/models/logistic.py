@@ -1,5 +1,6 @@
 """Logistic regression: fitted by Spark ML, applied as a plain column expression."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,8 +9,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Reweighted least squares needs about six passes over the data; many more mean that no finite fit exists.
-_MAX_PASSES = 25
+MAX_PASSES = 25
 
 # Log odds are kept within this, so that no probability is exactly 0 or 1.
 _MAX_LOG_ODDS = 12.0
@@ -31,23 +34,30 @@ class LogisticFit:
 
 
 def fit_logistic(
-    training: DataFrame, features: Mapping[str, Column], prior_strength: float = 0.0, weight: str | None = None
+    training: DataFrame,
+    features: Mapping[str, Column],
+    prior_strength: float = 0.0,
+    weight: str | None = None,
+    max_passes: int = MAX_PASSES,
 ) -> LogisticFit:
     """Fit ``label``, an outcome or a share, on non-null features. ``training`` is read once per pass.
 
     ``prior_strength`` pulls coefficients towards 0 like a normal prior with that precision, so it
-    steadies a fit on few rows and fades on many.
+    steadies a fit on few rows and fades on many. A fit that has not settled after ``max_passes`` is logged.
     """
     rows = training.select(F.sum(weight or F.lit(1))).first()[0]
     if not rows:
         return LogisticFit(0.0, dict.fromkeys(features, 0.0), converged=False)
     inputs = {f"_{name}": value.cast("double") for name, value in features.items()}
     assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(training.withColumns(inputs))
-    regression = GeneralizedLinearRegression(family="binomial", regParam=prior_strength / rows, maxIter=_MAX_PASSES)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=prior_strength / rows, maxIter=max_passes)
     if weight:
         # Spark starts heavy rows at extreme odds, from where it can diverge; shares start at even odds.
         assembled = assembled.withColumn(weight, F.col(weight) / rows)
         regression.setWeightCol(weight)
     model = regression.fit(assembled)
     coefficients = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
-    return LogisticFit(model.intercept, coefficients, converged=model.summary.numIterations < _MAX_PASSES)
+    converged = model.summary.numIterations < max_passes
+    if not converged:
+        log.warning("The logistic fit on %s has not converged after %d passes", ", ".join(features), max_passes)
+    return LogisticFit(model.intercept, coefficients, converged)

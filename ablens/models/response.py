@@ -43,12 +43,14 @@ SPLITS = (
 _MIN_MEMBERS = 30
 _MIN_CONTRAST = 2.0
 
+_PARTS = ["segment_no", "discovery", "capped"]
+
 # The answers that lead to a segment, as (position in SPLITS, answer).
 _Path = tuple[tuple[int, bool], ...]
 
 
 def response_segments(
-    history: DataFrame, consumers: DataFrame, design: Design, depth: int = 2, seed: int = 7
+    history: DataFrame, consumers: DataFrame, design: Design, depth: int = 2, seed: int = 7, cap_percent: int = 99
 ) -> DataFrame:
     """Up to ``2 ** depth`` segments that cover all members, with the extra orders per member in each.
 
@@ -56,19 +58,25 @@ def response_segments(
     the half that chose it; ``diff``, ``std_error`` and the interval come from the unseen half, whose
     sizes are ``n_target`` and ``n_control``. ``confirmed`` means that this interval excludes 0 on the
     same side, and ``differs_from_rest`` that the effect also stands apart from the other segments'.
+
+    These figures count every order. Only the search for rules, and with it ``discovery_diff``, holds order
+    counts to their percentile ``cap_percent``, so that one huge account cannot choose a rule. That count
+    is returned as ``cap``, and the unseen half's effect under it as ``capped_diff``.
     """
-    cells = _cells(with_account(history, consumers, design.start), seed)
+    cells, cap = _cells(with_account(history, consumers, design.start), seed, cap_percent)
     paths: list[_Path] = [()]
     for _ in range(depth):
-        chosen = _best_splits(cells.where("discovery").withColumn("segment_no", _segment_no(paths)), design)
+        chosen = _best_splits(cells.where("discovery AND capped").withColumn("segment_no", _segment_no(paths)), design)
         paths = [branch for number, path in enumerate(paths, 1) for branch in _branches(path, chosen.get(number))]
 
-    halves = _effects(cells.withColumn("segment_no", _segment_no(paths)), ["segment_no", "discovery"], design)
+    halves = _effects(cells.withColumn("segment_no", _segment_no(paths)), _PARTS, design)
     segments = halves.groupBy("segment_no").agg(
-        F.expr("sum(n_target + n_control) AS members"),
-        F.expr("max(diff) FILTER (WHERE discovery) AS discovery_diff"),
+        F.expr("sum(n_target + n_control) FILTER (WHERE capped) AS members"),
+        F.lit(cap).cast("long").alias("cap"),
+        F.expr("max(diff) FILTER (WHERE discovery AND capped) AS discovery_diff"),
+        F.expr("max(diff) FILTER (WHERE NOT discovery AND capped) AS capped_diff"),
         *[
-            F.expr(f"max({name}) FILTER (WHERE NOT discovery) AS {name}")
+            F.expr(f"max({name}) FILTER (WHERE NOT discovery AND NOT capped) AS {name}")
             for name in ("n_target", "n_control", "diff", "std_error")
         ],
     )
@@ -82,10 +90,10 @@ def response_segments(
     )
 
 
-def _cells(members: DataFrame, seed: int) -> DataFrame:
-    """Sums of the outcome for members who answer every question alike: a few thousand rows at most.
+def _cells(members: DataFrame, seed: int, cap_percent: int) -> tuple[DataFrame, int]:
+    """Sums of the outcome for members who answer every question alike, a few thousand rows at most, and the cap.
 
-    The outcome is the number of orders since the start, held to its 99th percentile, less the part
+    The outcome is the number of orders since the start, both ``capped`` and not, less the part
     that earlier orders predict. That part cannot depend on the arm, so removing it only removes noise.
     """
     members = materialize(
@@ -96,16 +104,18 @@ def _cells(members: DataFrame, seed: int) -> DataFrame:
         )
     )
     discovery = members.where("discovery")
-    percentile = exact_percentiles(value_counts(discovery, "orders"), [99]).first()
-    cap = F.lit(max(percentile.value, 1) if percentile else 1)
-    after, before = F.least("orders", cap), F.least("prior_orders", cap)
-    outcome = after - before * (discovery.select(F.regr_slope(after, before)).first()[0] or 0.0)
-    answers = F.array(*[F.expr(f"({split.yes}) IS TRUE") for split in SPLITS])
-    return materialize(
-        members.groupBy("discovery", "arm", answers.alias("answers")).agg(
-            F.count("*").alias("n"), F.sum(outcome).alias("total"), F.sum(outcome * outcome).alias("squares")
-        )
+    percentile = exact_percentiles(value_counts(discovery, "orders"), [cap_percent]).first()
+    cap = max(percentile.value, 1) if percentile else 1
+    after, before = F.least("orders", F.lit(cap)), F.least("prior_orders", F.lit(cap))
+    slope = discovery.select(F.regr_slope(after, before)).first()[0] or 0.0
+    outcome = F.when(F.col("capped"), after - slope * before).otherwise(F.col("orders") - slope * F.col("prior_orders"))
+    cells = (
+        members.withColumn("answers", F.array(*[F.expr(f"({split.yes}) IS TRUE") for split in SPLITS]))
+        .withColumn("capped", F.explode(F.lit([False, True])))
+        .groupBy("discovery", "capped", "arm", "answers")
+        .agg(F.count("*").alias("n"), F.sum(outcome).alias("total"), F.sum(outcome * outcome).alias("squares"))
     )
+    return materialize(cells), cap
 
 
 def _effects(cells: DataFrame, by: list[str], design: Design) -> DataFrame:

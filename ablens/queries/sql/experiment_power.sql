@@ -1,14 +1,18 @@
-WITH outcomes AS (
-    SELECT arm, 'capped_spend' AS metric,
-           least(spend, (SELECT list(spend ORDER BY spend)[(99 * count(*) + 99) // 100] FROM history)) AS value
-    FROM history
+WITH percentile AS (
+    SELECT list(spend ORDER BY spend)[(99 * count(*) + 99) // 100] FROM history
+),
+outcomes AS (
+    SELECT arm, 'capped_spend' AS metric, least(spend, (FROM percentile)) AS value FROM history
+    UNION ALL
+    SELECT arm, 'spend', spend FROM history
     UNION ALL
     SELECT arm, 'conversion', (row_count > 0)::INTEGER FROM history
     UNION ALL
-    SELECT NULL, unnest(['capped_spend', 'conversion']), NULL
+    SELECT NULL, unnest(['capped_spend', 'spend', 'conversion']), NULL
 )
 -- 0.8416212335729143 is the normal quantile for a power of 80%.
-SELECT metric, avg(value) FILTER (arm = 'control') AS baseline,
+SELECT metric, CASE metric WHEN 'capped_spend' THEN (FROM percentile)::DOUBLE END AS cap,
+       avg(value) FILTER (arm = 'control') AS baseline,
        (1.96 + 0.8416212335729143) * sqrt(
            var_samp(value) FILTER (arm = 'target') / count(*) FILTER (arm = 'target')
            + var_samp(value) FILTER (arm = 'control') / count(*) FILTER (arm = 'control')
