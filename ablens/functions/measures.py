@@ -4,7 +4,7 @@ Money is added up in whole cents. Integer sums are exact and do not depend on th
 partitions are merged, so totals are repeatable and equal spends compare equal.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,11 @@ def summed_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("orders", "amounts", "cents")]
 
 
+def totals_over(rows: DataFrame) -> list[Column]:
+    """``order_totals`` over order rows, or ``summed_totals`` over rows that are such totals already."""
+    return order_totals() if "amount" in rows.columns else summed_totals()
+
+
 def revenue() -> Column:
     """Revenue, from ``order_totals``."""
     return from_cents().alias("revenue")

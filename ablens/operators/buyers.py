@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ablens.functions.measures import from_cents, order_totals, revenue
+from ablens.functions.measures import from_cents, order_totals, revenue, summed_totals
 from ablens.functions.times import WEEKEND, is_weekend
 from ablens.operators.cohorts import with_arms
 from ablens.plans.joins import lookup_join
@@ -44,6 +44,17 @@ def buyer_totals(
     return with_arms(customer_totals(orders, by, weekend), members)
 
 
+def merged_buyers(buyers: DataFrame) -> DataFrame:
+    """Plain ``buyer_totals`` from those by a segment."""
+    return buyers.groupBy("customer_id", "arm").agg(
+        *summed_totals(),
+        F.sum("timed").alias("timed"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("weekend_orders").alias("weekend_orders"),
+    )
+
+
 def is_repeat() -> Column:
     """Whether a row of ``buyer_totals`` is a repeat buyer."""
     return F.col("orders") > 1

@@ -90,20 +90,25 @@ def exact_numeric_summary(
     return summary.select(*by, "value_count", "min_value", "mean_value", "p50", "p95", "max_value")
 
 
-def value_bands(df: DataFrame, column: str = "amount", width: int = 100) -> DataFrame:
+def value_bands(df: DataFrame, column: str = "amount", width: int = 100, weight: str | None = None) -> DataFrame:
     """``band_start, band, row_count``: a histogram labelled ``0–99``, ``100–199`` and so on, in order.
 
     Bands include their start only, so 99.5 is in ``0–99``. Nulls form a band with an empty label.
+    ``weight`` names a column that says for how many rows each row stands.
     """
-    value = F.nanvl(F.col(quoted(column)), F.lit(None))
     return (
-        df.groupBy(F.try_multiply(F.floor(value / width), F.lit(width)).alias("band_start"))
-        .agg(F.count("*").alias("row_count"))
+        df.groupBy(band_start(column, width).alias("band_start"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("row_count"))
         .select("band_start", range_label(F.col("band_start"), width - 1).alias("band"), "row_count")
         .orderBy("band_start")
     )
 
 
+def band_start(column: str, width: int) -> Column:
+    """A number lowered to a multiple of ``width``; null for NaN."""
+    return F.try_multiply(F.floor(F.nanvl(F.col(quoted(column)), F.lit(None)) / width), F.lit(width))
+
+
 def _probe(field: StructField) -> Column:
     """The cheapest column that is null exactly where the field is: of a list of records, one number each."""
     column, data_type = F.col(quoted(field.name)), field.dataType

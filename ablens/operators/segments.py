@@ -14,6 +14,7 @@ from ablens.functions.measures import (
     revenue_per_order,
     rounded_ratio,
     summed_totals,
+    totals_over,
 )
 from ablens.functions.text import fold_spelling
 from ablens.operators.buyers import buyer_totals, customer_totals, is_repeat
@@ -21,6 +22,7 @@ from ablens.operators.cohorts import with_arms
 from ablens.operators.orders import without_ids
 from ablens.operators.registers import restaurant_profiles
 from ablens.plans.joins import lookup_join
+from ablens.plans.scratch import store
 
 
 def segment_kpis(orders: DataFrame, members: DataFrame, segments: Sequence[str] = ("platform",)) -> DataFrame:
@@ -28,9 +30,13 @@ def segment_kpis(orders: DataFrame, members: DataFrame, segments: Sequence[str]
 
     A customer counts as a user in every segment in which they ordered.
     """
+    return buyer_segment_kpis(buyer_totals(orders, members, segments), segments)
+
+
+def buyer_segment_kpis(buyers: DataFrame, segments: Sequence[str] = ("platform",)) -> DataFrame:
+    """``segment_kpis`` from ``buyer_totals`` by those segments."""
     return (
-        buyer_totals(orders, members, segments)
-        .groupBy(*segments, "arm")
+        buyers.groupBy(*segments, "arm")
         .agg(F.count("*").alias("users"), *summed_totals())
         .select(
             *segments,
@@ -58,7 +64,8 @@ def restaurant_segment_kpis(
 
 def dimension_kpis(facts: DataFrame, dimension: str = "district") -> DataFrame:
     """``dimension, orders, revenue, revenue_per_order``, with the arms pooled."""
-    return facts.groupBy(dimension).agg(*order_totals()).select(dimension, "orders", revenue(), revenue_per_order())
+    totals = facts.groupBy(dimension).agg(*totals_over(facts))
+    return totals.select(dimension, "orders", revenue(), revenue_per_order())
 
 
 def top_k(kpis: DataFrame, by: str, key: str = "district", k: int = 10) -> DataFrame:
@@ -96,31 +103,36 @@ def kpi_cube(
     """Exact buyers, orders and revenue for every subset of the arm and ``segments``.
 
     ``grouped_by`` names the subset, which tells a subtotal from a null value. A plain cube with a
-    distinct count would shuffle each row once per subset. Here rows are brought together by customer
-    first, so they are multiplied and deduplicated in place and only partial totals move on.
+    distinct count would shuffle each row once per subset; here rows are multiplied and deduplicated in
+    place. The last segment may have any number of values: subsets with it are worked out per customer and
+    value, and the others from totals without it, so a customer who orders everywhere fills no task.
     """
-    dimensions = ["arm", *segments]
-    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
-    cells = with_arms(customer_totals(orders, segments).repartition("customer_id"), members)
-    subset_no = F.col("subset_no")
+    *coarse, finest = segments
+    keys = ["customer_id", *coarse]
+    cells = store(customer_totals(orders, segments).select(*keys, finest, "orders", "amounts", "cents"), "cells")
+    with_finest = _subtotals(lookup_join(cells, members, ["customer_id"]), ["arm", *coarse], [finest])
+    without = _subtotals(with_arms(cells.groupBy(*keys).agg(*summed_totals()), members), ["arm", *coarse], [])
+    return with_finest.unionByName(without, allowMissingColumns=True)
+
+
+def _subtotals(cells: DataFrame, optional: list[str], fixed: list[str]) -> DataFrame:
+    """The cube's rows for the ``fixed`` dimensions with each subset of the ``optional`` ones."""
+    subsets = [subset for size in range(len(optional) + 1) for subset in combinations(optional, size)]
+    subset_no, dimensions = F.col("subset_no"), [*optional, *fixed]
     masked = {
         name: F.when(subset_no.isin([no for no, subset in enumerate(subsets) if name in subset]), F.col(name))
-        for name in dimensions
+        for name in optional
     }
+    grouped_by = F.lit([",".join([*subset, *fixed]) for subset in subsets])[subset_no]
     return (
-        cells.withColumn("subset_no", F.explode(F.sequence(F.lit(0), F.lit(len(subsets) - 1))))
+        cells.repartition("customer_id", *fixed)
+        .withColumn("subset_no", F.explode(F.sequence(F.lit(0), F.lit(len(subsets) - 1))))
         .withColumns(masked)
         .groupBy("customer_id", "subset_no", *dimensions)
         .agg(*summed_totals())
         .groupBy("subset_no", *dimensions)
         .agg(F.count("*").alias("users"), *summed_totals())
-        .select(
-            F.lit([",".join(subset) for subset in subsets])[subset_no].alias("grouped_by"),
-            *dimensions,
-            "users",
-            "orders",
-            revenue(),
-        )
+        .select(grouped_by.alias("grouped_by"), *dimensions, "users", "orders", revenue())
     )
 
 

@@ -55,7 +55,7 @@ def dominant_keys(
     ]
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS leaders")
     return (
-        df.withColumn("_lane", lane(task_count(df.sparkSession)))
+        df.withColumn("_lane", lane(math.isqrt(task_count(df.sparkSession)) + 1))
         .groupBy("_lane")
         .agg(F.array(*sketches).alias("sketches"), F.count("*").alias("total_rows"))
         .select(F.inline("sketches"), "total_rows")

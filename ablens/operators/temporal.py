@@ -1,6 +1,7 @@
 """Orders by weekday, hour and date, on whichever clock ``ordered_at`` is given.
 
-Rows without a time form a group with a null key. Periods without rows are absent.
+Rows without a time form a group with a null key. Periods without rows are absent. The weekday, hour and
+daily reports also take ``order_totals`` by a finer period, whose start is then ``ordered_at``.
 """
 
 from collections.abc import Sequence
@@ -8,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ablens.functions.measures import avg_amount, from_cents, order_totals, revenue
+from ablens.functions.measures import avg_amount, from_cents, order_totals, revenue, totals_over
 from ablens.functions.text import range_label
 from ablens.functions.times import DAY_NAMES, WEEKEND, hour_band_start, is_weekend
 
@@ -17,7 +18,7 @@ def amount_by_weekday(facts: DataFrame) -> DataFrame:
     """``weekday_no, weekday_name, avg_amount`` from Monday (0) to Sunday (6)."""
     return (
         facts.groupBy(F.weekday("ordered_at").alias("weekday_no"))
-        .agg(*order_totals())
+        .agg(*totals_over(facts))
         .select("weekday_no", F.get(F.lit(list(DAY_NAMES)), "weekday_no").alias("weekday_name"), avg_amount())
         .orderBy(F.asc_nulls_last("weekday_no"))
     )
@@ -27,7 +28,7 @@ def amount_by_hour_band(facts: DataFrame, hours: int = 3) -> DataFrame:
     """``band_start, band, avg_amount`` for the bands ``0–3`` to ``21–24``, in the order of the day."""
     return (
         facts.groupBy(hour_band_start("ordered_at", hours).alias("band_start"))
-        .agg(*order_totals())
+        .agg(*totals_over(facts))
         .select("band_start", range_label(F.col("band_start"), hours).alias("band"), avg_amount())
         .orderBy("band_start")
     )
@@ -62,11 +63,14 @@ def order_date() -> Column:
     return F.to_date("ordered_at").alias("order_date")
 
 
+def daily_figures() -> list[Column]:
+    """``revenue, orders, revenue_per_order`` (not rounded), from ``order_totals``."""
+    return [revenue(), F.col("orders"), F.try_divide(from_cents(), "orders").alias("revenue_per_order")]
+
+
 def daily_kpis(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``order_date, by, revenue, orders, revenue_per_order`` (not rounded), of a table or a stream."""
-    per_order = F.try_divide(from_cents(), "orders").alias("revenue_per_order")
-    totals = facts.groupBy(order_date(), *by).agg(*order_totals())
-    return totals.select("order_date", *by, revenue(), "orders", per_order)
+    """``order_date, by`` and the ``daily_figures``."""
+    return facts.groupBy(order_date(), *by).agg(*totals_over(facts)).select("order_date", *by, *daily_figures())
 
 
 def daily_order_value(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

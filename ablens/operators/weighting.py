@@ -2,65 +2,35 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ablens.plans.joins import lookup_join
 from ablens.plans.scratch import store
 
-CELLS_PER_TASK = 1_000_000
+# The cells are stored after this many rescalings, which keeps plans short and bounds what a failure repeats.
+_STEPS_PER_JOB = 8
 
 
-def rake_weights(
-    members: DataFrame, margins: Sequence[str], sweeps: int = 20, cells_per_task: int = CELLS_PER_TASK
-) -> DataFrame:
+def rake_weights(members: DataFrame, margins: Sequence[str], sweeps: int = 20) -> DataFrame:
     """Add a ``weight`` under which every arm has the whole population's mix in each margin column.
 
     This is iterative proportional fitting: a sweep rescales an arm's weights to each margin in turn.
     Null is a category, and categories that an arm lacks are skipped. Members alike in arm and margins
-    form a cell with one weight, so only the cells are iterated, however many members there are.
+    form a cell with one weight, so only the cells are iterated, one category of an arm to a window.
     """
-    keys = ["arm", *margins]
-    size = F.col("size")
+    keys, size, weight = ["arm", *margins], F.col("size"), F.col("weight")
+    members = store(members, "members")
     counts = store(members.groupBy(*keys).agg(F.count("*").alias("size")), "cells")
-    cell_count, population = counts.select(F.count("*"), F.sum(size)).first()
-    cells = _with_sum(counts, counts, ["arm"], F.sum(size).alias("arm_size"))
-    for margin in margins:
-        cells = _with_sum(cells, counts, [margin], (F.sum(size) / population).alias("share"))
-        cells = cells.withColumn(f"wanted_{margin}", F.col("share") * F.col("arm_size")).drop("share")
-    fit = _fit_each_arm if cell_count <= cells_per_task else _fit_step_by_step
-    weights = store(fit(cells, margins, sweeps).select(*keys, "weight"), "weights")
-    return lookup_join(members, weights, keys, match_nulls=True)
-
-
-def _fit_each_arm(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
-    """All sweeps in one go, for cells that fit a task."""
-    keys = ["arm", *margins]
-
-    def fit(arm: pd.DataFrame) -> pd.DataFrame:
-        categories = {margin: pd.factorize(arm[margin], use_na_sentinel=False)[0] for margin in margins}
-        size, weight = arm["size"].to_numpy(), np.ones(len(arm))
-        for margin in list(margins) * sweeps:
-            category = categories[margin]
-            weight *= arm[f"wanted_{margin}"].to_numpy() / np.bincount(category, size * weight)[category]
-        return arm[keys].assign(weight=weight)
-
-    return cells.groupBy("arm").applyInPandas(fit, cells.select(*keys, F.lit(1.0).alias("weight")).schema)
-
-
-def _fit_step_by_step(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
-    """One Spark job per rescaling, for margins as fine as postcodes."""
-    weight = F.col("weight")
-    cells = cells.withColumn("weight", F.lit(1.0))
-    for margin in list(margins) * sweeps:
+    arm_shares = counts.groupBy("arm").agg(F.sum(size).alias("arm_size"))
+    arm_shares = arm_shares.select("arm", (F.col("arm_size") / counts.select(F.sum(size)).scalar()).alias("arm_share"))
+    wanted = {f"wanted_{name}": F.col("arm_share") * F.sum(size).over(Window.partitionBy(name)) for name in margins}
+    cells = lookup_join(counts, arm_shares, ["arm"], match_nulls=True).withColumns({**wanted, "weight": F.lit(1.0)})
+
+    steps = list(margins) * sweeps
+    for first in range(0, len(steps), _STEPS_PER_JOB):
+        for margin in steps[first : first + _STEPS_PER_JOB]:
+            reached = F.sum(size * weight).over(Window.partitionBy("arm", margin))
+            cells = cells.withColumn("weight", weight * F.col(f"wanted_{margin}") / reached)
         cells = store(cells, "cells")
-        cells = _with_sum(cells, cells, ["arm", margin], F.sum(F.col("size") * weight).alias("reached"))
-        cells = cells.withColumn("weight", weight * F.col(f"wanted_{margin}") / F.col("reached")).drop("reached")
-    return cells
-
-
-def _with_sum(cells: DataFrame, stored: DataFrame, keys: Sequence[str], total: Column) -> DataFrame:
-    """Give each cell the total of its group in the stored table."""
-    return lookup_join(cells, stored.groupBy(*keys).agg(total), keys, keys_from=stored, match_nulls=True)
+    return lookup_join(members, cells.select(*keys, "weight"), keys, match_nulls=True)

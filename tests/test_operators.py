@@ -82,10 +82,14 @@ def test_raked_arms_have_the_population_mix(spark):
             assert mix.to_numpy() == pytest.approx(population.to_numpy())
 
 
-def test_raking_gives_the_same_weights_when_the_cells_do_not_fit_a_task(spark):
-    members = spark.range(200).selectExpr("id", "id % 2 AS arm", "nullif(hash(id) % 9, 0) AS city", "id % 3 AS year")
-    in_one_go = weighting.rake_weights(members, ["city", "year"], sweeps=2)
-    assert_rows(weighting.rake_weights(members, ["city", "year"], sweeps=2, cells_per_task=10), rows(in_one_go))
+def test_raking_equals_twenty_plain_sweeps(spark):
+    members = spark.range(60).selectExpr("id", "id % 2 AS arm", "nullif(hash(id) % 9, 0) AS city", "id % 7 AS year")
+    plain = members.toPandas().fillna(99).assign(weight=1.0)
+    for margin in ["city", "year"] * 20:
+        wanted = plain.groupby(margin).id.transform("size") / len(plain) * plain.groupby("arm").id.transform("size")
+        plain["weight"] *= wanted / plain.groupby(["arm", margin]).weight.transform("sum")
+    weights = weighting.rake_weights(members, ["city", "year"])
+    assert_rows(weights.select("id", "weight"), list(zip(plain.id, plain.weight, strict=True)))
 
 
 def test_accounts_link_through_chains_but_not_across_kinds_of_key(spark):
