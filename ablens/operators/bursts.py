@@ -1,44 +1,98 @@
-"""Several orders within minutes, as when one meal is split to use a coupon twice."""
+"""Several orders within minutes, as when one meal is split to use a coupon twice.
+
+In a run, each of a customer's records is at most the gap after the one before. Records that share a time
+slot of that length are in one run for certain, so runs are found among slots: the window over a customer
+is bounded by the calendar even for an account that never stops ordering.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ablens.functions.times import time_slot
 from ablens.plans.joins import lookup_join
-from ablens.plans.scratch import measured
+from ablens.plans.pruning import narrowing_to
+from ablens.plans.scratch import store
 
 BURST_GAP_MINUTES = 30
 
+_RUN = ("customer_id", "started_at")
+
+
+def order_bursts(orders: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
+    """The ``order_runs`` of two or more distinct orders."""
+    return order_runs(orders, gap_minutes).where("orders > 1")
 
-def order_bursts(
-    orders: DataFrame, gap_minutes: int = BURST_GAP_MINUTES, customers: DataFrame | None = None
+
+def order_runs(orders: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
+    """``customer_id, started_at, ended_at, orders`` for every run, with its number of distinct orders."""
+    records = _slotted(orders, gap_minutes)
+    slots = _with_run_start(_slot_spans(records), gap_minutes)
+    slots = store(slots.withColumn("records", F.sum("records").over(Window.partitionBy(*_RUN))), "slots")
+    longer = (
+        lookup_join(records, slots.where("records > 1").select(*_RUN, "slot"), ["customer_id", "slot"])
+        .groupBy(*_RUN)
+        .agg(F.max("ordered_at").alias("ended_at"), F.count_distinct("order_id").alias("orders"))
+    )
+    return longer.union(slots.where("records = 1").select(*_RUN, "last_at", "records"))
+
+
+def extend_runs(
+    runs: DataFrame, earlier: DataFrame, arrived: DataFrame, gap_minutes: int = BURST_GAP_MINUTES
 ) -> DataFrame:
-    """``customer_id, started_at, ended_at, orders`` for each run of two or more distinct orders.
+    """The rows of ``order_runs`` that change when records arrive, with 0 orders for a start that is none any more.
 
-    In a run, each record is at most ``gap_minutes`` after the one before. Records that share a time
-    slot of that length are in one run for certain, so runs are found among slots: the window over a
-    customer is bounded by the calendar even for an account that never stops ordering. ``customers``
-    limits the search to the ids in that table.
+    ``runs`` are those of the ``earlier`` records, at least for the arriving customers. Where runs unite,
+    the largest keeps its count and only the others' ids are looked up in it, so that adding to an endless
+    run does not mean counting it again.
     """
-    records = orders.select("customer_id", "order_id", "ordered_at").dropna()
-    records = records.withColumn("slot", time_slot("ordered_at", gap_minutes))
-    slots = records.groupBy("customer_id", "slot").agg(
-        F.min("ordered_at").alias("first_at"), F.max("ordered_at").alias("last_at"), F.count("*").alias("records")
+    earlier, arrived = _slotted(earlier, gap_minutes), _slotted(arrived, gap_minutes)
+    old = runs.selectExpr("customer_id", "started_at AS first_at", "ended_at AS last_at", "orders")
+    new = _slot_spans(arrived).selectExpr("customer_id", "first_at", "last_at", "0L AS orders")
+    run = Window.partitionBy(*_RUN)
+    pieces = _with_run_start(old.union(new), gap_minutes).withColumns(
+        {
+            "ended_at": F.max("last_at").over(run),
+            "largest": F.max(F.struct("orders", "first_at", "last_at")).over(run),
+            "is_touched": F.min("orders").over(run) == 0,
+        }
+    )
+    pieces = store(pieces.where("is_touched"), "pieces")
+
+    slots = pieces.where("orders = 0 OR first_at != largest.first_at").withColumn(
+        "slot", F.explode(F.sequence(time_slot("first_at", gap_minutes), time_slot("last_at", gap_minutes)))
     )
-    if customers is not None:
-        slots = slots.join(customers, "customer_id", "semi")
-    timeline = Window.partitionBy("customer_id").orderBy("slot")
-    reach = F.lag("last_at").over(timeline) + F.make_dt_interval(mins=F.lit(gap_minutes))
-    runs = (
-        slots.withColumn("started_at", F.when(F.col("first_at") <= reach, None).otherwise(F.col("first_at")))
-        .withColumn("started_at", F.max("started_at").over(timeline))
-        .withColumn("records", F.sum("records").over(Window.partitionBy("customer_id", "started_at")))
-        .where("records > 1")
-        .select("customer_id", "slot", "started_at")
+    slots = store(slots.select(*_RUN, "ended_at", "largest", "slot").distinct(), "slots")
+    records = arrived.union(earlier.transform(narrowing_to(slots.select("customer_id", "slot"))))
+    ids = store(lookup_join(records, slots, ["customer_id", "slot"]).drop("slot", "ordered_at").distinct(), "ids")
+
+    sightings = earlier.transform(narrowing_to(ids.select("customer_id", "order_id")))
+    is_counted = F.col("ordered_at").between(F.col("largest.first_at"), F.col("largest.last_at"))
+    united = (
+        ids.join(sightings, ["customer_id", "order_id"], "left")
+        .groupBy(*ids.columns)
+        .agg(F.count_if(is_counted).alias("sightings"))
+        .groupBy(*_RUN, "ended_at")
+        .agg((F.max("largest.orders") + F.count_if(F.col("sightings") == 0)).alias("orders"))
     )
-    return (
-        lookup_join(records, measured(runs, "runs"), ["customer_id", "slot"])
-        .groupBy("customer_id", "started_at")
-        .agg(F.max("ordered_at").alias("ended_at"), F.count_distinct("order_id").alias("orders"))
-        .where("orders > 1")
+    absorbed = pieces.where("orders > 0 AND first_at != started_at")
+    return united.union(absorbed.selectExpr("customer_id", "first_at", "last_at", "0L"))
+
+
+def _slotted(orders: DataFrame, gap_minutes: int) -> DataFrame:
+    records = orders.select("customer_id", "order_id", "ordered_at").dropna()
+    return records.withColumn("slot", time_slot("ordered_at", gap_minutes))
+
+
+def _slot_spans(records: DataFrame) -> DataFrame:
+    return records.groupBy("customer_id", "slot").agg(
+        F.min("ordered_at").alias("first_at"), F.max("ordered_at").alias("last_at"), F.count("*").alias("records")
     )
+
+
+def _with_run_start(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add ``started_at``, the start of the run that each span from ``first_at`` to ``last_at`` is part of."""
+    timeline = Window.partitionBy("customer_id").orderBy("first_at")
+    latest = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_at") <= latest + F.make_dt_interval(mins=F.lit(gap_minutes))
+    opened = spans.withColumn("started_at", F.when(continues, None).otherwise(F.col("first_at")))
+    return opened.withColumn("started_at", F.max("started_at").over(timeline))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ablens.operators.bursts import BURST_GAP_MINUTES, order_bursts
+from ablens.operators.bursts import BURST_GAP_MINUTES, extend_runs, order_runs
 from ablens.operators.cohorts import with_arms
 from ablens.operators.orders import standard_orders
 from ablens.sources.batch_table import BatchLog, KeyedTable
@@ -14,8 +14,8 @@ class OrderBursts(StreamJob):
     """Keeps ``customer_id, arm, started_at, ended_at, orders`` current.
 
     Spark's session windows cannot count distinct orders, and they hold a customer's rows in one task.
-    So each batch logs its order times and works out afresh the bursts of the customers it touches.
-    That scans the three-column log, so run it hourly or daily rather than every minute.
+    So the job keeps a summary of every run and a three-column log of order times. A batch rewrites only
+    the runs that it touches; the log is filtered where it lies and never shuffled.
     """
 
     def __init__(self, feed: Feed, members: DataFrame, folder: str, gap_minutes: int = BURST_GAP_MINUTES):
@@ -23,19 +23,23 @@ class OrderBursts(StreamJob):
         self.members = members
         self.gap_minutes = gap_minutes
         self.times = BatchLog(feed.spark, f"{folder}/order_times")
-        self.table = KeyedTable(feed.spark, f"{folder}/table", ["customer_id"])
+        self.runs = KeyedTable(feed.spark, f"{folder}/runs", ["customer_id", "started_at"])
 
     def writer(self) -> DataStreamWriter:
         times = standard_orders(self.feed.stream()).select("customer_id", "order_id", "ordered_at")
         return times.writeStream.foreachBatch(self.store)
 
     def store(self, times: DataFrame, batch_id: int) -> None:
-        """Log a batch and replace its customers' bursts. Bursts only grow, so none has to be deleted."""
-        touched = self.times.commit(batch_id, times).select("customer_id").distinct()
-        is_first = self.times.batch_ids() == [batch_id]
-        bursts = order_bursts(self.times.read(), self.gap_minutes, None if is_first else touched)
-        bursts = with_arms(bursts, self.members)
-        self.table.upsert(batch_id, bursts.select("customer_id", "arm", "started_at", "ended_at", "orders"))
+        """Log a batch and bring the runs up to date, unless that is done."""
+        if self.runs.has(batch_id):
+            return
+        arrived = self.times.commit(batch_id, times.distinct())
+        if earlier := [number for number in self.times.batch_ids() if number < batch_id]:
+            known = self.runs.read(arrived.select("customer_id")).where("orders > 0")
+            self.runs.upsert(batch_id, extend_runs(known, self.times.read(earlier), arrived, self.gap_minutes))
+        else:
+            self.runs.upsert(batch_id, order_runs(arrived, self.gap_minutes))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        bursts = with_arms(self.runs.read().where("orders > 1"), self.members)
+        return bursts.select("customer_id", "arm", "started_at", "ended_at", "orders")

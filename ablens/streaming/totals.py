@@ -1,98 +1,95 @@
-"""Running totals of the campaign: by day, by three-hour period and by buyer."""
+"""Running totals of the campaign: by day, by three-hour period and by buyer.
 
-from collections.abc import Sequence
+Every batch is totalled by customer before the arms are joined. An account with a third of all orders so
+costs one row per period, and nothing has to be known in advance about which accounts are busy. The
+members are fixed for the campaign.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from ablens.functions.measures import order_totals, revenue
+from ablens.functions.measures import order_totals, revenue, summed_totals
 from ablens.functions.times import period_start
-from ablens.operators.buyers import customer_totals, user_rollup
+from ablens.operators.buyers import buyer_totals, customer_totals, user_rollup
 from ablens.operators.cohorts import with_arms
-from ablens.operators.orders import standard_orders, without_ids
-from ablens.operators.temporal import daily_kpis
-from ablens.plans.joins import join_groups, lookup_join
+from ablens.operators.orders import standard_orders
+from ablens.operators.temporal import daily_figures, order_date
+from ablens.plans.scratch import measured
 from ablens.sources.batch_table import KeyedTable
-from ablens.streaming.base import DISK_STATE, Feed, UpdateJob, is_new_key, with_batch_time
+from ablens.streaming.base import DISK_STATE, Feed, StreamJob, UpdateJob, is_new_key, with_batch_time
 
 
-class _ArmTotals(UpdateJob):
-    """Totals of a feed of order records, stored by ``keys``.
+class _ArmTotals(StreamJob):
+    """Totals of a feed of order records, stored by ``keys``. A large member table is worked out only once."""
 
-    The members are fixed for the campaign. Every batch reads them, so pass a stored or cached table
-    to a stream that runs many batches.
-    """
-
-    keys: Sequence[str]
+    keys: tuple[str, ...]
 
     def __init__(self, feed: Feed, members: DataFrame, folder: str):
         super().__init__(feed, folder)
-        self.members = members
+        self.members = measured(members, "members")
         self.table = KeyedTable(feed.spark, f"{folder}/table", self.keys)
 
     def is_stored(self, batch_id: int) -> bool:
+        """Whether the batch was stored before the stream last stopped."""
         return self.table.has(batch_id)
 
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, changed)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _facts(self) -> DataFrame:
-        """The tagged stream. It cannot be sampled, so hot customers are sought in the files landed at its start."""
-        orders = without_ids(standard_orders(self.feed.stream()))
-        return lookup_join(orders, self.members, ["customer_id"], keys_from=self.feed.landed())
-
 
 class DailyArmKpis(_ArmTotals):
-    """Keeps ``order_date, arm, revenue, orders, revenue_per_order`` current."""
+    """Keeps ``order_date, arm, revenue, orders, revenue_per_order`` current. The table is its only state."""
 
     keys = ("order_date", "arm")
 
-    def aggregate(self) -> DataFrame:
-        return daily_kpis(self._facts(), ["arm"])
+    def writer(self) -> DataStreamWriter:
+        orders = standard_orders(self.feed.stream()).select("customer_id", "order_id", "ordered_at", "amount")
+        return orders.writeStream.foreachBatch(self.store)
 
+    def store(self, orders: DataFrame, batch_id: int) -> None:
+        """Add a batch's totals to those of its days, unless that is done."""
+        buyers = buyer_totals(orders, self.members, [order_date()])
+        self.table.add(batch_id, buyers.groupBy(*self.keys).agg(*summed_totals()))
 
-class PlatformWindows(_ArmTotals):
+    def read(self) -> DataFrame:
+        return self.table.read().select(*self.keys, *daily_figures())
+
+
+class PlatformWindows(_ArmTotals, UpdateJob):
     """Keeps ``period_start, platform, arm, users, orders, revenue`` current, to make outages visible.
 
-    A stream has no exact distinct count. So the state holds each window's totals and, beside them, a
-    key for each of its customers; the keys that a batch sees first are added to the stored ``users``.
+    A stream has no exact distinct count. So the state holds a key for each customer of a window, and
+    beside it their totals in each batch. New keys and new totals are added to the stored windows.
     """
 
     keys = ("period_start", "platform", "arm")
     settings = DISK_STATE
 
     def aggregate(self) -> DataFrame:
-        window, visitor = list(self.keys), [*self.keys, "customer_id"]
+        visitor = ["period_start", "platform", "customer_id"]
         return (
-            with_batch_time(self._facts())
-            .withColumn("period_start", period_start("ordered_at"))
-            .groupingSets([window, visitor], *visitor)
+            with_batch_time(standard_orders(self.feed.stream()).where(F.isnotnull("customer_id")))
+            .withColumns({"period_start": period_start("ordered_at"), "batch": F.col("batch_time")})
+            .groupingSets([visitor, [*visitor, "batch"]], *visitor, "batch")
             .agg(*order_totals(), is_new_key().alias("is_new"))
         )
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        timed = changed.where(F.isnotnull("period_start"))
-        windows = timed.groupBy(*self.keys).agg(
-            F.expr("count(customer_id) FILTER (WHERE is_new) AS users"),
-            F.expr("max(orders) FILTER (WHERE customer_id IS NULL) AS orders"),
-            F.expr("max(cents) FILTER (WHERE customer_id IS NULL) AS cents"),
+        visits = with_arms(changed.where(F.isnotnull("period_start")), self.members)
+        windows = visits.groupBy(*self.keys).agg(
+            F.expr("count_if(batch IS NULL AND is_new) AS users"),
+            F.expr("sum(orders) FILTER (WHERE batch IS NOT NULL) AS orders"),
+            F.expr("sum(cents) FILTER (WHERE batch IS NOT NULL) AS cents"),
         )
-        if self.table.last_batch_id() is not None:
-            stored = self.table.read().select(*self.keys, F.col("users").alias("earlier_users"))
-            windows = join_groups(windows, stored, self.keys, "left")
-            windows = windows.withColumn("users", F.col("users") + F.zeroifnull("earlier_users"))
-        super().store(windows.select(*self.keys, "users", "orders", revenue()), batch_id)
+        self.table.add(batch_id, windows)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*self.keys, "users", "orders", revenue())
 
 
-class UserRollup(_ArmTotals):
+class UserRollup(_ArmTotals, UpdateJob):
     """Keeps each buyer's ``user_rollup`` current, with ``first_at``, ``last_at`` and ``avg_gap_days``.
 
     The state per customer has a fixed size and does not depend on arrival order, because the gaps
-    between orders add up to the days from the first to the last. Arms are joined to the totals, not
-    to the orders.
+    between orders add up to the days from the first to the last.
     """
 
     keys = ("customer_id", "arm")
@@ -104,4 +101,7 @@ class UserRollup(_ArmTotals):
     def store(self, changed: DataFrame, batch_id: int) -> None:
         avg_gap_days = F.try_divide(F.datediff("last_at", "first_at"), F.col("timed") - 1).alias("avg_gap_days")
         buyers = with_arms(changed, self.members)
-        super().store(user_rollup(buyers, "first_at", "last_at", avg_gap_days), batch_id)
+        self.table.upsert(batch_id, user_rollup(buyers, "first_at", "last_at", avg_gap_days))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
