@@ -3,100 +3,104 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ablens.functions.measures import from_cents, to_cents
-from ablens.operators.cohorts import attach_arm
+from ablens.functions.measures import from_cents, summed_totals, to_cents
+from ablens.operators.cohorts import with_arms
 from ablens.operators.orders import VERSION_ORDER, standard_orders
 from ablens.operators.temporal import order_date
-from ablens.plans.joins import join_groups
-from ablens.plans.sizes import is_small
-from ablens.sources.batch_table import BatchLog, KeyedTable
+from ablens.plans.scratch import measured
+from ablens.sources.batch_table import KeyedTable
+from ablens.sources.progress import ChangedInputError, digest, recall, remember, unseen_parts
 
 _KEYS = ("order_date", "arm")
-_TOTALS = ("orders", "amounts", "cents")
 
 
 class DailyKpiTable:
     """Totals over the current version of each order, updated by differences.
 
-    A batch first logs the versions that it makes current, each beside the one it replaces. The daily
-    table then gains the new versions and loses the replaced ones, and only rows that change are
-    written. Both steps are stored once per batch number, so a stopped batch can simply be run again.
-    The members must be the same for every batch, as a replaced version is taken out of their arms.
+    A batch first stores the versions that it makes current, each beside the one it replaces; of the
+    stored versions, only those of its own orders are shuffled. The daily table then gains the new
+    versions and loses the replaced ones, and only rows that change are written. Both steps are stored
+    once per batch number, so a stopped batch can simply be run again. If the members have changed since
+    the last batch, all days are counted afresh from the stored versions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._versions = BatchLog(spark, f"{folder}/versions")
+        self._spark = spark
+        self._notes = f"{folder}/notes"
+        self._versions = KeyedTable(spark, f"{folder}/versions", ["order_id"])
         self._daily = KeyedTable(spark, f"{folder}/daily", _KEYS)
 
     def apply(self, batch_id: int, records: DataFrame, members: DataFrame) -> None:
-        """Take in a batch of order records, unless it has been taken in. Batch numbers must rise."""
-        if self._daily.has(batch_id):
-            return
-        earlier = [number for number in self._versions.batch_ids() if number != batch_id]
-        if earlier and (earlier[-1] > batch_id or not self._daily.has(earlier[-1])):
-            raise ValueError(f"Batch {batch_id} cannot follow batch {earlier[-1]}, which is later or unfinished")
-        changes = self._versions.commit(batch_id, self._new_versions(records, earlier))
-        totals = _differences(changes, members)
-        if earlier:
-            stored = self._daily.read().select(*_KEYS, F.struct(*_TOTALS).alias("stored"))
-            totals = join_groups(totals, stored, _KEYS, "left").selectExpr(
-                *_KEYS, *[f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in _TOTALS]
-            )
-        self._daily.upsert(batch_id, totals)
-
-    def backfill(self, records: DataFrame, members: DataFrame, batches: int) -> None:
-        """Take in a fixed history as batches 0 and up, each an equal span of ``received_at``."""
-        first, last = records.select(F.min("received_at"), F.max("received_at")).first()
-        if first is None:
-            self.apply(0, records, members)
-            return
-        received_at = F.col("received_at")
-        for batch_id in range(batches - 1):
-            cut = F.lit((first + (last - first) * (batch_id + 1) / batches).isoformat()).cast("timestamp_ntz")
-            self.apply(batch_id, records.where(received_at < cut), members)
-            records = records.where(received_at >= cut)
-        self.apply(batches - 1, records, members)
+        """Take in a batch of order records. Numbers must rise, and a known one must come with the same records."""
+        records, last = _identified(records), self._versions.last_batch_id()
+        content, note = digest(records), f"{self._notes}/records-{batch_id}"
+        if self._versions.has(batch_id):
+            if recall(self._spark, note) != content:
+                raise ChangedInputError(f"Batch {batch_id} has been taken in with other records")
+        elif last is not None and (last > batch_id or not self._daily.has(last)):
+            raise ValueError(f"Batch {batch_id} cannot follow batch {last}, which is later or unfinished")
+        else:
+            remember(self._spark, note, content)
+        self._take_in(batch_id, records, members, digest(members))
+
+    def catch_up(self, records: DataFrame, members: DataFrame, batches: int = 1) -> None:
+        """Take in what is new in a growing table of records, in batches of equal spans of ``received_at``."""
+        records, members = _identified(records), measured(members, "members")
+        roster, last = digest(members), self._versions.last_batch_id()
+        if last is not None:
+            self._take_in(last, records.limit(0), members, roster)
+            if self._roster_of(last) != roster:
+                self._take_in(last + 1, records.limit(0), members, roster)
+        for part in unseen_parts(records, "received_at", f"{self._notes}/progress", batches):
+            self._take_in(self._versions.next_batch_id(), part, members, roster)
 
     def read(self) -> DataFrame:
         """``order_date, arm, orders, revenue``. A day whose last order moved away is absent."""
         revenue = F.when(F.col("amounts") > 0, from_cents())
         return self._daily.read().where("orders > 0").select(*_KEYS, "orders", revenue.alias("revenue"))
 
-    def _new_versions(self, records: DataFrame, earlier: list[int]) -> DataFrame:
+    def _take_in(self, batch_id: int, records: DataFrame, members: DataFrame, roster: list) -> None:
+        """Do those of a batch's two steps that are not done."""
+        if self._daily.has(batch_id):
+            return
+        changes = self._versions.upsert(batch_id, self._new_versions(records))
+        previous = self._daily.last_batch_id()
+        remember(self._spark, f"{self._notes}/members-{batch_id}", roster)
+        if previous is None or self._roster_of(previous) == roster:
+            signed = changes.selectExpr("stack(2, 1, version, -1, replaced) AS (sign, record)")
+            differences = _signed_totals(signed, members)
+        else:
+            afresh = _signed_totals(self._versions.read().selectExpr("1 AS sign", "version AS record"), members)
+            differences = afresh.union(self._daily.read().selectExpr(*_KEYS, "-orders", "-amounts", "-cents"))
+        totals = differences.groupBy(*_KEYS).agg(*summed_totals())
+        self._daily.add(batch_id, totals.where("orders != 0 OR amounts != 0 OR cents != 0"))
+
+    def _roster_of(self, batch_id: int) -> object:
+        return recall(self._spark, f"{self._notes}/members-{batch_id}")
+
+    def _new_versions(self, records: DataFrame) -> DataFrame:
         """``order_id, version, replaced`` for the orders of which the batch holds a newer version."""
-        arrived = (
-            records.where(F.isnotnull("order_id"))
-            .groupBy("order_id")
-            .agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
-        )
-        if not earlier:
+        arrived = records.groupBy("order_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
+        if self._versions.last_batch_id() is None:
             return arrived.withColumn("replaced", F.lit(None).cast(arrived.schema["version"].dataType))
-        known, ids = self._versions.read(earlier), records.select("order_id")
-        if is_small(ids):
-            known = known.join(F.broadcast(ids), "order_id", "semi")
-        return (
-            arrived.join(known.select("order_id", F.col("version").alias("known")), "order_id", "left")
-            .groupBy("order_id")
-            .agg(F.max("version").alias("version"), F.max("known").alias("replaced"))
-            .where("replaced IS NULL OR version > replaced")
-        )
+        known = self._versions.read(records.select("order_id")).selectExpr("order_id", "version AS replaced")
+        return arrived.join(known, "order_id", "left").where("replaced IS NULL OR version > replaced")
 
 
-def _differences(changes: DataFrame, members: DataFrame) -> DataFrame:
-    """By how much each day and arm changes; those that come out the same are left out."""
-    signed = (
-        changes.selectExpr("stack(2, 1, version, -1, replaced) AS (sign, record)")
-        .where(F.isnotnull("record"))
-        .select("sign", "record.*")
-    )
+def _identified(records: DataFrame) -> DataFrame:
+    return records.select("order_id", *VERSION_ORDER).where(F.isnotnull("order_id"))
+
+
+def _signed_totals(signed: DataFrame, members: DataFrame) -> DataFrame:
+    """``order_date, arm, orders, amounts, cents`` per customer, with each ``record`` counted by its ``sign``."""
     sign, cents = F.col("sign"), to_cents()
-    return (
-        attach_arm(standard_orders(signed), members)
-        .groupBy(order_date(), "arm")
+    by_customer = (
+        standard_orders(signed.where(F.isnotnull("record")).select("sign", "record.*"))
+        .groupBy("customer_id", order_date())
         .agg(
             F.sum(sign).alias("orders"),
             F.sum(F.when(cents.isNotNull(), sign).otherwise(0)).alias("amounts"),
             F.sum(sign * F.zeroifnull(cents)).alias("cents"),
         )
-        .where("orders != 0 OR amounts != 0 OR cents != 0")
     )
+    return with_arms(by_customer, members).select(*_KEYS, "orders", "amounts", "cents")

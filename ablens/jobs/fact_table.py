@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ablens.jobs.publication import Publication
-from ablens.operators.cohorts import DEFAULT_SEED, active_users, arm_members, arm_sizes, attach_arm, balance_arms
+from ablens.operators.cohorts import DEFAULT_SEED, arm_members, arm_sizes, attach_arm, balance_arms
 
 
 class BalancedFacts(NamedTuple):
@@ -14,13 +14,12 @@ class BalancedFacts(NamedTuple):
     arm_sizes: DataFrame
     sample: DataFrame
     facts: DataFrame
-    active_users: DataFrame
 
 
 def build_fact_table(
     orders: DataFrame, assignments: DataFrame, output: Publication, seed: int = DEFAULT_SEED
 ) -> BalancedFacts:
-    """Store the sample and its facts, with customers per arm before sampling and buyers per arm after.
+    """Store the sample and its facts, with the customers per arm before sampling.
 
     The sample is stored first and everything else reads it from there, so all agree on who is in it.
     """
@@ -30,10 +29,4 @@ def build_fact_table(
             "sample": lambda: balance_arms(arm_members(assignments), seed),
         }
     )
-    tagged = output.tables(
-        {
-            "facts": lambda: attach_arm(orders, drawn["sample"]),
-            "active_users": lambda: active_users(orders, drawn["sample"]),
-        }
-    )
-    return BalancedFacts(**drawn, **tagged)
+    return BalancedFacts(**drawn, facts=output.table("facts", lambda: attach_arm(orders, drawn["sample"])))

@@ -1,15 +1,16 @@
 """Taking in assignment archives and order records, with everything unusable set aside."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ablens.operators.quality import check_orders
+from ablens.jobs.publication import Publication, read_published, side_by_side
+from ablens.operators.quality import OrderChecks
 from ablens.sources.archives import ArchiveContents, unpack_csv
 from ablens.sources.csv_files import read_written_csv, write_csv
-from ablens.sources.folders import write_table
 from ablens.sources.schemas import ASSIGNMENT
 
 log = logging.getLogger(__name__)
@@ -23,11 +24,12 @@ class ValidatedOrders(NamedTuple):
 
 
 def ingest_assignments(archives: DataFrame, folder: str) -> ArchiveContents:
-    """Unpack assignment archives into the CSV folders ``rows`` and ``unusable``, replacing earlier output."""
+    """Unpack archives into the CSV folders ``rows``, ``unusable`` and ``misheaded``, replacing earlier output."""
     contents = unpack_csv(archives, ASSIGNMENT)
-    write_csv(contents.unusable, f"{folder}/unusable")
-    write_csv(contents.rows.withColumnRenamed("is_target", "arm"), f"{folder}/rows")
-    log.info("Archives that could not be used are named in %s/unusable", folder)
+    tables = contents._replace(rows=contents.rows.withColumnRenamed("is_target", "arm"))._asdict()
+    writes = {name: partial(write_csv, table, f"{folder}/{name}") for name, table in tables.items()}
+    side_by_side(archives.sparkSession, writes)
+    log.info("Archives that need a look are named in %s/unusable and %s/misheaded", folder, folder)
     return read_assignments(archives.sparkSession, folder)
 
 
@@ -36,15 +38,29 @@ def read_assignments(spark: SparkSession, folder: str) -> ArchiveContents:
     return ArchiveContents(
         rows=read_written_csv(spark, f"{folder}/rows", "archive_name string, customer_id string, arm string"),
         unusable=read_written_csv(spark, f"{folder}/unusable", "archive_name string, reason string"),
+        misheaded=read_written_csv(spark, f"{folder}/misheaded", "archive_name string, reason string"),
     )
 
 
-def validate_orders(records: DataFrame, members: DataFrame, restaurants: DataFrame, path: str) -> ValidatedOrders:
-    """Check every record and store it in a new folder, under ``status=passed`` or ``status=quarantined``."""
-    status = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
-    checked = check_orders(records, members, restaurants).withColumn("status", status)
-    stored = write_table(checked, path, partition_by="status")
+def validate_orders(records: DataFrame, members: DataFrame, restaurants: DataFrame, folder: str) -> ValidatedOrders:
+    """Check every record and store it in ``folder``, replacing earlier output. The records are read twice.
+
+    The first pass counts their keys. The second writes the table ``screened``, in which records are
+    ``passed`` or ``suspect``. Only the suspects go through the joins, into the table ``examined``.
+    """
+    output, checks = Publication(records.sparkSession, folder), OrderChecks(records, members, restaurants)
+    screening = F.when(checks.is_suspect(), "suspect").otherwise("passed")
+    screened = output.table("screened", lambda: records.withColumn("status", screening), partition_by="status")
+    examined = checks.with_reasons(screened.where("status = 'suspect'").drop("status"))
+    verdict = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
+    output.table("examined", lambda: examined.withColumn("status", verdict), partition_by="status")
+    return read_validated(records.sparkSession, folder)
+
+
+def read_validated(spark: SparkSession, folder: str) -> ValidatedOrders:
+    """What ``validate_orders`` wrote. Raises if it was stopped half-way."""
+    screened, examined = (read_published(spark, folder, name) for name in ("screened", "examined"))
     return ValidatedOrders(
-        passed=stored.where("status = 'passed'").drop("status", "reasons"),
-        quarantine=stored.where("status = 'quarantined'").drop("status"),
+        passed=screened.unionByName(examined.drop("reasons")).where("status = 'passed'").drop("status"),
+        quarantine=examined.where("status = 'quarantined'").drop("status"),
     )

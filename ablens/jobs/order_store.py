@@ -4,59 +4,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ablens.functions.times import parse_utc
-from ablens.operators.orders import latest_versions
+from ablens.operators.orders import VERSION_ORDER
 from ablens.sources.batch_table import BatchLog, KeyedTable
-from ablens.sources.order_export import ORDER_COLUMNS, LoadedOrders, parse_order_lines, split_by_status
+from ablens.sources.order_export import ORDER_COLUMNS, parse_order_lines, split_by_status
+from ablens.sources.progress import unseen_parts
+
+# Of an order's rows, the greatest in these columns is stored. Received records count as delivery 0.
+_PRECEDENCE = ("delivery_no", "line_id", *VERSION_ORDER)
+_DETAILS = tuple(name for name in (*ORDER_COLUMNS, "line_text") if name not in ("order_id", *_PRECEDENCE))
 
 
 class OrderStore:
     """One current row per order id.
 
-    A merge reads only the ids of the stored orders and writes only the delivered ones. It takes
-    effect in one step, so a merge that is stopped or repeated loses and doubles nothing.
+    A merge shuffles and writes only the orders that it is given, and takes effect in one step. Its
+    result depends neither on the order of the rows nor on how often they come, so a merge that is stopped
+    or repeated loses and doubles nothing, and inputs that have grown can simply be passed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._deliveries = BatchLog(spark, f"{folder}/deliveries")
+        self._spark = spark
+        self._folder = folder
         self._orders = KeyedTable(spark, f"{folder}/orders", ["order_id"])
 
-    def create(self, records: DataFrame) -> None:
-        """Store the current version of each received order, unless the table exists."""
-        current = latest_versions(records).withColumn("ordered_at", parse_utc("order_created_at"))
-        self._orders.upsert(0, current.selectExpr(*ORDER_COLUMNS, "0L AS delivery_no", "'kept' AS outcome"))
-
-    def receive(self, delivery_no: int, lines: DataFrame) -> LoadedOrders:
-        """Parse and store a delivery, unless that is done. It needs no order table, so it can run ahead."""
-        parsed = parse_order_lines(lines.select("line_id", "line_text"), require_basket=False, require_id=True)
-        return split_by_status(self._deliveries.commit(delivery_no, parsed, partition_by="status"))
+    def receive(self, records: DataFrame) -> None:
+        """Take in what is new among the received records. Of each order, the current version counts."""
+        for part in unseen_parts(records, "received_at", f"{self._folder}/progress/received"):
+            blanks = {"line_id": F.lit(None).cast("long"), "line_text": F.lit(None).cast("string")}
+            timed = part.where(F.isnotnull("order_id")).withColumn("ordered_at", parse_utc("order_created_at"))
+            self._fold_in(0, timed.withColumns(blanks))
 
     def merge(self, delivery_no: int, lines: DataFrame) -> None:
-        """Apply a delivery of ``line_id, line_text``, unless it has been applied. Numbers rise from 1.
+        """Apply what is new in a delivery of ``line_id, line_text``. Deliveries are numbered from 1.
 
-        An order's line with the highest id replaces the stored order whole, or is added. Non-blank
-        lines that are no order with an id go to the delivery's quarantine.
+        An order's line with the highest id replaces the stored order whole, or is added. Non-blank lines
+        that are no order with an id go to the delivery's quarantine. Raises if lines that were merged
+        under this number have been changed or removed.
         """
         if delivery_no < 1:
             raise ValueError("Deliveries are numbered from 1")
-        if self._orders.has(delivery_no):
-            return
-        delivered = (
-            self.receive(delivery_no, lines)
-            .orders.groupBy("order_id")
-            .agg(F.max_by(F.struct(*ORDER_COLUMNS), "line_id").alias("last_line"))
-            .select("order_id", *[f"last_line.{name}" for name in ORDER_COLUMNS if name != "order_id"])
-        )
-        known = self._orders.read().select("order_id", F.lit("updated").alias("outcome"))
-        merged = delivered.withColumn("delivery_no", F.lit(delivery_no).cast("long")).join(known, "order_id", "left")
-        self._orders.upsert(delivery_no, merged.fillna({"outcome": "inserted"}))
+        log, progress = self._delivery(delivery_no), f"{self._folder}/progress/delivery-{delivery_no}"
+        for part in unseen_parts(lines.select("line_id", "line_text"), "line_id", progress):
+            parsed = parse_order_lines(part, require_basket=False, require_id=True)
+            orders = split_by_status(log.append(parsed, partition_by="status")).orders
+            self._fold_in(delivery_no, orders.withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
 
     def read(self) -> DataFrame:
-        """The orders, with the last delivery's ``outcome`` for each: kept, updated or inserted."""
-        is_latest = F.col("delivery_no") == self._orders.last_batch_id()
-        outcome = F.when(is_latest, F.col("outcome")).otherwise("kept")
-        return self._orders.read().select(*ORDER_COLUMNS, outcome.alias("outcome"))
+        """The orders, with the last delivery's ``outcome`` for each: kept, updated or inserted.
+
+        An order whose delivered basket did not fit has its line in ``line_text``.
+        """
+        orders = self._orders.read()
+        last_delivery = F.greatest(self._orders.history().select(F.max("delivery_no")).scalar(), F.lit(1))
+        outcome = (
+            F.when(F.col("delivery_no") < last_delivery, "kept")
+            .when(F.col("first_delivery_no") < F.col("delivery_no"), "updated")
+            .otherwise("inserted")
+        )
+        return orders.select(*ORDER_COLUMNS, "line_text", outcome.alias("outcome"))
 
     def quarantine(self, delivery_no: int) -> DataFrame:
         """``line_id, line_text`` of the lines of a delivery that could not be used."""
-        lines = self._deliveries.read([delivery_no], "line_id long, line_text string, status string")
-        return split_by_status(lines).quarantine.drop("batch")
+        lines = self._delivery(delivery_no).read(schema="line_id long, line_text string, status string")
+        return split_by_status(lines).quarantine.drop("batch").distinct()
+
+    def _delivery(self, delivery_no: int) -> BatchLog:
+        return BatchLog(self._spark, f"{self._folder}/deliveries/{delivery_no}")
+
+    def _fold_in(self, delivery_no: int, orders: DataFrame) -> None:
+        numbered = orders.withColumns(dict.fromkeys(["delivery_no", "first_delivery_no"], F.lit(delivery_no)))
+        rivals = numbered.select("order_id", *_PRECEDENCE, *_DETAILS, "first_delivery_no")
+        if self._orders.last_batch_id() is not None:
+            rivals = rivals.unionByName(self._orders.read(orders.select("order_id")))
+        winners = rivals.groupBy("order_id").agg(
+            F.max(F.struct(*_PRECEDENCE, *_DETAILS)).alias("row"), F.min("first_delivery_no").alias("first_delivery_no")
+        )
+        self._orders.upsert(self._orders.next_batch_id(), winners.select("order_id", "row.*", "first_delivery_no"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ablens.sources import folders
+from ablens.sources.progress import recall, remember
 
 T = TypeVar("T")
 
@@ -61,7 +62,7 @@ class Publication:
         return side_by_side(self.spark, {name: partial(self.table, name, build) for name, build in builders.items()})
 
     def _mark(self, path: str) -> None:
-        folders.write_note(self.spark, f"{path}/{_EDITION}", json.dumps(self.edition))
+        remember(self.spark, f"{path}/{_EDITION}", self.edition)
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,12 +80,8 @@ def side_by_side(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> di
     return {name: job.result() for name, job in running.items()}
 
 
-def _edition_of(spark: SparkSession, path: str) -> str | None:
-    """The edition that a folder is marked with. A mark that was cut off is no valid JSON and names none."""
-    try:
-        return json.loads(folders.read_note(spark, f"{path}/{_EDITION}") or "null")
-    except ValueError:
-        return None
+def _edition_of(spark: SparkSession, path: str) -> object:
+    return recall(spark, f"{path}/{_EDITION}")
 
 
 def _read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -6,19 +6,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ablens.functions.measures import order_totals
+from ablens.functions.times import period_start
+from ablens.jobs.delivery_audit import audit_csv_files
 from ablens.jobs.fact_table import BalancedFacts, build_fact_table
 from ablens.jobs.intake import ingest_assignments, read_assignments
 from ablens.jobs.publication import Publication, side_by_side
 from ablens.operators import kpis, profiling, segments, temporal
-from ablens.operators.buyers import buyer_totals
-from ablens.operators.cohorts import DEFAULT_SEED
+from ablens.operators.buyers import customer_totals, merged_buyers
+from ablens.operators.cohorts import DEFAULT_SEED, active_users
 from ablens.operators.orders import standard_orders
 from ablens.sources import schemas
 from ablens.sources.archives import read_archives
 from ablens.sources.csv_files import read_csv
+from ablens.sources.json_lines import infer_fields
 from ablens.sources.order_export import parse_order_lines, split_by_status
 from ablens.sources.text_files import read_lines
 
+_BAND_WIDTH = 100
+
 
 @dataclass(frozen=True)
 class StudyInputs:
@@ -42,40 +48,65 @@ def run_study(
     """Load the exports, balance the arms and store every report under ``folder``.
 
     Returns the reports by the names of their folders; ``headline`` is the comparison to read first.
-    Each export is parsed once, into Parquet. To carry on after a stop, pass the same ``edition`` again.
+    ``order_fields`` lists every key of the export, also those that the study does not use, and
+    ``register_files`` shows whose header is not the expected one. The stored orders are read once and
+    their facts four times. To carry on after a stop, pass the same ``edition`` again.
     """
     output = Publication(spark, folder, edition)
     orders, assignments = _load_exports(spark, inputs, output)
-    orders = standard_orders(orders, zone)
+    orders = standard_orders(orders.drop("line_text", "unfit_basket"), zone)
     balanced = build_fact_table(orders, assignments, output, seed)
     facts = balanced.facts
     reports = output.tables(
         {
-            "buyers": partial(buyer_totals, orders, balanced.sample),
-            "platform_kpis": partial(segments.segment_kpis, orders, balanced.sample),
-            "district_kpis": partial(segments.dimension_kpis, facts),
+            "platform_buyers": partial(customer_totals, facts, ["arm", "platform"]),
+            "slices": partial(_slices, facts),
             "null_profile": partial(profiling.null_profile, facts),
             "amount_summary": partial(profiling.numeric_summary, facts),
-            "amount_bands": partial(profiling.value_bands, facts),
-            "amount_by_weekday": partial(temporal.amount_by_weekday, facts),
-            "amount_by_hour_band": partial(temporal.amount_by_hour_band, facts),
-            "daily_order_value": partial(temporal.daily_order_value, facts),
-            "daily_arm_kpis": partial(temporal.daily_order_value, facts, ["arm"]),
+            "order_fields": lambda: infer_fields(read_lines(spark, inputs.orders)),
+            "register_files": partial(_register_files, spark, inputs),
         }
     )
-    buyers, districts = reports["buyers"], reports["district_kpis"]
+    platform_buyers, slices = reports.pop("platform_buyers"), reports.pop("slices")
+    districts, periods, bands = (slices.where(F.col("slice") == name) for name in ("district", "period", "band"))
+    buyers, districts = merged_buyers(platform_buyers), segments.dimension_kpis(districts)
     return reports | output.tables(
         {
             "headline": partial(_headline, balanced, buyers),
+            "active_users": partial(active_users, buyers, balanced.sample),
             "arm_scorecard": partial(kpis.arm_scorecard, buyers),
             "arm_shares": partial(kpis.arm_shares, buyers),
             "weekend_split": partial(kpis.weekday_weekend_split, buyers),
+            "platform_kpis": partial(segments.buyer_segment_kpis, platform_buyers),
+            "amount_bands": partial(profiling.value_bands, bands, "band_start", _BAND_WIDTH, weight="row_count"),
+            "amount_by_weekday": partial(temporal.amount_by_weekday, periods),
+            "amount_by_hour_band": partial(temporal.amount_by_hour_band, periods),
+            "daily_order_value": partial(temporal.daily_order_value, periods),
+            "daily_arm_kpis": partial(temporal.daily_order_value, periods, ["arm"]),
+            "district_kpis": lambda: districts,
             "top_districts_by_ticket": partial(segments.top_k, districts, "revenue_per_order"),
             "top_districts_by_orders": partial(segments.top_k, districts, "orders"),
         }
     )
 
 
+def _slices(facts: DataFrame) -> DataFrame:
+    """Totals by district, by arm and three-hour period, and by band of the amount, told apart by ``slice``."""
+    keyed = facts.withColumns(
+        {"ordered_at": period_start("ordered_at"), "band_start": profiling.band_start("amount", _BAND_WIDTH)}
+    )
+    name = F.when(F.grouping("district") == 0, "district").when(F.grouping("arm") == 0, "period").otherwise("band")
+    slices = [["district"], ["arm", "ordered_at"], ["band_start"]]
+    return keyed.groupingSets(slices, *sum(slices, [])).agg(
+        name.alias("slice"), *order_totals(), F.count("*").alias("row_count")
+    )
+
+
+def _register_files(spark: SparkSession, inputs: StudyInputs) -> DataFrame:
+    consumers = audit_csv_files(spark, inputs.consumers, schemas.CONSUMER)
+    return consumers.union(audit_csv_files(spark, inputs.restaurants, schemas.RESTAURANT))
+
+
 def _load_exports(spark: SparkSession, inputs: StudyInputs, output: Publication) -> tuple[DataFrame, DataFrame]:
     """Store all four exports and return the orders and assignments; the registers change no figure."""
 
@@ -101,6 +132,6 @@ def _load_exports(spark: SparkSession, inputs: StudyInputs, output: Publication)
 
 def _headline(balanced: BalancedFacts, buyers: DataFrame) -> DataFrame:
     """``arm, assigned, sampled, users, orders, revenue, revenue_per_order``, also for arms without orders."""
-    sampled = balanced.active_users.select("arm", F.col("assigned").alias("sampled"))
+    sampled = balanced.sample.groupBy("arm").agg(F.count("*").alias("sampled"))
     assigned = balanced.arm_sizes.select("arm", F.col("users").alias("assigned"))
     return assigned.join(sampled, "arm").join(kpis.arm_kpis(buyers), "arm", "left").fillna(0, ["users", "orders"])

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from ablens.functions.times import parse_utc
 from ablens.plans.joins import lookup_join
-from ablens.plans.scratch import measured
+from ablens.plans.pruning import KeyFilter
+from ablens.plans.scratch import store
+
+_CHECKED_KEYS = ["order_id", "customer_id", "merchant_id"]
 
 
 def audit_assignments(assignments: DataFrame, consumers: DataFrame) -> DataFrame:
@@ -40,39 +43,49 @@ def audit_assignments(assignments: DataFrame, consumers: DataFrame) -> DataFrame
     )
 
 
-def check_orders(records: DataFrame, members: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The order records unchanged, plus ``reasons``: the checks each fails, comma-separated, or empty.
+class OrderChecks:
+    """The checks on a table of order records, with the offending keys found in one pass over its key columns.
 
-    All records of a repeated order id fail, since it is not known here which of them is right. The
-    offending keys are found first, from the key columns alone. They are usually few enough to be
-    broadcast, and then the wide records are never shuffled.
+    All records of a repeated order id fail, since it is not known here which of them is right.
     """
-    repeats = records.groupBy("order_id").count().where("count > 1").select("order_id")
-    offenders = {
-        "order_id": repeats,
-        "customer_id": _missing_from(members, records, "customer_id"),
-        "merchant_id": _missing_from(restaurants.withColumnRenamed("id", "merchant_id"), records, "merchant_id"),
-    }
-    checked = records
-    for key, keys in offenders.items():
-        flagged = measured(keys, "offenders").withColumn(f"_bad_{key}", F.lit(True))
-        checked = lookup_join(checked, flagged, [key], "left", keys_from=records)
-    reasons = _failed(
+
+    def __init__(self, records: DataFrame, members: DataFrame, restaurants: DataFrame):
+        sightings = (
+            records.unpivot([], _CHECKED_KEYS, "kind", "key")
+            .withColumn("is_listed", F.lit(False))
+            .union(members.selectExpr("'customer_id'", "customer_id", "true"))
+            .union(restaurants.selectExpr("'merchant_id'", "id", "true"))
+        )
+        offends = F.expr("IF(kind = 'order_id', count(*) > 1, NOT bool_or(is_listed)) AS offends")
+        keys = sightings.where(F.isnotnull("key")).groupBy("kind", "key").agg(offends)
+        self._offenders = store(keys.where("offends").drop("offends"), "offenders")
+
+    def is_suspect(self) -> Column:
+        """True for every record that fails a check and for few others. It takes no join."""
+        offenders = KeyFilter(self._offenders)
+        return _reasons({key: offenders.may_hold(F.lit(key), key) for key in _CHECKED_KEYS}) != ""
+
+    def with_reasons(self, records: DataFrame) -> DataFrame:
+        """Any of the records unchanged, plus ``reasons``: the checks each fails, comma-separated, or empty."""
+        checked = records
+        for key in _CHECKED_KEYS:
+            flagged = self._offenders.where(F.col("kind") == key).selectExpr(f"key AS {key}", f"true AS _bad_{key}")
+            checked = lookup_join(checked, flagged, [key], "left", keys_from=records)
+        reasons = _reasons({key: F.col(f"_bad_{key}") for key in _CHECKED_KEYS})
+        return checked.select(*records.columns, reasons.alias("reasons"))
+
+
+def _reasons(offends: dict[str, Column]) -> Column:
+    failed = _failed(
         no_order_id=F.isnull("order_id"),
-        repeated_order_id=F.col("_bad_order_id"),
+        repeated_order_id=offends["order_id"],
         no_customer=F.isnull("customer_id"),
-        unassigned_customer=F.col("_bad_customer_id"),
-        unknown_merchant=F.isnull("merchant_id") | F.col("_bad_merchant_id"),
+        unassigned_customer=offends["customer_id"],
+        unknown_merchant=F.isnull("merchant_id") | offends["merchant_id"],
         bad_time=parse_utc("order_created_at").isNull(),
         bad_amount=F.isnull("order_total_amount") | (F.col("order_total_amount") < 0),
     )
-    return checked.select(*records.columns, F.concat_ws(",", reasons).alias("reasons"))
-
-
-def _missing_from(register: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """The records' distinct keys that the register lacks."""
-    sightings = records.selectExpr(key, "false AS listed").union(register.selectExpr(key, "true"))
-    return sightings.groupBy(key).agg(F.bool_or("listed").alias("listed")).where("NOT listed").select(key)
+    return F.concat_ws(",", failed)
 
 
 def _failed(**checks: Column) -> Column:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ablens.functions.times import date_literal
+from ablens.jobs.user_sketches import store_daily_sketches
 from ablens.operators import baskets, segments, sketches
 from ablens.operators.registers import with_profile
 from ablens.plans.scratch import output_folder
 from ablens.queries.tables import COUPON, Tables
-from ablens.sources.folders import write_table
 
 
 def platform_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +72,5 @@ def signup_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_segment_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated buyers per district and arm, by month and overall, from stored daily sketches."""
-    daily = sketches.daily_user_sketches(Tables(spark, data_dir).facts())
-    return sketches.users_by_period(write_table(daily, output_folder(spark, output, "user_sketches")))
+    daily = store_daily_sketches(Tables(spark, data_dir).facts(), output_folder(spark, output, "user_sketches"))
+    return sketches.users_by_period(daily)

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Spark drops skipped stages from its records first, and some tests look theirs up.
+            "spark.ui.retainedStages": "1000000",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -36,6 +38,8 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of tables by name: the generated ones, and two that the tests build."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{name: str(root / name) for name in ("sf0.001", "sf0.01", "sf0.1")},

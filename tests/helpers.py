@@ -3,6 +3,7 @@
 import math
 import re
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 from unittest import mock
 
@@ -36,6 +37,56 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@dataclass
+class Work:
+    """What Spark did within a ``watching`` block."""
+
+    shuffled_rows: int = 0
+    rows_per_task: list = field(default_factory=list)
+    plans: list = field(default_factory=list)
+
+    @property
+    def largest_task(self):
+        """The most shuffled rows that one task read."""
+        return max(map(max, self.rows_per_task))
+
+    @property
+    def largest_share(self):
+        """The largest task's share of the shuffled rows, among the stages that read thousands."""
+        return max(max(stage) / sum(stage) for stage in self.rows_per_task if sum(stage) > 2_000)
+
+    def scans_of(self, path_part):
+        """How often the files with that in their path were scanned."""
+        return sum(len(re.findall(rf"FileScan parquet .*Location: [^]]*{path_part}", plan)) for plan in self.plans)
+
+
+@contextmanager
+def watching(spark):
+    """Fill a ``Work`` from Spark's own records of the stages and queries that ran within the block."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    jobs, queries = context.statusStore(), spark._jsparkSession.sharedState().statusStore()
+    as_list = jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def now():
+        """The numbers of the newest job and query, once all events are in."""
+        spark.range(1, numPartitions=1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return jobs.jobsList(None).head().jobId(), queries.executionsList().last().executionId()
+
+    work, (first_job, first_query) = Work(), now()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield work
+    last_job, last_query = now()
+    for number in {each for job in range(first_job, last_job) for each in as_list(jobs.job(job).stageIds())}:
+        stage = jobs.lastStageAttempt(number)
+        work.shuffled_rows += stage.shuffleWriteRecords()
+        if stage.shuffleReadRecords() > 500:
+            tasks = as_list(jobs.taskList(number, 0, stage.numTasks()))
+            work.rows_per_task.append([task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks])
+    for number in range(first_query, last_query):
+        work.plans += [node.desc() for node in as_list(queries.planGraph(number).allNodes())]
+
+
 class Stopped(Exception):
     """Stands for the loss of a job in the middle of a write."""
 

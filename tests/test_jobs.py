@@ -15,7 +15,17 @@ from ablens.queries import jobs
 from ablens.queries.catalog import sql_definition
 from ablens.queries.tables import Tables
 from ablens.sources.batch_table import BatchLog
-from tests.helpers import Stopped, assert_matches_sql, assert_rows, data_files, frame, rows, stop_while_writing, table
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    frame,
+    rows,
+    stop_while_writing,
+    table,
+    watching,
+)
 from tests.samples import delivered, order, tar_gz, write_gzip
 
 
@@ -55,7 +65,7 @@ def test_passed_and_quarantined_records_are_exactly_the_input(spark, data_dirs,
     records, output = tables.read("food_orders"), f"{tmp_path}/checked"
     passed, quarantine = intake.validate_orders(records, tables.members(), tables.read("restaurants"), output)
     assert_rows(passed.union(quarantine.drop("reasons")), rows(records))
-    assert spark.read.parquet(f"{output}/status=passed").count() == passed.count() > 0
+    assert intake.read_validated(spark, output).passed.count() == passed.count() > 0
 
 
 def test_ingesting_archives_twice_leaves_each_row_once(spark, data_dirs, tmp_path):
@@ -78,15 +88,22 @@ def test_the_study_runs_from_files_on_the_command_line(spark, tmp_path, capsys):
     output = str(tmp_path / "output")
     places = [f"--{name}={tmp_path / name}" for name in ("orders", "assignments", "consumers", "restaurants", "output")]
 
-    cli.main(["study", *places, "--edition=first"], spark)
+    with watching(spark) as work:
+        cli.main(["study", *places, "--edition=first"], spark)
 
+    assert (work.scans_of("output/orders"), work.scans_of("output/facts")) == (1, 4)
+    assert sorted(rows(read_published(spark, output, "order_fields"), "field_name")) == sorted(zip(keys))
+    assert rows(read_published(spark, output, "register_files"), "status") == [("wrong_header",)] * 2
+    assert rows(read_published(spark, output, "amount_bands")) == [(0, "0–99", 3)]
+    assert_rows(read_published(spark, output, "daily_order_value"), [(None, 35.01, 2, 17.505)])
+    assert rows(read_published(spark, output, "district_kpis")) == [(None, 2, 35.01, 17.51)]
     assert "15.01" in capsys.readouterr().out
     assert_rows(
         read_published(spark, output, "headline"),
         [("target", 1, 1, 1, 2, 30.01, 15.01), ("control", 1, 1, 1, 0, 5.0, None), ("idle", 2, 1, 0, 0, None, None)],
     )
     stored = {folder.name for folder in Path(output).iterdir() if folder.is_dir()} - {"assignments"}
-    assert len(stored) == 23 and not any(read_published(spark, output, name).isEmpty() for name in stored)
+    assert len(stored) == 26 and not any(read_published(spark, output, name).isEmpty() for name in stored)
     written = data_files(output)
     cli.main(["study", *places, "--edition=first"], spark)
     assert data_files(output) == written
@@ -111,7 +128,7 @@ def test_a_merge_that_is_stopped_or_repeated_loses_and_doubles_nothing(spark, tm
 
     store, time = OrderStore(spark, str(tmp_path)), "2024-01-05T01:00:00Z"
     received = [order("a", "c", time), order("a", "c", time, 2.0, received=1), order("b", "c", time)]
-    store.create(table(spark, "food_orders", received))
+    store.receive(table(spark, "food_orders", received))
     # Made-up lines; the last two cannot be used.
     unusable = ['{"customer_id": "no id"}', '{"order_id": "cut']
     usable = ['{"order_id": "b", "order_total_amount": 7}', '{"order_id": "b"}', '{"order_id": "new"}', ""]
@@ -147,7 +164,7 @@ def test_corrections_move_orders_and_touch_only_their_days(spark, tmp_path):
     daily.apply(1, first, members)
     before = rows(daily.read())
 
-    with stop_while_writing("changes/batch=2"), pytest.raises(Stopped):
+    with stop_while_writing("daily/changes/batch=2"), pytest.raises(Stopped):
         daily.apply(2, corrections, members)
     assert_rows(daily.read(), before)
     with pytest.raises(ValueError, match="unfinished"):
