@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ablens.jobs.daily_refresh import DailyKpiTable
+from ablens.jobs.delivery_audit import audit_delivery
+from ablens.jobs.field_profile import profile_export
 from ablens.jobs.order_store import OrderStore
 from ablens.jobs.study import StudyInputs, run_study
 from ablens.operators.cohorts import DEFAULT_SEED
@@ -15,6 +17,13 @@ from ablens.queries.tables import Tables
 from ablens.session import build_session
 from ablens.sources import schemas
 
+_EXPORTS = {
+    "orders": "JSON Lines files, plain or gzip",
+    "assignments": "tar.gz archives that each hold a CSV file",
+    "consumers": "CSV files, plain or gzip",
+    "restaurants": "CSV files, plain or gzip",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command and print the first rows of its result."""
@@ -31,6 +40,15 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_study(spark, inputs, args.output, edition=args.edition, seed=args.seed, zone=args.zone)["headline"]
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    files = audit_delivery(spark, **{name: vars(args)[name] for name in _EXPORTS}, folder=args.output)
+    return files.orderBy(files.status == "ok", files.bad_records.desc())
+
+
+def _fields(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return profile_export(spark, args.orders, args.assignments, args.output).orderBy("field_path")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = all_queries()[args.name]
     accepted = inspect.signature(query).parameters
@@ -52,7 +70,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = OrderStore(spark, args.output)
-    store.create(Tables(spark, args.data).read("food_orders"))
+    store.receive(Tables(spark, args.data).read("food_orders"))
     store.merge(args.number, spark.read.schema(schemas.DELIVERED_LINE).parquet(args.delivery))
     return store.read().groupBy("outcome").count()
 
@@ -69,21 +87,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every query and say what it is for")
 
-    def command(name: str, job, description: str, reads_tables: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, job, description: str, exports: Sequence[str] = ()) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=description, description=description)
         options.set_defaults(job=job)
         options.add_argument("--master", help="Spark master, unless spark-submit names one")
         options.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
         options.add_argument("--rows", type=int, default=20, help="how many result rows to print")
-        if reads_tables:
+        for export in exports:
+            options.add_argument(f"--{export}", required=True, help=_EXPORTS[export])
+        if not exports:
             options.add_argument("--data", required=True, help="folder of the Parquet tables")
         return options
 
-    study = command("study", _study, "run the whole study from the raw exports", reads_tables=False)
-    study.add_argument("--orders", required=True, help="JSON Lines files, plain or gzip")
-    study.add_argument("--assignments", required=True, help="tar.gz archives that each hold a CSV file")
-    study.add_argument("--consumers", required=True, help="CSV files, plain or gzip")
-    study.add_argument("--restaurants", required=True, help="CSV files, plain or gzip")
+    audit = command("audit", _audit, "account for every delivered file, worst first", list(_EXPORTS))
+    audit.add_argument("--output", required=True, help="folder for the report")
+
+    fields = command("fields", _fields, "report how often each exported field is missing", ["orders", "assignments"])
+    fields.add_argument("--output", required=True, help="folder for the orders and the reports")
+
+    study = command("study", _study, "run the whole study from the raw exports", list(_EXPORTS))
     study.add_argument("--output", required=True, help="folder for the loaded tables and the reports")
     study.add_argument("--edition", help="name of this run; give it again to resume after a stop")
     study.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the balanced sample")

@@ -29,6 +29,12 @@ def arm_members(assignments: DataFrame) -> DataFrame:
     return assignments.select("customer_id", "arm").where("customer_id IS NOT NULL AND arm IS NOT NULL").distinct()
 
 
+def single_arm_members(members: DataFrame) -> DataFrame:
+    """The members who are in no other arm."""
+    arms = members.groupBy("customer_id").agg(F.min("arm").alias("arm"), F.count("*").alias("arms"))
+    return arms.where("arms = 1").drop("arms")
+
+
 def arm_sizes(assignments: DataFrame) -> DataFrame:
     """``arm, users, smallest_arm_users``: distinct customers per arm, null being an arm of its own.
 

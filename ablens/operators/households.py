@@ -32,6 +32,15 @@ def account_links(consumers: DataFrame, link_keys: Sequence[str] = LINK_KEYS) ->
     return links.select(F.col("customer_id").alias("a"), "b").where("a != b").distinct()
 
 
+def account_groups(consumers: DataFrame, link_keys: Sequence[str] = LINK_KEYS) -> DataFrame:
+    """``customer_id, group_id`` for every registered customer: the least id that chains of shared keys reach."""
+    linked = connected_components(account_links(consumers, link_keys)).withColumnRenamed("node", "customer_id")
+    names = linked.groupBy("component").agg(F.min("customer_id").alias("group_id"))
+    customers = consumers.select("customer_id").dropna().distinct()
+    grouped = customers.join(lookup_join(linked, names, ["component"]), "customer_id", "left")
+    return grouped.select("customer_id", F.coalesce("group_id", "customer_id").alias("group_id"))
+
+
 def linked_accounts(
     consumers: DataFrame,
     members: DataFrame,

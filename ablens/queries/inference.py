@@ -1,11 +1,14 @@
 """Tests and estimates of the coupon's effect."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ablens.inference import bootstrap, diagnostics, lift, monitoring, planning, significance
+from ablens.functions.times import date_literal
+from ablens.inference import bootstrap, diagnostics, interference, lift, monitoring, planning, significance
 from ablens.operators.buyers import user_rollup
 from ablens.operators.registers import with_profile
-from ablens.queries.tables import COUPON, Tables
+from ablens.queries.tables import COUPON, SECOND_COUPON, SECOND_COUPON_END, Tables
+from ablens.sources.order_export import last_delivered
 
 
 def buyer_mean_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +95,17 @@ def experiment_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def coupon_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most that the coupon may cost per buyer before the campaign loses money, by profit margin."""
     return planning.break_even(Tables(spark, data_dir).history(), COUPON)
+
+
+def household_clean_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coupon's effect with and without the linked accounts that span both arms, to see what leakage hides."""
+    tables = Tables(spark, data_dir)
+    return interference.household_clean_lift(tables.orders(), tables.members(), tables.read("consumers"), COUPON)
+
+
+def campaign_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the first coupon's effect lasts into March, and whether a second coupon still works."""
+    tables = Tables(spark, data_dir)
+    orders = last_delivered(tables.read("order_json_lines"))
+    orders = orders.where(F.to_date("ordered_at") <= date_literal(SECOND_COUPON_END))
+    return interference.campaign_carryover(orders, tables.members(), tables.second_members(), SECOND_COUPON)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ablens.jobs import chart_tables, intake
+from ablens.jobs import chart_tables, cleaning, intake, next_campaign, register_history
 from ablens.jobs.daily_refresh import DailyKpiTable
 from ablens.jobs.fact_table import build_fact_table
 from ablens.jobs.order_store import OrderStore
-from ablens.jobs.publication import Publication, side_by_side
-from ablens.operators.cohorts import attach_arm
+from ablens.jobs.publication import Publication
+from ablens.operators.cohorts import active_users, attach_arm
 from ablens.plans.scratch import output_folder
 from ablens.queries.tables import Tables
 from ablens.sources.csv_files import export_csv
@@ -44,6 +44,7 @@ def balanced_order_table(spark: SparkSession, data_dir: str, output: str | None
     keys, details = ["order_id", "customer_id"], ["merchant_id", "ordered_at", "amount", "platform", "district"]
     publication = Publication(spark, output_folder(spark, output, "fact_table"))
     balanced = build_fact_table(tables.orders().select(*keys, *details), tables.assignments(), publication)
+    publication.table("active_users", lambda: active_users(balanced.facts, balanced.sample))
     return balanced.facts.select(*keys, "arm", *details)
 
 
@@ -70,9 +71,8 @@ def upsert_order_delivery(spark: SparkSession, data_dir: str, output: str | None
     """The stored order table after merging in the JSON delivery, with each order's outcome."""
     tables = Tables(spark, data_dir)
     store = OrderStore(spark, output_folder(spark, output, "order_store"))
-    records, delivery = tables.read("food_orders"), tables.read("order_json_lines")
-    side_by_side(spark, {"table": lambda: store.create(records), "delivery": lambda: store.receive(1, delivery)})
-    store.merge(1, delivery)
+    store.receive(tables.read("food_orders"))
+    store.merge(1, tables.read("order_json_lines"))
     return store.read().selectExpr(
         "order_id", "customer_id", "ordered_at", "order_total_amount AS amount", "outcome"
     )
@@ -84,5 +84,25 @@ def refresh_daily_kpis(
     """Daily orders and revenue per arm, built up batch by batch from late and corrected records."""
     tables = Tables(spark, data_dir)
     daily = DailyKpiTable(spark, output_folder(spark, output, "daily_kpis"))
-    daily.backfill(tables.read("food_orders"), tables.members(), batches)
+    daily.catch_up(tables.read("food_orders"), tables.members(), batches)
     return daily.read()
+
+
+def cleaned_coupon_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The orders cleaned of resends, bad values, odd accounts and outliers, with the arms compared at each step."""
+    tables = Tables(spark, data_dir)
+    publication = Publication(spark, output_folder(spark, output, "cleaned_study"))
+    return cleaning.clean_study(tables.read("food_orders"), tables.members(), publication)
+
+
+def next_campaign_assignment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The next experiment's arms, with linked accounts kept together and similar groups paired off."""
+    tables = Tables(spark, data_dir)
+    publication = Publication(spark, output_folder(spark, output, "next_campaign"))
+    return next_campaign.publish_assignment(tables.read("consumers"), tables.read("food_orders"), publication)
+
+
+def consumer_register_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The customer register after merging in the delivered files, with every earlier version of a profile."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "register")
+    return register_history.merge_register(tables.read("consumers"), tables.read("consumer_csv_lines"), folder).history

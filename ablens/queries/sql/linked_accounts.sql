@@ -1,25 +1,6 @@
-WITH RECURSIVE tokens AS (
-    SELECT customer_id, 'phone:' || phone_key AS token FROM consumers WHERE phone_key <> ''
-    UNION
-    SELECT customer_id, 'device:' || device_key FROM consumers WHERE device_key <> ''
-),
-spokes AS (
-    SELECT customer_id AS a, min(customer_id) OVER (PARTITION BY token) AS b FROM tokens
-),
-links AS (
-    SELECT a, b FROM spokes WHERE a <> b UNION SELECT b, a FROM spokes WHERE a <> b
-),
-reached AS (
-    SELECT customer_id, customer_id AS origin FROM consumers WHERE customer_id IS NOT NULL
-    UNION
-    SELECT b, origin FROM reached JOIN links ON a = customer_id WHERE origin < b
-),
-grouped AS (
-    SELECT customer_id, min(origin) AS group_id FROM reached GROUP BY customer_id
-)
 SELECT customer_id, group_id, group_size, group_arms
-FROM grouped JOIN (
+FROM account_groups JOIN (
     SELECT group_id, count(DISTINCT customer_id) AS group_size, count(DISTINCT arm) AS group_arms
-    FROM grouped LEFT JOIN members USING (customer_id)
+    FROM account_groups LEFT JOIN members USING (customer_id)
     GROUP BY group_id
 ) USING (group_id)

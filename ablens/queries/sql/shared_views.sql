@@ -1,5 +1,5 @@
 -- Views that every definition in this folder may use.
-WITH members AS (
+WITH RECURSIVE members AS (
     SELECT DISTINCT customer_id, is_target AS arm
     FROM ab_assignments
     WHERE customer_id IS NOT NULL AND is_target IS NOT NULL
@@ -91,6 +91,25 @@ profiles AS (
     FROM consumers
     GROUP BY customer_id
 ),
+tokens AS (
+    SELECT customer_id, 'phone:' || phone_key AS token FROM consumers WHERE phone_key <> ''
+    UNION
+    SELECT customer_id, 'device:' || device_key FROM consumers WHERE device_key <> ''
+),
+spokes AS (
+    SELECT customer_id AS a, min(customer_id) OVER (PARTITION BY token) AS b FROM tokens
+),
+links AS (
+    SELECT a, b FROM spokes WHERE a <> b UNION SELECT b, a FROM spokes WHERE a <> b
+),
+reached AS (
+    SELECT customer_id, customer_id AS origin FROM consumers WHERE customer_id IS NOT NULL
+    UNION
+    SELECT b, origin FROM reached JOIN links ON a = customer_id WHERE origin < b
+),
+account_groups AS (
+    SELECT customer_id, min(origin) AS group_id FROM reached GROUP BY customer_id
+),
 districts AS (
     SELECT district, count(order_id) AS orders, sum(money)::DOUBLE AS revenue,
            round((sum(money) / nullif(count(order_id), 0))::DECIMAL(28, 9), 2)::DOUBLE AS revenue_per_order

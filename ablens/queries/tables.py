@@ -9,10 +9,13 @@ from ablens.inference.design import Design
 from ablens.operators.buyers import buyer_totals
 from ablens.operators.cohorts import arm_members, attach_arm, listed_arms
 from ablens.operators.orders import standard_orders, without_ids
-from ablens.sources.schemas import TABLES
+from ablens.sources.archives import unpack_csv
+from ablens.sources.schemas import ASSIGNMENT, TABLES
 from ablens.streaming.base import Feed
 
 COUPON = Design(start=date(2024, 1, 1), target="target", control="control")
+SECOND_COUPON = Design(start=date(2024, 3, 1), target="target", control="control")
+SECOND_COUPON_END = date(2024, 3, 31)
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,10 @@ class Tables:
         """The distinct pairs of customer and arm."""
         return arm_members(self.assignments())
 
+    def second_members(self) -> DataFrame:
+        """The members of the second campaign, out of its assignment archives."""
+        return arm_members(listed_arms(unpack_csv(self.read("assignment_archives"), ASSIGNMENT).rows))
+
     def facts(self, zone: str = "UTC") -> DataFrame:
         """The members' orders tagged with the arm, for reports that count orders but do not list them."""
         return attach_arm(without_ids(self.orders(zone)), self.members())

@@ -12,7 +12,7 @@ from ablens.operators.registers import with_account
 from ablens.queries import models
 from ablens.queries.catalog import all_queries, has_sql
 from ablens.queries.tables import COUPON, Tables
-from tests.helpers import assert_rows, frame, rows, select
+from tests.helpers import assert_rows, frame, rows, select, table
 
 
 def log_loss(labels, chances):
@@ -179,6 +179,17 @@ def test_a_planted_responsive_segment_is_found_and_confirmed(spark):
     assert [old.diff, young.diff] == pytest.approx(list(means.target - means.control))
 
 
+def test_a_segment_effect_counts_every_order_and_shows_the_cap(spark):
+    history = spark.range(4000).selectExpr(
+        "string(id) AS customer_id", "IF(id % 2 = 0, 'target', 'control') AS arm", "0 AS prior_orders",
+        "0 AS prior_cents", "IF(id % 400 = 0, 1001, 1) AS orders",
+    )
+    (everyone,) = response.response_segments(history, table(spark, "consumers", []), COUPON, depth=0).collect()
+    heavy = history.where("orders > 1 AND md5('7:' || customer_id) >= '8'").count()
+    assert (everyone.cap, everyone.capped_diff) == (1, 0.0)
+    assert everyone.diff == pytest.approx(1000 * heavy / everyone.n_target) and heavy
+
+
 def test_segment_rules_select_exactly_their_members(spark, data_dirs):
     tables = Tables(spark, data_dirs["sf0.01"])
     members = with_account(tables.history(), tables.read("consumers"), COUPON.start)
@@ -191,5 +202,5 @@ def test_segment_rules_select_exactly_their_members(spark, data_dirs):
 @pytest.mark.parametrize("name", [name for name in all_queries() if not has_sql(name)])
 def test_estimates_and_models_accept_empty_tables(spark, data_dirs, name):
     single_row = dict.fromkeys(["amount_summary", "bootstrap_revenue_lift", "repeat_rate_test"], 1)
-    fixed_rows = {**single_row, "buyer_mean_test": 2, "repeat_odds_model": 3}
+    fixed_rows = {**single_row, "buyer_mean_test": 2, "repeat_odds_model": 3, "campaign_carryover": 6}
     assert len(all_queries()[name](spark, data_dirs["empty"]).collect()) == fixed_rows.get(name, 0)
