@@ -64,7 +64,7 @@ def train_text_model(docs: DataFrame, language_col: str = "lang") -> TextModel:
 
     labelled = docs.select(F.col(language_col).cast("string").alias("language"), F.col("text").cast("string"))
     labelled = labelled.where(F.col("language") != UNDETERMINED)
-    languages = sorted(row.language for row in labelled.select("language").distinct().limit(MAX_LANGUAGES + 1).collect())
+    languages = sorted(row.language for row in labelled.select("language").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{language_col} holds more than {MAX_LANGUAGES} languages")
     counted = labelled.mapInArrow(count_trigrams, "cell long, count long").groupBy("cell").sum("count").toArrow()
@@ -77,7 +77,12 @@ def train_text_model(docs: DataFrame, language_col: str = "lang") -> TextModel:
 
 
 def identify_language(
-    rows: DataFrame, model: TextModel, text: Column, address: Column, declared: Column | None = None, strength: float = 5.0
+    rows: DataFrame,
+    model: TextModel,
+    text: Column,
+    address: Column,
+    declared: Column | None = None,
+    strength: float = 5.0,
 ) -> DataFrame:
     """Add ``language``, its posterior ``confidence``, and the map ``posteriors`` over all languages.
 

@@ -103,8 +103,9 @@ def _is_overfull(ranges: pd.DataFrame, shard_bytes: float, tolerance: float, tas
 def _sampled_splitters(ranged: DataFrame, overfull: pd.DataFrame, seed: int) -> list[Key]:
     """Quantile boundaries inside each overfull range. They fall between groups unless a range is one group."""
     steps = overfull["bytes"] / (overfull["cuts"] * _SAMPLES_PER_CUT)
+    steps = ranged.sparkSession.createDataFrame(pa.table({"range": steps.index, "step": steps}))
     sample = (
-        ranged.join(F.broadcast(ranged.sparkSession.createDataFrame(pa.table({"range": steps.index, "step": steps}))), "range")
+        ranged.join(F.broadcast(steps), "range")
         .where(draw("major", "minor", F.lit(seed)) * F.col("step") < F.col("bytes"))
         .select("range", "major", "minor", F.greatest("bytes", "step").alias("weight"))
         .toArrow()
@@ -133,9 +134,7 @@ def _pack(ranges: pd.DataFrame, shards: int, task_bytes: int) -> pd.DataFrame:
 
 def _range_number(starts: list[Key], major: Column, minor: Column) -> Column:
     """The place of the last of the sorted ``starts`` that is not above a row's key."""
-    if len(starts) <= 1:
-        return F.lit(0)
-    boundaries = _comparable(np.array(starts[1:], dtype=np.int64))
+    boundaries = _comparable(np.array(starts[1:], dtype=np.int64).reshape(-1, 2))
 
     @F.arrow_udf("int")
     def range_number(majors: pa.Array, minors: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ skipped letter lowers a subsequence's weight, so a word with inserted letters st
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -108,8 +109,8 @@ def kernel(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
     row_of[used] = np.arange(len(used))
 
     features, values, bounds = Spellings(words).feature_vectors()
-    pairs = zip(np.split(row_of[features], bounds[1:-1]), np.split(values.astype(np.float32), bounds[1:-1]), strict=True)
-    return np.array([weights @ by_feature[rows] for rows, weights in pairs], dtype=np.float64)
+    rows, values = row_of[features], values.astype(np.float32)
+    return np.array([values[start:end] @ by_feature[rows[start:end]] for start, end in pairwise(bounds)], np.float64)
 
 
 def fit_svm(words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array) -> KernelSvm:

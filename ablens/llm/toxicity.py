@@ -39,6 +39,9 @@ _NOT_LETTERS = NOT_ALPHANUMERIC + b"0123456789"
 _LONGEST_WORD_BYTES = 64
 _SENTENCE_END = r"[.!?]\s+|\n"
 
+# The distinct words, and each text's places among them as flat lists.
+_Readings = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -117,8 +120,8 @@ def fit_sentences(sentences: pa.Array, is_toxic: np.ndarray, landmarks: int = 51
     return model
 
 
-def _readings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """``vocabulary, codes, bounds`` of the words that can be read in each text.
+def _readings(texts: pa.Array) -> _Readings:
+    """The words that can be read in each text.
 
     Besides each run of letters, these are the runs joined up where only punctuation or digits part them
     (``id.i-ot``) or where single letters follow each other (``i d i o t``).
@@ -140,7 +143,7 @@ def _readings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return _cut_long_words(encoded.dictionary, codes, words.bounds + np.searchsorted(first, words.bounds))
 
 
-def _cut_long_words(vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _cut_long_words(vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> _Readings:
     """Replace each unbroken run of letters that is too long for a word by overlapping pieces of it."""
     is_long = pc.binary_length(vocabulary).to_numpy() > _LONGEST_WORD_BYTES
     if not is_long.any():

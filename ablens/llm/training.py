@@ -21,7 +21,8 @@ def labelled_sample(
     """``text, label`` and the ``extra`` columns of at most ``max_docs`` documents and ``max_bytes`` of text.
 
     Texts are whole. The draw depends on ``doc_id`` alone, so a model is the same on every run. A document
-    counts once, as positive if any of its labels is; null ids, texts and labels are passed over.
+    counts once, as positive if any of its labels is. Null ids, texts and labels are passed over, and so is
+    a text that would take over an eighth of the sample.
     """
     drawn = (
         labels.dropna(subset=["doc_id", label_col])
@@ -31,7 +32,8 @@ def labelled_sample(
         .orderBy("draw")
         .limit(max_docs)
     )
-    usable = docs.where(F.octet_length("text") <= max_bytes // 8).select("doc_id", F.struct("text", *extra).alias("row"))
+    row = F.struct("text", *extra).alias("row")
+    usable = docs.where(F.octet_length("text") <= max_bytes // 8).select("doc_id", row)
     chosen = usable.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label").agg(F.max("row").alias("row"))
     sample = settle(chosen.select("draw", "label", "row.*", F.octet_length("row.text").alias("bytes")), "sample")
 
