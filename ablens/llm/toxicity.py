@@ -33,7 +33,11 @@ _COST = 3.0
 _ROUNDS = 4
 _NEW_CLEAN_WORDS = 800
 _MAX_TOXIC_WORDS = 4_000
+
+# A word this suspect marks its sentence in any toxic text. A text's most suspect word does so too, unless it
+# falls below this share of what is usual among toxic texts, which suggests a wrong label.
 _TELLING = 0.7
+_LEAST_SHARE_OF_USUAL = 0.55
 
 _NOT_LETTERS = NOT_ALPHANUMERIC + b"0123456789"
 _LONGEST_WORD_BYTES = 64
@@ -89,7 +93,9 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np
 
     vocabulary, codes, bounds = _readings(sentences)
     suspicion = reduce_lists(np.maximum, _suspicion(vocabulary, codes, bounds[text_bounds], is_toxic)[codes], bounds)
-    bar = np.minimum(reduce_lists(np.maximum, suspicion, text_bounds), _TELLING)
+    highest = reduce_lists(np.maximum, suspicion, text_bounds)
+    usual = np.median(highest[is_toxic]) if is_toxic.any() else 0.0
+    bar = np.clip(highest, _LEAST_SHARE_OF_USUAL * usual, _TELLING)
     is_labelled = ~is_toxic[text_of] | (suspicion >= bar[text_of])
     return sentences.filter(is_labelled), is_toxic[text_of][is_labelled]
 
