@@ -43,7 +43,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Text counts less with each container between it and the scored one, so the tightest fit wins,
 # unless a wider one adds the title or is marked as the article.
-_DECAY, _TITLE_BONUS, _ARTICLE_BONUS = 0.7, 1.5, 2.0
+_DECAY, _TITLE_BONUS, _ARTICLE_BONUS = 0.55, 2.0, 2.0
 
 
 @dataclass(eq=False)
@@ -179,7 +179,7 @@ class Outline:
                 parent.plain_chars += element.plain_chars
                 parent.links += element.links + (element.tag == "a")
                 parent.nearby_chars += element.nearby_chars * (_DECAY if element.step else 1)
-                parent.has_title |= element.has_title
+                parent.has_title |= element.has_title and element.plain_chars > 0
                 parent.has_main |= element.has_main
         for element in self.elements[1:]:
             element.is_hidden = element.is_clutter or element.parent.is_hidden

@@ -26,10 +26,14 @@ SINGLE_PAGES = {
         "Intro text\na\nb\nc\nd\ne\nf\ng\nh",
     ),
     "title beside the body": (
-        "<div class='page has-sidebar'><div class=post><h1>Title</h1><div class=body><p>Some longer words</p></div></div>"
-        "<div class=sidebar><p>Many more words than the article has, but of no use to anyone</p></div></div>",
+        "<div class='page has-sidebar'><div class=post><h1>Title</h1><div class=body><p>Some longer words</p></div>"
+        "</div><div class=sidebar><p>Many more words than the article has, but of no use to anyone</p></div></div>",
         "Title\nSome longer words",
     ),
+    "a linked logo and unnamed surroundings": (
+        "<div><h1><a href=/>Logo</a></h1></div><div><h2>News</h2><p>The longest text here</div><div>Small print</div>",
+        "News\nThe longest text here",
+    ),
     "a form around everything": ("<form><div class=menu>Menu</div><main><p>Text</p></main></form>", "Text"),
     "cut off": ("<article><p>Kept<p>Also <a href='", "Kept\nAlso"),
     "deep and long": ("<div>" * 5_000 + "<p>word</i>" * 20_000, "\n".join(["word"] * 20_000)),
