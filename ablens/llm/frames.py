@@ -16,6 +16,7 @@ BROADCAST_ROWS = "spark.ablens.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_FILE_BYTES = 32 << 20
 
+_LEAST_SPLIT_BYTES = 4 << 20
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -25,6 +26,12 @@ def settle(df: DataFrame, label: str) -> DataFrame:
         return store(df, label)
 
 
+def on_every_core(docs: DataFrame) -> DataFrame:
+    """Deal out documents that are too few to be read by all cores, for a step that costs far more than reading."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores) if estimated_bytes(docs) < cores * _LEAST_SPLIT_BYTES else docs
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a narrow table with few rows per key: broadcast if measured as small, else with hot keys salted."""
     lookup = settle(lookup, "lookup")

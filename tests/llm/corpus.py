@@ -70,6 +70,7 @@ def held_out_f1(found, data_dir, label, rare_label, fold):
     assert sorted(found["doc_id"]) == sorted(doc_id for (doc_id,) in stored(data_dir, "documents", "doc_id"))
     assert list(found["held_out"]) == [zlib.crc32(b"%d" % doc_id) % fold[1] == fold[0] for doc_id in found["doc_id"]]
     assert found["score"].between(0, 1).all() and (found["predicted"] == (found["score"] >= 0.3)).all()
-    unseen = found[found["held_out"]].assign(truth=found["doc_id"].map(dict(stored(data_dir, "labels", "doc_id", label))))
+    labels = dict(stored(data_dir, "labels", "doc_id", label))
+    unseen = found[found["held_out"]].assign(truth=found["doc_id"].map(labels))
     predicted, truth = (unseen.dropna()[name] == rare_label for name in ("predicted", "truth"))
     return 2 * (predicted & truth).sum() / (predicted.sum() + truth.sum())

@@ -9,8 +9,8 @@ from ablens.llm import queries
 from ablens.llm.arrays import bounds_of
 from ablens.llm.jaccard import drop_near_duplicates, similarity_classes
 from ablens.llm.set_trie import OrderedSets, SetTrie
-from tests.helpers import assert_rows, rows
-from tests.llm.corpus import ODD_TEXTS, brute_force_classes, documents, stored, words
+from tests.helpers import assert_matches_sql, assert_rows, rows
+from tests.llm.corpus import ODD_TEXTS, brute_force_classes, documents, words
 
 
 def edited(original, edits, seed):
@@ -34,9 +34,9 @@ def crowded_corpus():
     return list(enumerate(texts, -20))
 
 
-def test_the_query_gives_the_brute_force_result(spark, data_dirs):
-    expected = brute_force_classes(stored(data_dirs["sf0.01"], "documents", "doc_id", "text"))
-    assert_rows(queries.near_duplicate_classes(spark, data_dirs["sf0.01"]), expected)
+def test_the_query_matches_its_definition(spark, data_dirs):
+    query, data_dir = queries.near_duplicate_classes, data_dirs["sf0.01"]
+    assert_matches_sql(query(spark, data_dir), data_dir, queries.sql_definition(query))
 
 
 def test_crowded_cells_are_split_without_losing_or_doubling_a_link(spark, without_broadcasts):

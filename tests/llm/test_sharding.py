@@ -3,7 +3,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from ablens.llm import queries
+from ablens.llm.__main__ import main
 from ablens.llm.sharding import assign_shards, write_shards
 from tests.helpers import assert_rows, final_plan, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
@@ -20,7 +20,8 @@ def assert_balanced_and_gapless(placed, shards):
 
 
 def test_the_query_places_every_document_once(spark, data_dirs, tmp_path):
-    placed = queries.document_shards(spark, data_dirs["sf0.01"], str(tmp_path)).toPandas()
+    main(["document_shards", f"--data={data_dirs['sf0.01']}", f"--output={tmp_path}"], spark)
+    placed = spark.read.parquet(f"{tmp_path}/document_shards").toPandas()
     texts = stored(data_dirs["sf0.01"], "documents", "doc_id", "text")
     expected = [(doc_id, len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in texts]
     assert sorted(zip(placed["doc_id"], placed["size"], placed["text_crc32"], strict=True)) == sorted(expected)
