@@ -4,12 +4,15 @@ Each stage takes the documents that the one before kept and the folder of corpus
 learn from that folder's labelled documents, so they work alike on any subset.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ablens.llm import decontamination, jaccard, language, pieces, toxicity
-from ablens.llm.frames import settle
+from ablens.llm.frames import on_every_core, settle
 from ablens.llm.queries import PIECE_MODEL, THRESHOLD, read_table, tokenizer_file
+from ablens.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,7 +59,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to shared storage and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = on_every_core(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of the corpus tables")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
