@@ -41,6 +41,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _TELLING_ATTRIBUTE = re.compile(r"\s(?:class|id|role|hidden|style|itemprop)\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Text counts less with each container between it and the scored one, so the tightest fit wins,
 # unless a wider one adds the title or is marked as the article.
 _DECAY, _TITLE_BONUS, _ARTICLE_BONUS = 0.55, 2.0, 2.0
@@ -108,7 +111,7 @@ class Outline:
             if not run:
                 blocks.append([])
             elif not element.is_hidden:
-                blocks[-1].append(unescape(run))
+                blocks[-1].append(unescape(_LONG_REFERENCE.sub(r"&#\1", run)))
         return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks if block)))
 
     def _read(self, html: str) -> None:

@@ -13,6 +13,7 @@ SINGLE_PAGES = {
     "nothing": (None, ""),
     "empty": ("", ""),
     "bare text": ("1 < 2 &amp;\n 3 > 2", "1 < 2 & 3 > 2"),
+    "endless references": (f"&#{'0' * 9000}65;&#{'9' * 9000};", "A\ufffd"),
     "only clutter": ("<nav>Home</nav><div class='cookie-notice'>We bake.</div><footer>Bye</footer>", ""),
     "clutter inside the article": (
         "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>One <a href='/a>b'>li</a>nk"
