@@ -161,7 +161,7 @@ def write_token_store(
         "end_id": end_id,
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
         "tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(),
-        "part_bounds": bounds_of([totals.get(part, 0) for part in range(parts)]).tolist(),
+        "part_bounds": bounds_of([totals.get(part, 0) for part in range(max(totals, default=0) + 1)]).tolist(),
     }
     _write_file(f"{path}/manifest.json", json.dumps(manifest).encode())
 
