@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ablens.llm.arrays import bounds_of, chunk_slices, flat_lists, list_array, text_chunks
+from ablens.llm.arrays import binary_array, bounds_of, chunk_slices, flat_bytes, flat_lists, list_array, text_chunks
 from ablens.llm.frames import draw
 from ablens.llm.words import split_words, spread_to_texts
 from ablens.sources import folders
@@ -51,12 +51,15 @@ _CHUNK_BYTES = 3 << 20
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 48
 
+# In UTF-8, combining accents start with this byte or a higher one. Some compose with a small letter only.
+_FIRST_BYTE_OF_ACCENTS = 0xCC
+
 
 class Encoder:
     """Texts to token ids, by a tokenizer of the ``tokenizers`` library and without special tokens.
 
-    With ``by_word``, each distinct run between ASCII white space is encoded once and remembered. That is
-    many times faster, and gives the same ids for tokenizers that split at white space and drop it.
+    With ``by_word``, each distinct word is encoded once and remembered. That is many times faster, and gives
+    the same ids for tokenizers that lower-case, drop white space and part letters from punctuation.
     """
 
     def __init__(self, definition: str, by_word: bool):
@@ -65,15 +68,16 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-        whole, first, second = self._encode_each(pa.array(["one \n two", "one", "two"])).to_pylist()
-        if by_word and whole != first + second:
-            raise ValueError("This tokenizer encodes white space, so it cannot work word by word")
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array(["One, \n two. Three", *added])
+        if not np.array_equal(self.encode(probe)[0], self._encode_each(probe).values):
+            raise ValueError("This tokenizer encodes white space or case, so it cannot work word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, as flat lists. Null is the empty text."""
         if not self.by_word:
             return flat_lists(self._encode_each(texts.fill_null("")))
-        words = split_words(texts, lower=False)
+        words = split_words(_in_plain_words(texts), lower=False)
         vocabulary, codes = words.distinct()
         places = pc.index_in(self.known_words, value_set=vocabulary).fill_null(-1).to_numpy()
         rows = np.full(len(vocabulary), -1, dtype=np.int32)
@@ -196,6 +200,19 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: DataFrame | None =
     return by_file.mapInArrow(read_frames, "doc_id long, start long, token_ids array<int>")
 
 
+def _in_plain_words(texts: pa.Array) -> pa.Array:
+    """The texts without first capitals, and with full stops and commas set apart, so that fewer words differ."""
+    data, bounds = flat_bytes(texts)
+    padded = np.pad(data, 1, constant_values=ord(" "))
+    before, data, after = padded[:-2], padded[1:-1], padded[2:]
+
+    capitals = np.flatnonzero(data - ord("A") < 26)
+    data[capitals[(before[capitals] <= ord(" ")) & (after[capitals] < _FIRST_BYTE_OF_ACCENTS)]] += ord("a") - ord("A")
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[before[marks] - ord("a") < 26]
+    return binary_array(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
+
+
 def _serialize(encoder: Encoder, texts: pa.Array, end_id: int, id_type: str) -> list[bytes]:
     ids, bounds = encoder.encode(texts)
     ids, end = ids.astype(id_type), np.array(end_id, id_type).tobytes()

@@ -31,7 +31,7 @@ def test_the_query_reads_back_what_the_tokenizer_gives(spark, data_dirs):
 
 @pytest.mark.parametrize("tokenizer, by_word, end_id", [(WORD_TOKENIZER, True, 1), (BYTE_TOKENIZER, False, 70_000)])
 def test_odd_rows_make_the_round_trip(spark, tmp_path, tokenizer, by_word, end_id):
-    texts = [*ODD_TEXTS, "It 's e \u0301 ΟΔΟΣ\u2003İ's 12", prose(30_000, 0)]
+    texts = [*ODD_TEXTS, "It 's e \u0301 ΟΔΟΣ\u2003İ's 12", "J\u030c a.'s b,. <|Endoftext|>", ",x", prose(30_000, 0)]
     records = [(None, "no id"), *enumerate(texts), *[(99, "again")] * 4]
     path = str(tmp_path / "a store")
     write_token_store(documents(spark, records[::-1]), path, tokenizer, end_id, by_word=by_word)
