@@ -5,12 +5,9 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 """
 
 import os
-import zlib
 from collections.abc import Callable
 from importlib import resources
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +23,6 @@ from ablens.llm import (
     token_store,
     toxicity,
 )
-from ablens.llm.arrays import flat_lists
 from ablens.llm.frames import settle
 from ablens.llm.training import in_fold
 from ablens.plans.scratch import output_folder
@@ -116,8 +112,8 @@ def stored_token_ids(
     """Write every document's token ids to a compressed store, and report each as read back from it."""
     path, tokenizer = output_folder(spark, output, "token-store"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     token_store.write_token_store(read_table(spark, data_dir, "documents"), path, tokenizer, end_id=1, by_word=True)
-    return token_store.read_token_store(spark, path).select(
-        "doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), _ids_crc32("token_ids").alias("ids_crc32")
+    return token_store.read_token_store(spark, path, packed=True).selectExpr(
+        "doc_id", "start", "octet_length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 
@@ -162,14 +158,3 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
-
-
-def _ids_crc32(column: str) -> Column:
-    """The CRC-32 of an id array as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def ids_crc32(lists: pa.Array) -> pa.Array:
-        ids, bounds = flat_lists(lists)
-        return pa.array([zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(bounds)], pa.int64())
-
-    return ids_crc32(column)

@@ -22,7 +22,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -136,15 +136,13 @@ def write_token_store(
     _write_file(f"{path}/dictionary.zdict", dictionary)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
         part, own_encoder = TaskContext.get().partitionId(), Encoder(definition, by_word)
         name, start = f"part-{part:06d}-{uuid.uuid4().hex}.zst", 0
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
         with _create(f"{path}/tokens/{name}") as file:
             offset = file.write(_header(dictionary))
-            for chunk in text_chunks(chain([first], batches), _CHUNK_BYTES):
+            for chunk in text_chunks(batches, _CHUNK_BYTES):
                 arrays = _serialize(own_encoder, chunk["text"], end_id, id_type)
                 frames = [compressor.compress(array) for array in arrays]
                 file.write(b"".join(frames))
@@ -170,11 +168,14 @@ def write_token_store(
     _write_file(f"{path}/manifest.json", json.dumps(manifest).encode())
 
 
-def read_token_store(spark: SparkSession, path: str, doc_ids: DataFrame | None = None) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, path: str, doc_ids: DataFrame | None = None, *, packed: bool = False
+) -> DataFrame:
     """``doc_id, start, token_ids`` of every stored document, or of those listed in ``doc_ids``.
 
-    ``start`` counts the ids of all documents before it. Only the frames asked for are read. A dictionary
-    that does not match the manifest or a file, or a damaged frame, is an error.
+    ``start`` counts the ids of all documents before it. The ids are an array, or if ``packed`` the bytes of
+    little-endian unsigned 32-bit integers. Only the frames asked for are read. A dictionary that does not
+    match the manifest or a file, or a damaged frame, is an error.
     """
     path = folders.qualified(spark, path)
     manifest, dictionary = json.loads(_read_file(f"{path}/manifest.json")), _read_file(f"{path}/dictionary.zdict")
@@ -189,7 +190,8 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: DataFrame | None =
                 entries = batch[rows]
                 frames = _read_frames(f"{path}/tokens/{entries['file'][0].as_py()}", entries, _header(dictionary))
                 arrays = [np.frombuffer(decompressor.decompress(frame), id_type) for frame in frames]
-                token_ids = list_array(np.concatenate(arrays).astype(np.int32), bounds_of(list(map(len, arrays))))
+                ids, bounds = np.concatenate(arrays).astype("<i4"), bounds_of(list(map(len, arrays)))
+                token_ids = binary_array(ids, 4 * bounds).cast(pa.binary()) if packed else list_array(ids, bounds)
                 start = part_bounds[entries["part"].to_numpy()] + entries["start_in_part"].to_numpy()
                 yield pa.record_batch({"doc_id": entries["doc_id"], "start": start, "token_ids": token_ids})
 
@@ -197,7 +199,7 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: DataFrame | None =
     if doc_ids is not None:
         index = index.join(doc_ids.select("doc_id"), "doc_id", "left_semi")
     by_file = index.repartitionById(len(part_bounds) - 1, "part").sortWithinPartitions("offset")
-    return by_file.mapInArrow(read_frames, "doc_id long, start long, token_ids array<int>")
+    return by_file.mapInArrow(read_frames, f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}")
 
 
 def _in_plain_words(texts: pa.Array) -> pa.Array:
