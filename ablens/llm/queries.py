@@ -23,7 +23,7 @@ from ablens.llm import (
     token_store,
     toxicity,
 )
-from ablens.llm.frames import settle
+from ablens.llm.frames import on_every_core, settle
 from ablens.llm.training import in_fold
 from ablens.plans.scratch import output_folder
 
@@ -56,13 +56,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the documents as 40 shards of near-equal bytes, and list where each one went."""
+    """Write the documents as 40 shards of near-equal bytes, and list where each went. Null has no bytes."""
     size = F.zeroifnull(F.octet_length("text")).cast("long") + RECORD_OVERHEAD_BYTES
     assigned = sharding.assign_shards(read_table(spark, data_dir, "documents"), 40, size, group=F.col("text"))
     return sharding.write_shards(assigned, output_folder(spark, output, "shards")).select(
         "doc_id",
         size.alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -90,7 +90,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives the text back."""
     coded = pieces.encode_and_decode(F.col("text"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    docs = read_table(spark, data_dir, "documents").withColumn("coded", coded)
+    docs = on_every_core(read_table(spark, data_dir, "documents")).withColumn("coded", coded)
     return docs.select(
         "doc_id",
         "coded.token_ids",
@@ -103,7 +103,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, by a model that never saw the labels of a held-out quarter."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
     model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return _predictions(toxicity.score_toxicity(docs, model, "score"), held_out)
+    return _predictions(toxicity.score_toxicity(on_every_core(docs), model, "score"), held_out)
 
 
 def stored_token_ids(
@@ -131,7 +131,8 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.unionByName(settle(pages, "page-texts"), allowMissingColumns=True)
     model = language.train_text_model(docs.where(~held_out))
     found = language.identify_language(rows, model, F.col("text"), F.col("address"), F.col("declared"))
-    return found.select("doc_id", "page_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "language", "confidence")
+    is_unseen = F.coalesce(held_out, F.lit(True))
+    return found.select("doc_id", "page_id", is_unseen.alias("held_out"), "language", "confidence")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
