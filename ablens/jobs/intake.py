@@ -52,8 +52,8 @@ def validate_orders(records: DataFrame, members: DataFrame, restaurants: DataFra
     screening = F.when(checks.is_suspect(), "suspect").otherwise("passed")
     screened = output.table("screened", lambda: records.withColumn("status", screening), partition_by="status")
     examined = checks.with_reasons(screened.where("status = 'suspect'").drop("status"))
-    verdict = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
-    output.table("examined", lambda: examined.withColumn("status", verdict), partition_by="status")
+    outcome = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
+    output.table("examined", lambda: examined.withColumn("status", outcome), partition_by="status")
     return read_validated(records.sparkSession, folder)
 
 
