@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ablens.llm.arrays import bounds_of, chunk_slices, flat_bytes, flat_lists, list_array, text_chunks
-from ablens.llm.words import Words, spread_to_texts
+from ablens.llm.words import WordMemory, Words
 
 # SentencePiece's mark for a space, its text for an unknown piece, and how far that scores below the rarest piece.
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 4 << 20
 _REMEMBERED_STEPS = 200_000
 
 
@@ -96,17 +96,18 @@ class PieceEncoder:
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
         self.byte_ids = processor.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
         self.is_bpe = not _offers_n_best(processor)
-        self.steps, self.neighbours = {}, {}
+        self.memory, self.steps, self.neighbours = WordMemory(), {}, {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         marked = (self.processor.normalize(text) if text else b"" for text in texts.cast(pa.large_binary()).tolist())
         words = _marked_words(pa.array(marked, pa.large_binary()))
-        vocabulary, codes = words.distinct()
-        order = pc.sort_indices(vocabulary).to_numpy()
-        encoded = [self._encode_sorted(part.tolist()) for part in text_chunks([vocabulary.take(order)], 1 << 18)]
-        by_word = pa.concat_arrays(encoded or [self._encode_sorted([])]).take(np.argsort(order))
-        return list_array(*spread_to_texts(by_word, codes, words.bounds), nulls=texts.is_null())
+        return list_array(*self.memory.encode(words, self._encode_distinct), nulls=texts.is_null())
+
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        order = pc.sort_indices(words).to_numpy()
+        encoded = [self._encode_sorted(part.tolist()) for part in text_chunks([words.take(order)], 1 << 18)]
+        return pa.concat_arrays(encoded or [self._encode_sorted([])]).take(np.argsort(order))
 
     def _encode_sorted(self, words: list[str]) -> pa.ListArray:
         """The ids of sorted words. ``trail[n]`` is the trie node after n characters of the current word.

@@ -27,7 +27,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -37,7 +36,7 @@ from tokenizers import Tokenizer
 
 from ablens.llm.arrays import binary_array, bounds_of, chunk_slices, flat_bytes, flat_lists, list_array, text_chunks
 from ablens.llm.frames import draw
-from ablens.llm.words import split_words, spread_to_texts
+from ablens.llm.words import WordMemory, split_words
 from ablens.sources import folders
 
 _INDEX = "doc_id long, part int, file string, offset long, length long, start_in_part long, n_tokens long"
@@ -48,8 +47,6 @@ _SKIPPABLE_FRAME = struct.pack("<II", 0x184D2A50, 32)
 _DICTIONARY_BYTES = 64 << 10
 _SHORT_TEXT_BYTES = 8 << 10
 _CHUNK_BYTES = 3 << 20
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 48
 
 # In UTF-8, combining accents start with this byte or a higher one. Some compose with a small letter only.
 _FIRST_BYTE_OF_ACCENTS = 0xCC
@@ -67,7 +64,7 @@ class Encoder:
         self.tokenizer, self.by_word = Tokenizer.from_str(definition), by_word
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self.memory = WordMemory()
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array(["One, \n two. Three", *added])
         if not np.array_equal(self.encode(probe)[0], self._encode_each(probe).values):
@@ -77,28 +74,13 @@ class Encoder:
         """The ids of each text, as flat lists. Null is the empty text."""
         if not self.by_word:
             return flat_lists(self._encode_each(texts.fill_null("")))
-        words = split_words(_in_plain_words(texts), lower=False)
-        vocabulary, codes = words.distinct()
-        places = pc.index_in(self.known_words, value_set=vocabulary).fill_null(-1).to_numpy()
-        rows = np.full(len(vocabulary), -1, dtype=np.int32)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-
-        new_words = vocabulary.filter(rows < 0)
-        new_ids = self._encode_each(new_words)
-        rows[rows < 0] = len(self.known_words) + np.arange(len(new_words))
-        encoded = spread_to_texts(pa.concat_arrays([self.known_ids, new_ids]), rows[codes], words.bounds)
-
-        room = _REMEMBERED_WORDS - len(self.known_words)
-        kept = np.flatnonzero(pc.binary_length(new_words).to_numpy() <= _LONGEST_REMEMBERED_WORD)[:room]
-        self.known_words = pa.concat_arrays([self.known_words, new_words.take(kept)])
-        self.known_ids = pa.concat_arrays([self.known_ids, new_ids.take(kept)])
-        return encoded
+        return self.memory.encode(split_words(_in_plain_words(texts), lower=False), self._encode_each)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self.known_ids[:0]]
+        parts = [self.memory.ids[:0]]
         for chunk in text_chunks([texts], 8 << 10):
             encodings = self.tokenizer.encode_batch_fast(chunk.tolist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self.known_ids.type))
+            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
         return pa.concat_arrays(parts)
 
 

@@ -1,9 +1,11 @@
 """The words and word shingles of a chunk of texts, found without a Python step per word."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from ablens.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, scramble
@@ -12,6 +14,9 @@ from ablens.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, scram
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+_REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED_BYTES = 48
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
@@ -89,7 +94,26 @@ def shingle_hashes(word_hashes: np.ndarray, starts: np.ndarray, size: int) -> np
     return scramble(combined[starts]).view(np.int64)
 
 
-def spread_to_texts(ids_by_word: pa.ListArray, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's token ids as flat lists, given the ids of each distinct word."""
-    in_order = ids_by_word.take(codes)
-    return in_order.values.to_numpy(), in_order.offsets.to_numpy()[bounds].astype(np.int64)
+class WordMemory:
+    """The token ids of the words that a task has met, as far as there is room."""
+
+    def __init__(self):
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, words: Words, encode_new: Callable[[pa.Array], pa.ListArray]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each text, as flat lists. ``encode_new`` gets the distinct words that are not remembered."""
+        vocabulary, codes = words.distinct()
+        places = pc.index_in(self.words, value_set=vocabulary).fill_null(-1).to_numpy()
+        rows = np.full(len(vocabulary), -1, dtype=np.int32)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        new_words = vocabulary.filter(rows < 0)
+        new_ids = encode_new(new_words)
+        rows[rows < 0] = len(self.words) + np.arange(len(new_words))
+        in_order = pa.concat_arrays([self.ids, new_ids]).take(rows[codes])
+
+        is_short = pc.binary_length(new_words).to_numpy() <= _LONGEST_REMEMBERED_BYTES
+        kept = np.flatnonzero(is_short)[: _REMEMBERED_WORDS - len(self.words)]
+        self.words = pa.concat_arrays([self.words, new_words.take(kept)])
+        self.ids = pa.concat_arrays([self.ids, new_ids.take(kept)])
+        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.bounds].astype(np.int64)
