@@ -1,12 +1,17 @@
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ablens.llm import queries
-from ablens.llm.token_store import read_token_store, write_token_store
+from ablens.llm.arrays import list_array
+from ablens.llm.token_store import Encoder, read_token_store, write_token_store
 from tests.helpers import frame, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
@@ -23,6 +28,18 @@ def encoded(records, tokenizer_file, end_id):
     return expected
 
 
+@pytest.fixture(scope="module")
+def word_encoder():
+    return Encoder(Path(WORD_TOKENIZER).read_text(encoding="utf-8"), by_word=True)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text("aJIsST'., \n\x1c\x85<|1Σ\u0301\u0307\u030c\u0338") | st.text(), max_size=6))
+def test_encoding_word_by_word_changes_no_id(word_encoder, texts):
+    expected = [each.ids for each in word_encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert list_array(*word_encoder.encode(pa.array(texts, pa.string()))).tolist() == expected
+
+
 def test_the_query_reads_back_what_the_tokenizer_gives(spark, data_dirs):
     expected = encoded(sorted(stored(data_dirs["sf0.001"], "documents", "doc_id", "text")), WORD_TOKENIZER, 1)
     digests = [(doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for doc_id, start, ids in expected]
