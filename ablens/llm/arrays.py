@@ -3,6 +3,8 @@
 A batch of lists is held flat, as ``values`` and ``bounds``: list i is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is worked on in chunks of this size, which bounds a task's memory whatever Spark's batch size is.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -81,6 +83,20 @@ def text_chunks(batches: Iterable, limit: int = CHUNK_BYTES) -> Iterator:
             yield batch[rows]
 
 
+def task_chunks(batches: Iterable, limit: int = CHUNK_BYTES) -> Iterator:
+    """``text_chunks`` of a task's whole input, with ``release_memory`` before and after."""
+    release_memory()
+    yield from text_chunks(batches, limit)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values (the SplitMix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

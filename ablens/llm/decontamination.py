@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ablens.llm.arrays import bounds_of, list_array, ranges, text_chunks
+from ablens.llm.arrays import bounds_of, list_array, ranges, task_chunks
 from ablens.llm.bloom import BloomFilter, build_bloom_filter
 from ablens.llm.frames import attach, settle, without
 from ablens.llm.words import NOT_ALPHANUMERIC, Words, shingle_hashes, shingle_starts, split_words
@@ -74,7 +74,7 @@ def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``words, item_ids, shingle_words, offset, shingle`` for each shingle of each distinct window."""
 
     def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, (4 << 20) // window_words):
+        for chunk in task_chunks(batches, (4 << 20) // window_words):
             words = split_words(chunk["text"], NOT_ALPHANUMERIC)
             hashes, lengths = words.hashes(), np.minimum(words.counts, window_words)
             for length in np.unique(lengths[lengths > 0]).tolist():
@@ -105,7 +105,7 @@ def _corpus_frequencies(texts: DataFrame, wanted: BloomFilter, sizes: list[int])
     """``shingle, frequency`` over all texts, for the wanted shingles that occur."""
 
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in task_chunks(batches):
             _, shingles = _find_shingles(split_words(chunk["text"], NOT_ALPHANUMERIC), wanted, sizes)
             yield pa.record_batch(list(np.unique(shingles, return_counts=True)), names=["shingle", "frequency"])
 
@@ -129,7 +129,7 @@ def _sightings(texts: DataFrame, wanted: BloomFilter, sizes: list[int], window_w
     """A row for each occurrence of a wanted shingle, with the words around it, and a bare one per document."""
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in task_chunks(batches):
             words = split_words(chunk["text"], NOT_ALPHANUMERIC)
             places, shingles = _find_shingles(words, wanted, sizes)
             for part in np.array_split(np.arange(len(places)), len(places) * window_words // (1 << 19) + 1):

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ablens.llm.arrays import text_chunks
+from ablens.llm.arrays import task_chunks
 from ablens.llm.frames import attach, host_of, settle, unused_name
 from ablens.llm.html_outline import Outline
 
@@ -28,7 +28,7 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.02)
     """
 
     def ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in task_chunks(batches):
             nominations, votes = Counter(), Counter()
             for host, html in zip(chunk["host"].tolist(), chunk["text"].tolist(), strict=True):
                 ranked = [(host, each.path()) for each in Outline(html or "").ranked()[:_NOMINATIONS_PER_PAGE]]
@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     @F.arrow_udf("text string, content_path string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in text_chunks(map(pa.RecordBatch.from_struct_array, batches)):
+        for chunk in task_chunks(map(pa.RecordBatch.from_struct_array, batches)):
             found = list(map(_extract_page, chunk["text"].tolist(), chunk["paths"].tolist()))
             yield pa.array(found, pa.struct({"text": pa.string(), "content_path": pa.string()}))
 

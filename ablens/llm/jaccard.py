@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ablens.llm.arrays import bounds_of, list_array, ranges, text_chunks
+from ablens.llm.arrays import bounds_of, list_array, ranges, task_chunks
 from ablens.llm.frames import attach, draw, per_tile, settle, unused_name, without
 from ablens.llm.set_trie import OrderedSets, SetTrie
 from ablens.llm.words import shingle_hashes, shingle_starts, split_words
@@ -121,7 +121,7 @@ def _profiles(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFra
     slice_end = min(int(2**64 * 1.5 * (101 - min_percent) / 100), 2**64 - 1) - 2**63
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in task_chunks(batches):
             shingles, bounds = shingle_sets(chunk["text"], shingle_words)
             in_slice = shingles <= slice_end
             yield pa.record_batch(
@@ -160,7 +160,7 @@ def _weighted_tokens(texts: DataFrame, shingle_words: int) -> DataFrame:
     """``node, frequency, cell, holders, weight``: how many shingles a node shares with one set of holders."""
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in task_chunks(batches):
             shingles = list_array(*shingle_sets(chunk["text"], shingle_words))
             yield pa.record_batch({"node": chunk["doc_id"], "shingles": shingles})
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ablens.llm.arrays import flat_bytes, flat_lists, list_array, reduce_lists, text_chunks
+from ablens.llm.arrays import flat_bytes, flat_lists, list_array, reduce_lists, task_chunks
 from ablens.llm.frames import attach, host_of, settle, unused_name
 
 # The ISO 639 code for a text in none of the known languages.
@@ -54,7 +54,7 @@ def train_text_model(docs: DataFrame, language_col: str = "lang") -> TextModel:
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
-        for chunk in text_chunks(batches):
+        for chunk in task_chunks(batches):
             for language in chunk["language"].unique().tolist():
                 trigrams, _ = _trigrams(chunk["text"].filter(pc.equal(chunk["language"], language)))
                 totals[language] = totals.get(language, 0) + np.bincount(trigrams, minlength=_BUCKETS)
@@ -102,7 +102,7 @@ def identify_language(
 
     @F.arrow_udf("language string, confidence double, posteriors array<double>")
     def fuse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in text_chunks(map(pa.RecordBatch.from_struct_array, batches)):
+        for chunk in task_chunks(map(pa.RecordBatch.from_struct_array, batches)):
             posteriors = _posteriors(chunk, model, corpus_votes, trust, strength)
             best = pa.array(model.languages).take(posteriors.argmax(axis=1))
             fields = [best, posteriors.max(axis=1), _rows_as_lists(posteriors)]
@@ -151,7 +151,7 @@ def _host_totals(rows: DataFrame, model: TextModel) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_chunks(batches):
+        for texts in task_chunks(batches):
             yield _rows_as_lists(model.likelihoods(texts))
 
     voted = rows.toDF("host", "text", "declared").withColumn("votes", likelihoods("text"))

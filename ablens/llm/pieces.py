@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ablens.llm.arrays import bounds_of, chunk_slices, flat_bytes, flat_lists, list_array, text_chunks
+from ablens.llm.arrays import bounds_of, chunk_slices, flat_bytes, flat_lists, list_array, task_chunks, text_chunks
 from ablens.llm.words import WordMemory, Words
 
 # SentencePiece's mark for a space, its text for an unknown piece, and how far that scores below the rarest piece.
@@ -30,7 +30,7 @@ SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _REMEMBERED_STEPS = 200_000
 
 
@@ -45,7 +45,7 @@ def encode_pieces(text: Column, model_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(model)
-        for texts in text_chunks(batches, _CHUNK_BYTES):
+        for texts in task_chunks(batches, _CHUNK_BYTES):
             yield encoder.encode(texts)
 
     return encode(text.cast("string"))
@@ -73,7 +73,7 @@ def encode_and_decode(text: Column, model_file: str) -> Column:
     @F.arrow_udf("token_ids array<int>, decoded string")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = PieceEncoder(model), PieceDecoder(model)
-        for ids in map(encoder.encode, text_chunks(batches, _CHUNK_BYTES)):
+        for ids in map(encoder.encode, task_chunks(batches, _CHUNK_BYTES)):
             yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["token_ids", "decoded"])
 
     return there_and_back(text.cast("string"))

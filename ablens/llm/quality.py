@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ablens.llm.arrays import bounds_of, flat_bytes, flat_lists, owners, reduce_lists, sigmoid, text_chunks
+from ablens.llm.arrays import bounds_of, flat_bytes, flat_lists, owners, reduce_lists, sigmoid, task_chunks, text_chunks
 from ablens.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from ablens.llm.training import labelled_sample
 from ablens.llm.words import split_words
@@ -85,7 +85,7 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "quality") -
 
     @F.arrow_udf("double")
     def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in text_chunks(map(pa.RecordBatch.from_struct_array, batches)):
+        for chunk in task_chunks(map(pa.RecordBatch.from_struct_array, batches)):
             yield pa.array(model.scores(chunk))
 
     return docs.withColumn(name, quality(F.struct(F.col("text").cast("string").alias("text"), _hashed(model.metadata))))

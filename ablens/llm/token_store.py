@@ -34,7 +34,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ablens.llm.arrays import binary_array, bounds_of, chunk_slices, flat_bytes, flat_lists, list_array, text_chunks
+from ablens.llm.arrays import (
+    binary_array,
+    bounds_of,
+    chunk_slices,
+    flat_bytes,
+    flat_lists,
+    list_array,
+    task_chunks,
+    text_chunks,
+)
 from ablens.llm.frames import draw
 from ablens.llm.words import WordMemory, split_words
 from ablens.sources import folders
@@ -124,7 +133,7 @@ def write_token_store(
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
         with _create(f"{path}/tokens/{name}") as file:
             offset = file.write(_header(dictionary))
-            for chunk in text_chunks(batches, _CHUNK_BYTES):
+            for chunk in task_chunks(batches, _CHUNK_BYTES):
                 arrays = _serialize(own_encoder, chunk["text"], end_id, id_type)
                 frames = [compressor.compress(array) for array in arrays]
                 file.write(b"".join(frames))

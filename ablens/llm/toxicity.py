@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from ablens.llm.arrays import (
     binary_array,
     bounds_of,
+    chunk_slices,
     flat_bytes,
     owners,
     ranges,
     reduce_lists,
+    release_memory,
     sigmoid,
+    task_chunks,
     text_chunks,
 )
 from ablens.llm.string_kernel import FEATURE_BITS, KernelSvm, Spellings, fit_svm
@@ -58,7 +61,12 @@ def train_toxicity_model(
 ) -> KernelSvm:
     """Fit on a ``labelled_sample`` of sentences or whole documents. Without both labels, nothing is toxic."""
     sample = labelled_sample(docs, labels, label_col, max_docs, max_bytes)
-    return fit_sentences(*label_sentences(sample["text"].combine_chunks(), sample["label"].to_numpy()), landmarks)
+    sentences, is_toxic = label_sentences(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    del sample
+    release_memory()
+    model = fit_sentences(sentences, is_toxic, landmarks)
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: KernelSvm, name: str = "toxicity") -> DataFrame:
@@ -66,7 +74,7 @@ def score_toxicity(docs: DataFrame, model: KernelSvm, name: str = "toxicity") ->
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_chunks(batches, 4 << 20):
+        for texts in task_chunks(batches, 4 << 20):
             yield pa.array(toxicity_scores(texts, model))
 
     return docs.withColumn(name, toxicity(F.col("text").cast("string")))
@@ -132,6 +140,14 @@ def _readings(texts: pa.Array) -> _Readings:
     Besides each run of letters, these are the runs joined up where only punctuation or digits part them
     (``id.i-ot``) or where single letters follow each other (``i d i o t``).
     """
+    vocabularies, codes, bounds = zip(*map(_read_chunk, [texts[:0], *text_chunks([texts])]), strict=True)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    places = np.split(merged.indices.to_numpy(), bounds_of(list(map(len, vocabularies)))[1:-1])
+    merged_codes = np.concatenate(list(map(np.take, places, codes)))
+    return merged.dictionary, merged_codes, bounds_of(np.concatenate(list(map(np.diff, bounds))))
+
+
+def _read_chunk(texts: pa.Array) -> _Readings:
     words = split_words(texts, _NOT_LETTERS)
     starts, lengths = words.word_bounds[:-1], np.diff(words.word_bounds)
     spaces_before = np.cumsum(flat_bytes(texts)[0] <= ord(" "), dtype=np.int32)[words.positions]
@@ -168,16 +184,27 @@ def _suspicion(vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray, is_t
 
     Shares are shrunk towards 0, so that rare words do not stand out by chance.
     """
-    size = max(len(vocabulary), 1)
-    pairs = np.sort(owners(bounds) * size + codes)
-    texts, words = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
-    in_toxic, in_any = np.bincount(words, is_toxic[texts]), np.bincount(words)
+    size = len(vocabulary)
+    in_toxic, in_any = np.zeros((2, size))
+    for rows in chunk_slices(np.diff(bounds), 1 << 18):
+        own_bounds = bounds[rows.start : rows.stop + 1]
+        pairs = np.sort(owners(own_bounds) * size + codes[own_bounds[0] : own_bounds[-1]])
+        texts, words = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
+        in_toxic += np.bincount(words, is_toxic[rows][texts], size)
+        in_any += np.bincount(words, minlength=size)
+
+    parts = map(_letter_runs, [vocabulary[:0], *text_chunks([vocabulary], 1 << 16)])
+    runs, counts = map(np.concatenate, zip(*parts, strict=True))
+    toxic, total = (np.bincount(runs, np.repeat(texts, counts)) for texts in (in_toxic, in_any))
+    by_letters = reduce_lists(np.maximum, (toxic / (total + 3))[runs], bounds_of(counts))
+    return np.maximum(by_letters, in_toxic / (in_any + 3)) * in_toxic / np.maximum(in_any, 1)
+
 
-    spellings = Spellings(vocabulary)
+def _letter_runs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all runs of five letters or marks, and how many each word has."""
+    spellings = Spellings(words)
     ((features, fits, _),) = spellings.subsequences(lengths=(5,), max_skipped=0)
-    toxic, total = (np.bincount(features, counts[spellings.owners] * fits) for counts in (in_toxic, in_any))
-    by_letters = reduce_lists(np.maximum, (toxic / (total + 3))[features] * fits, spellings.bounds)
-    return np.maximum(by_letters, in_toxic / (in_any + 3)) * in_toxic / np.maximum(in_any, 1)
+    return features[fits], np.bincount(spellings.owners[fits], minlength=len(words))
 
 
 def _is_original(texts: pa.Array) -> np.ndarray:
