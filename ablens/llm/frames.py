@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ablens.plans.joins import lookup_join
@@ -16,6 +16,7 @@ BROADCAST_ROWS = "spark.ablens.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_FILE_BYTES = 32 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LEAST_SPLIT_BYTES = 4 << 20
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -26,6 +27,15 @@ def settle(df: DataFrame, label: str) -> DataFrame:
         return store(df, label)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand text to Python a few megabytes at a time, unless the session names a size of its own.
+
+    A batch is held several times over outside the heap, which at Spark's default costs a task over 100 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "6000000")
+
+
 def on_every_core(docs: DataFrame) -> DataFrame:
     """Deal out documents that are too few to be read by all cores, for a step that costs far more than reading."""
     cores = docs.sparkSession.sparkContext.defaultParallelism

@@ -23,7 +23,7 @@ from ablens.llm import (
     token_store,
     toxicity,
 )
-from ablens.llm.frames import on_every_core, settle
+from ablens.llm.frames import on_every_core, prefer_small_batches, settle
 from ablens.llm.training import in_fold
 from ablens.plans.scratch import output_folder
 
@@ -36,7 +36,8 @@ THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables. From here on the session will ``prefer_small_batches``."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
