@@ -5,7 +5,9 @@ A batch of lists is held flat, as ``values`` and ``bounds``: list i is ``values[
 
 import ctypes
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +92,33 @@ def task_chunks(batches: Iterable, limit: int = CHUNK_BYTES) -> Iterator:
     release_memory()
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """One table for each run of rows with equal integer ``keys``, wherever the batches happen to end."""
+
+    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:stop]
+
+    for _, parts in groupby(runs(), itemgetter(0)):
+        yield pa.Table.from_batches([part for _, part in parts])
+
+
+def merged_batches(tables: Iterable[pa.Table], least_rows: int = 4_096) -> Iterator[pa.RecordBatch]:
+    """The rows of many small tables in few batches, since Spark pays for each batch that it is sent."""
+    pending, rows = [], 0
+    for table in filter(len, tables):
+        pending.append(table)
+        rows += len(table)
+        if rows >= least_rows:
+            yield from pa.concat_tables(pending).combine_chunks().to_batches()
+            pending, rows = [], 0
+    if pending:
+        yield from pa.concat_tables(pending).combine_chunks().to_batches()
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. Workers are reused, and each allocator would keep its own peak."""
     pa.default_memory_pool().release_unused()

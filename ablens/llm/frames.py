@@ -1,11 +1,12 @@
 """DataFrame steps that the operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ablens.llm.arrays import merged_batches, release_memory, sorted_groups
 from ablens.plans.joins import lookup_join
 from ablens.plans.scratch import store
 from ablens.plans.sizes import estimated_bytes, task_count
@@ -70,7 +71,8 @@ def per_tile(
     """Deal two tables into their numbers of ``blocks``, and run ``work`` on each left block with each right one.
 
     A tile reaches ``work`` as one table with the flag ``is_left``. With ``within``, each value of those
-    columns has blocks of its own. Tiles cost more than their bytes suggest, so their tasks are not merged.
+    integer columns has blocks of its own. Tiles cost more than their bytes suggest, so they go to the tasks
+    in turn. They travel as one sorted stream, because most may be too small to be worth a stream each.
     """
 
     def dealt(side: DataFrame, own: int) -> DataFrame:
@@ -81,9 +83,15 @@ def per_tile(
             F.explode(F.sequence(F.lit(0), blocks[1 - own].cast("int") - 1)).alias(f"block_{1 - own}"),
         )
 
+    def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from merged_batches(map(work, sorted_groups(batches, keys)))
+        release_memory()
+
     keys = [*within, "block_0", "block_1"]
-    tiles = dealt(left, 0).unionByName(dealt(right, 1)).repartition(task_count(left.sparkSession), *keys)
-    return tiles.groupBy(*keys).applyInArrow(work, schema)
+    tasks = task_count(left.sparkSession)
+    turn = F.hash(F.lit(0), *within) + F.col("block_0") * blocks[1].cast("long") + F.col("block_1")
+    tiles = dealt(left, 0).unionByName(dealt(right, 1)).repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
+    return tiles.sortWithinPartitions(*keys).mapInArrow(work_through, schema)
 
 
 def unused_name(df: DataFrame, name: str) -> str:
