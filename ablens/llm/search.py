@@ -6,6 +6,7 @@ that caps their inner product. Candidates are scored from the highest cap down,
 could reach the top k. Clustered vectors stop early; structureless ones of many dimensions do not.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ablens.llm.arrays import flat_lists, list_array
 from ablens.llm.frames import draw, per_tile, settle
+from ablens.plans.sizes import task_count
 
 # Up to this squared length, every inner product fits a 64-bit integer.
 _MAX_SQUARED_LENGTH = 9e18
@@ -41,14 +43,14 @@ def top_k_search(
     skip_own_id: bool = True,
     pivots: int = 32,
     pivot_sample: int = 2048,
-    query_block: int = 1024,
-    candidate_block: int = 8192,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, ties to the smaller id.
 
     Both tables hold ``vec_id`` and an integer array ``vector``. Each block of queries meets each block of
-    candidates in one task, so neither side has to fit in memory. The pivots come from a sample of about
-    ``pivot_sample`` candidates; they change the work but never the result.
+    candidates in one task. A block holds about ``block_bytes`` at most, whatever the vectors' dimension, so
+    neither side has to fit in memory. The pivots come from a sample of about ``pivot_sample`` candidates.
+    Blocks and pivots change the work but never the result.
 
     A row takes no part if its id, its vector or a component is null, or if its scores could overflow.
     Shorter vectors count as padded with zeros. Of several vectors with one id, the least counts.
@@ -56,11 +58,13 @@ def top_k_search(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     candidates = settle(_usable(candidates), "vectors")
-    total = candidates.count()
+    total, width = _shape(candidates)
     sample = candidates.where(draw("vec_id") * total < pivot_sample).toArrow().sort_by("vec_id")
     chosen = _farthest_first(_matrix(sample["vector"]), pivots)
     queries, candidates = _with_distances(_usable(queries), chosen), _with_distances(candidates, chosen)
-    blocks = F.lit(queries.count() // query_block + 1), F.lit(total // candidate_block + 1)
+    asked, query_width = _shape(queries)
+    block_rows = block_bytes / (8 * (1 + max(width, query_width)) + 4 * len(chosen))
+    blocks = tuple(map(F.lit, block_counts(asked, total, block_rows, task_count(queries.sparkSession))))
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k, skip_own_id)
@@ -73,6 +77,16 @@ def top_k_search(
     )
 
 
+def block_counts(queries: int, candidates: int, block_rows: float, tasks: int) -> tuple[int, int]:
+    """The fewest blocks of queries and of candidates that fit ``block_rows`` and give every task a tile.
+
+    Each side is shuffled once per block of the other, which costs least when the blocks are of equal size.
+    """
+    rows = max(min(block_rows, math.sqrt(queries * candidates / tasks)), 1)
+    query_blocks = max(math.ceil(queries / max(block_rows, 1)), round(queries / rows), 1)
+    return query_blocks, max(math.ceil(candidates / max(block_rows, 1)), math.ceil(tasks / query_blocks))
+
+
 @dataclass(frozen=True)
 class PivotTable:
     """A block of candidates, with one row of ``distances`` per pivot."""
@@ -120,6 +134,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return complete.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(vector).alias("vector"))
 
 
+def _shape(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the dimension of the longest."""
+    return tuple(vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first())
+
+
 def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
     """Pivots that lie far apart: each is the vector farthest from all that were chosen before it."""
     points = sample.astype(np.float64)

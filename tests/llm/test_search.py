@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ablens.llm import queries
-from ablens.llm.search import PivotTable, quantize, top_k_search
+from ablens.llm.search import PivotTable, block_counts, quantize, top_k_search
 from tests.helpers import assert_matches_sql, assert_rows, frame, rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -30,10 +30,18 @@ def test_blocks_ties_and_huge_components_give_the_brute_force_result(spark):
     points[::3] = [2, 2, 2]
     points[1::40] = chance.integers(-(10**9), 10**9, (6, 3))
     records = list(enumerate(points.tolist(), -100))
-    found = top_k_search(vectors(spark, records[::4]), vectors(spark, records), 7, query_block=25, candidate_block=30)
+    found = top_k_search(vectors(spark, records[::4]), vectors(spark, records), 7, block_bytes=4_000)
     assert_rows(found, brute_force(records[::4], records, 7))
 
 
+def test_blocks_are_as_few_as_memory_and_the_tasks_allow():
+    assert block_counts(1_000_000, 20_000_000, block_rows=25_000, tasks=1_000) == (40, 800)
+    assert block_counts(10_000, 10_000, block_rows=25_000, tasks=100) == (10, 10)
+    assert block_counts(10, 80_000, block_rows=25_000, tasks=12) == (1, 12)
+    assert block_counts(3, 5, block_rows=0.5, tasks=2) == (3, 5)
+    assert block_counts(0, 0, block_rows=25_000, tasks=4) == (1, 4)
+
+
 def test_clustered_vectors_are_mostly_eliminated_unscored():
     chance = np.random.default_rng(1)
     points = (np.repeat(chance.integers(-500, 500, (40, 16)), 100, axis=0) + chance.integers(-9, 9, (4000, 16))) * 1.0
