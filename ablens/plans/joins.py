@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from ablens.functions.text import quoted
 from ablens.plans.sizes import broadcast_limit, estimated_bytes, is_small, shuffle_partitions
-from ablens.plans.skew import HotKeys, find_hot_keys, lane, lane_count
+from ablens.plans.skew import HotKeys, find_hot_keys, find_multiplying_keys, lane, lane_count
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,14 +65,15 @@ def many_to_many_join(
     """An inner or left join in which either side may repeat a key any number of times.
 
     A hot key is spread over lanes on the side where it is hot and copied to every lane on the other.
+    A key that is hot only once its rows are paired up is spread on the right.
     ``keys_from`` stands in for ``left`` as in ``lookup_join``.
     """
     _require_inner_or_left(how)
-    right = right.dropna(subset=list(keys))
-    hot_right = find_hot_keys(right, keys)
+    right, source = right.dropna(subset=list(keys)), left if keys_from is None else keys_from
+    hot_right = find_hot_keys(right, keys) | find_multiplying_keys(source, right, keys)
     if not hot_right:
         return lookup_join(left, right, keys, how, keys_from=keys_from)
-    on_left = find_hot_keys(left if keys_from is None else keys_from, keys).matches()
+    on_left = find_hot_keys(source, keys).matches()
     on_right = hot_right.matches() & ~on_left
     joined = _copied(_spread(left, on_left), on_right).join(
         _copied(_spread(right, on_right), on_left).withColumn("_matched", F.lit(True)), [*keys, "_lane"], how

@@ -15,6 +15,9 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 # How often a key of just that many rows is expected to show up in the sample.
 _SIGHTINGS = 100
 
+# A key that shows up this often in a sample did not get there by chance.
+_SIGHTINGS_OF_A_REPEAT = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -26,6 +29,9 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def __or__(self, other: "HotKeys") -> "HotKeys":
+        return HotKeys(self.columns, sorted({*self.hashes, *other.hashes}))
+
     def matches(self) -> Column:
         """Whether a row's key is in the set; never null."""
         return _key_hash(self.columns).isin(list(self.hashes))
@@ -39,14 +45,24 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """
     if is_small(rows):
         return HotKeys(columns)
-    spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SIGHTINGS / least_rows)
-    sample = rows.select(*columns).sample(fraction=fraction, seed=0)
-    counts, count = sample.groupBy(_key_hash(columns).alias("key_hash")).count(), F.col("count")
-    fair_share = counts.select(F.sum(count)).scalar() / task_count(spark)
-    hot = counts.where((count >= least_rows * fraction) & (count > fair_share / 4))
-    return HotKeys(columns, sorted(row.key_hash for row in hot.collect()))
+    least_rows, fraction = _sampling(rows.sparkSession)
+    return _heaviest(_sampled_counts(rows, columns, fraction), columns, least_rows * fraction)
+
+
+def find_multiplying_keys(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """The keys that are hot in the result of joining two tables, though they may be hot in neither.
+
+    ``left`` is sampled only if ``right`` is too large to broadcast and repeats some key many times.
+    """
+    if is_small(right):
+        return HotKeys(columns)
+    least_rows, fraction = _sampling(right.sparkSession)
+    repeated = _sampled_counts(right, columns, fraction).where(F.col("count") >= _SIGHTINGS_OF_A_REPEAT)
+    if repeated.isEmpty():
+        return HotKeys(columns)
+    both = _sampled_counts(left, columns, fraction).join(repeated.withColumnRenamed("count", "partners"), "key_hash")
+    pairs = both.select("key_hash", (F.col("count").cast("double") * F.col("partners")).alias("count"))
+    return _heaviest(pairs, columns, least_rows * fraction**2)
 
 
 def lane_count(spark: SparkSession) -> int:
@@ -63,6 +79,24 @@ def lane(lanes: int, *columns: Column | str) -> Column:
     return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(lanes))
 
 
+def _sampling(spark: SparkSession) -> tuple[int, float]:
+    """The fewest rows of a hot key, and the share of rows that has to be sampled to see one."""
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    return least_rows, min(1.0, _SIGHTINGS / least_rows)
+
+
+def _sampled_counts(rows: DataFrame, columns: Sequence[str], fraction: float) -> DataFrame:
+    sample = rows.select(*columns).sample(fraction=fraction, seed=0)
+    return sample.groupBy(_key_hash(columns).alias("key_hash")).count()
+
+
+def _heaviest(counts: DataFrame, columns: Sequence[str], least_count: float) -> HotKeys:
+    count = F.col("count")
+    fair_share = counts.select(F.sum(count)).scalar() / task_count(counts.sparkSession)
+    hot = counts.where((count >= least_count) & (count > fair_share / 4))
+    return HotKeys(columns, sorted(row.key_hash for row in hot.collect()))
+
+
 def _key_hash(columns: Sequence[str]) -> Column:
     # Hashing the text makes an int key and a long key of the same value agree, as they do in a join.
     return F.xxhash64(*[F.col(name).cast("string") for name in columns])

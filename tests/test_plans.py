@@ -82,6 +82,16 @@ def test_a_hot_key_on_the_right_is_spread_too(spark, uncoalesced):
     assert largest_share(many_to_many_join(keys, a_third_on_one_key(spark, "7"), ["key"], "left")) < 0.1
 
 
+def test_a_key_that_is_hot_only_in_the_result_is_spread(spark, uncoalesced):
+    left = spark.range(0, 30_000, numPartitions=32).selectExpr("id", "IF(id % 50 = 0, -1, id) AS key")
+    right = left.withColumnRenamed("id", "partner")
+    assert not find_hot_keys(left, ["key"])
+    assert largest_share(left.join(right, "key")) > 0.9
+    joined = many_to_many_join(left, right, ["key"], "left")
+    assert largest_share(joined) < 0.1
+    assert joined.count() == 600 * 600 + 29_400
+
+
 def test_a_salted_join_survives_losing_its_shuffle_half_way(spark, uncoalesced):
     facts, lookup = a_third_on_one_key(spark, "7").repartition(9, "id"), spark.range(2000).selectExpr("id AS key")
     joined = lookup_join(facts, lookup, ["key"]).select("id").rdd
