@@ -22,6 +22,10 @@ from ablens.plans.sizes import task_count
 
 # Up to this squared length, every inner product fits a 64-bit integer.
 _MAX_SQUARED_LENGTH = 9e18
+
+# A block yields k rows per query however small it is, so none is cut below this many times k just to fill a task.
+_CANDIDATES_PER_RESULT = 100
+
 _RESULT = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
 
@@ -64,7 +68,7 @@ def top_k_search(
     queries, candidates = _with_distances(_usable(queries), chosen), _with_distances(candidates, chosen)
     asked, query_width = _shape(queries)
     block_rows = block_bytes / (8 * (1 + max(width, query_width)) + 4 * len(chosen))
-    blocks = tuple(map(F.lit, block_counts(asked, total, block_rows, task_count(queries.sparkSession))))
+    blocks = tuple(map(F.lit, block_counts(asked, total, k, block_rows, task_count(queries.sparkSession))))
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k, skip_own_id)
@@ -77,14 +81,15 @@ def top_k_search(
     )
 
 
-def block_counts(queries: int, candidates: int, block_rows: float, tasks: int) -> tuple[int, int]:
-    """The fewest blocks of queries and of candidates that fit ``block_rows`` and give every task a tile.
+def block_counts(queries: int, candidates: int, k: int, block_rows: float, tasks: int) -> tuple[int, int]:
+    """The fewest blocks of queries and of candidates that fit ``block_rows`` and keep the tasks busy.
 
     Each side is shuffled once per block of the other, which costs least when the blocks are of equal size.
     """
-    rows = max(min(block_rows, math.sqrt(queries * candidates / tasks)), 1)
-    query_blocks = max(math.ceil(queries / max(block_rows, 1)), round(queries / rows), 1)
-    return query_blocks, max(math.ceil(candidates / max(block_rows, 1)), math.ceil(tasks / query_blocks))
+    busy_rows = max(math.sqrt(queries * candidates / tasks), _CANDIDATES_PER_RESULT * k)
+    query_blocks = max(math.ceil(queries / max(block_rows, 1)), round(queries / busy_rows), 1)
+    busy_blocks = min(math.ceil(tasks / query_blocks), candidates // (_CANDIDATES_PER_RESULT * k))
+    return query_blocks, max(math.ceil(candidates / max(block_rows, 1)), busy_blocks, 1)
 
 
 @dataclass(frozen=True)

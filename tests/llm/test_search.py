@@ -35,11 +35,15 @@ def test_blocks_ties_and_huge_components_give_the_brute_force_result(spark):
 
 
 def test_blocks_are_as_few_as_memory_and_the_tasks_allow():
-    assert block_counts(1_000_000, 20_000_000, block_rows=25_000, tasks=1_000) == (40, 800)
-    assert block_counts(10_000, 10_000, block_rows=25_000, tasks=100) == (10, 10)
-    assert block_counts(10, 80_000, block_rows=25_000, tasks=12) == (1, 12)
-    assert block_counts(3, 5, block_rows=0.5, tasks=2) == (3, 5)
-    assert block_counts(0, 0, block_rows=25_000, tasks=4) == (1, 4)
+    assert block_counts(1_000_000, 20_000_000, k=20, block_rows=25_000, tasks=1_000) == (40, 800)
+    assert block_counts(10_000, 10_000, k=5, block_rows=25_000, tasks=100) == (10, 10)
+    assert block_counts(10, 80_000, k=20, block_rows=25_000, tasks=12) == (1, 12)
+    assert block_counts(3, 5, k=20, block_rows=0.5, tasks=2) == (3, 5)
+
+
+def test_a_small_table_is_not_cut_up_to_fill_a_large_cluster():
+    assert block_counts(500, 10_000, k=20, block_rows=25_000, tasks=20_000) == (1, 5)
+    assert block_counts(0, 0, k=20, block_rows=25_000, tasks=4) == (1, 1)
 
 
 def test_clustered_vectors_are_mostly_eliminated_unscored():
