@@ -1,5 +1,6 @@
 """The study's orders cleaned step by step, with what each step does to the comparison of arms."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,15 +10,20 @@ from ablens.functions.measures import from_cents, order_totals, summed_totals
 from ablens.functions.times import parse_utc
 from ablens.jobs.publication import Publication
 from ablens.operators.buyers import is_repeat
-from ablens.operators.cohorts import attach_arm, single_arm_members
+from ablens.operators.cohorts import attach_arm, single_arm_members, with_arms
 from ablens.operators.orders import latest_versions, standard_orders
 from ablens.plans.joins import lookup_join
+from ablens.plans.pruning import KeyFilter, Labels
 from ablens.plans.ranks import exact_percentile
 from ablens.plans.scratch import store
+from ablens.session import defaults
 
 STAGES = ("raw", "current", "valid", "eligible", "trimmed")
 KEPT = "none"
 
+# With a file open for every stage, a task need not sort its orders, and spill them, to write them by stage.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": str(len(STAGES) + 1)}
+
 
 def clean_study(
     records: DataFrame, members: DataFrame, output: Publication, max_share_pct: int = 5, trim_percent: int = 95
@@ -30,29 +36,53 @@ def clean_study(
 
     Every record is stored once, in the table ``orders`` under the stage that it was ``removed_by``. The
     clean orders are those under ``none``, with their ``arm``. The comparison is stored as ``stages``.
+    ``records`` is read several times instead of being copied, so it should be a stored table.
     """
-    numbered = store(records.withColumn("_row_no", F.monotonically_increasing_id()), "numbered")
-    current = store(latest_versions(numbered, keep=["_row_no"]).withColumn("is_valid", _is_valid()), "current")
-    valid = current.where("is_valid").select("customer_id", "order_total_amount")
-    share = valid.groupBy("customer_id").count().withColumn("total", valid.select(F.count("*")).scalar())
-    dominant = share.where(100 * F.col("count") > max_share_pct * F.col("total"))
-    eligible = store(single_arm_members(members).join(dominant, "customer_id", "anti"), "eligible")
+    checked = _mark_current(records)
+    is_valid = F.col("_is_current") & _is_valid()
+    customers = store(_eligible_arms(checked, is_valid, members, max_share_pct), "customers")
 
     def judged() -> DataFrame:
-        limit = exact_percentile(attach_arm(valid, eligible), "order_total_amount", trim_percent)
-        resent = current.where("versions > 1").selectExpr("order_id", "_row_no AS _current_no")
-        joined = lookup_join(numbered, resent, ["order_id"], "left")
-        joined = lookup_join(joined, eligible, ["customer_id"], "left", keys_from=numbered)
+        arms = Labels(customers, "customer_id", "arm")
+        valid = checked.where(is_valid).select("customer_id", "order_total_amount")
+        percentile = exact_percentile(attach_arm(valid, arms), "order_total_amount", trim_percent)
+        # Fetched as one number, since a subquery would be planned anew in every branch of the union below.
+        limit = F.lit(output.spark.range(1, numPartitions=1).select(percentile).first()[0])
         removed_by = (
-            F.when(F.isnull("order_id") | (F.col("_row_no") != F.col("_current_no")), "current")
+            F.when(~F.col("_is_current"), "current")
             .when(~_is_valid(), "valid")
             .when(F.isnull("arm"), "eligible")
             .when(F.col("order_total_amount") > limit, "trimmed")
         )
-        return joined.select(*records.columns, "arm", removed_by.otherwise(KEPT).alias("removed_by"))
+        return arms.attach(checked).select(*records.columns, "arm", removed_by.otherwise(KEPT).alias("removed_by"))
+
+    with defaults(output.spark, _UNSORTED_WRITE):
+        orders = output.table("orders", judged, partition_by="removed_by")
+    return output.table("stages", partial(_compare_stages, orders, members, customers.where("arm IS NOT NULL")))
+
+
+def _mark_current(records: DataFrame) -> DataFrame:
+    """Every record with ``_is_current``. Only those of orders that may have been resent are copied and compared.
+
+    An order whose id has a hash of its own was sent once. All records of an order fall on the same side of
+    the filter, and ``latest_versions`` tells apart the orders that pass it by chance.
+    """
+    has_id, id_hash = F.isnotnull("order_id"), F.xxhash64("order_id")
+    repeated = records.where(has_id).groupBy(id_hash.alias("id_hash")).count().where("count > 1").drop("count")
+    maybe_resent = has_id & KeyFilter(store(repeated, "repeated")).may_hold(id_hash)
+    numbered = store(records.where(maybe_resent).withColumn("_row_no", F.monotonically_increasing_id()), "numbered")
+    current = store(latest_versions(numbered, keep=["_row_no"]).selectExpr("_row_no", "true AS _is_current"), "current")
+    compared = lookup_join(numbered, current, ["_row_no"], "left").fillna({"_is_current": False}).drop("_row_no")
+    return records.where(~maybe_resent).withColumn("_is_current", has_id).unionByName(compared)
+
 
-    orders = output.table("orders", judged, partition_by="removed_by")
-    return output.table("stages", partial(_compare_stages, orders, members, eligible))
+def _eligible_arms(records: DataFrame, is_valid: Column, members: DataFrame, max_share_pct: int) -> DataFrame:
+    """``customer_id, arm``, once for everyone with a record or a single arm. Only the eligible have an arm."""
+    share = records.groupBy("customer_id").agg(F.count_if(is_valid).alias("valid"))
+    total = records.select(F.count_if(is_valid)).scalar()
+    arm = F.when(F.isnull("valid") | (100 * F.col("valid") <= max_share_pct * total), F.col("arm"))
+    assigned = single_arm_members(members).where(F.isnotnull("customer_id"))
+    return assigned.join(share, "customer_id", "full").select("customer_id", arm.alias("arm"))
 
 
 def _is_valid() -> Column:
@@ -60,26 +90,23 @@ def _is_valid() -> Column:
 
 
 def _compare_stages(orders: DataFrame, members: DataFrame, eligible: DataFrame) -> DataFrame:
-    def stages_before(removed_by: Column) -> Column:
-        steps = F.lit([*STAGES, KEPT])
-        return F.explode(F.slice(steps, 1, F.array_position(steps, removed_by).cast("int") - 1))
-
+    steps = F.lit([*STAGES, KEPT])
+    stages_passed = F.slice(steps, 1, F.array_position(steps, F.col("removed_by")).cast("int") - 1)
+    totals = standard_orders(orders).groupBy("customer_id", "removed_by").agg(*order_totals())
     buyers = (
-        standard_orders(orders)
-        .groupBy("customer_id", "removed_by")
-        .agg(*order_totals())
-        .withColumn("stage", stages_before(F.col("removed_by")))
-        .groupBy("customer_id", "stage")
+        with_arms(totals, members)
+        .withColumn("stage", F.explode(stages_passed))
+        .groupBy("customer_id", "arm", "stage")
         .agg(*summed_totals())
     )
+    narrowed_at = STAGES.index("eligible")
     return (
-        members.join(eligible.select("customer_id", F.lit(KEPT).alias("removed_by")), "customer_id", "left")
-        .withColumn("stage", stages_before(F.coalesce("removed_by", F.lit("eligible"))))
-        .join(buyers, ["customer_id", "stage"], "left")
+        buyers.unionByName(_headcounts(members, STAGES[:narrowed_at]), allowMissingColumns=True)
+        .unionByName(_headcounts(eligible, STAGES[narrowed_at:]), allowMissingColumns=True)
         .unionByName(_every_stage(members), allowMissingColumns=True)
         .groupBy("stage", "arm")
         .agg(
-            F.count("customer_id").alias("members"),
+            F.sum(F.zeroifnull("members")).alias("members"),
             F.count("orders").alias("users"),
             F.count_if(is_repeat()).alias("repeat_users"),
             F.sum(F.zeroifnull("orders")).alias("orders"),
@@ -89,6 +116,11 @@ def _compare_stages(orders: DataFrame, members: DataFrame, eligible: DataFrame)
     )
 
 
+def _headcounts(members: DataFrame, stages: Sequence[str]) -> DataFrame:
+    sizes = members.groupBy("arm").agg(F.count("customer_id").alias("members"))
+    return sizes.withColumn("stage", F.explode(F.lit(list(stages))))
+
+
 def _every_stage(members: DataFrame) -> DataFrame:
     """A row without a customer for each stage and arm, so that an emptied arm is still reported."""
     return members.select("arm").distinct().withColumn("stage", F.explode(F.lit(list(STAGES))))

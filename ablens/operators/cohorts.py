@@ -10,6 +10,7 @@ from ablens.functions.hashing import lottery_ticket
 from ablens.functions.measures import percentage
 from ablens.functions.text import quoted
 from ablens.plans.joins import as_lookup, lookup_join, many_to_many_join
+from ablens.plans.pruning import Labels
 from ablens.plans.sizes import estimated_bytes
 
 DEFAULT_SEED = 25
@@ -90,12 +91,15 @@ def _quota(members: DataFrame, strata: Sequence[str]) -> Column:
     return F.when(has_every_arm, F.min("_arm_size").over(stratum))
 
 
-def attach_arm(orders: DataFrame, members: DataFrame, *, repeats: bool = False) -> DataFrame:
+def attach_arm(orders: DataFrame, members: DataFrame | Labels, *, repeats: bool = False) -> DataFrame:
     """The facts: each order once per row that ``members`` has for its customer, with ``arm`` last.
 
     Orders of null or unassigned customers drop out. Set ``repeats`` when passing an assignment list
-    as it is, since that may hold any number of rows for one customer.
+    as it is, since that may hold any number of rows for one customer. Where nobody has two arms,
+    ``members`` may be the ``Labels`` of all customers who ordered, with a null arm for the unassigned.
     """
+    if isinstance(members, Labels):
+        return members.attach(orders).dropna(subset=["customer_id", "arm"])
     join = many_to_many_join if repeats else lookup_join
     tagged = join(orders.where(F.isnotnull("customer_id")), members.select("customer_id", "arm"), ["customer_id"])
     return tagged.select(*map(quoted, orders.columns), "arm")

@@ -1,13 +1,14 @@
-"""Dropping the rows of a large table that a batch of keys cannot match, before anything is shuffled."""
+"""Bloom filters that keep the rows of a large table out of a shuffle that they do not need."""
 
 import operator
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ablens.plans.joins import join_groups
+from ablens.plans.joins import join_groups, lookup_join
+from ablens.plans.scratch import store
 from ablens.plans.sizes import is_small
 
 # 16 MiB at most. More keys than that holds well only let more rows through.
@@ -15,6 +16,10 @@ _MAX_SLOTS = 1 << 21
 _KEYS_PER_SLOT = 2
 _BITS_PER_KEY = 4
 
+# Every label is tried on every row, so a plain join serves a table with more labels than this.
+_MAX_TRIED_LABELS = 16
+_LABELS_PER_SLOT = 4
+
 
 class KeyFilter:
     """A Bloom filter over the rows of ``keys``, held in a subquery. Each key sets a few bits of one 64-bit slot."""
@@ -37,9 +42,7 @@ class KeyFilter:
         return F.get(self._bits, slot.cast("int")).bitwiseAND(bits) == bits
 
     def _place(self, key_hash: Column) -> tuple[Column, Column]:
-        places = [F.shiftright(key_hash, 58 - 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY)]
-        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-        return F.pmod(key_hash, F.lit(self._slots)), reduce(lambda some, more: some.bitwiseOR(more), bits)
+        return F.pmod(key_hash, F.lit(self._slots)), _bits_of(key_hash)
 
 
 def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -47,3 +50,47 @@ def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     if is_small(keys):
         return lambda rows: join_groups(rows, F.broadcast(keys), keys.columns, "semi")
     return operator.methodcaller("where", KeyFilter(keys).may_hold(*keys.columns))
+
+
+class Labels:
+    """A table with one row per key and few distinct labels, ready to be joined to tables too wide to shuffle.
+
+    A Bloom filter over the pairs of key and label never denies a true pair, so a row for which it admits
+    a single label has that label and stays where it is. Only the other rows need a join. The filter's size
+    is bounded, so their share rises once there are many millions of keys.
+    """
+
+    def __init__(self, table: DataFrame, key: str, label: str):
+        self._key, self._label, self._lookup, self._filter = key, label, table.select(key, label), None
+        sizes = [] if is_small(self._lookup) else table.groupBy(label).count().take(_MAX_TRIED_LABELS + 1)
+        if not 0 < len(sizes) <= _MAX_TRIED_LABELS:
+            return
+        slots = min(sum(size for _, size in sizes) // _LABELS_PER_SLOT + 1, _MAX_SLOTS)
+        self._slot = F.pmod(F.xxhash64(key), F.lit(slots))
+        bits = F.bit_or(_bits_of(F.xxhash64(key, label))).alias("_bits")
+        self._filter = store(table.groupBy(self._slot.alias("_slot")).agg(bits), "label-filter")
+        values = [F.lit(value).cast(table.schema[label].dataType) for value, _ in sizes]
+        admitted = [_bits_of(F.xxhash64(key, value)).bitwiseAND(F.bitwise_not("_bits")) == 0 for value in values]
+        self._is_certain = sum(admits.cast("int") for admits in admitted) == 1
+        self._admitted_label = F.coalesce(*map(F.when, admitted, values))
+        self._lookup = store(self._doubtful(self._lookup), "doubtful-labels")
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The rows with their label last. The table must hold each of their keys, null included, in the same type."""
+        join = partial(lookup_join, lookup=self._lookup, keys=[self._key], match_nulls=True)
+        if self._filter is None:
+            return join(rows)
+        certain = self._probed(rows).where(self._is_certain).withColumn(self._label, self._admitted_label)
+        return certain.drop("_slot", "_bits").union(join(self._doubtful(rows)))
+
+    def _probed(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._filter), self._slot == F.col("_slot"))
+
+    def _doubtful(self, rows: DataFrame) -> DataFrame:
+        return self._probed(rows).where(~self._is_certain).drop("_slot", "_bits")
+
+
+def _bits_of(key_hash: Column) -> Column:
+    places = [F.shiftright(key_hash, 58 - 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    return reduce(lambda some, more: some.bitwiseOR(more), bits)

@@ -42,6 +42,7 @@ class Work:
     """What Spark did within a ``watching`` block."""
 
     shuffled_rows: int = 0
+    moved_bytes: int = 0
     rows_per_task: list = field(default_factory=list)
     plans: list = field(default_factory=list)
 
@@ -80,6 +81,7 @@ def watching(spark):
     for number in {each for job in range(first_job, last_job) for each in as_list(jobs.job(job).stageIds())}:
         stage = jobs.lastStageAttempt(number)
         work.shuffled_rows += stage.shuffleWriteRecords()
+        work.moved_bytes += stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()
         if stage.shuffleReadRecords() > 500:
             tasks = as_list(jobs.taskList(number, 0, stage.numTasks()))
             work.rows_per_task.append([task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks])
