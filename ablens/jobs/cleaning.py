Stop cleaned_coupon_study from repeating passes over the orders

Symptom: cleaned_coupon_study scanned the orders 8 times and the assignments 3 times, reading 11.3 million rows for 1 million orders.
Evidence: The event log shows a scan just for the total of valid orders, two scans each for the percentile and the write because arms were attached in two branches, the resend filter built 4 times and the version join run 6 times.
Fix: Sum the total from the stored per-customer counts, attach arms in one pass while the doubtful keys are within the broadcast limit, sample hot keys once otherwise, keep the filter and the version join for the run, and list the arms from the headcounts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 487 s, shuffle 0.96 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.22 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2724 -> 2114 s, shuffle 6.47 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 31.45 -> 26.45 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 699 -> 514 s, shuffle 0.89 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.07 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -40,10 +40,10 @@ def clean_study(
     """
     checked = _mark_current(records)
     is_valid = F.col("_is_current") & _is_valid()
-    customers = store(_eligible_arms(checked, is_valid, members, max_share_pct), "customers")
+    customers = _eligible_arms(checked, is_valid, members, max_share_pct)
 
     def judged() -> DataFrame:
-        arms = Labels(customers, "customer_id", "arm")
+        arms = Labels(customers, "customer_id", "arm", keys_from=records)
         valid = checked.where(is_valid).select("customer_id", "order_total_amount")
         percentile = exact_percentile(attach_arm(valid, arms), "order_total_amount", trim_percent)
         # Fetched as one number, since a subquery would be planned anew in every branch of the union below.
@@ -69,20 +69,21 @@ def _mark_current(records: DataFrame) -> DataFrame:
     """
     has_id, id_hash = F.isnotnull("order_id"), F.xxhash64("order_id")
     repeated = records.where(has_id).groupBy(id_hash.alias("id_hash")).count().where("count > 1").drop("count")
-    maybe_resent = has_id & KeyFilter(store(repeated, "repeated")).may_hold(id_hash)
+    maybe_resent = has_id & KeyFilter(store(repeated, "repeated"), stored=True).may_hold(id_hash)
     numbered = store(records.where(maybe_resent).withColumn("_row_no", F.monotonically_increasing_id()), "numbered")
     current = store(latest_versions(numbered, keep=["_row_no"]).selectExpr("_row_no", "true AS _is_current"), "current")
     compared = lookup_join(numbered, current, ["_row_no"], "left").fillna({"_is_current": False}).drop("_row_no")
-    return records.where(~maybe_resent).withColumn("_is_current", has_id).unionByName(compared)
+    return records.where(~maybe_resent).withColumn("_is_current", has_id).unionByName(store(compared, "compared"))
 
 
 def _eligible_arms(records: DataFrame, is_valid: Column, members: DataFrame, max_share_pct: int) -> DataFrame:
     """``customer_id, arm``, once for everyone with a record or a single arm. Only the eligible have an arm."""
     share = records.groupBy("customer_id").agg(F.count_if(is_valid).alias("valid"))
-    total = records.select(F.count_if(is_valid)).scalar()
-    arm = F.when(F.isnull("valid") | (100 * F.col("valid") <= max_share_pct * total), F.col("arm"))
     assigned = single_arm_members(members).where(F.isnotnull("customer_id"))
-    return assigned.join(share, "customer_id", "full").select("customer_id", arm.alias("arm"))
+    customers = store(assigned.join(share, "customer_id", "full"), "customers")
+    total = customers.select(F.zeroifnull(F.sum("valid"))).first()[0]
+    arm = F.when(F.isnull("valid") | (100 * F.col("valid") <= max_share_pct * total), F.col("arm"))
+    return customers.select("customer_id", arm.alias("arm"))
 
 
 def _is_valid() -> Column:
@@ -103,7 +104,6 @@ def _compare_stages(orders: DataFrame, members: DataFrame, eligible: DataFrame)
     return (
         buyers.unionByName(_headcounts(members, STAGES[:narrowed_at]), allowMissingColumns=True)
         .unionByName(_headcounts(eligible, STAGES[narrowed_at:]), allowMissingColumns=True)
-        .unionByName(_every_stage(members), allowMissingColumns=True)
         .groupBy("stage", "arm")
         .agg(
             F.sum(F.zeroifnull("members")).alias("members"),
@@ -118,9 +118,9 @@ def _compare_stages(orders: DataFrame, members: DataFrame, eligible: DataFrame)
 
 def _headcounts(members: DataFrame, stages: Sequence[str]) -> DataFrame:
     sizes = members.groupBy("arm").agg(F.count("customer_id").alias("members"))
-    return sizes.withColumn("stage", F.explode(F.lit(list(stages))))
+    return _every_stage(sizes).withColumn("members", F.when(F.col("stage").isin(*stages), F.col("members")))
 
 
-def _every_stage(members: DataFrame) -> DataFrame:
-    """A row without a customer for each stage and arm, so that an emptied arm is still reported."""
-    return members.select("arm").distinct().withColumn("stage", F.explode(F.lit(list(STAGES))))
+def _every_stage(arms: DataFrame) -> DataFrame:
+    """Each arm's row once for every stage, so that an emptied arm is still reported."""
+    return arms.withColumn("stage", F.explode(F.lit(list(STAGES))))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ablens.plans.joins import join_groups, lookup_join
 from ablens.plans.scratch import store
 from ablens.plans.sizes import is_small
+from ablens.plans.skew import find_hot_keys
 
 # 16 MiB at most. More keys than that holds well only let more rows through.
 _MAX_SLOTS = 1 << 21
@@ -22,19 +23,22 @@ _LABELS_PER_SLOT = 4
 
 
 class KeyFilter:
-    """A Bloom filter over the rows of ``keys``, held in a subquery. Each key sets a few bits of one 64-bit slot."""
+    """A Bloom filter over the rows of ``keys``, held in a subquery. Each key sets a few bits of one 64-bit slot.
 
-    def __init__(self, keys: DataFrame):
+    Every query that uses the filter builds it anew, unless it is ``stored``.
+    """
+
+    def __init__(self, keys: DataFrame, *, stored: bool = False):
         self._slots = min(keys.count() // _KEYS_PER_SLOT + 1, _MAX_SLOTS)
         slot, bits = self._place(F.xxhash64(*keys.columns))
-        self._bits = (
+        built = (
             keys.select(slot.alias("slot"), bits.alias("bits"))
             .union(keys.sparkSession.range(self._slots, numPartitions=1).selectExpr("id", "0L"))
             .groupBy("slot")
             .agg(F.bit_or("bits").alias("bits"))
-            .select(F.sort_array(F.collect_list(F.struct("slot", "bits")))["bits"])
-            .scalar()
+            .select(F.sort_array(F.collect_list(F.struct("slot", "bits")))["bits"].alias("bits"))
         )
+        self._bits = (store(built, "key-filter") if stored else built).scalar()
 
     def may_hold(self, *key: Column | str) -> Column:
         """True for every one of the keys, null included, and for few others. The types must be the keys' own."""
@@ -58,10 +62,13 @@ class Labels:
     A Bloom filter over the pairs of key and label never denies a true pair, so a row for which it admits
     a single label has that label and stays where it is. Only the other rows need a join. The filter's size
     is bounded, so their share rises once there are many millions of keys.
+
+    Pass the stored table behind the rows as ``keys_from`` to sample its hot keys once, and not for each ``attach``.
     """
 
-    def __init__(self, table: DataFrame, key: str, label: str):
-        self._key, self._label, self._lookup, self._filter = key, label, table.select(key, label), None
+    def __init__(self, table: DataFrame, key: str, label: str, *, keys_from: DataFrame | None = None):
+        self._key, self._label, self._lookup = key, label, table.select(key, label)
+        self._filter = self._hot = None
         sizes = [] if is_small(self._lookup) else table.groupBy(label).count().take(_MAX_TRIED_LABELS + 1)
         if not 0 < len(sizes) <= _MAX_TRIED_LABELS:
             return
@@ -74,14 +81,23 @@ class Labels:
         self._is_certain = sum(admits.cast("int") for admits in admitted) == 1
         self._admitted_label = F.coalesce(*map(F.when, admitted, values))
         self._lookup = store(self._doubtful(self._lookup), "doubtful-labels")
+        if keys_from is not None and not is_small(self._lookup):
+            self._hot = find_hot_keys(self._doubtful(keys_from), [key])
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """The rows with their label last. The table must hold each of their keys, null included, in the same type."""
-        join = partial(lookup_join, lookup=self._lookup, keys=[self._key], match_nulls=True)
+        """The rows with their label last. The table must hold each of their keys, null included, in the same type.
+
+        The rows are read once, or twice if the keys that the filter leaves in doubt are too many to broadcast.
+        """
+        join = partial(lookup_join, keys=[self._key], keys_from=self._hot, match_nulls=True)
         if self._filter is None:
-            return join(rows)
+            return join(rows, self._lookup)
+        if is_small(self._lookup):
+            joined = join(self._probed(rows), self._lookup.withColumn("_in_doubt", F.lit(True)), how="left")
+            label = F.when(F.col("_in_doubt"), F.col(self._label)).otherwise(self._admitted_label)
+            return joined.withColumn(self._label, label).drop("_slot", "_bits", "_in_doubt")
         certain = self._probed(rows).where(self._is_certain).withColumn(self._label, self._admitted_label)
-        return certain.drop("_slot", "_bits").union(join(self._doubtful(rows)))
+        return certain.drop("_slot", "_bits").union(join(self._doubtful(rows), self._lookup))
 
     def _probed(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._filter), self._slot == F.col("_slot"))

@@ -7,7 +7,14 @@ from ablens.jobs.cleaning import KEPT, clean_study
 from ablens.jobs.publication import Publication, read_published
 from ablens.plans import pruning
 from ablens.plans.scratch import store
-from tests.helpers import assert_rows, data_files, frame, watching
+from tests.helpers import assert_rows, data_files, frame, settings, watching
+
+# Thousands of hashed ids are beyond this limit, and the few dozen of them that a filter leaves in doubt within it.
+FEW_KEYS_BYTES = "30000"
+
+
+def broadcasting(spark, most_bytes):
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": most_bytes})
 
 
 def test_only_resent_orders_are_copied_or_shuffled_whole(spark, as_if_large, tmp_path):
@@ -32,6 +39,67 @@ def test_only_resent_orders_are_copied_or_shuffled_whole(spark, as_if_large, tmp
     assert_rows(outcomes, [(by, "ab"[odd], count, first + odd) for by, count, first in expected for odd in (0, 1)])
 
 
+@pytest.mark.parametrize("most_bytes, scans", [(FEW_KEYS_BYTES, 5), ("-1", 8)])
+def test_each_step_is_worked_out_once(spark, tmp_path, most_bytes, scans):
+    # 3,000 customers with an order each, of which the first 60 come twice.
+    records = spark.range(3_060, numPartitions=2).selectExpr(
+        "string(id % 3000) AS order_id",
+        "md5(string(id % 3000)) AS customer_id",
+        "'2024-01-05T01:00:00.000Z' AS order_created_at",
+        "double(id % 3000) AS order_total_amount",
+        "id AS received_at",
+    )
+    members = records.where("received_at < 3000").selectExpr("customer_id", "string(received_at % 2) AS arm")
+    records, members = store(records, "made-up-records"), store(members, "made-up-members")
+    with broadcasting(spark, most_bytes), watching(spark) as work:
+        stages = clean_study(records, members, Publication(spark, str(tmp_path)))
+
+    assert work.scans_of("made-up-records") <= scans
+    assert work.scans_of("made-up-members") <= 3
+    assert work.scans_of("/repeated-") == 2
+    assert work.scans_of("/current-") == 1
+    counts = {"raw": 1_530, "current": 1_500, "valid": 1_500, "eligible": 1_500, "trimmed": 1_425}
+    assert_rows(stages.select("stage", "orders"), [*counts.items()] * 2)
+
+
+def test_odd_records_are_each_stored_once_and_an_emptied_arm_is_reported(spark, as_if_large, tmp_path):
+    time = "2024-01-05T01:00:00Z"
+    records = [("copied", "x", time, 1.0, 0)] * 2 + [
+        (None, "x", time, 2.0, 0),
+        ("no customer", None, time, 4.0, 0),
+        ("no time", "x", None, 8.0, 0),
+        ("two arms", "y", time, 16.0, 0),
+    ]
+    ddl = "order_id string, customer_id string, order_created_at string, order_total_amount double, received_at long"
+    members = frame(spark, [("x", "a"), ("y", "a"), ("y", "b")], "customer_id string, arm string")
+    stages = clean_study(frame(spark, records, ddl), members, Publication(spark, str(tmp_path)), max_share_pct=34)
+
+    assert_rows(
+        read_published(spark, str(tmp_path), "orders").select("order_id", "arm", "removed_by"),
+        [
+            ("copied", "a", KEPT),
+            ("copied", "a", "current"),
+            (None, "a", "current"),
+            ("no time", "a", "valid"),
+            ("no customer", None, "eligible"),
+            ("two arms", None, "eligible"),
+        ],
+    )
+    assert_rows(
+        stages.where("arm = 'b'").select("stage", "members", "revenue"),
+        [("raw", 1, 16.0), ("current", 1, 16.0), ("valid", 1, 16.0), ("eligible", 0, 0.0), ("trimmed", 0, 0.0)],
+    )
+
+
+def test_labels_take_one_pass_while_the_doubtful_keys_can_be_broadcast(spark):
+    pairs = spark.range(3_000).selectExpr("md5(string(nullif(id, 1))) AS key", "string(nullif(id % 3, 0)) AS label")
+    facts = store(pairs.union(pairs).withColumnRenamed("label", "expected"), "made-up-facts")
+    with broadcasting(spark, FEW_KEYS_BYTES), watching(spark) as work:
+        labelled = pruning.Labels(store(pairs, "pairs"), "key", "label").attach(facts).collect()
+    assert work.scans_of("made-up-facts") == 1
+    assert [row.label == row.expected for row in labelled] == [True] * 6_000
+
+
 @pytest.mark.parametrize("slots, labels", [(1_000, 3), (20, 3), (1, 3), (1_000, 40)])
 def test_labels_are_exact_however_full_the_filter_is(spark, as_if_large, monkeypatch, slots, labels):
     monkeypatch.setattr(pruning, "_MAX_SLOTS", slots)
