Search nearby queries together in nearest_embeddings

Symptom: The exact top-k search behind nearest_embeddings took 1,671 CPU seconds per GB, 1,364 of them in Python.
Evidence: The tile stage took 28 task seconds with 1 in the JVM. A profile of one tile shows each of its 2,565 queries computing caps for the whole block, sorting it and copying its vectors for matrix-vector products.
Fix: Let queries with the same nearest pivot walk the pivot table together. A candidate is eliminated when its cap is too low for all of them, and the rest are scored by matrix products of bounded size.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 225 -> 174 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3664 -> 885 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 222 -> 187 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,8 +2,9 @@
 
 Every vector's distances to a few dozen pivots are computed once. By the triangle inequality, the largest
 difference between two such rows is a lower bound on the distance of the vectors, and with their lengths
-that caps their inner product. Candidates are scored from the highest cap down, until no cap is left that
-could reach the top k. Clustered vectors stop early; structureless ones of many dimensions do not.
+that caps their inner product. Queries near the same pivot go through the candidates together, from the
+highest cap down, and a candidate is scored only if its cap could reach the top k of one of them. Most
+clustered vectors are eliminated that way; structureless ones of many dimensions are not.
 """
 
 import math
@@ -26,6 +27,10 @@ _MAX_SQUARED_LENGTH = 9e18
 # A block yields k rows per query however small it is, so none is cut below this many times k just to fill a task.
 _CANDIDATES_PER_RESULT = 100
 
+# Enough for a matrix product to pay off, and few enough for a step's scores and caps to stay in the CPU's cache.
+_QUERIES_AT_ONCE = 128
+_PAIRS_AT_ONCE = 1 << 15
+
 _RESULT = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
 
@@ -101,35 +106,58 @@ class PivotTable:
     squared_lengths: np.ndarray
     distances: np.ndarray
 
-    def score_caps(self, query: np.ndarray, query_distances: np.ndarray) -> np.ndarray:
-        """The most that each candidate can score, rounded up by more than single precision can err."""
-        gaps = np.abs(self.distances - query_distances[:, None]).max(axis=0, initial=0).astype(np.float64)
-        least_distance = np.maximum(gaps * (1 - 1e-6) - 1e-6 * float(query_distances.max(initial=0)), 0)
-        return ((self.squared_lengths + _squared_lengths(query)) * (1 + 1e-12) - least_distance**2) / 2
-
-    def search(
-        self, query: np.ndarray, query_distances: np.ndarray, k: int, skipped_id: int | None = None
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best ``k`` candidates, and how many had to be scored to be sure."""
-        caps = self.score_caps(query, query_distances)
-        order = np.argsort(-caps)
-        if skipped_id is not None:
-            order = order[self.ids[order] != skipped_id]
-
-        ids = scores = np.empty(0, dtype=np.int64)
-        to_reach, scored = np.iinfo(np.int64).min, 0
-        while scored < len(order) and caps[order[scored]] >= to_reach:
-            batch = order[scored : 4 * max(scored, k)]
-            batch = batch[caps[batch] >= to_reach]
-            scored += len(batch)
-            products = (self.vectors.take(batch, axis=0) @ query).astype(np.int64)
-            good = products >= to_reach
-            ids, scores = np.append(ids, self.ids[batch[good]]), np.append(scores, products[good])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                to_reach = scores[-1]
-        return ids, scores, scored
+    def score_caps(
+        self, queries: np.ndarray, query_distances: np.ndarray, among: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """The most that each query can score with each candidate, rounded up by more than single precision can err."""
+        lengths = self.squared_lengths[among]
+        gaps = np.zeros((len(queries), len(lengths)), dtype=np.float32)
+        for to_queries, to_candidates in zip(query_distances.T, self.distances, strict=True):
+            gap = to_queries[:, None] - to_candidates[among]
+            np.maximum(gaps, np.abs(gap, out=gap), out=gaps)
+        farthest = query_distances.max(axis=1, initial=0, keepdims=True).astype(np.float64)
+        least_distance = np.maximum(gaps.astype(np.float64) * (1 - 1e-6) - 1e-6 * farthest, 0)
+        return ((lengths + _squared_lengths(queries)[:, None]) * (1 + 1e-12) - least_distance**2) / 2
+
+    def search(self, queries: np.ndarray, query_distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of the best ``k`` candidates, and how many had to be scored to be sure.
+
+        It takes one query, or a matrix of queries for a row of ids and scores each. The first query's caps
+        set the order for all, so the closer they lie together, the more candidates are eliminated.
+        """
+        shape = (*queries.shape[:-1], min(k, len(self.ids)))
+        queries, query_distances = np.atleast_2d(queries, query_distances)
+        (first_caps,) = self.score_caps(queries[:1], query_distances[:1])
+        order = np.argsort(-first_caps)
+
+        ids, scores = (np.empty((len(queries), 0), dtype) for dtype in (np.int64, self.vectors.dtype))
+        seen = scored = 0
+        while seen < len(order):
+            batch = order[seen : seen + max(4 * k, min(3 * seen, _PAIRS_AT_ONCE // len(queries)))]
+            seen += len(batch)
+            if scored >= k:
+                is_out = first_caps[batch] < scores[0, -1]
+                # What the first query cannot eliminate is scored anyway, so the others need no caps for it.
+                if len(queries) > 1 and is_out.any():
+                    caps = self.score_caps(queries[1:], query_distances[1:], batch[is_out])
+                    is_out[is_out] = (caps < scores[1:, -1:]).all(axis=0)
+                batch = batch[~is_out]
+            if len(batch):
+                scored += len(batch)
+                products = queries @ self.vectors.take(batch, axis=0).T
+                batch_ids = np.broadcast_to(self.ids[batch], products.shape)
+                ids, scores = _best(np.hstack([ids, batch_ids]), np.hstack([scores, products]), min(k, scored))
+        return ids.reshape(shape), scores.astype(np.int64).reshape(shape), scored
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and scores of each row's ``k`` highest scores, from the top down and ties to the smaller id."""
+    count, width = scores.shape
+    rows, columns = np.divmod(np.flatnonzero(scores >= np.partition(scores, -k)[:, [-k]]), width)
+    ids, scores = ids[rows, columns], scores[rows, columns]
+    starts = np.searchsorted(rows, np.arange(count))
+    best = np.lexsort((ids, -scores, rows))[starts[:, None] + np.arange(k)]
+    return ids[best], scores[best]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -177,13 +205,26 @@ def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     is_query = tile["is_left"].to_numpy()
     rest = ~is_query
     table = PivotTable(ids[rest], vectors[rest], lengths[rest], np.ascontiguousarray(distances[rest].T))
+    ids, vectors, distances = ids[is_query], vectors[is_query], distances[is_query]
     found = [np.empty((3, 0), dtype=np.int64)]
-    for row in np.flatnonzero(is_query):
-        best, scores, _ = table.search(vectors[row], distances[row], k, ids[row] if skip_own_id else None)
-        found.append(np.stack([np.full(len(best), ids[row]), best, scores]))
+    for rows in _near_one_pivot(distances):
+        # One more than k, since a query may find itself.
+        best, scores, _ = table.search(vectors[rows], distances[rows], k + 1)
+        query_ids = np.broadcast_to(ids[rows, None], best.shape)
+        allowed = (best != query_ids) | (not skip_own_id)
+        found.append(np.stack([query_ids, best, scores])[:, allowed & (allowed.cumsum(axis=1) <= k)])
     return pa.table(list(np.concatenate(found, axis=1)), schema=_RESULT)
 
 
+def _near_one_pivot(distances: np.ndarray) -> Iterator[np.ndarray]:
+    """The row numbers in small groups that have the same nearest pivot, and are about equally far from it."""
+    nearest = distances.argmin(axis=1) if distances.size else np.zeros(len(distances))
+    order = np.lexsort((distances.min(axis=1, initial=np.inf), nearest))
+    for cell in np.split(order, np.flatnonzero(np.diff(nearest[order])) + 1):
+        for start in range(0, len(cell), _QUERIES_AT_ONCE):
+            yield cell[start : start + _QUERIES_AT_ONCE]
+
+
 def _matrix(vectors: pa.Array, least_width: int = 0) -> np.ndarray:
     values, bounds = flat_lists(vectors)
     lengths = np.diff(bounds)

@@ -1,8 +1,12 @@
+from unittest import mock
+
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from ablens.llm import queries
-from ablens.llm.search import PivotTable, block_counts, quantize, top_k_search
+from ablens.llm.search import PivotTable, _search_tile, block_counts, quantize, top_k_search
 from tests.helpers import assert_matches_sql, assert_rows, frame, rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -19,6 +23,28 @@ def brute_force(asked, records, k):
     return found
 
 
+def tile(asked, records, pivots):
+    ids, points = zip(*asked, *records, strict=True)
+    distances = np.linalg.norm(np.array(points)[:, None] - pivots, axis=2)
+    return pa.table(
+        {
+            "vec_id": ids,
+            "vector": points,
+            "distances": pa.array(distances.tolist(), pa.list_(pa.float32())),
+            "is_left": np.arange(len(ids)) < len(asked),
+        }
+    )
+
+
+def tile_rows(found):
+    return [tuple(row.values()) for row in found.to_pylist()]
+
+
+def clusters(count, size):
+    chance = np.random.default_rng(2)
+    return np.repeat(chance.integers(-500, 500, (count, 16)), size, axis=0) + chance.integers(-9, 9, (count * size, 16))
+
+
 def test_the_query_matches_its_definition(spark, data_dirs):
     query, data_dir = queries.nearest_embeddings, data_dirs["sf0.1"]
     assert_matches_sql(query(spark, data_dir), data_dir, queries.sql_definition(query))
@@ -57,6 +83,34 @@ def test_clustered_vectors_are_mostly_eliminated_unscored():
         assert scored <= 400
 
 
+def test_queries_near_one_pivot_share_a_pass_over_the_candidates():
+    points = clusters(5, 80)
+    records = list(enumerate(points.tolist()))
+    with mock.patch.object(PivotTable, "search", autospec=True, side_effect=PivotTable.search) as search:
+        found = _search_tile(tile(records[::2], records, points[::80]), 7, skip_own_id=True)
+    assert search.call_count == 5
+    expected = brute_force(records[::2], records, 7)
+    assert_rows(tile_rows(found), [(query_id, vec_id, score) for query_id, _, vec_id, score in expected])
+
+
+@pytest.mark.parametrize("asked, most_scored", [(range(300, 400), 400), (range(7, 4000, 400), 4000)])
+def test_a_group_eliminates_only_what_none_of_its_queries_needs(asked, most_scored):
+    points = clusters(40, 100) * 1.0
+    distances = np.linalg.norm(points[::100, None] - points, axis=2).astype(np.float32)
+    table = PivotTable(np.arange(4000), points, (points**2).sum(axis=1), distances)
+    ids, _, scored = table.search(points[asked], distances.T[asked], 10)
+    assert ids.tolist() == np.argsort(-(points[asked] @ points.T), kind="stable")[:, :10].tolist()
+    assert scored <= most_scored
+
+
+@pytest.mark.parametrize("pivots", [0, 1])
+def test_equal_vectors_give_the_smallest_ids_with_or_without_the_own(pivots):
+    records = [(vec_id, [1, 2]) for vec_id in range(50, 0, -1)]
+    equal = tile([records[0], records[-1]], records, np.zeros((pivots, 2)))
+    assert_rows(tile_rows(_search_tile(equal, 2, skip_own_id=True)), [(50, 1, 5), (50, 2, 5), (1, 2, 5), (1, 3, 5)])
+    assert_rows(tile_rows(_search_tile(equal, 2, skip_own_id=False)), [(50, 1, 5), (50, 2, 5), (1, 1, 5), (1, 2, 5)])
+
+
 def test_unusable_rows_take_no_part(spark):
     usable = [(1, [1.0, -0.01]), (2, [0.5]), (3, [])]
     unusable = [(4, None), (5, [None, 1.0]), (6, [float("nan")]), (7, [-float("inf")]), (8, [1e12]), (None, [1.0])]
