@@ -55,7 +55,9 @@ class OrderStore:
         An order whose delivered basket did not fit has its line in ``line_text``.
         """
         orders = self._orders.read()
-        last_delivery = F.greatest(self._orders.history().select(F.max("delivery_no")).scalar(), F.lit(1))
+        # The filter lets Parquet's statistics skip the files of the received orders and of the first delivery.
+        later_deliveries = self._orders.history().where(F.col("delivery_no") > 1)
+        last_delivery = F.coalesce(later_deliveries.select(F.max("delivery_no")).scalar(), F.lit(1))
         outcome = (
             F.when(F.col("delivery_no") < last_delivery, "kept")
             .when(F.col("first_delivery_no") < F.col("delivery_no"), "updated")
@@ -74,9 +76,14 @@ class OrderStore:
     def _fold_in(self, delivery_no: int, orders: DataFrame) -> None:
         numbered = orders.withColumns(dict.fromkeys(["delivery_no", "first_delivery_no"], F.lit(delivery_no)))
         rivals = numbered.select("order_id", *_PRECEDENCE, *_DETAILS, "first_delivery_no")
-        if self._orders.last_batch_id() is not None:
-            rivals = rivals.unionByName(self._orders.read(orders.select("order_id")))
-        winners = rivals.groupBy("order_id").agg(
-            F.max(F.struct(*_PRECEDENCE, *_DETAILS)).alias("row"), F.min("first_delivery_no").alias("first_delivery_no")
-        )
-        self._orders.upsert(self._orders.next_batch_id(), winners.select("order_id", "row.*", "first_delivery_no"))
+        if self._orders.last_batch_id() is None:
+            self._orders.upsert(self._orders.next_batch_id(), _winners(rivals))
+        else:
+            self._orders.revise(orders.select("order_id"), lambda stored: _winners(rivals.unionByName(stored)))
+
+
+def _winners(rivals: DataFrame) -> DataFrame:
+    winners = rivals.groupBy("order_id").agg(
+        F.max(F.struct(*_PRECEDENCE, *_DETAILS)).alias("row"), F.min("first_delivery_no").alias("first_delivery_no")
+    )
+    return winners.select("order_id", "row.*", "first_delivery_no")

@@ -1,7 +1,6 @@
 """Bloom filters that keep the rows of a large table out of a shuffle that they do not need."""
 
-import operator
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,11 +48,22 @@ class KeyFilter:
         return F.pmod(key_hash, F.lit(self._slots)), _bits_of(key_hash)
 
 
-def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+@dataclass(frozen=True)
+class Narrowing:
+    """A step that keeps the rows for which ``passes`` holds or, without that condition, those that match ``keys``."""
+
+    keys: DataFrame
+    passes: Column | None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        if self.passes is None:
+            return join_groups(rows, F.broadcast(self.keys), self.keys.columns, "semi")
+        return rows.where(self.passes)
+
+
+def narrowing_to(keys: DataFrame, *, stored: bool = False) -> Narrowing:
     """A step that keeps all rows that match a row of ``keys`` in its columns, and perhaps a few more keys' rows."""
-    if is_small(keys):
-        return lambda rows: join_groups(rows, F.broadcast(keys), keys.columns, "semi")
-    return operator.methodcaller("where", KeyFilter(keys).may_hold(*keys.columns))
+    return Narrowing(keys, None if is_small(keys) else KeyFilter(keys, stored=stored).may_hold(*keys.columns))
 
 
 class Labels:

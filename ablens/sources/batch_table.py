@@ -7,13 +7,13 @@ a write follows the batch, not the table. One job at a time may write to a table
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ablens.plans.joins import join_groups
-from ablens.plans.pruning import KeyFilter, narrowing_to
+from ablens.plans.pruning import KeyFilter, Narrowing, narrowing_to
 from ablens.plans.sizes import is_small
 from ablens.sources import folders
 
@@ -69,6 +69,7 @@ class KeyedTable:
         self._changes = BatchLog(spark, f"{path}/changes")
         self._snapshots = BatchLog(spark, f"{path}/snapshots")
         self._snapshot_every = snapshot_every
+        self._replaced_by: dict[int, Column | None] = {}
 
     def has(self, batch_id: int) -> bool:
         """Whether that batch has been applied."""
@@ -102,37 +103,58 @@ class KeyedTable:
             self._snapshots.commit(batch_id, self.read())
         return written
 
+    def revise(self, wanted: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply what ``revised`` makes of ``read(wanted)`` as the next batch.
+
+        ``revised`` must keep every key that it is given, and may add only those of ``wanted``. The filter
+        that picks its rows then tells exactly which ones the batch replaces. For the first batch on top of
+        the oldest layer this object keeps the filter, which spares ``read`` a second scan and a join.
+        """
+        snapshot, changes = self._layers()
+        batch_id, is_first = self.next_batch_id(), len(snapshot + changes) == 1
+        narrow = narrowing_to(wanted, stored=is_first)
+        self.upsert(batch_id, revised(self._current(narrow)))
+        self._replaced_by = {batch_id: narrow.passes} if is_first else {}
+
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match ``wanted`` in its key columns along with perhaps a few others.
 
         Of the oldest layer, usually the bulk, only rows that a later one may have replaced are shuffled.
         """
-        narrow = (lambda layer: layer) if wanted is None else narrowing_to(wanted)
-        base, later = self._read_layers()
-        if later is None:
-            return narrow(base)
-        replaced, base, later = later.select(*self.keys), narrow(base), narrow(later)
-        if wanted is not None or is_small(replaced):
-            unchanged = join_groups(base, later.select(*self.keys), self.keys, "anti")
-        else:
-            is_suspect = KeyFilter(replaced).may_hold(*self.keys)
-            unchanged = base.where(~is_suspect).union(join_groups(base.where(is_suspect), replaced, self.keys, "anti"))
-        newest = F.max("batch").over(Window.partitionBy(*self.keys))
-        return unchanged.unionByName(later.withColumn("_newest", newest).where("batch = _newest").select(base.columns))
+        return self._current(None if wanted is None else narrowing_to(wanted))
 
     def history(self) -> DataFrame:
         """The current rows along with those replaced since the last snapshot, which takes no merging."""
-        base, later = self._read_layers()
+        base, later, _ = self._read_layers()
         return base if later is None else base.unionByName(later.drop("batch"))
 
-    def _read_layers(self) -> tuple[DataFrame, DataFrame | None]:
-        """The oldest layer that counts, and all later ones with their ``batch``."""
+    def _current(self, narrow: Narrowing | None) -> DataFrame:
+        base, later, later_ids = self._read_layers()
+        if later is None:
+            return narrow(base) if narrow else base
+        if narrow:
+            base, later = narrow(base), narrow(later)
+        replaced = later.select(*self.keys)
+        if narrow or is_small(replaced):
+            unchanged = join_groups(base, replaced, self.keys, "anti")
+        elif (is_replaced := self._replaced_by.get(later_ids[-1])) is not None:
+            unchanged = base.where(~is_replaced)
+        else:
+            is_suspect = KeyFilter(replaced).may_hold(*self.keys)
+            unchanged = base.where(~is_suspect).union(join_groups(base.where(is_suspect), replaced, self.keys, "anti"))
+        if len(later_ids) > 1:
+            newest = F.max("batch").over(Window.partitionBy(*self.keys))
+            later = later.withColumn("_newest", newest).where("batch = _newest")
+        return unchanged.unionByName(later.select(base.columns))
+
+    def _read_layers(self) -> tuple[DataFrame, DataFrame | None, list[int]]:
+        """The oldest layer that counts, all later ones with their ``batch``, and the numbers of those."""
         snapshot, changes = self._layers()
         if snapshot:
             base = self._snapshots.read(snapshot)
         else:
             base, changes = self._changes.read(changes[:1]), changes[1:]
-        return base.drop("batch"), self._changes.read(changes) if changes else None
+        return base.drop("batch"), self._changes.read(changes) if changes else None, changes
 
     def _layers(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches after it."""

@@ -41,6 +41,7 @@ def settings(spark, values):
 class Work:
     """What Spark did within a ``watching`` block."""
 
+    read_rows: int = 0
     shuffled_rows: int = 0
     moved_bytes: int = 0
     rows_per_task: list = field(default_factory=list)
@@ -80,6 +81,7 @@ def watching(spark):
     last_job, last_query = now()
     for number in {each for job in range(first_job, last_job) for each in as_list(jobs.job(job).stageIds())}:
         stage = jobs.lastStageAttempt(number)
+        work.read_rows += stage.inputRecords()
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.moved_bytes += stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()
         if stage.shuffleReadRecords() > 500:

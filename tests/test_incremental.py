@@ -11,6 +11,7 @@ from ablens.jobs.order_store import OrderStore
 from ablens.jobs.user_sketches import store_daily_sketches
 from ablens.operators.orders import standard_orders
 from ablens.operators.segments import kpi_cube
+from ablens.plans import pruning
 from ablens.plans.pruning import KeyFilter
 from ablens.plans.scratch import store
 from ablens.queries.catalog import all_queries, sql_definition
@@ -120,6 +121,39 @@ def test_a_small_delivery_does_not_shuffle_the_stored_orders(spark, as_if_large,
     assert outcomes == {"kept": HISTORY - 50, "updated": 50, "inserted": 50}
 
 
+def test_reading_a_merged_store_takes_one_pass_and_no_shuffle(spark, as_if_large, history, batch, tmp_path):
+    orders = OrderStore(spark, str(tmp_path))
+    orders.receive(history)
+    lines = delivered([json.dumps({"order_id": order_id}) for (order_id,) in rows(batch, "order_id")])
+    orders.merge(1, table(spark, "order_json_lines", lines))
+    with watching(spark) as work:
+        outcomes = rows(orders.read(), "outcome")
+    assert work.read_rows < HISTORY + 1_000
+    assert work.shuffled_rows < 100
+    assert len(outcomes) == HISTORY + 50
+
+
+@pytest.mark.parametrize("slots", [1, 1_000])
+def test_a_merge_keeps_the_orders_that_pass_its_filter_by_chance(spark, as_if_large, monkeypatch, tmp_path, slots):
+    def delivery(order_ids):
+        return table(spark, "order_json_lines", delivered([json.dumps({"order_id": each}) for each in order_ids]))
+
+    monkeypatch.setattr(pruning, "_MAX_SLOTS", slots)
+    # Made-up ids, among them null, empty and repeated ones.
+    ids = ["", *map(str, range(200))]
+    orders, reopened = OrderStore(spark, str(tmp_path)), OrderStore(spark, str(tmp_path))
+    orders.receive(table(spark, "food_orders", [order(order_id, "c", None) for order_id in [None, *ids, *ids]]))
+    orders.merge(1, delivery([None, "new", "new", *ids[:20]]))
+    merged = {**dict.fromkeys(ids, "kept"), **dict.fromkeys(ids[:20], "updated"), "new": "inserted"}
+    for reader in (orders, reopened):
+        assert_rows(reader.read().select("order_id", "outcome"), list(merged.items()))
+
+    reopened.merge(2, delivery([]))
+    reopened.merge(3, delivery(ids[100:]))
+    merged = {**dict.fromkeys(merged, "kept"), **dict.fromkeys(ids[100:], "updated")}
+    assert_rows(orders.read().select("order_id", "outcome"), list(merged.items()))
+
+
 def test_a_small_batch_does_not_shuffle_even_an_endless_burst(spark, as_if_large, history, batch, members, tmp_path):
     job = OrderBursts(Feed(spark, str(tmp_path), RECEIVED_ORDER), members, f"{tmp_path}/output")
     job.store(standard_orders(history), 0)
